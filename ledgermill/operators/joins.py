@@ -1,0 +1,13 @@
+"""Joins that let a run over a few ranges skip the rest of the history."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``keys``.
+
+    The lowest and highest key become a filter that reaches the scan, which a join alone would not.
+    """
+    in_span = F.col(column).between(keys.agg(F.min(column)).scalar(), keys.agg(F.max(column)).scalar())
+    return rows.where(in_span).join(keys, column, "left_semi").select(*rows.columns)

@@ -45,7 +45,7 @@ def rest_lookup(
     folder = output_folder(spark, output, "lookups")
     log = ResponseLog(spark, folder)
     log.land(recorded.select(request_columns(F.col("kind"), F.col("url"))), provider)
-    results = write_table(outcomes(log.read()).drop("kind"), f"{folder}/documents")
+    results = write_table(outcomes(log.read()).drop("kind", "range_start"), f"{folder}/documents")
     write_report(results.where(~F.col("succeeded")).drop("body"), folder, "failed_urls", strict)
     return results
 

@@ -13,6 +13,7 @@ from ledgermill.functions.amounts import stellar_amount
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import iso_instant
 from ledgermill.functions.tokens import LEDGER_STRIDE, token_ledger, token_number, token_order
+from ledgermill.operators.joins import restrict_to
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.endpoints import url_for
 from ledgermill.sources.responses import PagedScan
@@ -68,12 +69,7 @@ def _not_empty(count: str, other_count: str, corrected: bool) -> Column:
 
 def _of_ledgers(rows: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Each distinct row whose ``ledger`` is among ``ledgers``."""
-    sequences = ledgers.select(F.col("sequence").alias("ledger"))
-    # The bounds reach the scan, so that a run over a few ranges skips the rest of the history.
-    in_span = F.col("ledger").between(
-        sequences.agg(F.min("ledger")).scalar(), sequences.agg(F.max("ledger")).scalar()
-    )
-    taken = rows.where(in_span).join(sequences, "ledger", "left_semi").select(*rows.columns)
+    taken = restrict_to(rows, ledgers.select(F.col("sequence").alias("ledger")), "ledger")
     return _with_range(taken.dropDuplicates(["token", "paging_token"]))
 
 

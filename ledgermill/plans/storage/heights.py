@@ -25,7 +25,9 @@ def height_ranges(
         chain.range_size,
     )
     return starts.where(chain.is_due("id", F.lit(head))).select(
-        F.col("id").alias("first_height"), chain.range_end("id").alias("last_height")
+        F.col("id").alias(RANGE),
+        F.col("id").alias("first_height"),
+        chain.range_end("id").alias("last_height"),
     )
 
 

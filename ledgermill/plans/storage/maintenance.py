@@ -1,7 +1,6 @@
 """Backfill, repair and export of tables that are stored by range."""
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from ledgermill.functions.columns import within
 from ledgermill.functions.tokens import token_ledger, token_number
 from ledgermill.plans.stellar.tables import TOKEN_ORDER
 from ledgermill.sinks.csv import export_ranges
-from ledgermill.sinks.manifest import Manifest
-from ledgermill.sinks.ranges import RANGE, partition_values, replace_partitions
+from ledgermill.sinks.manifest import Manifest, in_batches
+from ledgermill.sinks.ranges import RANGE, replace_partitions
 from ledgermill.sinks.tables import read_table
 from ledgermill.sources.csv import read_nested_csv
 from ledgermill.sources.landed import XLM_OPERATIONS, XLM_TRANSACTIONS
@@ -55,11 +54,9 @@ def backfill_transactions(
     rows = by_range(XLM_TRANSACTIONS.read(spark, source))
     manifest = Manifest(spark, folder)
     ranges = rows.select(RANGE).distinct().where(within(RANGE, None, last))
-    unfinished = materialize(manifest.unfinished(ranges))
 
-    for starts in batched(sorted(map(int, partition_values(unfinished))), ranges_per_commit):
-        span = STELLAR.whole_ranges(starts[0], starts[-1])
-        batch = unfinished.where(within(RANGE, *span))
+    for batch in in_batches(materialize(manifest.unfinished(ranges)), ranges_per_commit):
+        span = STELLAR.whole_ranges(*batch.agg(F.min(RANGE), F.max(RANGE)).first())
         with manifest.writing(batch):
             taken = rows.where(within("ledger", *span)).join(batch, RANGE, "left_semi")
             replace_partitions(taken.dropDuplicates(_KEY), path, TOKEN_ORDER)

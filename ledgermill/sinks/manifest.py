@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.sinks.ranges import RANGE
+from ledgermill.sinks.ranges import RANGE, partition_values
 from ledgermill.sinks.tables import read_table
 
 _SCHEMA = f"{RANGE} bigint, run_no int, done boolean"
@@ -35,9 +36,16 @@ class Manifest:
     @contextmanager
     def writing(self, ranges: DataFrame) -> Iterator[None]:
         """Count ``ranges`` as unfinished until the block has ended without an error."""
-        if self.run_no > 1:
-            self._append(ranges, done=False)
+        self.begin(ranges)
         yield
+        self.finish(ranges)
+
+    def begin(self, ranges: DataFrame) -> None:
+        """Record that ``ranges`` are being written, even if they were done before."""
+        self._append(ranges, done=False)
+
+    def finish(self, ranges: DataFrame) -> None:
+        """Record ``ranges`` as done."""
         self._append(ranges, done=True)
 
     def _entries(self) -> DataFrame:
@@ -46,3 +54,9 @@ class Manifest:
     def _append(self, ranges: DataFrame, done: bool) -> None:
         entries = ranges.select(RANGE, F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done"))
         entries.write.parquet(self._path, mode="append")
+
+
+def in_batches(ranges: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Cut a table of ranges into consecutive batches, lowest first, to be finished one by one."""
+    for starts in batched(sorted(map(int, partition_values(ranges))), size):
+        yield ranges.where(F.col(RANGE).between(starts[0], starts[-1]))

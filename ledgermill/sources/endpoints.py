@@ -3,31 +3,41 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermill.chains import HEDERA, STELLAR
 from ledgermill.functions.columns import ColumnOrName, as_column
 
 # Path and query of each request kind; every "{}" takes one value.
-URL_TEMPLATES = {
-    "block": "/api/v1/blocks/{}",
-    "block_transactions": (
-        "/api/v1/transactions?timestamp=gte:{}&timestamp=lte:{}&limit=100&order=asc"
-    ),
-    "message": "/api/v1/topics/messages/{}",
-    "token": "/api/v1/tokens/{}?timestamp={}",
-    "contract": "/api/v1/contracts/{}?timestamp={}",
-    "result": "/api/v1/contracts/{}/results/{}",
-    "actions": "/api/v1/contracts/results/{}/actions",
-    "stateproof": "/api/v1/transactions/{}/stateproof",
-    "ledgers": "/ledgers?cursor={}&order=asc&limit=200",
-    "ledger_transactions": "/ledgers/{}/transactions?order=asc&limit=200&include_failed=true",
-    "operations": "/ledgers/{}/operations?order=asc&limit=200&include_failed=true",
-    "effects": "/ledgers/{}/effects?order=asc&limit=200&include_failed=true",
-    "trades": "/trades?cursor={}&order=asc&limit=200",
+ENDPOINTS = {
+    HEDERA: {
+        "head_block": "/api/v1/blocks?order=desc&limit=1",
+        "block": "/api/v1/blocks/{}",
+        "block_transactions": (
+            "/api/v1/transactions?timestamp=gte:{}&timestamp=lte:{}&limit=100&order=asc"
+        ),
+        "message": "/api/v1/topics/messages/{}",
+        "token": "/api/v1/tokens/{}?timestamp={}",
+        "contract": "/api/v1/contracts/{}?timestamp={}",
+        "result": "/api/v1/contracts/{}/results/{}",
+        "actions": "/api/v1/contracts/results/{}/actions",
+        "stateproof": "/api/v1/transactions/{}/stateproof",
+    },
+    STELLAR: {
+        "head_ledger": "/ledgers?order=desc&limit=1",
+        "ledger": "/ledgers/{}",
+        "ledgers": "/ledgers?cursor={}&order=asc&limit=200",
+        "ledger_transactions": "/ledgers/{}/transactions?order=asc&limit=200&include_failed=true",
+        "operations": "/ledgers/{}/operations?order=asc&limit=200&include_failed=true",
+        "effects": "/ledgers/{}/effects?order=asc&limit=200&include_failed=true",
+        "trades": "/trades?cursor={}&order=asc&limit=200",
+    },
 }
 
+_TEMPLATES = ENDPOINTS[HEDERA] | ENDPOINTS[STELLAR]
+
 
 def url_for(kind: str, *values: ColumnOrName) -> Column:
     """The URL of a request; null if a value is."""
-    start, *texts = URL_TEMPLATES[kind].split("{}")
+    start, *texts = _TEMPLATES[kind].split("{}")
     parts = [F.lit(start)]
     for value, text in zip(values, texts, strict=True):
         parts += [as_column(value).cast("string"), F.lit(text)]

@@ -150,10 +150,10 @@ class PagedScan:
         return self.visited().join(self._pages, "url", "left_anti")
 
 
-def answered_pages(responses: DataFrame, kinds: Collection[str]) -> DataFrame:
-    """One opened page per URL that has an answer, with its ``record_count``."""
+def answered_pages(responses: DataFrame, kinds: Collection[str], *keep: str) -> DataFrame:
+    """One opened page per URL that has an answer, with its ``record_count`` and ``keep`` columns."""
     # Cut-off bodies are dropped after the aggregate. A filter before it would parse each body twice.
-    page = F.struct("attempt", "records", "next_url", "mark", "bound_reason")
+    page = F.struct("attempt", "records", "next_url", "mark", "bound_reason", *keep)
     return (
         open_pages(responses, kinds)
         .groupBy("url")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 import ledgermill
 from ledgermill.functions.columns import or_zero
+from ledgermill.operators.joins import restrict_to
 from ledgermill.sinks.tables import read_table
 from ledgermill.sources.client import Client, Reply, Send, http_get
 from ledgermill.sources.landed import API_RESPONSES
@@ -132,6 +133,8 @@ class Provider:
             log_schema=to_arrow_schema(schema),
         )
         requests = requests.withColumn("follow_links", F.col("kind").isin(list(paged_kinds)))
+        if "earlier_attempts" not in requests.columns:
+            requests = requests.withColumn("earlier_attempts", F.lit(0))
         prepared = self.transport.prepare(requests, paged_kinds)
         return prepared.repartition(tasks, "url").mapInArrow(client, schema)
 
@@ -143,10 +146,14 @@ class ResponseLog:
         self._spark = spark
         self._path = API_RESPONSES.path(landing)
 
-    def read(self, kinds: Collection[str] | None = None) -> DataFrame:
-        """The landed attempts, of all kinds or of some."""
+    def read(
+        self, kinds: Collection[str] | None = None, ranges: DataFrame | None = None
+    ) -> DataFrame:
+        """The landed attempts: all, or those of some kinds and made for some ranges."""
         attempts = read_table(self._spark, self._path, _LOG_SCHEMA)
-        return attempts if kinds is None else attempts.where(F.col("kind").isin(list(kinds)))
+        if kinds is not None:
+            attempts = attempts.where(F.col("kind").isin(list(kinds)))
+        return attempts if ranges is None else restrict_to(attempts, ranges, "range_start")
 
     def land(
         self, requests: DataFrame, provider: Provider, kinds: Collection[str] | None = None
@@ -187,6 +194,7 @@ def outcomes(attempts: DataFrame) -> DataFrame:
     succeeded = F.col("succeeded")
     ending = F.struct(
         "kind",
+        "range_start",
         "succeeded",
         F.col("attempt").alias("attempts"),
         "status",
