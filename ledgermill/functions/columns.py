@@ -29,3 +29,12 @@ def within(column: ColumnOrName, first: Any | None, last: Any | None) -> Column:
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(column, F.lit(0))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value that later filters use in place of computing it again.
+
+    The optimizer copies an expression into each filter that it pushes past it, but pushes no filter
+    past a generator. One such column fits in a ``select``.
+    """
+    return F.explode(F.array(value))

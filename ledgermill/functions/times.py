@@ -16,10 +16,8 @@ _SECONDS_PER_DAY = 86400
 _CONSENSUS_TIME = r"\A\d{1,10}(\.\d{1,9})?\z"
 
 # An XRP close time reads like "2024-Jan-05 07:08:09.000000000 UTC"; the fraction is optional.
-_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-_CLOSE_TIME = (
-    rf"\A(?!0000)\d{{4}}-({_MONTHS})-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,9}})? UTC\z"
-)
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+_CLOSE_TIME = r"\A(?!0000)\d{4}-...-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})? UTC\z"
 
 
 def consensus_nanos(text: ColumnOrName) -> Column:
@@ -71,7 +69,7 @@ def iso_hour(text: ColumnOrName) -> Column:
 def close_date(text: ColumnOrName) -> Column:
     """The date of an XRP close time; null unless it is a real time in exactly that format."""
     text = as_column(text)
-    month = quotient(F.instr(F.lit(_MONTHS), F.substring(text, 6, 3)) + 3, len("Jan|"))
+    month = F.find_in_set(F.substring(text, 6, 3), F.lit(_MONTHS))
     numeric = F.concat(F.substring(text, 1, 5), month.cast("string"), F.substring(text, 9, 3))
     return F.when(text.rlike(_CLOSE_TIME), numeric.try_cast("date"))
 

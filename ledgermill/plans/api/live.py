@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA, STELLAR, Chain
 from ledgermill.functions.columns import ColumnOrName
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.nested import union_by_name
 from ledgermill.plans.hedera import lookups
 from ledgermill.plans.stellar import tables as stellar
 from ledgermill.plans.storage.heights import height_ranges
 from ledgermill.sinks.manifest import Manifest, in_batches
-from ledgermill.sinks.ranges import RANGE, append_missing
+from ledgermill.sinks.ranges import RANGE, append_missing, partition_values
 from ledgermill.sinks.reports import write_report
 from ledgermill.sources import decode
 from ledgermill.sources.endpoints import ENDPOINTS, url_for
@@ -45,6 +46,7 @@ class _Landing:
 
     def __init__(self, ranges: DataFrame, provider: Provider, folder: str):
         self._ranges, self._provider, self._folder = ranges, provider, folder
+        self._partitions = partition_values(ranges)
         self._log = ResponseLog(ranges.sparkSession, folder)
 
     def fetch(self, requests: Mapping[str, DataFrame]) -> None:
@@ -57,12 +59,12 @@ class _Landing:
         records = union_by_name(_records(attempts, kind) for kind in decoder.kinds)
         if "fetched_for" in decoder.key:
             records = records.withColumn("fetched_for", F.col(RANGE))
-        return decoder.decode(records).dropDuplicates([RANGE, *decoder.key])
+        return one_per_key(decoder.decode(records), [*decoder.key, RANGE])
 
     def store(self, decoder: decode.Decoder, rows: DataFrame | None = None) -> None:
         """Add new rows to a landed table. It only grows, so streams can follow it."""
         rows = self.rows(decoder) if rows is None else rows
-        append_missing(rows, decoder.table.path(self._folder), decoder.key)
+        append_missing(rows, decoder.table.path(self._folder), decoder.key, self._partitions)
 
 
 def _records(attempts: DataFrame, kind: str) -> DataFrame:

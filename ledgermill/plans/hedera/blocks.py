@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA
-from ledgermill.functions.columns import quotient, within
+from ledgermill.functions.columns import computed_once, quotient, within
 from ledgermill.functions.times import NANOS_PER_SECOND, consensus_nanos
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.quality import RowTest, not_null
 from ledgermill.operators.temporal import interval_join
 from ledgermill.operators.windows import SplitWindow, row_number
@@ -32,7 +33,7 @@ BLOCK_TESTS = (
 
 def block_table(landed: DataFrame) -> DataFrame:
     """One row per landed block, with its range and its time bounds as columns."""
-    return landed.dropDuplicates(["number"]).select(
+    return one_per_key(landed, ["number"]).select(
         "number",
         HEDERA.range_start("number").alias(RANGE),
         F.col("timestamp.from").alias("timestamp_from"),
@@ -41,9 +42,9 @@ def block_table(landed: DataFrame) -> DataFrame:
     )
 
 
-def with_consensus_ns(rows: DataFrame) -> DataFrame:
-    """Add the numeric form of ``consensus_timestamp``."""
-    return rows.withColumn("consensus_ns", consensus_nanos("consensus_timestamp"))
+def with_consensus_ns(rows: DataFrame, time: str = "consensus_timestamp") -> DataFrame:
+    """Add ``consensus_ns``, the numeric form of a consensus time."""
+    return rows.withColumn("consensus_ns", computed_once(consensus_nanos(time)))
 
 
 def inside_blocks(timed: DataFrame, blocks: DataFrame, *block_columns: str) -> DataFrame:
@@ -63,7 +64,7 @@ def transaction_table(landed: DataFrame, blocks: DataFrame) -> DataFrame:
     during_blocks = F.col("consensus_timestamp").between(
         blocks.agg(F.min("timestamp_from")).scalar(), blocks.agg(F.max("timestamp_to")).scalar()
     )
-    distinct = with_consensus_ns(landed.where(during_blocks)).dropDuplicates(["consensus_ns"])
+    distinct = one_per_key(with_consensus_ns(landed.where(during_blocks)), ["consensus_ns"])
     located = inside_blocks(distinct, blocks, "number")
     return located.withColumn(RANGE, HEDERA.range_start("block_number"))
 

@@ -33,12 +33,7 @@ def _build(
 
 def successful_keys(spark: SparkSession, source: str) -> DataFrame:
     """Route successful transactions to the detail tables, giving the request list of each."""
-    successful = (
-        HBAR_TRANSACTIONS.read(spark, source)
-        .where(F.col("result") == names.SUCCESS)
-        .select("consensus_timestamp", "transaction_id", "entity_id", "name", "result")
-        .distinct()
-    )
+    successful = lookups.requesting(HBAR_TRANSACTIONS.read(spark, source)).distinct()
     routes = (
         F.when(
             detail.is_requested(),

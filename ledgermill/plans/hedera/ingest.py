@@ -13,10 +13,11 @@ from ledgermill.plans.hedera.blocks import (
     block_table,
     transaction_table,
 )
-from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup
+from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup, requesting
 from ledgermill.plans.storage.ingest import IngestRun
+from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together
 
 
 def hedera_ingest(
@@ -47,7 +48,9 @@ def hedera_ingest(
             partial(run.store, "blocks", due_blocks, BLOCK_ORDER),
             partial(run.store, "transactions", due_transactions, CONSENSUS_ORDER),
         )
-        steps = (partial(_store_detail, run, detail, transactions, source) for detail in DETAILS)
+        # Every detail reads its requests several times, which is cheaper from one narrow table.
+        asking = materialize(requesting(transactions, RANGE))
+        steps = (partial(_store_detail, run, detail, asking, source) for detail in DETAILS)
         details = dict(zip(DETAILS, run_together(spark, *steps), strict=True))
         missing = (detail.missing(lookup) for detail, lookup in details.items() if lookup.unserved)
         run.report("missing_details", union_by_name(missing), strict)

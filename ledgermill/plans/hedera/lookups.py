@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.times import consensus_nanos
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.temporal import snapshot_as_of, state_as_of
 from ledgermill.plans.hedera import names
 from ledgermill.plans.hedera.blocks import CONSENSUS_ORDER, with_consensus_ns
@@ -55,6 +56,14 @@ class Lookup(NamedTuple):
     unserved: Callable[[DataFrame], DataFrame] | None
 
 
+def requesting(transactions: DataFrame, *keep: str) -> DataFrame:
+    """The transactions that can ask for a detail, with just the columns that requests need."""
+    successful = transactions.where(F.col("result") == names.SUCCESS)
+    return successful.select(
+        "consensus_timestamp", "transaction_id", "entity_id", "name", "result", *keep
+    )
+
+
 def messages(requests: DataFrame, responses: DataFrame) -> Lookup:
     """The topic message behind each submit."""
     return _documents(requests, responses, "message", MESSAGE_BODY)
@@ -98,7 +107,7 @@ def _versions(requests: DataFrame, versions: DataFrame, entity: str, valid_from:
     versions = versions.withColumn("version_ns", consensus_nanos(valid_from))
     snapshots = snapshot_as_of(
         requests.withColumnRenamed("request_key", entity),
-        versions.dropDuplicates(["version_ns", entity]),
+        one_per_key(versions, ["version_ns", entity]),
         by=entity,
         at="consensus_ns",
         valid_from="version_ns",
@@ -132,8 +141,8 @@ def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
 
 def contract_results(requests: DataFrame, results: DataFrame) -> Lookup:
     """The result that has both the request's time and its contract."""
-    results = results.withColumn("consensus_ns", consensus_nanos("timestamp"))
-    joined = requests.join(results.dropDuplicates(["consensus_ns"]), "consensus_ns", "left")
+    results = one_per_key(with_consensus_ns(results, "timestamp"), ["consensus_ns"])
+    joined = requests.join(results, "consensus_ns", "left")
     served = F.col("contract_id").eqNullSafe(F.col("request_key"))
     reason = F.when(F.col("timestamp").isNull(), "no_result").otherwise("other_contract")
     return Lookup(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgermill.chains import XRP
 from ledgermill.functions.amounts import whole_tokens, widened
 from ledgermill.functions.columns import or_zero
-from ledgermill.functions.times import consensus_nanos, iso_date
+from ledgermill.functions.times import iso_date
 from ledgermill.operators.quality import DEFAULT_TOLERANCE, reconcile, within_tolerance
-from ledgermill.plans.hedera.blocks import block_table, inside_blocks
+from ledgermill.plans.hedera.blocks import block_table, inside_blocks, with_consensus_ns
 from ledgermill.plans.stellar.usage import activity
 from ledgermill.plans.xrp.models import parse_transactions
 from ledgermill.sources import landed
@@ -80,12 +80,12 @@ def reconcile_incremental_loss(
 def reconcile_block_counts(spark: SparkSession, source: str) -> DataFrame:
     """Find Hedera blocks whose declared transaction count or gas differs from what has landed."""
     transactions = landed.HBAR_TRANSACTIONS.read(spark, source).select(
-        consensus_nanos("consensus_timestamp").alias("consensus_ns"), F.lit(1).alias("transactions")
+        F.col("consensus_timestamp").alias("timestamp"), F.lit(1).alias("transactions")
     )
-    results = landed.HBAR_RESULTS.read(spark, source).select(
-        consensus_nanos("timestamp").alias("consensus_ns"), F.col("gas_used").alias("gas")
-    )
-    events = transactions.unionByName(results, allowMissingColumns=True).distinct()
+    results = landed.HBAR_RESULTS.read(spark, source)
+    results = results.select("timestamp", F.col("gas_used").alias("gas"))
+    events = transactions.unionByName(results, allowMissingColumns=True)
+    events = with_consensus_ns(events, "timestamp").drop("timestamp").distinct()
     blocks = block_table(landed.HBAR_BLOCKS.read(spark, source))
     found = (
         inside_blocks(events, blocks, "number")

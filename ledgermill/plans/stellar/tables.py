@@ -13,7 +13,7 @@ from ledgermill.functions.amounts import stellar_amount
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import iso_instant
 from ledgermill.functions.tokens import LEDGER_STRIDE, token_ledger, token_number, token_order
-from ledgermill.operators.joins import restrict_to
+from ledgermill.operators.keys import one_per_key, restrict_to
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.endpoints import url_for
 from ledgermill.sources.responses import PagedScan
@@ -48,7 +48,7 @@ def _with_range(rows: DataFrame, ledger: str = "ledger") -> DataFrame:
 
 def ledger_table(landed: DataFrame) -> DataFrame:
     """One row per landed ledger."""
-    ledgers = _with_range(_with_token(landed).dropDuplicates(["sequence"]), "sequence")
+    ledgers = _with_range(_with_token(one_per_key(landed, ["sequence"])), "sequence")
     return _typed(ledgers, "closed_at", "total_coins", "fee_pool")
 
 
@@ -70,7 +70,7 @@ def _not_empty(count: str, other_count: str, corrected: bool) -> Column:
 def _of_ledgers(rows: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Each distinct row whose ``ledger`` is among ``ledgers``."""
     taken = restrict_to(rows, ledgers.select(F.col("sequence").alias("ledger")), "ledger")
-    return _with_range(taken.dropDuplicates(["token", "paging_token"]))
+    return _with_range(one_per_key(taken, ["token", "paging_token"]))
 
 
 def transaction_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> DataFrame:
@@ -179,7 +179,7 @@ def typed_trades(landed: DataFrame) -> DataFrame:
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
     """Drop the copies that overlapping segments of one range's scan have returned."""
-    return trades.dropDuplicates(["token", "paging_token", RANGE])
+    return one_per_key(trades, ["token", "paging_token", RANGE])
 
 
 def trade_table(landed: DataFrame, ledgers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgermill.functions.columns import or_zero
 from ledgermill.functions.times import iso_date, iso_hour
 from ledgermill.functions.tokens import token_number, token_order
 from ledgermill.operators.daily import densify_daily
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.links import find_roots
 from ledgermill.plans.networks.usage import daily_activity, usage_table
 from ledgermill.sources.landed import XLM_OPERATIONS, XLM_TRADES, XLM_TRANSACTIONS
@@ -28,7 +29,7 @@ def activity(landed: DataFrame) -> DataFrame:
         F.coalesce("fee_account", "source_account").alias("payer"),
         "successful",
         F.col("fee_charged").alias("fee"),
-    ).dropDuplicates(["paging_token"])
+    ).distinct()
 
 
 def _asset(prefix: str = "") -> Column:
@@ -78,7 +79,10 @@ def stellar_payment_volume(spark: SparkSession, source: str) -> DataFrame:
 
 def stellar_trade_aggregations(spark: SparkSession, source: str) -> DataFrame:
     """Derive hourly price bars and volumes per asset pair, from the latest fetch of each trade."""
-    trade = F.struct(
+    fetches = XLM_TRADES.read(spark, source).select(
+        token_number("paging_token").alias("token"),
+        "paging_token",
+        "fetched_for",
         _asset("base_"),
         _asset("counter_"),
         iso_hour("ledger_close_time").alias("hour_start"),
@@ -86,12 +90,7 @@ def stellar_trade_aggregations(spark: SparkSession, source: str) -> DataFrame:
         "counter_amount",
         F.try_divide("price.n", "price.d").alias("price"),
     )
-    trades = (
-        XLM_TRADES.read(spark, source)
-        .groupBy(token_number("paging_token").alias("token"), "paging_token")
-        .agg(F.max_by(trade, "fetched_for").alias("trade"))
-        .select("token", "paging_token", "trade.*")
-    )
+    trades = one_per_key(fetches, ["token", "paging_token"], prefer=F.desc("fetched_for"))
     place = F.struct("token", token_order("paging_token"))
     base, counter = _volume("base_amount"), _volume("counter_amount")
     return (

@@ -9,6 +9,7 @@ from ledgermill.chains import STELLAR
 from ledgermill.functions.amounts import total_units
 from ledgermill.functions.columns import within
 from ledgermill.functions.tokens import token_ledger, token_number
+from ledgermill.operators.keys import one_per_key
 from ledgermill.plans.stellar.tables import TOKEN_ORDER
 from ledgermill.sinks.csv import export_ranges
 from ledgermill.sinks.manifest import Manifest, in_batches
@@ -59,7 +60,7 @@ def backfill_transactions(
         span = STELLAR.whole_ranges(*batch.agg(F.min(RANGE), F.max(RANGE)).first())
         with manifest.writing(batch):
             taken = rows.where(within("ledger", *span)).join(batch, RANGE, "left_semi")
-            replace_partitions(taken.dropDuplicates(_KEY), path, TOKEN_ORDER)
+            replace_partitions(one_per_key(taken, _KEY), path, TOKEN_ORDER)
 
     stored = read_table(spark, path, rows.schema).groupBy(RANGE)
     totals = stored.agg(
@@ -84,7 +85,7 @@ def repair_repeats(
         )
     )
     affected = rows.join(audit.where("replaced"), RANGE, "left_semi")
-    replace_partitions(affected.dropDuplicates(key), path, order)
+    replace_partitions(one_per_key(affected, key), path, order)
     return audit
 
 
@@ -104,7 +105,7 @@ def write_ranges_parquet(spark: SparkSession, source: str, output: str | None =
 def write_ranges_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export Stellar transactions as flat, headed CSV by range, and read them back."""
     path = f"{output_folder(spark, output, 'export')}/transactions_csv"
-    rows = by_range(XLM_TRANSACTIONS.read(spark, source)).dropDuplicates(_KEY)
+    rows = one_per_key(by_range(XLM_TRANSACTIONS.read(spark, source)), _KEY)
     export_ranges(rows, path, TOKEN_ORDER)
     return read_nested_csv(spark, path, rows.schema).select(
         "paging_token",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.chains import XRP
 from ledgermill.functions.amounts import widened
-from ledgermill.functions.columns import or_zero, within
+from ledgermill.functions.columns import computed_once, or_zero, within
 from ledgermill.functions.json import json_object
 from ledgermill.functions.times import close_date
 from ledgermill.operators.daily import date_spine, densify_daily, running_total
@@ -48,15 +48,16 @@ _CONSENSUS_METRICS = {
 def parse_transactions(raw: DataFrame, *keep: str) -> DataFrame:
     """The narrow, dated rows that every model reads, without those of unreadable close time."""
     meta_data = json_object("meta_data", "TransactionResult string")
-    return raw.select(
-        close_date("close_time_human").alias("date"),
+    dated = raw.withColumn("date", computed_once(close_date("close_time_human")))
+    return dated.where(F.col("date").isNotNull()).select(
+        "date",
         "hash",
         "account",
         meta_data["TransactionResult"].alias("transaction_result"),
         "transaction_type",
         "fee",
         *keep,
-    ).where(F.col("date").isNotNull())
+    )
 
 
 def unreadable_transactions(raw: DataFrame) -> DataFrame:

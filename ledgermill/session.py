@@ -1,6 +1,9 @@
 """Spark session settings that suit the jobs. No result depends on them."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +25,12 @@ _SETTINGS = {
 _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_defaults_in_use: Counter[tuple[int, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,3 +47,23 @@ def create_session(
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use ``value`` during a block, unless the session has its own. Blocks may overlap in time."""
+    use = (id(spark), key)
+    with _defaults_lock:
+        applies = _defaults_in_use[use] > 0 or spark.conf.get(key, None) is None
+        if applies:
+            _defaults_in_use[use] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if applies:
+            with _defaults_lock:
+                _defaults_in_use[use] -= 1
+                if not _defaults_in_use[use]:
+                    del _defaults_in_use[use]
+                    spark.conf.unset(key)

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermill.sinks.ranges import RANGE, chain_order
+from ledgermill.sinks.ranges import RANGE, write_partitions
 from ledgermill.sources.csv import DIALECT, to_csv_columns
 
 
 def export_ranges(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write nested rows as flat, headed CSV, replacing only the ranges that occur in them."""
-    writer = to_csv_columns(chain_order(rows, [RANGE, *order])).write.partitionBy(RANGE)
-    writer.options(**DIALECT, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
+    write_partitions(to_csv_columns(rows), path, order, RANGE, "overwrite", format="csv", **DIALECT)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermill import files
-from ledgermill.session import on_one_machine
-from ledgermill.sinks.tables import read_table, save_table
-from ledgermill.workspace import cached
+from ledgermill.session import default_setting, on_one_machine
+from ledgermill.sinks.tables import read_folders, read_table, save_table
 
 RANGE = "range_start"
 
@@ -24,12 +23,30 @@ def chain_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
 
 
+def write_partitions(
+    rows: DataFrame, path: str, order: Sequence[str], partition: str, mode: str, **options: str
+) -> None:
+    """Write rows by partition and in order. Overwriting leaves the other partitions as they are."""
+    writer = chain_order(rows, [partition, *order]).write.partitionBy(partition)
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    # The code generated for wide rows can exceed the size that the JVM is willing to compile. Below
+    # this limit Spark splits it up, instead of leaving it to run in the interpreter.
+    with default_setting(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        writer.save(path, mode=mode, **({"format": "parquet"} | options))
+
+
 def replace_partitions(
     rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
 ) -> None:
     """Replace the partitions that occur in ``rows``. The files of all others stay as they are."""
-    writer = chain_order(rows, [partition, *order]).write.partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    write_partitions(rows, path, order, partition, "overwrite")
+
+
+def append_partitions(
+    rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
+) -> None:
+    """Add ``rows`` to their partitions as new files."""
+    write_partitions(rows, path, order, partition, "append")
 
 
 def write_ranges(
@@ -54,23 +71,15 @@ def write_ranges(
     return read_table(spark, path, rows.schema)
 
 
-def append_partitions(
-    rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
-) -> None:
-    """Add ``rows`` to their partitions as new files."""
-    writer = chain_order(rows, [partition, *order]).write.partitionBy(partition)
-    writer.parquet(path, mode="append")
-
-
-def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Add the rows whose key is not stored yet, reading only the ranges that they fall in.
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], ranges: Iterable[str]) -> None:
+    """Add the rows whose key is not stored yet, reading only ``ranges``, which they all fall in.
 
     ``rows`` must hold each key once. A repeated call adds only what the first one did not commit.
     """
-    with cached(rows):
-        stored = read_partitions(rows.sparkSession, path, rows.schema, partition_values(rows))
-        same_key = [rows[name].eqNullSafe(stored[name]) for name in key]
-        append_partitions(rows.join(stored, same_key, "left_anti"), path, key)
+    stored = read_partitions(rows.sparkSession, path, rows.schema, ranges)
+    if stored.inputFiles():
+        rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+    append_partitions(rows, path, key)
 
 
 def read_partitions(
@@ -82,10 +91,7 @@ def read_partitions(
 ) -> DataFrame:
     """Read some partitions of a table without listing the files of the others."""
     present = sorted(stored_partitions(spark, path, partition).intersection(values))
-    reader = spark.read.schema(schema)
-    if present:
-        reader = reader.option("basePath", path)
-    return reader.parquet(*(f"{path}/{partition}={value}" for value in present))
+    return read_folders(spark, path, [f"{path}/{partition}={value}" for value in present], schema)
 
 
 def stored_partitions(spark: SparkSession, path: str, partition: str = RANGE) -> set[str]:

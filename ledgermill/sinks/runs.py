@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill import files
-from ledgermill.sinks.tables import SUCCESS_MARKER, is_complete, save_table
+from ledgermill.sinks.tables import SUCCESS_MARKER, is_complete, read_folders, save_table
 
 # Every so many runs a keyed table is written whole, which bounds the folders that a read merges.
 SNAPSHOT_EVERY = 32
@@ -70,7 +70,5 @@ class RunTable:
         return StructType.fromDDL(self.schema).names
 
     def _read(self, runs: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, run bigint")
-        if runs:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/run={run}" for run in runs))
+        folders = [f"{self.path}/run={run}" for run in runs]
+        return read_folders(self.spark, self.path, folders, f"{self.schema}, run bigint")

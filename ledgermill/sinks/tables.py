@@ -1,19 +1,38 @@
 """Plain Parquet tables."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermill import files
+from ledgermill.session import default_setting, on_one_machine
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the columns of ``schema`` from a stored table. One that was never written is empty."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return read_folders(spark, path, paths, schema).select(*schema.names)
+
+
+def read_folders(
+    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Read some folders of a table, or none, with the partition columns that their paths name."""
+    reader = spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", table)
+    # Spark starts a job to list many folders, which only pays off with more than one machine.
+    listing = default_setting(spark, _LISTING_JOB_THRESHOLD, "100000")
+    with listing if on_one_machine(spark) else nullcontext():
+        return reader.parquet(*folders)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.json import is_json_object, json_object
 from ledgermill.functions.tokens import token_number
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.links import follow_links
 from ledgermill.operators.nested import union_by_name
 from ledgermill.operators.windows import SplitWindow, group_sum, sum_before
@@ -25,13 +26,8 @@ def is_answer() -> Column:
 
 def answers(responses: DataFrame, kind: str) -> DataFrame:
     """The lowest successful attempt of each URL of one kind."""
-    return lowest_attempt(responses.where((F.col("kind") == kind) & is_answer()))
-
-
-def lowest_attempt(attempts: DataFrame) -> DataFrame:
-    """Keep each ``url`` once, with the row of its lowest ``attempt``."""
-    rest = F.struct(*attempts.drop("url").columns)
-    return attempts.groupBy("url").agg(F.min_by(rest, "attempt").alias("row")).select("url", "row.*")
+    successes = responses.where((F.col("kind") == kind) & is_answer())
+    return one_per_key(successes, ["url"], prefer="attempt")
 
 
 def open_pages(responses: DataFrame, kinds: Collection[str]) -> DataFrame:

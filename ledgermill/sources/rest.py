@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import ledgermill
 from ledgermill.functions.columns import or_zero
-from ledgermill.operators.joins import restrict_to
+from ledgermill.operators.keys import restrict_to
 from ledgermill.sinks.tables import read_table
 from ledgermill.sources.client import Client, Reply, Send, http_get
 from ledgermill.sources.landed import API_RESPONSES

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.times import consensus_date
+from ledgermill.operators.keys import one_per_key
 from ledgermill.plans.hedera.lookups import MESSAGE_BODY
 from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import read_table
 from ledgermill.sinks.upsert import keep_lowest
 from ledgermill.sources.landed import API_RESPONSES
-from ledgermill.sources.responses import is_answer, lowest_attempt
+from ledgermill.sources.responses import is_answer
 from ledgermill.streaming.runner import FILES_PER_BATCH, run_stream
 from ledgermill.workspace import output_folder
 
@@ -44,7 +45,7 @@ def stream_hedera_messages(
             redo_path=f"{folder}/redo/{batch_no}",
         )
 
-    run_stream(delivered.withColumn("good", is_answer()), publish, folder, every)
+    run_stream(delivered.withColumn("good", is_answer()), publish, folder, every, cache=True)
     return read_table(spark, f"{folder}/messages", _STORED_MESSAGE)
 
 
@@ -52,7 +53,7 @@ def _messages(answers: DataFrame) -> DataFrame:
     # The date comes from the URL, so that all attempts for a URL meet in the same partition.
     requested_date = consensus_date(F.substring_index("url", "/", -1))
     return (
-        lowest_attempt(answers)
+        one_per_key(answers, ["url"], prefer="attempt")
         .withColumn("date", F.coalesce(requested_date, F.date_from_unix_date(F.lit(0))))
         .withColumn("body", F.from_json("body", MESSAGE_BODY))
         .select("url", "attempt", "body.*", "date")

@@ -1,14 +1,16 @@
 """Ingestion by range from streams: one range behind a moving chain head, and trades as scanned."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA, STELLAR, Chain
+from ledgermill.operators.keys import one_per_key
 from ledgermill.plans.hedera import blocks as hedera
 from ledgermill.plans.stellar import tables as stellar
-from ledgermill.sinks.ranges import RANGE, append_missing
+from ledgermill.sinks.ranges import RANGE, append_missing, partition_values
 from ledgermill.sinks.tables import read_table, save_table
 from ledgermill.sources import landed
 from ledgermill.streaming.runner import FILES_PER_BATCH, run_stream
@@ -25,7 +27,7 @@ _STORED_TRADE = """
 """
 
 
-def release_due(
+def _release_due(
     chain: Chain, height: str, batch: DataFrame, batch_no: int, folder: str
 ) -> DataFrame:
     """The rows of the batch, and those held back before it, whose range is now due.
@@ -38,10 +40,22 @@ def release_due(
     candidates = batch.unionByName(read_table(batch.sparkSession, previous, batch.schema))
     head = candidates.agg(F.max(height)).first()[0]
     is_due = chain.is_due(height, F.lit(head).cast("bigint"))
-    save_table(candidates.where(~is_due).dropDuplicates([height]), current)
+    save_table(one_per_key(candidates.where(~is_due), [height]), current)
     return candidates.where(is_due)
 
 
+def _append_tables(
+    ranged: DataFrame, folder: str, **tables: tuple[DataFrame, Sequence[str]]
+) -> None:
+    """Add to each table the rows it lacks, by key. All of them lie in the ranges of ``ranged``."""
+    if ranges := partition_values(ranged):
+        steps = (
+            partial(append_missing, rows, f"{folder}/{name}", key, ranges)
+            for name, (rows, key) in tables.items()
+        )
+        run_together(ranged.sparkSession, *steps)
+
+
 def stream_ranges(
     spark: SparkSession,
     source: str,
@@ -54,13 +68,13 @@ def stream_ranges(
     folder = output_folder(spark, output, "hedera_stream")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        session = batch.sparkSession
-        blocks = hedera.block_table(release_due(HEDERA, "number", batch, batch_no, folder))
-        inside = hedera.transaction_table(landed.HBAR_TRANSACTIONS.read(session, source), blocks)
-        run_together(
-            session,
-            lambda: append_missing(blocks, f"{folder}/blocks", hedera.BLOCK_ORDER),
-            lambda: append_missing(inside, f"{folder}/transactions", hedera.CONSENSUS_ORDER),
+        blocks = hedera.block_table(_release_due(HEDERA, "number", batch, batch_no, folder))
+        transactions = landed.HBAR_TRANSACTIONS.read(batch.sparkSession, source)
+        _append_tables(
+            blocks,
+            folder,
+            blocks=(blocks, hedera.BLOCK_ORDER),
+            transactions=(hedera.transaction_table(transactions, blocks), hedera.CONSENSUS_ORDER),
         )
 
     run_stream(landed.HBAR_BLOCKS.stream(spark, source, files_per_batch), publish, folder, every)
@@ -78,24 +92,27 @@ def stream_stellar_ranges(
 ) -> DataFrame:
     """Keep storing Stellar ledgers with their transactions and operations, and count those."""
     folder = output_folder(spark, output, "stellar_stream")
-    children = {
-        "transactions": (landed.XLM_TRANSACTIONS, stellar.transaction_table),
-        "operations": (landed.XLM_OPERATIONS, stellar.operation_table),
-    }
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        session = batch.sparkSession
-        ledgers = stellar.ledger_table(release_due(STELLAR, "sequence", batch, batch_no, folder))
-        steps = [partial(append_missing, ledgers, f"{folder}/ledgers", stellar.LEDGER_ORDER)]
-        for name, (table, build) in children.items():
-            rows = build(table.read(session, source), ledgers, corrected)
-            steps.append(partial(append_missing, rows, f"{folder}/{name}", stellar.TOKEN_ORDER))
-        run_together(session, *steps)
+        ledgers = stellar.ledger_table(_release_due(STELLAR, "sequence", batch, batch_no, folder))
+        transactions = stellar.transaction_table(
+            landed.XLM_TRANSACTIONS.read(batch.sparkSession, source), ledgers, corrected
+        )
+        operations = stellar.operation_table(
+            landed.XLM_OPERATIONS.read(batch.sparkSession, source), ledgers, corrected
+        )
+        _append_tables(
+            ledgers,
+            folder,
+            ledgers=(ledgers, stellar.LEDGER_ORDER),
+            transactions=(transactions, stellar.TOKEN_ORDER),
+            operations=(operations, stellar.TOKEN_ORDER),
+        )
 
     run_stream(landed.XLM_LEDGERS.stream(spark, source, files_per_batch), publish, folder, every)
 
     counted = read_table(spark, f"{folder}/ledgers", f"sequence bigint, {RANGE} bigint")
-    for name in children:
+    for name in ("transactions", "operations"):
         rows = read_table(spark, f"{folder}/{name}", "ledger bigint").toDF("sequence")
         counts = rows.groupBy("sequence").agg(F.count("*").alias(f"stored_{name}"))
         counted = counted.join(counts, "sequence", "left")
@@ -118,7 +135,7 @@ def stream_stellar_trades(
     trades = stellar.typed_trades(landed.XLM_TRADES.stream(spark, source, files_per_batch))
 
     def publish(batch: DataFrame, _: int) -> None:
-        append_missing(stellar.distinct_trades(batch), f"{folder}/trades", stellar.TRADE_ORDER)
+        _append_tables(batch, folder, trades=(stellar.distinct_trades(batch), stellar.TRADE_ORDER))
 
     run_stream(trades.where(F.col(RANGE) == STELLAR.range_start("ledger")), publish, folder, every)
     return read_table(spark, f"{folder}/trades", _STORED_TRADE)

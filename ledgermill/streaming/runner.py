@@ -14,12 +14,13 @@ def run_stream(
     handle: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None = None,
-    output_mode: str = "append",
+    cache: bool = False,
 ) -> None:
     """Hand each micro-batch and its number to ``handle``, which must be safe to repeat.
 
     The call returns once the landed files are consumed. With an interval such as ``"1 minute"`` in
-    ``every``, it keeps looking for new files until the query is stopped.
+    ``every``, it keeps looking for new files until the query is stopped. A batch of an aggregating
+    stream holds the groups that changed. ``cache`` computes a batch once however often it is used.
     """
 
     def handle_cached(batch: DataFrame, batch_no: int) -> None:
@@ -29,6 +30,6 @@ def run_stream(
             batch.count()
             handle(batch, batch_no)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached if cache else handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()

@@ -9,7 +9,7 @@ from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import read_table, save_table
 from ledgermill.sources.landed import XRP_TRANSACTIONS
 from ledgermill.streaming.runner import FILES_PER_BATCH, run_stream
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import output_folder
 
 
 def stream_first_seen(
@@ -41,7 +41,7 @@ def stream_first_seen(
     def publish(changed: DataFrame, batch_no: int) -> None:
         lookup.write(batch_no, changed)
 
-    run_stream(accounts, publish, folder, every, output_mode="update")
+    run_stream(accounts, publish, folder, every, cache=True)
     return lookup.read()
 
 
@@ -55,33 +55,46 @@ def stream_network_usage(
 ) -> DataFrame:
     """Keep the corrected usage table up to date. Late rows revise first days and later balances.
 
-    Spark's state store lets each pair of day and account through once, which makes the distinct
-    counts additive. Everything else is added to the stored daily totals.
+    Each batch stores the days and the accounts that it changed, and then rebuilds the usage table,
+    which has only a row per day.
     """
     folder = output_folder(spark, output, "xrp_usage_stream")
     parsed = models.parse_transactions(XRP_TRANSACTIONS.stream(spark, source, files_per_batch))
-    first_of_day = models.account_days(parsed).withColumn("first_of_day", F.lit(True))
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        state = RevisedModels(batch.sparkSession, folder)
-        account_days = batch.where("first_of_day")
-        transactions = batch.where(F.col("first_of_day").isNull())
-
-        def merge_addresses() -> None:
-            state.merge_first_seen(batch_no, models.first_seen(account_days))
-            state.merge_new_addresses(batch_no)
-
-        run_together(
-            batch.sparkSession,
-            lambda: state.merge_totals(batch_no, transactions, account_days),
-            merge_addresses,
-        )
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        state = RevisedModels(changed.sparkSession, folder)
+        days = changed.where(F.col("account").isNull())
+        state.totals.write(batch_no, days.withColumn("load_no", F.lit(batch_no)))
+        state.merge_first_seen(batch_no, changed.select("account", "date").dropna())
+        state.merge_new_addresses(batch_no)
         save_table(_usage(state), f"{folder}/network_usage")
 
-    stream = parsed.drop("account").unionByName(first_of_day, allowMissingColumns=True)
-    run_stream(stream, publish, folder, every)
+    run_stream(_days_and_accounts(parsed), publish, folder, every, cache=True)
     return read_table(spark, f"{folder}/network_usage", _usage(RevisedModels(spark, folder)).schema)
 
 
+def _days_and_accounts(parsed: DataFrame) -> DataFrame:
+    """Running state with two kinds of row: each day's totals, and each ``account``'s first date.
+
+    A stream can neither count distinct values nor update two aggregates. So each pair of day and
+    account is let through once, counts for its day and for its account, and both kinds of key share
+    one aggregate.
+    """
+    for_day_and_account = F.stack(F.lit(2), "date", F.lit(None), F.lit(None), "account")
+    pairs = models.account_days(parsed).select(
+        "date", F.lit(1).alias("active"), for_day_and_account.alias("day", "account")
+    )
+    transactions = parsed.drop("account").withColumn("day", F.col("date"))
+    return (
+        transactions.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("day", "account")
+        .agg(
+            F.min("date").alias("date"),
+            *models.counters(),
+            F.sum("active").alias("active_addresses"),
+        )
+    )
+
+
 def _usage(state: RevisedModels) -> DataFrame:
     return models.network_usage(state.totals.read(), state.new_addresses.read(), corrected=True)
