@@ -47,4 +47,5 @@ def load_sql(name: str) -> str:
     Within a file, ``${other}`` stands for the statement of that name.
     """
     template = Template(_sql_files()[name].read_text(encoding="utf-8"))
-    return template.safe_substitute({other: load_sql(other) for other in template.get_identifiers()})
+    included = {other: load_sql(other) for other in template.get_identifiers()}
+    return template.safe_substitute(included)

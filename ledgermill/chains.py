@@ -57,6 +57,6 @@ class Chain(Network):
 
 
 # A range holds about an hour of either chain. Stellar providers do not serve ledger 1.
-XRP = Network("XRP", "xrp", fee_token="XRP", fee_decimals=6)
-HEDERA = Chain("Hedera", "hedera", fee_token="HBAR", fee_decimals=8, first_height=0, range_size=3600)
-STELLAR = Chain("Stellar", "stellar", fee_token="XLM", fee_decimals=7, first_height=2, range_size=720)
+XRP = Network("XRP", "xrp", "XRP", fee_decimals=6)
+HEDERA = Chain("Hedera", "hedera", "HBAR", fee_decimals=8, first_height=0, range_size=3600)
+STELLAR = Chain("Stellar", "stellar", "XLM", fee_decimals=7, first_height=2, range_size=720)

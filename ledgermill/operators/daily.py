@@ -14,7 +14,7 @@ from ledgermill.functions.columns import ColumnOrName
 
 
 def date_spine(dated: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Every ``date`` from ``start`` to ``end``, which default to the first and last in ``dated``."""
+    """Every ``date`` from ``start`` to ``end``, by default the first and last in ``dated``."""
     bounds = dated.agg(
         F.coalesce(F.lit(start), F.min("date")).alias("start"),
         F.coalesce(F.lit(end), F.max("date")).alias("end"),

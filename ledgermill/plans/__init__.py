@@ -1,5 +1,5 @@
 """Batch jobs.
 
 A job is a function of ``(spark, source)``, where ``source`` is the folder of landed tables. Jobs
-that store tables also take ``output``; without it they write to a folder that lasts for the session.
+that store tables also take ``output``; without it they write to a scratch folder.
 """

@@ -19,8 +19,8 @@ from ledgermill.workspace import output_folder
 GRAINS = ("day", "week", "month")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# A sketch of this size misplaces a quantile by less than about 0.1% of the rows.
+_SKETCH_SIZE = 4096
 
 
 def _read_activity(spark: SparkSession, source: str) -> DataFrame:
@@ -89,8 +89,14 @@ def network_usage_rollup(spark: SparkSession, source: str, output: str | None =
 
 
 def approx_fee_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each network's daily median and tail fees, in base units."""
-    estimates = F.percentile_approx("fee", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Estimate each network's daily median and tail fees, in base units.
+
+    A KLL sketch holds the fees as integers, so every estimate is a fee that was really paid.
+    """
+    estimates = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name)
+        for name, share in QUANTILES.items()
+    )
     return (
         _read_activity(spark, source)
         .where(F.col("fee").isNotNull())
@@ -99,6 +105,7 @@ def approx_fee_quantiles(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("fee_count"),
             F.min("fee").alias("min_fee"),
             F.max("fee").alias("max_fee"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.kll_sketch_agg_bigint("fee", _SKETCH_SIZE).alias("sketch"),
         )
+        .select("network", "date", "fee_count", "min_fee", "max_fee", *estimates)
     )

@@ -45,12 +45,13 @@ def daily_activity(transactions: DataFrame, **payer_counts: Column) -> DataFrame
         F.sum(widened("fee")).alias("fees"),
         *(F.bool_or(condition).alias(name) for name, condition in payer_counts.items()),
     )
+    newcomer = F.when(F.col("date") == F.col("first_date"), F.col("payer"))
     return (
         with_first_date(payer_days, "payer")
         .groupBy("date")
         .agg(
             F.count("payer").alias("active_addresses"),
-            F.count(F.when(F.col("date") == F.col("first_date"), F.col("payer"))).alias("new_addresses"),
+            F.count(newcomer).alias("new_addresses"),
             F.sum("transactions").alias("total_transactions"),
             F.sum("successes").alias("successful_transactions"),
             F.sum("fees").alias("fees"),

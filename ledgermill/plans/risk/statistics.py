@@ -143,5 +143,6 @@ def distribution_after(matrix: Column, steps: Column) -> Column:
         return F.when(bit == "1", product(squared, matrix)).otherwise(squared)
 
     identity = F.array(*(F.lit([float(i == j) for j in indexes]) for i in indexes))
-    power = F.aggregate(F.split(F.bin(steps), ""), identity.cast("array<array<double>>"), append_bit)
+    bits = F.split(F.bin(steps), "")
+    power = F.aggregate(bits, identity.cast("array<array<double>>"), append_bit)
     return F.transform(power[0], lambda p: F.when(p < _NEGLIGIBLE, 0.0).otherwise(p))

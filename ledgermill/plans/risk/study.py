@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill.plans.risk import statistics
-from ledgermill.sources.csv import scan_csv
+from ledgermill.sources.csv import QUOTING, scan_csv
 from ledgermill.sources.landed import HACK_HISTORY
 from ledgermill.workspace import output_folder
 
@@ -18,19 +19,13 @@ LONG_RUN_STEPS = 1000
 def export_incidents(projects: DataFrame, folder: str) -> str:
     """Write the incident list as headed CSV for spreadsheets, nulls as blanks; return its path."""
     path = f"{folder}/incidents_csv"
-    projects.withColumnRenamed("times_hacked", HACK_COUNT_HEADER).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    headed = projects.withColumnRenamed("times_hacked", HACK_COUNT_HEADER)
+    headed.write.options(**QUOTING).csv(path, mode="overwrite")
     return path
 
 
-def read_incidents(spark: SparkSession, path: str, schema: str = INCIDENT_CSV_SCHEMA) -> DataFrame:
-    """Read an incident list. Any ``schema`` with the hack count among its columns will do."""
+def read_incidents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read an incident list whose ``schema`` has the hack count among its columns."""
     return scan_csv(spark, path, schema).withColumnRenamed(HACK_COUNT_HEADER, "times_hacked")
 
 
@@ -71,4 +66,14 @@ def risk_study(
     ``population`` takes the place of the row count where the list leaves out unhacked projects.
     """
     path = export_incidents(HACK_HISTORY.read(spark, source), output_folder(spark, output, "risk"))
-    return study(read_incidents(spark, path), population, alpha)
+    return study(read_incidents(spark, path, INCIDENT_CSV_SCHEMA), population, alpha)
+
+
+def risk_study_of_csv(
+    spark: SparkSession, source: str, *, population: int | None = None, alpha: float = 0.05
+) -> DataFrame:
+    """Run the study on any headed CSV with the column "Number of times hacked", given as source."""
+    schema = StructType()
+    for name in spark.read.options(**QUOTING).csv(source, multiLine=True).columns:
+        schema.add(name, "integer" if name == HACK_COUNT_HEADER else "string")
+    return study(read_incidents(spark, source, schema), population, alpha)

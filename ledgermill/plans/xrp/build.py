@@ -66,7 +66,7 @@ def xrp_successful_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def xrp_active_addresses(spark: SparkSession, source: str) -> DataFrame:
-    """Count each day's distinct fee-spending accounts exactly. Failed transactions cost a fee too."""
+    """Count each day's distinct fee-spending accounts exactly. Failures cost a fee too."""
     spending = read_parsed(spark, source).where(models.spends_fee())
     return spending.groupBy("date").agg(F.count_distinct("account").alias("active_addresses"))
 

@@ -102,7 +102,7 @@ def incremental_first_seen_corrected(
 def incremental_active_contracts(
     spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
 ) -> DataFrame:
-    """Advance the legacy escrow balance by one day per run. It stalls at a day that is not paired."""
+    """Advance the legacy escrow balance by one day per run. It stalls at an unpaired day."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
     for run, parsed in pending_loads(state.balance, source, last_load):
         state.extend_transactions(run, parsed)

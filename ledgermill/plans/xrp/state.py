@@ -125,7 +125,8 @@ class RevisedModels:
         changes = parsed.groupBy("date").agg(*models.counters())
         newly_active = new_account_days.groupBy("date").agg(F.count("*").alias("active_addresses"))
         changes = changes.unionByName(newly_active, allowMissingColumns=True)
-        self.totals.write(run, _added_to(self.totals, run, changes).withColumn("load_no", F.lit(run)))
+        totals = _added_to(self.totals, run, changes)
+        self.totals.write(run, totals.withColumn("load_no", F.lit(run)))
 
     def merge_first_seen(self, run: int, earliest: DataFrame) -> None:
         """Insert unknown accounts and move known ones back. ``earliest`` has a date per account."""

@@ -52,8 +52,8 @@ class Manifest:
         return read_table(self._spark, self._path, _SCHEMA)
 
     def _append(self, ranges: DataFrame, done: bool) -> None:
-        entries = ranges.select(RANGE, F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done"))
-        entries.write.parquet(self._path, mode="append")
+        state = F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done")
+        ranges.select(RANGE, *state).write.parquet(self._path, mode="append")
 
 
 def in_batches(ranges: DataFrame, size: int) -> Iterator[DataFrame]:

@@ -17,7 +17,7 @@ class IncompleteRunError(RuntimeError):
 
 
 def write_report(problems: DataFrame, folder: str, name: str, strict: bool = False) -> None:
-    """Store ``problems`` as ``reports/<name>``. If there are any, log it, or raise if ``strict``."""
+    """Store ``problems`` as ``reports/<name>``. Any at all are logged, or fail a strict run."""
     path = f"{folder}/reports/{name}"
     _announce(write_table(problems, path).count(), path, strict)
 

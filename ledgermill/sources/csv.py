@@ -11,13 +11,18 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from ledgermill.operators.nested import flatten_structs, literal_column, unflatten_structs
 
-DIALECT = {
+# Quotes are doubled, as spreadsheets expect, and padding is kept.
+QUOTING = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
-    "nullValue": r"\N",
+    # Left unset, this is the NUL character, which would then vanish in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+}
+LOSSLESS = QUOTING | {
+    "lineSep": "\n",
+    "nullValue": r"\N",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -26,7 +31,7 @@ _LIKE_NULL_MARKER = r"\A\\+N\z"
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read headed CSV, quoted commas and line breaks intact. Wrong headers or values are errors."""
-    strict = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
+    strict = QUOTING | {"enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**(strict | options)).csv(path, multiLine=True)
 
 
@@ -39,7 +44,7 @@ def to_csv_columns(rows: DataFrame) -> DataFrame:
 def read_nested_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back the files that were written from rows of ``schema``."""
     template = spark.read.schema(schema).parquet()
-    written = scan_csv(spark, path, to_csv_columns(template).schema, **DIALECT)
+    written = scan_csv(spark, path, to_csv_columns(template).schema, **LOSSLESS)
     decoded = (_decode(field).alias(field.name) for field in flatten_structs(template).schema)
     return unflatten_structs(written.select(*decoded), schema)
 

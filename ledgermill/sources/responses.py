@@ -137,7 +137,7 @@ class PagedScan:
         position = F.col("records_before") + F.col("_index") + 1
         return (
             filled.join(self._pages.select("url", "records"), "url")
-            .select(*self._scan, "records_before", F.posexplode("records").alias("_index", "record"))
+            .select("*", F.posexplode("records").alias("_index", "record"))
             .select(*self._scan, position.alias("position"), "record")
         )
 
@@ -147,8 +147,8 @@ class PagedScan:
 
 
 def answered_pages(responses: DataFrame, kinds: Collection[str], *keep: str) -> DataFrame:
-    """One opened page per URL that has an answer, with its ``record_count`` and ``keep`` columns."""
-    # Cut-off bodies are dropped after the aggregate. A filter before it would parse each body twice.
+    """One opened page per answered URL, with its ``record_count`` and ``keep`` columns."""
+    # Cut-off bodies are dropped after the aggregate; a filter before it would parse bodies twice.
     page = F.struct("attempt", "records", "next_url", "mark", "bound_reason", *keep)
     return (
         open_pages(responses, kinds)

@@ -107,7 +107,7 @@ class Provider:
 
     def __post_init__(self) -> None:
         if self.concurrency < 1 or self.attempts < 1 or self.pause < 0:
-            raise ValueError("Concurrency and attempts must be positive, and the pause not negative.")
+            raise ValueError("Concurrency and attempts must be 1 or more, and the pause 0 or more.")
 
     @classmethod
     def replaying(cls, recorded: DataFrame) -> Self:
@@ -191,16 +191,16 @@ def _unanswered(requests: DataFrame, landed: DataFrame, paged_kinds: list[str])
 
 def outcomes(attempts: DataFrame) -> DataFrame:
     """How each URL ended: at its first successful attempt, or else at its last one."""
-    succeeded = F.col("succeeded")
+    succeeded, attempt = F.col("succeeded"), F.col("attempt")
     ending = F.struct(
         "kind",
         "range_start",
         "succeeded",
-        F.col("attempt").alias("attempts"),
+        attempt.alias("attempts"),
         "status",
         F.when(succeeded, F.col("body")).alias("body"),
     )
-    precedence = F.struct(succeeded, F.when(succeeded, -F.col("attempt")).otherwise(F.col("attempt")))
+    precedence = F.struct(succeeded, F.when(succeeded, -attempt).otherwise(attempt))
     return (
         attempts.withColumn("succeeded", is_answer())
         .groupBy("url")

@@ -30,6 +30,6 @@ def run_stream(
             batch.count()
             handle(batch, batch_no)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached if cache else handle)
+    writer = stream.writeStream.foreachBatch(handle_cached if cache else handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    writer.start(outputMode="update", checkpointLocation=f"{folder}/checkpoint").awaitTermination()

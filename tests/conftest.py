@@ -5,15 +5,20 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from ledgermill.session import create_session
 from tests.samples import write_tables
 
-# Each example runs Spark jobs, so there are few of them and each carries many rows.
+# Each example runs Spark jobs, so there are few, each carries many rows, and none is shrunk.
 settings.register_profile(
-    "spark", max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=3,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

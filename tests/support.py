@@ -1,13 +1,32 @@
-"""Helpers for comparing results."""
+"""Helpers for building rows, interrupting jobs and comparing results."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_: Any) -> None:
+    """Crash, in place of whatever was to be called."""
+    raise Stopped
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def query_sql(sql: str, source: str) -> pa.Table:

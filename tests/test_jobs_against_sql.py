@@ -30,7 +30,8 @@ def results(request, spark, sources) -> Iterator[dict[tuple[str, str], Future[pa
     def run(name: str, tables: str) -> pa.Table:
         return jobs()[name](spark, sources[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
