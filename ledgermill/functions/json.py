@@ -2,30 +2,39 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgermill.functions.columns import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def json_object(text: ColumnOrName, schema: str | None = None) -> Column:
     """The fields that ``schema`` declares, or null if the text is not one valid JSON object.
 
-    Spark's parser stops at the end of the first value and overlooks whatever follows. So the text
-    is read as the first of two array elements: only clean text lets the parser reach the second.
+    Spark's parser is lenient in two ways. It overlooks whatever follows the first value, so the
+    text is read as the first of two array elements: only clean text lets it reach the second. And
+    it reads on past any fault in a declared field, be it a wrong type or broken syntax, so in that
+    rare case a second parse without fields decides.
     """
-    fields = StructType.fromDDL(schema).fields if schema else []
-    element = StructType([*fields, StructField(_END, BooleanType())])
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    parsed = F.from_json(wrapped, ArrayType(element), _STRICT)
+    element = (StructType.fromDDL(schema) if schema else StructType()).add(_END, "boolean")
+    wrapper = StructType().add("pair", ArrayType(element)).add("fault", "string")
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
-    def first_of_two(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END], F.get(pair, 0))
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        sound = parsed["fault"].isNull()
+        if schema:
+            sound |= is_json_object(text)
+        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END] & sound, F.get(pair, 0))
 
     # Passing the result through a lambda makes Spark parse the text once, in filters too.
-    return F.transform(F.array(parsed), first_of_two)[0]
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap)[0]
 
 
 def is_json_object(text: ColumnOrName) -> Column:

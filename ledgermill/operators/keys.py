@@ -1,11 +1,11 @@
-"""Choosing rows by key."""
+"""Choosing and joining rows by keys of which one may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import ColumnOrName
+from ledgermill.functions.columns import ColumnOrName, computed_once
 
 
 def one_per_key(
@@ -22,6 +22,16 @@ def one_per_key(
     return ranked.where(F.col("_copy") == 1).drop("_copy")
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose key may be hot to a table that has few rows per key.
+
+    Adaptive execution splits a hot key over many tasks, but only where both sides of the join come
+    straight from a shuffle. A table that was just grouped by the key would skip its shuffle, so the
+    key is derived anew, which makes Spark forget how the table is partitioned.
+    """
+    return rows.join(table.withColumn(on[0], computed_once(F.col(on[0]))), list(on), how)
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` occurs in ``keys``.
 
@@ -29,4 +39,4 @@ def restrict_to(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """
     lowest, highest = (keys.agg(bound(column)).scalar() for bound in (F.min, F.max))
     in_span = rows.where(F.col(column).between(lowest, highest))
-    return in_span.join(keys, column, "left_semi").select(*rows.columns)
+    return look_up(in_span, keys.select(column), [column], "left_semi").select(*rows.columns)

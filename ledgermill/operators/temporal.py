@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import consensus_minute
+from ledgermill.operators.keys import look_up
 from ledgermill.operators.windows import SplitWindow, group_sum, lead, running_max, sum_before
 from ledgermill.workspace import materialize
 
@@ -72,11 +73,8 @@ def snapshot_as_of(
     )
     window = SplitWindow([by], [at], consensus_minute(at))
     resolved = window.apply(timeline, **{valid_from: running_max("_version")})
-    return (
-        resolved.where(F.col("_is_request"))
-        .select(*requests.columns, valid_from)
-        .join(versions, [by, valid_from])
-    )
+    resolved = resolved.where(F.col("_is_request")).select(*requests.columns, valid_from)
+    return look_up(resolved, versions, [by, valid_from])
 
 
 def state_as_of(
@@ -89,10 +87,9 @@ def state_as_of(
     chunks of consecutive ranks, so the work follows the size of the result and a hot entity
     spreads over as many tasks as it has chunks.
     """
+    requested = look_up(writes, requests.select(by).distinct(), [by], "left_semi")
     timeline = requests.withColumns({"_time": F.col(at), "_requests": F.lit(1)}).unionByName(
-        writes.join(requests.select(by).distinct(), by, "left_semi").withColumns(
-            {"_time": F.col(written_at), "_requests": F.lit(0)}
-        ),
+        requested.withColumns({"_time": F.col(written_at), "_requests": F.lit(0)}),
         allowMissingColumns=True,
     )
     per_entity = SplitWindow([by], ["_time", "_requests"], consensus_minute("_time"))

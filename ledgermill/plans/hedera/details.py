@@ -1,5 +1,7 @@
 """Jobs that build one detail table from all landed transactions, in a landed block or not."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup
 from ledgermill.sinks.reports import write_report
 from ledgermill.sinks.tables import write_table
 from ledgermill.sources.landed import HBAR_TRANSACTIONS
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import output_folder, run_together
 
 
-def _look_up(detail: Detail, spark: SparkSession, source: str) -> Lookup:
+def _serve(detail: Detail, spark: SparkSession, source: str) -> Lookup:
     requests = detail.requests(HBAR_TRANSACTIONS.read(spark, source)).distinct()
-    return detail.look_up(requests, detail.source.read(spark, source))
+    return detail.serve(requests, detail.source.read(spark, source))
 
 
 def _build(
@@ -22,13 +24,14 @@ def _build(
 ) -> DataFrame:
     """Store a detail table with all its columns, and report the requests that it cannot serve."""
     folder = output_folder(spark, output, "hedera_details")
-    found, unserved = _look_up(detail, spark, source)
+    found, unserved = _serve(detail, spark, source)
     if ordered:
         found = found.orderBy(*detail.order)
-    stored = write_table(found, f"{folder}/{detail.name}")
-    if unserved:
-        write_report(detail.missing(Lookup(stored, unserved)), folder, f"missing_{detail.name}")
-    return stored
+    steps = [partial(write_table, found, f"{folder}/{detail.name}")]
+    if unserved is not None:
+        report_name = f"missing_{detail.name}"
+        steps.append(partial(write_report, detail.missing(unserved), folder, report_name))
+    return run_together(spark, *steps)[0]
 
 
 def successful_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -57,7 +60,11 @@ def missing_details(spark: SparkSession, source: str) -> DataFrame:
         lookups.CONTRACT_RESULTS,
         lookups.STATE_PROOFS,
     )
-    return union_by_name(detail.missing(_look_up(detail, spark, source)) for detail in details)
+
+    def missing(detail: Detail) -> DataFrame:
+        return detail.missing(_serve(detail, spark, source).unserved)
+
+    return union_by_name(run_together(spark, *(partial(missing, detail) for detail in details)))
 
 
 def hedera_messages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -52,8 +52,12 @@ def hedera_ingest(
         asking = materialize(requesting(transactions, RANGE))
         steps = (partial(_store_detail, run, detail, asking, source) for detail in DETAILS)
         details = dict(zip(DETAILS, run_together(spark, *steps), strict=True))
-        missing = (detail.missing(lookup) for detail, lookup in details.items() if lookup.unserved)
-        run.report("missing_details", union_by_name(missing), strict)
+        missing = union_by_name(
+            detail.missing(lookup.unserved)
+            for detail, lookup in details.items()
+            if lookup.unserved is not None
+        )
+        run.report("missing_details", missing, strict)
 
     tables = {
         "blocks": (blocks, "timestamp_from"),
@@ -66,5 +70,5 @@ def hedera_ingest(
 
 def _store_detail(run: IngestRun, detail: Detail, transactions: DataFrame, source: str) -> Lookup:
     landed = detail.source.read(transactions.sparkSession, source)
-    found, unserved = detail.look_up(detail.requests(transactions), landed)
+    found, unserved = detail.serve(detail.requests(transactions), landed)
     return Lookup(run.store(detail.name, found, detail.order), unserved)

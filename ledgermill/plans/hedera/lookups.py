@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.times import consensus_nanos
-from ledgermill.operators.keys import one_per_key
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.temporal import snapshot_as_of, state_as_of
 from ledgermill.plans.hedera import names
 from ledgermill.plans.hedera.blocks import CONSENSUS_ORDER, with_consensus_ns
@@ -21,7 +21,8 @@ from ledgermill.plans.hedera.executions import storage_writes
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources import landed
 from ledgermill.sources.endpoints import url_for
-from ledgermill.sources.responses import PagedScan, answers
+from ledgermill.sources.responses import PagedScan, is_answer
+from ledgermill.workspace import materialize
 
 MESSAGE_BODY = """
     consensus_timestamp string, topic_id string, sequence_number bigint, payer_account_id string,
@@ -46,14 +47,13 @@ _STATE_PROOF_BODY = """
 
 
 class Lookup(NamedTuple):
-    """The rows of a detail table, and a way to list the requests that went unserved.
+    """The rows of a detail table, and the requests that went unserved, each with its ``reason``.
 
-    ``unserved`` gives each such request a ``reason``. It takes the found rows as they were stored,
-    which spares it a second reading of every body. It is ``None`` where no rows is no fault.
+    The latter is ``None`` for a detail where finding nothing is no fault.
     """
 
     found: DataFrame
-    unserved: Callable[[DataFrame], DataFrame] | None
+    unserved: DataFrame | None
 
 
 def requesting(transactions: DataFrame, *keep: str) -> DataFrame:
@@ -78,19 +78,19 @@ def state_proofs(requests: DataFrame, responses: DataFrame) -> Lookup:
 
 
 def _documents(requests: DataFrame, responses: DataFrame, kind: str, schema: str) -> Lookup:
+    """Settle which attempt answers each request on narrow rows, and only then fetch its body."""
+    attempts = responses.where(F.col("kind") == kind)
+    answering = F.min(F.when(is_answer(), F.col("attempt"))).alias("attempt")
+    tried = attempts.groupBy("url").agg(answering, F.lit("failed").alias("reason"))
     addressed = requests.withColumn("url", url_for(kind, "request_key"))
-    documents = answers(responses, kind).select("url", F.from_json("body", schema).alias("body"))
-    documents = documents.select("url", "body.*").drop(*requests.columns)
-
-    def unserved(found: DataFrame) -> DataFrame:
-        tried = responses.where(F.col("kind") == kind).select("url").distinct()
-        return (
-            addressed.join(found, "consensus_ns", "left_anti")
-            .join(tried.withColumn("reason", F.lit("failed")), "url", "left")
-            .fillna("not_requested", "reason")
-        )
-
-    return Lookup(addressed.join(documents, "url").drop("url", "request_key"), unserved)
+    resolved = materialize(look_up(addressed, tried, ["url"], "left"))
+    found = (
+        resolved.join(attempts.select("url", "attempt", "body"), ["url", "attempt"])
+        .withColumn("body", F.from_json("body", schema).dropFields(*requests.columns))
+        .select(*requests.drop("request_key").columns, "body.*")
+    )
+    unanswered = resolved.where(F.col("attempt").isNull())
+    return Lookup(found, unanswered.fillna("not_requested", "reason"))
 
 
 def tokens(requests: DataFrame, versions: DataFrame) -> Lookup:
@@ -113,12 +113,13 @@ def _versions(requests: DataFrame, versions: DataFrame, entity: str, valid_from:
         valid_from="version_ns",
     )
     entities = versions.groupBy(F.col(entity).alias("request_key"))
+    first_versions = entities.agg(F.min("version_ns").alias("since"))
     too_early = (
-        requests.join(entities.agg(F.min("version_ns").alias("since")), "request_key", "left")
+        look_up(requests, first_versions, ["request_key"], "left")
         .where(F.col("since").isNull() | (F.col("consensus_ns") < F.col("since")))
         .withColumn("reason", F.lit("no_version"))
     )
-    return Lookup(snapshots.drop("version_ns"), lambda _: too_early)
+    return Lookup(snapshots.drop("version_ns"), too_early)
 
 
 def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
@@ -146,8 +147,7 @@ def contract_results(requests: DataFrame, results: DataFrame) -> Lookup:
     served = F.col("contract_id").eqNullSafe(F.col("request_key"))
     reason = F.when(F.col("timestamp").isNull(), "no_result").otherwise("other_contract")
     return Lookup(
-        joined.where(served).drop("request_key"),
-        lambda _: joined.where(~served).withColumn("reason", reason),
+        joined.where(served).drop("request_key"), joined.where(~served).withColumn("reason", reason)
     )
 
 
@@ -163,9 +163,7 @@ def contract_actions(requests: DataFrame, responses: DataFrame) -> Lookup:
         .withColumnsRenamed({"timestamp": "consensus_timestamp", "index": "action_index"})
     )
     broken = requests.join(scan.broken(), "transaction_id", "left_semi")
-    return Lookup(
-        with_consensus_ns(actions), lambda _: broken.withColumn("reason", F.lit("incomplete_scan"))
-    )
+    return Lookup(with_consensus_ns(actions), broken.withColumn("reason", F.lit("incomplete_scan")))
 
 
 @dataclass(frozen=True)
@@ -176,7 +174,7 @@ class Detail:
     transaction_names: tuple[str, ...] | None
     request_key: str
     source: landed.LandedTable
-    look_up: Callable[[DataFrame, DataFrame], Lookup]
+    serve: Callable[[DataFrame, DataFrame], Lookup]
     order: tuple[str, ...] = CONSENSUS_ORDER
 
     def is_requested(self) -> Column:
@@ -195,9 +193,9 @@ class Detail:
             asking.select("consensus_timestamp", "transaction_id", *known_range, key)
         )
 
-    def missing(self, lookup: Lookup) -> DataFrame:
-        """The unserved requests of a lookup, in the shape that all details share."""
-        return lookup.unserved(lookup.found).select(
+    def missing(self, unserved: DataFrame) -> DataFrame:
+        """Unserved requests in the shape that all details share."""
+        return unserved.select(
             F.lit(self.name).alias("target"), "consensus_timestamp", "request_key", "reason"
         )
 

@@ -136,11 +136,7 @@ def hedera_duplicate_submissions(spark: SparkSession, source: str) -> DataFrame:
         F.col("result").alias("original_result"),
         F.col("node").alias("original_node"),
     )
-    originals = (
-        candidates.join(duplicates, "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.min(original).alias("original"))
-    )
+    originals = candidates.groupBy("transaction_id").agg(F.min(original).alias("original"))
     resolved = duplicates.join(originals, "transaction_id", "left")
     return resolved.select(*duplicates.columns, "original.*")
 

@@ -13,7 +13,7 @@ from ledgermill.functions.amounts import stellar_amount
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import iso_instant
 from ledgermill.functions.tokens import LEDGER_STRIDE, token_ledger, token_number, token_order
-from ledgermill.operators.keys import one_per_key, restrict_to
+from ledgermill.operators.keys import look_up, one_per_key, restrict_to
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.endpoints import url_for
 from ledgermill.sources.responses import PagedScan
@@ -162,7 +162,7 @@ def cursor_segments(bounds: DataFrame, count: int = SEGMENTS_PER_RANGE) -> DataF
 def trim_to_bounds(trades: DataFrame, bounds: DataFrame) -> DataFrame:
     """Pair trades with those token bounds of the range they were fetched for that contain them."""
     inside = (F.col("token") > F.col("token_after")) & (F.col("token") <= F.col("token_through"))
-    return trades.join(bounds, RANGE).where(inside)
+    return look_up(trades, bounds, [RANGE]).where(inside)
 
 
 def typed_trades(landed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgermill.functions.columns import or_zero
 from ledgermill.functions.times import iso_date, iso_hour
 from ledgermill.functions.tokens import token_number, token_order
 from ledgermill.operators.daily import densify_daily
-from ledgermill.operators.keys import one_per_key
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.links import find_roots
 from ledgermill.plans.networks.usage import daily_activity, usage_table
 from ledgermill.sources.landed import XLM_OPERATIONS, XLM_TRADES, XLM_TRANSACTIONS
@@ -124,10 +124,10 @@ def stellar_funding_roots(spark: SparkSession, source: str) -> DataFrame:
     )
     parents = births.select(F.col("node").alias("parent"), F.col("born").alias("parent_born"))
     trail_ends = F.coalesce(F.col("parent_born") >= F.col("born"), F.lit(True))
-    forest = births.join(parents, "parent", "left").withColumn("parent_is_root", trail_ends)
+    forest = look_up(births, parents, ["parent"], "left").withColumn("parent_is_root", trail_ends)
     rooted = find_roots(forest)
     families = rooted.groupBy("root").agg(F.count("*").alias("family_size"))
-    return rooted.join(families, "root").select(
+    return look_up(rooted, families, ["root"]).select(
         F.col("node").alias("account"),
         F.col("parent").alias("funder"),
         F.col("root").alias("root_account"),

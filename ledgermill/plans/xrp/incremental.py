@@ -1,8 +1,8 @@
 """Scheduled XRP jobs.
 
-Each job runs once for every ``load_no`` that its target has not seen, in rising order. On an empty
-output the first run is a full build; called again after new loads, it does only those. With
-``last_load`` it stops after that load.
+Each job runs once for every ``load_no`` that its target has not seen, in rising order, or with
+``at_once`` a single time for all of them. On an empty output the first run is a full build; called
+again after new loads, a job does only those.
 """
 
 from collections.abc import Iterator
@@ -17,53 +17,59 @@ from ledgermill.functions.columns import or_zero, within
 from ledgermill.plans.xrp import models
 from ledgermill.plans.xrp.build import publish_consensus, publish_usage
 from ledgermill.plans.xrp.state import AppendOnlyModels, RevisedModels
-from ledgermill.sinks.runs import RunTable
+from ledgermill.sinks.runs import RunTable, runs_begun
 from ledgermill.sinks.tables import read_table
 from ledgermill.sources.landed import XRP_TRANSACTIONS
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together
 
 _LEGACY = "xrp_incremental"
 _CORRECTED = "xrp_incremental_corrected"
 
 
-def pending_loads(
-    target: RunTable, source: str, last_load: int | None
-) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the parsed rows of each load after the target's last finished run."""
+def _pending_runs(target: RunTable, source: str, at_once: bool) -> Iterator[tuple[int, DataFrame]]:
+    """Each run that the target has still to do, numbered by its last load, with its parsed rows."""
     raw = XRP_TRANSACTIONS.read(target.spark, source)
     finished = target.runs()
-    pending = raw.where(within("load_no", finished[-1] + 1 if finished else None, last_load))
-    for load_no in sorted(pending.agg(F.collect_set("load_no")).first()[0]):
-        yield load_no, models.parse_transactions(raw.where(F.col("load_no") == load_no))
+    first = finished[-1] + 1 if finished else None
+    pending = raw.where(within("load_no", first, None))
+    loads = sorted(pending.agg(F.collect_set("load_no")).first()[0])
+    if at_once:
+        # A run that some other table has begun must be finished with the same loads.
+        begun = runs_begun(target.spark, target.path.rpartition("/")[0])
+        loads = [load for load in loads if load in begun or load == loads[-1]]
+    for last in loads:
+        yield last, models.parse_transactions(raw.where(within("load_no", first, last)))
+        first = last + 1
 
 
 def incremental_transactions_parsed(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Extend the parsed table with the days after its last date."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in pending_loads(state.transactions, source, last_load):
+    for run, parsed in _pending_runs(state.transactions, source, at_once):
         state.extend_transactions(run, parsed)
     return state.transactions.read()
 
 
 def incremental_daily(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Extend the daily metrics with the days after their last date. Stored days never change."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in pending_loads(state.totals, source, last_load):
+    for run, parsed in _pending_runs(state.totals, source, at_once):
         state.extend_totals(run, parsed)
     return _daily_metrics(state.totals.read())
 
 
 def incremental_daily_corrected(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Upsert the daily metrics of every day that a load touches, so that late rows are counted."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in pending_loads(state.totals, source, last_load):
-        state.merge_totals(run, parsed, state.record_account_days(run, parsed))
+    for run, parsed in _pending_runs(state.totals, source, at_once):
+        activity = materialize(models.account_activity(parsed))
+        state.merge_totals(run, activity, state.record_account_days(run, activity))
     return _daily_metrics(state.totals.read())
 
 
@@ -80,48 +86,48 @@ def _daily_metrics(totals: DataFrame) -> DataFrame:
 
 
 def incremental_first_seen(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Extend the first-seen lookup with unknown accounts, never revising a stored one."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in pending_loads(state.first_seen, source, last_load):
+    for run, parsed in _pending_runs(state.first_seen, source, at_once):
         state.extend_first_seen(run, state.extend_transactions(run, parsed))
     return state.first_seen.read()
 
 
 def incremental_first_seen_corrected(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Merge each load into the first-seen lookup. A late row moves an account's first day back."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in pending_loads(state.first_seen, source, last_load):
-        state.merge_first_seen(run, models.first_seen(parsed, corrected=True))
+    for run, parsed in _pending_runs(state.first_seen, source, at_once):
+        state.merge_first_seen(run, materialize(models.first_seen(parsed, corrected=True)))
     return state.first_seen.read().drop("previous_date")
 
 
 def incremental_active_contracts(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Advance the legacy escrow balance by one day per run. It stalls at an unpaired day."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in pending_loads(state.balance, source, last_load):
+    for run, parsed in _pending_runs(state.balance, source, at_once):
         state.extend_transactions(run, parsed)
         state.advance_balance(run)
     return state.balance.read()
 
 
 def incremental_active_contracts_corrected(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Maintain the escrow balance of every day, revising all later ones when late rows arrive."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in pending_loads(state.balance, source, last_load):
+    for run, parsed in _pending_runs(state.balance, source, at_once):
         state.revise_balance(run, parsed)
     return state.balance.read()
 
 
 def incremental_network_usage(
-    spark: SparkSession, source: str, output: str | None = None, *, last_load: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Extend every legacy model, then rebuild and test the usage and consensus tables."""
     folder = output_folder(spark, output, _LEGACY)
@@ -136,7 +142,7 @@ def incremental_network_usage(
         state.extend_first_seen(run, appended)
         state.extend_new_addresses(run)
 
-    for run, parsed in pending_loads(published, source, last_load):
+    for run, parsed in _pending_runs(published, source, at_once):
         appended = state.extend_transactions(run, parsed)
         run_together(
             spark,

@@ -99,6 +99,12 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("date").agg(*counters(), active)
 
 
+def account_activity(transactions: DataFrame) -> DataFrame:
+    """The ``counters`` by ``date`` and active ``account``, which is null for all other rows."""
+    account = F.when(spends_fee(), F.col("account")).alias("account")
+    return transactions.groupBy("date", account).agg(*counters())
+
+
 def account_days(transactions: DataFrame) -> DataFrame:
     """The distinct pairs of ``date`` and an ``account`` that was active on it."""
     active = transactions.where(spends_fee() & F.col("account").isNotNull())

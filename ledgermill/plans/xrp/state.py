@@ -109,22 +109,21 @@ class RevisedModels:
             key="date",
         )
 
-    def record_account_days(self, run: int, parsed: DataFrame) -> DataFrame:
+    def record_account_days(self, run: int, activity: DataFrame) -> DataFrame:
         """Store and return the pairs of day and active account that no earlier run has seen.
 
         They make a day's distinct count additive, so a late row never causes a rescan of its day.
         """
-        pairs = models.account_days(parsed)
-        known = self.account_days.read(before=run)
-        known = known.join(pairs.select("date").distinct(), "date", "left_semi")
-        self.account_days.write(run, pairs.join(known, ["date", "account"], "left_anti"))
+        days = activity.agg(F.collect_set("date")).first()[0]
+        known = self.account_days.read(before=run).where(F.col("date").isin(days))
+        unseen = activity.dropna(subset="account").join(known, ["date", "account"], "left_anti")
+        self.account_days.write(run, unseen.sortWithinPartitions("date"))
         return self.account_days.read_run(run)
 
-    def merge_totals(self, run: int, parsed: DataFrame, new_account_days: DataFrame) -> None:
-        """Add the run's rows to the totals of the days that they fall on."""
-        changes = parsed.groupBy("date").agg(*models.counters())
-        newly_active = new_account_days.groupBy("date").agg(F.count("*").alias("active_addresses"))
-        changes = changes.unionByName(newly_active, allowMissingColumns=True)
+    def merge_totals(self, run: int, activity: DataFrame, new_account_days: DataFrame) -> None:
+        """Add the run's ``account_activity`` to the totals of the days that it falls on."""
+        newly_active = new_account_days.select("date", F.lit(1).alias("active_addresses"))
+        changes = activity.drop("account").unionByName(newly_active, allowMissingColumns=True)
         totals = _added_to(self.totals, run, changes)
         self.totals.write(run, totals.withColumn("load_no", F.lit(run)))
 

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermill.sinks.ranges import RANGE, write_partitions
+from ledgermill.sinks.ranges import replace_partitions
 from ledgermill.sources.csv import LOSSLESS, to_csv_columns
 
 
 def export_ranges(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write nested rows as flat, headed CSV, replacing only the ranges that occur in them."""
-    flat = to_csv_columns(rows)
-    write_partitions(flat, path, order, RANGE, "overwrite", format="csv", **LOSSLESS)
+    replace_partitions(to_csv_columns(rows), path, order, format="csv", **LOSSLESS)

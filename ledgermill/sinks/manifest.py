@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.sinks.ranges import RANGE, partition_values
-from ledgermill.sinks.tables import read_table
+from ledgermill.sinks.tables import appending, read_table
 
 _SCHEMA = f"{RANGE} bigint, run_no int, done boolean"
 
@@ -53,7 +53,7 @@ class Manifest:
 
     def _append(self, ranges: DataFrame, done: bool) -> None:
         state = F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done")
-        ranges.select(RANGE, *state).write.parquet(self._path, mode="append")
+        appending(ranges.select(RANGE, *state)).parquet(self._path)
 
 
 def in_batches(ranges: DataFrame, size: int) -> Iterator[DataFrame]:

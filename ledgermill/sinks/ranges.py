@@ -1,13 +1,14 @@
 """Parquet tables with one folder per height range, each stored in chain order."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermill import files
 from ledgermill.session import default_setting, on_one_machine
-from ledgermill.sinks.tables import read_folders, read_table, save_table
+from ledgermill.sinks.tables import appending, read_folders, read_table, save_table
 
 RANGE = "range_start"
 
@@ -23,30 +24,34 @@ def chain_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
 
 
-def write_partitions(
-    rows: DataFrame, path: str, order: Sequence[str], partition: str, mode: str, **options: str
-) -> None:
-    """Write rows by partition and in order. Overwriting leaves the other partitions as they are."""
-    writer = chain_order(rows, [partition, *order]).write.partitionBy(partition)
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-    # The code generated for wide rows can exceed the size that the JVM is willing to compile. Below
-    # this limit Spark splits it up, instead of leaving it to run in the interpreter.
-    with default_setting(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
-        writer.save(path, mode=mode, **({"format": "parquet"} | options))
-
-
 def replace_partitions(
-    rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
+    rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE, **options: str
 ) -> None:
-    """Replace the partitions that occur in ``rows``. The files of all others stay as they are."""
-    write_partitions(rows, path, order, partition, "overwrite")
+    """Replace the partitions that occur in ``rows``. The files of all others stay as they are.
+
+    ``options`` go to Spark's writer, and may name another ``format`` than Parquet.
+    """
+    ordered = chain_order(rows, [partition, *order])
+    if stored_partitions(rows.sparkSession, path, partition):
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        # With nothing to replace, appending saves moving every partition a second time.
+        writer = appending(ordered)
+    with _wide_rows(rows.sparkSession):
+        writer.format("parquet").save(path, partitionBy=partition, **options)
 
 
 def append_partitions(
     rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
 ) -> None:
     """Add ``rows`` to their partitions as new files."""
-    write_partitions(rows, path, order, partition, "append")
+    with _wide_rows(rows.sparkSession):
+        appending(chain_order(rows, [partition, *order])).parquet(path, partitionBy=partition)
+
+
+def _wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark split the code for wide rows, which gets too long for the JVM to compile."""
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def write_ranges(

@@ -72,3 +72,8 @@ class RunTable:
     def _read(self, runs: list[int]) -> DataFrame:
         folders = [f"{self.path}/run={run}" for run in runs]
         return read_folders(self.spark, self.path, folders, f"{self.schema}, run bigint")
+
+
+def runs_begun(spark: SparkSession, folder: str) -> set[int]:
+    """The runs of which any table in ``folder`` holds something, finished or not."""
+    return {int(path.rpartition("=")[2]) for path in files.matching(spark, f"{folder}/*/run=*")}

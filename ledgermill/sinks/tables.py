@@ -1,9 +1,10 @@
 """Plain Parquet tables."""
 
+import secrets
 from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermill import files
@@ -53,6 +54,16 @@ def save_table(rows: DataFrame, path: str, partition: str | None = None) -> None
     writer.parquet(path, mode="overwrite", partitionBy=partition)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows`` to a table.
+
+    A job that was killed leaves its finished tasks in the table's staging folder, and the next
+    append would publish them along with its own. An attempt number of its own keeps them apart.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """``save_table``, returning the stored rows so that later steps do not compute them again."""
     save_table(rows, path, partition)

@@ -94,7 +94,7 @@ class Client:
                 status, body = None, None
             outcome = {"url": url, "attempt": attempt, "status": status, "body": body}
             log.append({**scan.request, **outcome, "fetched_at": datetime.now(UTC)})
-            if status == 200 and (document := _json_object(body)) is not None:
+            if status == 200 and (document := parse_object(body)) is not None:
                 following = _next_url(document, scan.request)
                 scan.url = None if following in scan.visited else following
                 break
@@ -110,7 +110,8 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _json_object(body: str | None) -> dict[str, Any] | None:
+def parse_object(body: str | None) -> dict[str, Any] | None:
+    """The body's content, if it is one complete JSON object."""
     try:
         document = json.loads(body or "", parse_constant=_refuse_constant)
     except (ValueError, RecursionError):

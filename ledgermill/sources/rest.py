@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 import ledgermill
 from ledgermill.functions.columns import or_zero
 from ledgermill.operators.keys import restrict_to
-from ledgermill.sinks.tables import read_table
+from ledgermill.sinks.tables import appending, read_table
 from ledgermill.sources.client import Client, Reply, Send, http_get
 from ledgermill.sources.landed import API_RESPONSES
 from ledgermill.sources.paging import ENVELOPES
@@ -174,7 +174,7 @@ class ResponseLog:
             .join(tried, "url", "left")
             .withColumn("earlier_attempts", or_zero("earlier_attempts"))
         )
-        provider.fetch(requests, paged_kinds).write.parquet(self._path, mode="append")
+        appending(provider.fetch(requests, paged_kinds)).parquet(self._path)
 
 
 def _unanswered(requests: DataFrame, landed: DataFrame, paged_kinds: list[str]) -> DataFrame:

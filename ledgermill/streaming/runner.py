@@ -1,13 +1,17 @@
 """Runs a stream into a batch handler."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.session import default_setting, on_one_machine
 from ledgermill.workspace import cached
 
 FILES_PER_BATCH = 1000
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     stream: DataFrame,
@@ -32,4 +36,15 @@ def run_stream(
 
     writer = stream.writeStream.foreachBatch(handle_cached if cache else handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(outputMode="update", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    with _state_settings(stream.sparkSession):
+        query = writer.start(outputMode="update", checkpointLocation=f"{folder}/checkpoint")
+    query.awaitTermination()
+
+
+def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A stream fixes these at its first start, and adaptive execution does not revise them."""
+    if on_one_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        return default_setting(spark, "spark.sql.shuffle.partitions", cores)
+    # No account is ever forgotten, so on a cluster the state has to live off the heap.
+    return default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)

@@ -32,7 +32,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.codegen.cache.maxEntries": "10000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -23,6 +23,7 @@ from ledgermill.plans.storage.heights import height_ranges
 from ledgermill.sinks.reports import IncompleteRunError
 from ledgermill.sources import client, landed
 from ledgermill.sources.client import Client, Reply
+from ledgermill.sources.responses import is_answer, open_pages
 from ledgermill.sources.rest import Provider, ResponseLog, Transport, outcomes
 from tests import samples
 from tests.samples import STRIDE, compact, response, stellar_page
@@ -230,6 +231,16 @@ def test_lookups_are_landed_and_failures_reported(spark, land, output):
     assert tuples(again, "url", "body") == [("/a", "{}"), ("/b", f'{{"asked": "{ADDRESS}/b"}}')]
 
 
+def test_tasks_and_readers_agree_on_which_damaged_bodies_are_whole(spark):
+    body = compact(stellar_page([{"id": "a\\", "n": [1.5, None, True]}, {}], "/next"))
+    damaged = {body[:cut] + rest for cut in range(len(body)) for rest in ("", body[cut + 1 :])}
+    attempts = frame(spark, "body string", [(text,) for text in damaged])
+    attempts = attempts.withColumns({"kind": F.lit("effects"), "status": F.lit(200)})
+    judged = open_pages(attempts, ["effects"]).select("body", "whole", is_answer())
+    whole = {text: client.parse_object(text) is not None for text in damaged}
+    assert tuples(judged) == sorted((text, whole[text], whole[text]) for text in damaged)
+
+
 def test_scanned_pages_are_landed_and_rejected_bodies_quarantined(spark, land, output):
     first, second = samples.actions_url("t"), samples.actions_url("t", 0)
     cut_off = response(second, "actions", '{"actions":[{"index":1},')

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgermill.catalog import jobs
+from ledgermill.operators.keys import look_up
 from ledgermill.plans.hedera.blocks import block_table, transaction_table
 from ledgermill.plans.stellar import tables as stellar
 from ledgermill.plans.xrp import build, models
@@ -48,6 +49,17 @@ def test_long_histories_are_sorted_in_parts(spark, source, plan_of, name):
     assert "SinglePartition" not in plan
 
 
+def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, plan_of):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    with (
+        default_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "9k"),
+        default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "9k"),
+    ):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_models_that_need_no_result_never_read_the_metadata(spark, source, plan_of):
     plan = plan_of(build.xrp_active_addresses(spark, source))
     assert "meta_data" not in plan
@@ -56,15 +68,15 @@ def test_models_that_need_no_result_never_read_the_metadata(spark, source, plan_
 
 def test_close_times_and_metadata_are_parsed_once(spark, source, plan_of):
     plan = plan_of(models.daily_totals(build.read_parsed(spark, source)))
-    assert (plan.count("RLIKE"), plan.count("from_json")) == (1, 1)
+    assert (plan.count("RLIKE"), plan.count("StructField(TransactionResult,")) == (1, 1)
 
 
 def test_bodies_are_parsed_once_and_only_for_the_wanted_kind(spark, source, plan_of):
     responses = landed.API_RESPONSES.read(spark, source)
-    for rows in (answers(responses, "effects"), answered_pages(responses, ["effects"])):
-        plan = plan_of(rows)
-        assert plan.count("from_json") == 1
-        assert "EqualTo(kind,effects)" in plan
+    documents = plan_of(answers(responses, "effects"))
+    pages = plan_of(answered_pages(responses, ["effects"]))
+    assert (documents.count("from_json"), pages.count("StructField(records,")) == (1, 1)
+    assert all("EqualTo(kind,effects)" in plan for plan in (documents, pages))
 
 
 def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, source, plan_of):

@@ -50,6 +50,14 @@ def test_appending_twice_adds_rows_once(spark, output):
     assert tuples(spark.read.parquet(output), "n") == [(1,), (2,), (11,)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, output):
+    rows = frame(spark, RANGED, [(0, 1)])
+    finished_task = f"{output}/_temporary/0/task_202401010000_0001_m_000000"
+    rows.write.parquet(finished_task, partitionBy="range_start")
+    append_missing(rows, output, ["n"], {"0"})
+    assert spark.read.parquet(output).count() == 1
+
+
 def test_writing_leaves_the_session_settings_as_they_were(spark, output):
     before = spark.conf.getAll
     write_ranges(frame(spark, RANGED, [(0, 1)]), output, ["n"])

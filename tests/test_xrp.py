@@ -103,8 +103,9 @@ def test_a_failed_column_test_is_reported_and_changes_no_row(spark, land, output
 def test_a_stopped_run_is_repeated_and_a_finished_one_changes_nothing(
     spark, land, output, monkeypatch, job, models, step
 ):
-    source = land(xrp_transactions=FIVE_DAYS + SECOND_LOAD)
-    job(spark, source, output, last_load=1)
+    source = land(xrp_transactions=FIVE_DAYS)
+    job(spark, source, output)
+    land(xrp_transactions=SECOND_LOAD)
     first_run = {path for path in data_files(Path(output)) if "run=1" in path.parts}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(models, step, stop)
@@ -118,6 +119,23 @@ def test_a_stopped_run_is_repeated_and_a_finished_one_changes_nothing(
     assert data_files(Path(output)) == files
 
 
+def test_a_first_run_over_all_loads_at_once_is_a_full_build(spark, land):
+    source = land(xrp_transactions=FIVE_DAYS + SECOND_LOAD)
+    usage = incremental.incremental_network_usage(spark, source, at_once=True)
+    assert_same_rows(usage.toArrow(), query_sql(load_sql("xrp_network_usage"), source))
+
+
+def test_catching_up_at_once_first_finishes_a_stopped_run(spark, land, output, monkeypatch):
+    job = incremental.incremental_daily_corrected
+    source = land(xrp_transactions=FIVE_DAYS)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(RevisedModels, "merge_totals", stop)
+        job(spark, source, output, at_once=True)
+    land(xrp_transactions=SECOND_LOAD)
+    result = job(spark, source, output, at_once=True)
+    assert_same_rows(result.toArrow(), query_sql(load_sql(job.__name__), source))
+
+
 def test_a_late_row_rewrites_the_balance_only_from_its_day_on(spark, land, output):
     source = land(xrp_transactions=[*FIVE_DAYS, xrp(4, "A", "EscrowFinish", load=2)])
     incremental.incremental_active_contracts_corrected(spark, source, output)
