@@ -31,9 +31,6 @@ from ledgermill.workspace import materialize, run_together
 # Public providers tolerate 100 requests a second for Hedera, and 3,600 an hour for Stellar.
 DEFAULT_CONCURRENCY = {HEDERA: 100, STELLAR: 1}
 
-# A lost executor repeats its share of the current step, so steps span a day of history at most.
-RANGES_PER_STEP = 24
-
 # The request for the chain head, and where its answer has the height.
 _HEAD = {
     HEDERA: ("head_block", "$.blocks[0].number"),
@@ -177,12 +174,15 @@ def fetch_chain(
     concurrency: int | None = None,
     pause: float | None = None,
     transport: Transport | None = None,
+    ranges_per_step: int = 1,
     strict: bool = False,
 ) -> DataFrame:
     """Fetch the due ranges of ``hedera`` or ``stellar`` from a live provider into the source.
 
     A range counts as fetched once none of its requests has failed. Later runs skip such ranges and
     repeat only the failed requests of the others. Failures are reported, and end a ``strict`` run.
+    A lost executor repeats its share of a step, so take more ranges per step only from a provider
+    that is fast.
     """
     fetchers = {HEDERA.slug: (HEDERA, fetch_hedera), STELLAR.slug: (STELLAR, fetch_stellar)}
     if network not in fetchers:
@@ -199,7 +199,7 @@ def fetch_chain(
     def failures(ranges: DataFrame) -> DataFrame:
         return outcomes(log.read(ENDPOINTS[chain], ranges)).where(~F.col("succeeded")).drop("body")
 
-    for step in in_batches(spans, RANGES_PER_STEP):
+    for step in in_batches(spans, ranges_per_step):
         fetch(step, provider, source)
         manifest.finish(step.join(failures(step), RANGE, "left_anti"))
     write_report(failures(spans), progress, "failed_urls", strict)

@@ -1,6 +1,7 @@
 """Backfill, repair and export of tables that are stored by range."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,3 +121,21 @@ def write_ranges_csv(spark: SparkSession, source: str, output: str | None = None
         "preconditions.ledgerbounds.max_ledger",
         "signatures",
     )
+
+
+def export_table_csv(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    order: tuple[str, ...],
+    first: int | None = None,
+    last: int | None = None,
+) -> DataFrame:
+    """Export any table stored by range, given as source, as CSV, and count the rows per range.
+
+    Rows are sorted by the ``order`` columns. ``first`` and ``last`` bound ``range_start``.
+    """
+    rows = spark.read.parquet(source).where(within(RANGE, first, last))
+    export_ranges(rows, f"{output}/export/{PurePosixPath(source).name}_csv", order)
+    return rows.groupBy(RANGE).agg(F.count("*").alias("row_count"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill import files
+from ledgermill.operators.keys import one_per_key
 from ledgermill.sinks.tables import SUCCESS_MARKER, is_complete, read_folders, save_table
 
 # Every so many runs a keyed table is written whole, which bounds the folders that a read merges.
@@ -57,9 +58,7 @@ class RunTable:
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         if len(runs) > 1:
-            values = F.struct(*(name for name in self._columns() if name != self.key))
-            latest = rows.groupBy(self.key).agg(F.max_by(values, "run").alias("latest"))
-            rows = latest.select(self.key, "latest.*")
+            rows = one_per_key(rows, [self.key], prefer=F.desc("run"))
         return rows.select(*self._columns())
 
     def read_run(self, run: int) -> DataFrame:

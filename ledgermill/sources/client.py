@@ -88,10 +88,7 @@ class Client:
         log = []
         for attempt in range(first, first + self.attempts):
             self._wait()
-            try:
-                status, body = self.send(self.address + url, attempt, scan.request)
-            except (OSError, HTTPException):
-                status, body = None, None
+            status, body = self._attempt(url, attempt, scan.request)
             outcome = {"url": url, "attempt": attempt, "status": status, "body": body}
             log.append({**scan.request, **outcome, "fetched_at": datetime.now(UTC)})
             if status == 200 and (document := parse_object(body)) is not None:
@@ -101,6 +98,15 @@ class Client:
             self._wait()
         return log
 
+    def _attempt(self, url: str, number: int, request: Mapping[str, Any]) -> Reply:
+        # Links come from the provider, and anything but a path could change the address's host.
+        if self.address and not url.startswith("/"):
+            return Reply(None, None)
+        try:
+            return self.send(self.address + url, number, request)
+        except (OSError, HTTPException):
+            return Reply(None, None)
+
     def _wait(self) -> None:
         if self.pause:
             time.sleep(self.pause)
@@ -129,9 +135,7 @@ def _next_url(document: dict[str, Any], request: Mapping[str, Any]) -> str | Non
         if number.isdecimal() and int(number) - envelope.stop.beyond >= request["bound"]:
             return None
     link = _at_path(document, envelope.next_link)
-    path = re.sub(ORIGIN, "", link) if isinstance(link, str) else ""
-    # Anything but a path could change the host once it is appended to the provider's address.
-    return path if path.startswith("/") else None
+    return re.sub(ORIGIN, "", link) if isinstance(link, str) else None
 
 
 def _at_path(value: Any, path: str) -> Any:

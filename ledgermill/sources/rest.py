@@ -1,7 +1,7 @@
 """Fetching from a REST provider on the executors, into a log that later steps read instead.
 
 A request is a row with a ``url`` (path and query), its ``kind``, the ``range_start`` that it is
-made for, and the ``bound`` at which its scan stops. The last two may be null.
+made for, and the ``bound`` at which its scan stops, which may be null.
 """
 
 from collections.abc import Collection, Mapping
@@ -15,27 +15,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ledgermill
-from ledgermill.functions.columns import or_zero
-from ledgermill.operators.keys import restrict_to
+from ledgermill.operators.keys import one_per_key, restrict_to
 from ledgermill.sinks.tables import appending, read_table
 from ledgermill.sources.client import Client, Reply, Send, http_get
 from ledgermill.sources.landed import API_RESPONSES
 from ledgermill.sources.paging import ENVELOPES
 from ledgermill.sources.responses import PagedScan, is_answer
+from ledgermill.workspace import materialize
 
 # Tasks receive the client's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(ledgermill)
 
 _LOG_SCHEMA = f"{API_RESPONSES.schema}, range_start bigint"
-_REQUEST_COLUMNS = ("url", "kind", "range_start", "bound")
+
+# The range under which a request is logged that belongs to none.
+_NO_RANGE = -1
 
 
 def request_columns(
-    kind: Column, url: Column, range_start: Column | None = None, bound: Column | None = None
+    kind: Column, url: Column, range_start: Column | int = _NO_RANGE, bound: Column | None = None
 ) -> list[Column]:
     """The columns of a request, for a ``select``."""
-    numbers = (F.lit(value).cast("bigint") for value in (range_start, bound))
-    return [value.alias(name) for value, name in zip((url, kind, *numbers), _REQUEST_COLUMNS)]
+    return [
+        url.alias("url"),
+        kind.alias("kind"),
+        F.lit(range_start).cast("bigint").alias("range_start"),
+        F.lit(bound).cast("bigint").alias("bound"),
+    ]
 
 
 class Transport:
@@ -67,16 +73,14 @@ class Replay(Transport):
         return requests.join(self._recorded.groupBy("url").agg(attempts), "url", "left")
 
     def _page_by_page(self, requests: DataFrame, paged_kinds: Collection[str]) -> DataFrame:
-        starts = requests.where("follow_links").select(
-            "url", "bound", F.struct("kind", "range_start", "earlier_attempts").alias("request")
-        )
-        earlier = F.when(F.col("page_no") == 1, F.col("request.earlier_attempts")).otherwise(0)
+        starts = requests.where("follow_links").drop("follow_links")
+        earlier = F.when(F.col("page_no") == 1, F.col("earlier_attempts")).otherwise(0)
         pages = (
             PagedScan(starts, self._recorded, paged_kinds)
             .visited()
-            .groupBy("url", "request.kind")
+            .groupBy("url", "kind")
             .agg(
-                F.min("request.range_start").alias("range_start"),
+                F.min("range_start").alias("range_start"),
                 F.max(earlier).alias("earlier_attempts"),
                 F.lit(False).alias("follow_links"),
             )
@@ -164,29 +168,39 @@ class ResponseLog:
         ``requests``. Without it every URL is fetched as a single document.
         """
         paged_kinds = [kind for kind in kinds or () if kind in ENVELOPES]
-        landed = self.read(kinds)
-        if not landed.isEmpty():
-            requests = _unanswered(requests, landed, paged_kinds)
-        tried = landed.groupBy("url").agg(F.max("attempt").alias("earlier_attempts"))
-        requests = (
-            requests.groupBy("url", "kind")
-            .agg(F.min("range_start").alias("range_start"), F.max("bound").alias("bound"))
-            .join(tried, "url", "left")
-            .withColumn("earlier_attempts", or_zero("earlier_attempts"))
-        )
-        appending(provider.fetch(requests, paged_kinds)).parquet(self._path)
+        # The whole log is searched by URL alone. Bodies are read only in ranges with a hit.
+        planned = materialize(_with_history(requests, self.read(kinds)))
+        repeated = planned.where(F.col("earlier_attempts") > 0)
+        if not repeated.isEmpty():
+            landed = self.read(kinds, repeated)
+            unanswered = _unanswered(repeated.drop("earlier_attempts"), landed, paged_kinds)
+            planned = planned.where(F.col("earlier_attempts") == 0)
+            planned = planned.unionByName(_with_history(unanswered, landed))
+        appending(provider.fetch(planned, paged_kinds)).parquet(self._path)
+
+
+def _with_history(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each URL once, with its ``earlier_attempts``. One that has some keeps their range."""
+    history = landed.groupBy("url").agg(
+        F.max("attempt").alias("earlier_attempts"), F.min("range_start").alias("logged_under")
+    )
+    return (
+        one_per_key(requests, ["url"], prefer="range_start")
+        .join(history, "url", "left")
+        .withColumn("range_start", F.coalesce("logged_under", "range_start"))
+        .drop("logged_under")
+        .fillna(0, "earlier_attempts")
+    )
 
 
 def _unanswered(requests: DataFrame, landed: DataFrame, paged_kinds: list[str]) -> DataFrame:
+    """The documents without an answer, and for each broken scan a request for its missing page."""
     is_paged = F.col("kind").isin(paged_kinds)
     documents = requests.where(~is_paged).join(landed.where(is_answer()), "url", "left_anti")
     if not paged_kinds:
         return documents
-    starts = requests.where(is_paged).select(
-        "url", "bound", F.struct("kind", "range_start").alias("request")
-    )
-    broken = PagedScan(starts.distinct(), landed, paged_kinds).broken()
-    return documents.unionByName(broken.select("url", "bound", "request.*"))
+    broken = PagedScan(requests.where(is_paged), landed, paged_kinds).broken()
+    return documents.unionByName(broken.select(*documents.columns))
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:

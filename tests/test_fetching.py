@@ -121,6 +121,19 @@ def test_a_lane_pauses_before_each_attempt_and_again_after_a_failure(monkeypatch
     assert events == [*failures, 1.5, "attempt 4"]
 
 
+def test_a_link_cannot_lead_to_another_host():
+    asked = []
+
+    def send(url, attempt, request):
+        asked.append(url)
+        return Reply(200, compact({"actions": [], "links": {"next": "@elsewhere.example/x"}}))
+
+    fetch = Client(ADDRESS, send, 1, 0, 2, pa.schema([("status", pa.int32())]))
+    request = {"url": "/x", "kind": "actions", "earlier_attempts": 0, "follow_links": True}
+    log = pa.Table.from_batches(fetch(iter([pa.RecordBatch.from_pylist([request])])))
+    assert (asked, log["status"].to_pylist()) == ([f"{ADDRESS}/x"], [200, None, None])
+
+
 @pytest.mark.parametrize("status", [200, 401, 404, 502, 503])
 def test_http_returns_the_status_and_body_of_any_response(monkeypatch, status):
     def urlopen(url, timeout):
@@ -181,6 +194,14 @@ def test_a_broken_scan_goes_on_at_its_missing_page(spark, output):
     assert log.read().count() == 8
 
 
+def test_a_url_is_not_fetched_again_for_another_range(spark, output):
+    log = ResponseLog(spark, output)
+    for range_start in (0, 3600):
+        requests = frame(spark, REQUESTS, [("/shared", "stateproof", range_start, None)] * 2)
+        log.land(requests, provider_of(lambda *_: Reply(200, "{}")), ["stateproof"])
+    assert tuples(log.read(), "url", "attempt") == [("/shared", 1)]
+
+
 def test_a_fetched_stellar_range_is_a_source_for_the_other_jobs(spark, output):
     settings = {"address": ADDRESS, "pause": 0, "transport": Transport(stellar_node)}
     summary = live.fetch_chain(spark, output, network="stellar", strict=True, **settings)

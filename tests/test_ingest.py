@@ -11,7 +11,8 @@ from ledgermill.plans.stellar.ingest import stellar_ingest, stellar_ledgers, ste
 from ledgermill.plans.storage import maintenance
 from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.reports import IncompleteRunError
-from ledgermill.sources.landed import HBAR_TOKENS, HBAR_TRANSACTIONS
+from ledgermill.sources.csv import read_nested_csv
+from ledgermill.sources.landed import HBAR_TOKENS, HBAR_TRANSACTIONS, XLM_OPERATIONS
 from tests.samples import (
     block,
     effects_page,
@@ -125,7 +126,7 @@ def test_a_backfill_resumes_without_redoing_finished_ranges(spark, land, output,
 
 def test_a_repair_leaves_the_files_of_clean_ranges(spark, land, tmp_path):
     source = land(xlm_operations=[operation(2), operation(722), operation(722)])
-    rows = maintenance.by_range(maintenance.XLM_OPERATIONS.read(spark, source))
+    rows = maintenance.by_range(XLM_OPERATIONS.read(spark, source))
     table = tmp_path / "operations"
     maintenance.replace_partitions(rows, str(table), ["token"])
     clean = data_files(table / "range_start=2")
@@ -135,6 +136,17 @@ def test_a_repair_leaves_the_files_of_clean_ranges(spark, land, tmp_path):
     assert data_files(table / "range_start=2") == clean
 
 
+def test_any_stored_table_can_be_exported_as_csv(spark, land, output):
+    ledgers = [ledger(2), ledger(722, total_coins="922337203685.4775807", fee_pool="0.0000001")]
+    stellar_ledgers(spark, land(xlm_ledgers=ledgers), output)
+    table = f"{output}/stellar/ledgers"
+    counts = maintenance.export_table_csv(spark, table, output, order=("sequence",), first=722)
+    assert tuples(counts) == [(722, 1)]
+    stored = spark.read.parquet(table).where("sequence = 722")
+    exported = read_nested_csv(spark, f"{output}/export/ledgers_csv", stored.schema)
+    assert tuples(exported) == tuples(stored)
+
+
 def test_each_effect_batch_has_only_its_own_columns(spark, land, output):
     records = [{"type": "a", "amount": "1"}, {"type": "b", "weight": 2}, {"position": "x"}]
     source = land(api_responses=[effects_page(effects_url(2), records)])
