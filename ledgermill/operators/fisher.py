@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.sequences import explode_span
+
 CELLS = ("a", "b", "c", "d")
 
 # The Haldane-Anscombe correction, added to every cell to keep an odds ratio finite.
@@ -16,7 +18,6 @@ _TIE_TOLERANCE = 1e-7
 # A p-value this close to the significance level is taken as equal to it, so not below it.
 _LEVEL_TOLERANCE = 1e-11
 
-_TABLES_PER_SLICE = 50_000
 _STIRLING_FROM = 16
 
 
@@ -31,15 +32,9 @@ def fisher_exact(tables: DataFrame, by: Sequence[str] = (), alpha: float = 0.05)
     if not 0 < alpha <= 1:
         raise ValueError(f"The significance level must be above 0 and at most 1, not {alpha}.")
     a, b, c, d = map(F.col, CELLS)
-    lowest, highest = a - F.least(a, d), a + F.least(b, c)
-    slice_end = F.least(F.col("_slice") + (_TABLES_PER_SLICE - 1), highest)
-    weighed = (
-        tables.select(*by, *CELLS, _log_weight(a).alias("_observed"))
-        .withColumn("_slice", F.explode(F.sequence(lowest, highest, F.lit(_TABLES_PER_SLICE))))
-        .repartition(tables.sparkSession.sparkContext.defaultParallelism, *CELLS, "_slice")
-        .withColumn("_top_left", F.explode(F.sequence("_slice", slice_end)))
-        .withColumn("_weight", _log_weight(F.col("_top_left")))
-    )
+    observed = tables.select(*by, *CELLS, _log_weight(a).alias("_observed"))
+    possible = explode_span(observed, "_top_left", a - F.least(a, d), a + F.least(b, c))
+    weighed = possible.withColumn("_weight", _log_weight(F.col("_top_left")))
 
     relative = F.col("_weight") - F.col("_observed")
     as_extreme = F.sum(F.when(relative <= math.log1p(_TIE_TOLERANCE), F.exp(relative)))

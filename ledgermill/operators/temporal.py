@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import consensus_minute
 from ledgermill.operators.keys import look_up
+from ledgermill.operators.sequences import explode_span
 from ledgermill.operators.windows import SplitWindow, group_sum, lead, running_max, sum_before
 from ledgermill.workspace import materialize
 
@@ -103,12 +104,11 @@ def state_as_of(
         per_item.apply(ranked.where(F.col("_requests") == 0), _overwritten=lead("_rank"))
         .select(*writes.columns, F.col("_rank").alias("_first"), last_rank.alias("_last"))
         .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_chunk", F.explode(F.sequence(_chunk("_first"), _chunk("_last"))))
     )
     return (
         ranked.where(F.col("_requests") == 1)
         .select(*requests.columns, "_rank", _chunk("_rank").alias("_chunk"))
-        .join(spans, [by, "_chunk"])
+        .join(explode_span(spans, "_chunk", _chunk("_first"), _chunk("_last")), [by, "_chunk"])
         .where(F.col("_rank").between(F.col("_first"), F.col("_last")))
         .drop("_chunk", "_rank", "_first", "_last")
     )
