@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.operators.nested import unnest_records
-from ledgermill.sinks.tables import save_table
+from ledgermill.sinks.tables import empty_table, save_table
 from ledgermill.sources.landed import API_RESPONSES
 from ledgermill.sources.responses import answered_pages
 from ledgermill.workspace import materialize, output_folder, run_together
@@ -30,7 +30,7 @@ def read_batches(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     Columns are matched by name, and are null for the rows of a batch that lacks them. A batch may
     be empty, and so may the list.
     """
-    declared = spark.read.schema(schema).parquet()
+    declared = empty_table(spark, schema)
     if not paths:
         return declared
     merged = spark.read.parquet(*paths, mergeSchema=True)

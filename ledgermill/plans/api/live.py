@@ -5,7 +5,7 @@ tables are decoded from that log, and each level's rows give the requests of the
 is then a ``source`` for every other job.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +63,21 @@ class _Landing:
         rows = self.rows(decoder) if rows is None else rows
         append_missing(rows, decoder.table.path(self._folder), decoder.key, self._partitions)
 
+    def store_heights(
+        self, decoder: decode.Decoder, rows: DataFrame, contents: Sequence[decode.Decoder]
+    ) -> None:
+        """Add the blocks or ledgers of the ranges in which they and their contents are complete.
+
+        Ingestion takes a landed height to mean that its contents are there, so this comes last.
+        """
+        kinds = [kind for needed in (decoder, *contents) for kind in needed.kinds]
+        failed = _failures(self._log.read(kinds, self._ranges))
+        self.store(decoder, rows.join(failed, RANGE, "left_anti"))
+
+
+def _failures(attempts: DataFrame) -> DataFrame:
+    return outcomes(attempts).where(~F.col("succeeded"))
+
 
 def _records(attempts: DataFrame, kind: str) -> DataFrame:
     if kind in ENVELOPES:
@@ -96,6 +111,7 @@ def fetch_hedera(spans: DataFrame, provider: Provider, folder: str) -> None:
         _requests("message", lookups.MESSAGES.requests(transactions), key)
         | _requests("token", lookups.TOKENS.requests(transactions), key, time)
         | _requests("contract", lookups.CONTRACTS.requests(transactions), key, time)
+        | _requests("state", lookups.CONTRACT_STATES.requests(transactions), key, time)
         | _requests("result", lookups.CONTRACT_RESULTS.requests(transactions), key, time)
         | _requests("actions", lookups.CONTRACT_ACTIONS.requests(transactions), key)
         | _requests("stateproof", lookups.STATE_PROOFS.requests(transactions), key)
@@ -105,8 +121,7 @@ def fetch_hedera(spans: DataFrame, provider: Provider, folder: str) -> None:
         partial(landing.store, decode.BLOCK_TRANSACTIONS, transactions),
         *(partial(landing.store, d) for d in (decode.TOKENS, decode.CONTRACTS, decode.RESULTS)),
     )
-    # Blocks go last, because a stream that sees one expects its transactions to be there.
-    landing.store(decode.BLOCKS, blocks)
+    landing.store_heights(decode.BLOCKS, blocks, [decode.BLOCK_TRANSACTIONS])
 
 
 def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> None:
@@ -136,7 +151,7 @@ def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> None:
     )
     contents = (decode.LEDGER_TRANSACTIONS, decode.OPERATIONS, decode.TRADES)
     run_together(spans.sparkSession, *(partial(landing.store, decoder) for decoder in contents))
-    landing.store(decode.LEDGERS, fetched)
+    landing.store_heights(decode.LEDGERS, fetched, contents)
 
 
 def live_head(spark: SparkSession, chain: Chain, provider: Provider) -> int:
@@ -195,12 +210,10 @@ def fetch_chain(
     manifest, log = Manifest(spark, progress), ResponseLog(spark, source)
     due = height_ranges(spark, chain, live_head(spark, chain, provider), first, last)
     spans = materialize(manifest.unfinished(due))
-
-    def failures(ranges: DataFrame) -> DataFrame:
-        return outcomes(log.read(ENDPOINTS[chain], ranges)).where(~F.col("succeeded")).drop("body")
-
     for step in in_batches(spans, ranges_per_step):
         fetch(step, provider, source)
-        manifest.finish(step.join(failures(step), RANGE, "left_anti"))
-    write_report(failures(spans), progress, "failed_urls", strict)
-    return traffic_summary(log.read(ENDPOINTS[chain], spans))
+        manifest.finish(step.join(_failures(log.read(ENDPOINTS[chain], step)), RANGE, "left_anti"))
+
+    attempts = log.read(ENDPOINTS[chain], spans)
+    write_report(_failures(attempts), progress, "failed_urls", strict)
+    return traffic_summary(attempts)

@@ -45,9 +45,12 @@ def rest_lookup(
     folder = output_folder(spark, output, "lookups")
     log = ResponseLog(spark, folder)
     log.land(recorded.select(request_columns(F.col("kind"), F.col("url"))), provider)
-    results = write_table(outcomes(log.read()).drop("kind", "range_start"), f"{folder}/documents")
-    write_report(results.where(~F.col("succeeded")).drop("body"), folder, "failed_urls", strict)
-    return results
+    results = write_table(outcomes(log.read()).drop("kind", "range_start"), f"{folder}/outcomes")
+    write_report(results.where(~F.col("succeeded")), folder, "failed_urls", strict)
+
+    bodies = log.read().select("url", F.col("attempt").alias("attempts"), "body")
+    body = F.when(F.col("succeeded"), F.col("body")).alias("body")
+    return results.join(bodies, ["url", "attempts"]).select(*results.columns, body)
 
 
 def rest_paged_scan(

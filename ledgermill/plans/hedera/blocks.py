@@ -49,10 +49,11 @@ def with_consensus_ns(rows: DataFrame, time: str = "consensus_timestamp") -> Dat
 
 def inside_blocks(timed: DataFrame, blocks: DataFrame, *block_columns: str) -> DataFrame:
     """The rows whose ``consensus_ns`` lies in a block, with columns of it as ``block_<name>``."""
-    intervals = blocks.select(
-        *(F.col(name).alias(f"block_{name}") for name in block_columns),
-        consensus_nanos("timestamp_from").alias("from_ns"),
-        consensus_nanos("timestamp_to").alias("to_ns"),
+    labels = (F.col(name).alias(f"block_{name}") for name in block_columns)
+    intervals = (
+        blocks.withColumn("from_ns", computed_once(consensus_nanos("timestamp_from")))
+        .withColumn("to_ns", computed_once(consensus_nanos("timestamp_to")))
+        .select(*labels, "from_ns", "to_ns")
     )
     joined = interval_join(timed, intervals, "consensus_ns", "from_ns", "to_ns")
     return joined.drop("from_ns", "to_ns")

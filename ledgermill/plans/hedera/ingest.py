@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.chains import HEDERA
 from ledgermill.functions.columns import within
 from ledgermill.operators.nested import union_by_name
+from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.blocks import (
     BLOCK_ORDER,
     CONSENSUS_ORDER,
     block_table,
     transaction_table,
 )
-from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup, requesting
+from ledgermill.plans.hedera.lookups import Detail, Lookup
 from ledgermill.plans.storage.ingest import IngestRun
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
@@ -27,6 +28,7 @@ def hedera_ingest(
     *,
     first: int | None = None,
     last: int | None = None,
+    fetched_states: bool = False,
     skip_done: bool = False,
     strict: bool = False,
 ) -> DataFrame:
@@ -34,13 +36,16 @@ def hedera_ingest(
 
     Details start from the transactions inside the run's blocks, but are looked up in all landed
     data. Those that cannot be had are reported; with ``strict`` they also fail the run before its
-    ranges are recorded as done.
+    ranges are recorded as done. Contract storage is derived from the writes in the landed results.
+    Where those do not go back to the start of the chain, use ``fetched_states``.
     """
     landed = HBAR_BLOCKS.read(spark, source)
     folder = output_folder(spark, output, HEDERA.slug)
     run = IngestRun(HEDERA, landed.select("number"), folder, first, last, skip_done)
     due_blocks = run.restrict(block_table(landed.where(within("number", run.first, run.last))))
     due_transactions = transaction_table(HBAR_TRANSACTIONS.read(spark, source), due_blocks)
+    states = lookups.FETCHED_CONTRACT_STATES if fetched_states else lookups.CONTRACT_STATES
+    wanted = [states if detail.name == states.name else detail for detail in lookups.DETAILS]
 
     with run.writing():
         blocks, transactions = run_together(
@@ -49,9 +54,9 @@ def hedera_ingest(
             partial(run.store, "transactions", due_transactions, CONSENSUS_ORDER),
         )
         # Every detail reads its requests several times, which is cheaper from one narrow table.
-        asking = materialize(requesting(transactions, RANGE))
-        steps = (partial(_store_detail, run, detail, asking, source) for detail in DETAILS)
-        details = dict(zip(DETAILS, run_together(spark, *steps), strict=True))
+        asking = materialize(lookups.requesting(transactions, RANGE))
+        steps = (partial(_store_detail, run, detail, asking, source) for detail in wanted)
+        details = dict(zip(wanted, run_together(spark, *steps), strict=True))
         missing = union_by_name(
             detail.missing(lookup.unserved)
             for detail, lookup in details.items()

@@ -6,11 +6,12 @@ transaction id is when it was signed, so it is never used in place of the consen
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill.functions.times import consensus_nanos
 from ledgermill.operators.keys import look_up, one_per_key
@@ -37,6 +38,8 @@ _ACTION = """
     input string, result_data string, result_data_type string
 """
 
+_SLOT = "slot string, value string, timestamp string"
+
 _STATE_PROOF_BODY = """
     version bigint, address_books array<string>, signature_files map<string, string>,
     record_file struct<
@@ -84,10 +87,11 @@ def _documents(requests: DataFrame, responses: DataFrame, kind: str, schema: str
     tried = attempts.groupBy("url").agg(answering, F.lit("failed").alias("reason"))
     addressed = requests.withColumn("url", url_for(kind, "request_key"))
     resolved = materialize(look_up(addressed, tried, ["url"], "left"))
+    fields = (name for name in StructType.fromDDL(schema).names if name not in requests.columns)
     found = (
         resolved.join(attempts.select("url", "attempt", "body"), ["url", "attempt"])
-        .withColumn("body", F.from_json("body", schema).dropFields(*requests.columns))
-        .select(*requests.drop("request_key").columns, "body.*")
+        .withColumn("body", F.from_json("body", schema))
+        .select(*requests.drop("request_key").columns, *(f"body.{name}" for name in fields))
     )
     unanswered = resolved.where(F.col("attempt").isNull())
     return Lookup(found, unanswered.fillna("not_requested", "reason"))
@@ -140,6 +144,27 @@ def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
     return Lookup(states, None)
 
 
+def fetched_contract_states(requests: DataFrame, responses: DataFrame) -> Lookup:
+    """``contract_states`` from the provider's own slot lists, which need no earlier history."""
+    asking = requests.withColumnRenamed("request_key", "contract_id")
+    starts = asking.withColumn("url", url_for("state", "contract_id", "consensus_timestamp"))
+    scan = PagedScan(starts, responses, ["state"])
+    slots = scan.records().withColumn("entry", F.from_json("record", _SLOT))
+    found = slots.select(
+        *asking.columns,
+        consensus_nanos("entry.timestamp").alias("written_ns"),
+        "entry.slot",
+        F.col("entry.timestamp").alias("written_timestamp"),
+        "entry.value",
+    )
+    return Lookup(found, _incomplete(requests, scan, "consensus_ns"))
+
+
+def _incomplete(requests: DataFrame, scan: PagedScan, on: str) -> DataFrame:
+    broken = requests.join(scan.broken(), on, "left_semi")
+    return broken.withColumn("reason", F.lit("incomplete_scan"))
+
+
 def contract_results(requests: DataFrame, results: DataFrame) -> Lookup:
     """The result that has both the request's time and its contract."""
     results = one_per_key(with_consensus_ns(results, "timestamp"), ["consensus_ns"])
@@ -162,8 +187,7 @@ def contract_actions(requests: DataFrame, responses: DataFrame) -> Lookup:
         .select(*ids.columns, "position", "action.*")
         .withColumnsRenamed({"timestamp": "consensus_timestamp", "index": "action_index"})
     )
-    broken = requests.join(scan.broken(), "transaction_id", "left_semi")
-    return Lookup(with_consensus_ns(actions), broken.withColumn("reason", F.lit("incomplete_scan")))
+    return Lookup(with_consensus_ns(actions), _incomplete(requests, scan, "transaction_id"))
 
 
 @dataclass(frozen=True)
@@ -215,6 +239,9 @@ CONTRACT_STATES = Detail(
     contract_states,
     order=(*CONSENSUS_ORDER, "slot"),
 )
+FETCHED_CONTRACT_STATES = replace(
+    CONTRACT_STATES, source=landed.API_RESPONSES, serve=fetched_contract_states
+)
 CONTRACT_RESULTS = Detail(
     "contract_results", names.EXECUTIONS, "entity_id", landed.HBAR_RESULTS, contract_results
 )

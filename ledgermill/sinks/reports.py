@@ -32,7 +32,8 @@ def report_tests(
 
 
 def _announce(problems: int, path: str, strict: bool) -> None:
+    message = f"Problems found: {problems}. They are listed in {path}"
     if problems and strict:
-        raise IncompleteRunError(f"{problems} problems are listed in {path}")
+        raise IncompleteRunError(message)
     if problems:
-        logger.warning("%d problems are listed in %s", problems, path)
+        logger.warning(message)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill import files
@@ -15,25 +16,32 @@ SUCCESS_MARKER = "_SUCCESS"
 _LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    nothing = F.lit(None).cast(_as_struct(schema)).alias("row")
+    return spark.range(0).select(nothing).select("row.*").limit(0)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the columns of ``schema`` from a stored table. One that was never written is empty."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
     paths = [path] if files.exists(spark, path) else []
-    return read_folders(spark, path, paths, schema).select(*schema.names)
+    return read_folders(spark, path, paths, schema).select(*_as_struct(schema).names)
 
 
 def read_folders(
     spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str
 ) -> DataFrame:
     """Read some folders of a table, or none, with the partition columns that their paths name."""
-    reader = spark.read.schema(schema)
-    if folders:
-        reader = reader.option("basePath", table)
+    if not folders:
+        return empty_table(spark, schema)
     # Spark starts a job to list many folders, which only pays off with more than one machine.
     listing = default_setting(spark, _LISTING_JOB_THRESHOLD, "100000")
     with listing if on_one_machine(spark) else nullcontext():
-        return reader.parquet(*folders)
+        return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ledgermill.operators.nested import flatten_structs, literal_column, unflatten_structs
+from ledgermill.sinks.tables import empty_table
 
 # Quotes are doubled, as spreadsheets expect, and padding is kept.
 QUOTING = {
@@ -43,7 +44,7 @@ def to_csv_columns(rows: DataFrame) -> DataFrame:
 
 def read_nested_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back the files that were written from rows of ``schema``."""
-    template = spark.read.schema(schema).parquet()
+    template = empty_table(spark, schema)
     written = scan_csv(spark, path, to_csv_columns(template).schema, **LOSSLESS)
     decoded = (_decode(field).alias(field.name) for field in flatten_structs(template).schema)
     return unflatten_structs(written.select(*decoded), schema)

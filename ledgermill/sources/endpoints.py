@@ -17,6 +17,7 @@ ENDPOINTS = {
         "message": "/api/v1/topics/messages/{}",
         "token": "/api/v1/tokens/{}?timestamp={}",
         "contract": "/api/v1/contracts/{}?timestamp={}",
+        "state": "/api/v1/contracts/{}/state?timestamp={}&limit=100",
         "result": "/api/v1/contracts/{}/results/{}",
         "actions": "/api/v1/contracts/results/{}/actions",
         "stateproof": "/api/v1/transactions/{}/stateproof",

@@ -35,6 +35,7 @@ _STELLAR_LIST = Envelope("_embedded.records", "_links.next.href", CURSOR_BOUND)
 ENVELOPES = {
     "block_transactions": Envelope("transactions", "links.next"),
     "actions": Envelope("actions", "links.next"),
+    "state": Envelope("state", "links.next"),
     "ledgers": Envelope("_embedded.records", "_links.next.href", TARGET_HEIGHT),
     "ledger_transactions": _STELLAR_LIST,
     "operations": _STELLAR_LIST,

@@ -204,20 +204,18 @@ def _unanswered(requests: DataFrame, landed: DataFrame, paged_kinds: list[str])
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:
-    """How each URL ended: at its first successful attempt, or else at its last one."""
-    succeeded, attempt = F.col("succeeded"), F.col("attempt")
-    ending = F.struct(
-        "kind",
-        "range_start",
-        "succeeded",
-        attempt.alias("attempts"),
-        "status",
-        F.when(succeeded, F.col("body")).alias("body"),
-    )
-    precedence = F.struct(succeeded, F.when(succeeded, -attempt).otherwise(attempt))
+    """Whether each URL ``succeeded``, after how many ``attempts``, and with what ``status``.
+
+    Only numbers are aggregated, so the bodies are checked where they lie and never shuffled.
+    """
+    first_success = F.min(F.when(F.col("succeeded"), F.col("attempt")))
+    last_status = F.max_by("status", "attempt")
     return (
         attempts.withColumn("succeeded", is_answer())
-        .groupBy("url")
-        .agg(F.max_by(ending, precedence).alias("ending"))
-        .select("url", "ending.*")
+        .groupBy("url", "kind", "range_start")
+        .agg(
+            first_success.isNotNull().alias("succeeded"),
+            F.coalesce(first_success, F.max("attempt")).alias("attempts"),
+            F.when(first_success.isNull(), last_status).otherwise(200).alias("status"),
+        )
     )

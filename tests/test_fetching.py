@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgermill.chains import HEDERA, STELLAR
 from ledgermill.plans.api import live, traffic
 from ledgermill.plans.hedera.details import hedera_contracts
+from ledgermill.plans.hedera.lookups import FETCHED_CONTRACT_STATES
 from ledgermill.plans.stellar.ingest import stellar_trades
 from ledgermill.plans.storage.heights import height_ranges
 from ledgermill.sinks.reports import IncompleteRunError
@@ -89,6 +90,8 @@ def hedera_node(url, attempt, request):
             return Reply(200, '{"version":')
         case ["contracts", contract]:
             body = {"contract_id": contract, "timestamp": {"from": samples.moment(1), "to": None}}
+        case ["contracts", _, "state"]:
+            body = {"state": [{"slot": "0x0", "value": "0x1", "timestamp": samples.moment(-5)}]}
         case ["contracts", contract, "results", time]:
             body = {"contract_id": contract, "timestamp": time, "from": "0x7"}
         case _:
@@ -233,6 +236,22 @@ def test_a_second_hedera_fetch_repeats_only_what_failed(spark, output):
     assert tuples(landed.HBAR_RESULTS.read(spark, output), "from_address") == [("0x7",)] * 2
     assert landed.HBAR_TOKENS.read(spark, output).isEmpty()
     assert tuples(hedera_contracts(spark, output), "timestamp_from") == [(samples.moment(1),)]
+    detail = FETCHED_CONTRACT_STATES
+    requests = detail.requests(landed.HBAR_TRANSACTIONS.read(spark, output))
+    states = detail.serve(requests, detail.source.read(spark, output)).found
+    assert tuples(states, "value", "written_timestamp") == [("0x1", samples.moment(-5))] * 2
+
+
+def test_blocks_land_only_once_their_transactions_have(spark, output):
+    def flaky(url, attempt, request):
+        failing = url.endswith("after=1") and attempt <= 5
+        return Reply(502, None) if failing else hedera_node(url, attempt, request)
+
+    spans = [(0, 1, 2), (3600, 3600, 3600)]
+    spans = frame(spark, "range_start bigint, first_height bigint, last_height bigint", spans)
+    for expected in ([3600], [1, 2, 3600]):
+        live.fetch_hedera(spans, provider_of(flaky), output)
+        assert tuples(landed.HBAR_BLOCKS.read(spark, output), "number") == [(n,) for n in expected]
 
 
 def test_a_silent_provider_is_an_error(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from ledgermill.catalog import jobs
 from ledgermill.operators.keys import look_up
+from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.blocks import block_table, transaction_table
 from ledgermill.plans.stellar import tables as stellar
 from ledgermill.plans.xrp import build, models
@@ -79,6 +80,13 @@ def test_bodies_are_parsed_once_and_only_for_the_wanted_kind(spark, source, plan
     assert all("EqualTo(kind,effects)" in plan for plan in (documents, pages))
 
 
+@pytest.mark.parametrize("detail", [lookups.MESSAGES, lookups.STATE_PROOFS], ids=lambda d: d.name)
+def test_all_fields_of_a_document_come_from_one_parse(spark, source, plan_of, detail):
+    requests = detail.requests(landed.HBAR_TRANSACTIONS.read(spark, source))
+    lookup = detail.serve(requests, detail.source.read(spark, source))
+    assert plan_of(lookup.found).count("from_json") == 1
+
+
 def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, source, plan_of):
     blocks = block_table(landed.HBAR_BLOCKS.read(spark, source))
     ledgers = stellar.ledger_table(landed.XLM_LEDGERS.read(spark, source))
