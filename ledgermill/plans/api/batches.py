@@ -64,7 +64,7 @@ def _field(name: str) -> Column:
 
 def union_batches(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all answered effects by type, and read the drifting batches back as one table."""
-    pages = answered_pages(API_RESPONSES.read(spark, source), ["effects"])
+    pages = answered_pages(API_RESPONSES.read(spark, source), ["effects"], "records")
     folder = output_folder(spark, output, "effects_by_type")
     paths = store_by_type(unnest_records(pages, "records", ["url"]), folder)
     merged = read_batches(spark, paths, _MERGED_SCHEMA)

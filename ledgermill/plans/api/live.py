@@ -81,7 +81,7 @@ def _failures(attempts: DataFrame) -> DataFrame:
 
 def _records(attempts: DataFrame, kind: str) -> DataFrame:
     if kind in ENVELOPES:
-        pages = answered_pages(attempts, [kind], RANGE)
+        pages = answered_pages(attempts, [kind], RANGE, "records")
         return pages.select(RANGE, F.explode("records").alias("record"))
     return answers(attempts, kind).select(RANGE, F.col("body").alias("record"))
 

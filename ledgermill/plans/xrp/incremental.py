@@ -33,11 +33,11 @@ def _pending_runs(target: RunTable, source: str, at_once: bool) -> Iterator[tupl
     first = finished[-1] + 1 if finished else None
     pending = raw.where(within("load_no", first, None))
     loads = sorted(pending.agg(F.collect_set("load_no")).first()[0])
-    if at_once:
-        # A run that some other table has begun must be finished with the same loads.
-        begun = runs_begun(target.spark, target.path.rpartition("/")[0])
-        loads = [load for load in loads if load in begun or load == loads[-1]]
-    for last in loads:
+    # Tables that share a folder must cut the loads into the same runs, whoever began them.
+    begun = runs_begun(target.spark, target.path.rpartition("/")[0])
+    untouched = [load for load in loads if not begun or load > max(begun)]
+    ends = [load for load in loads if load in begun] + (untouched[-1:] if at_once else untouched)
+    for last in ends:
         yield last, models.parse_transactions(raw.where(within("load_no", first, last)))
         first = last + 1
 

@@ -17,6 +17,7 @@ from ledgermill.sources.paging import ENVELOPES, ORIGIN, Envelope
 from ledgermill.workspace import materialize, run_together
 
 _PAGES_PER_PART = 65_536
+_PAGE_FACTS = ("record_count", "next_url", "mark", "bound_reason")
 
 
 def is_answer() -> Column:
@@ -33,8 +34,9 @@ def answers(responses: DataFrame, kind: str) -> DataFrame:
 def open_pages(responses: DataFrame, kinds: Collection[str]) -> DataFrame:
     """Take apart the bodies of the status-200 attempts of some paged kinds.
 
-    Adds whether the body is ``whole``, its ``records`` as JSON texts (null without that list), its
-    ``next_url``, and the ``mark`` at which a bound stops a scan here with ``bound_reason``.
+    Adds whether the body is ``whole``, its ``records`` as JSON texts and their ``record_count``
+    (both null without that list), its ``next_url``, and the ``mark`` at which a bound stops a scan
+    here with ``bound_reason``.
     """
     by_envelope: dict[Envelope, list[str]] = {}
     for kind in kinds:
@@ -57,6 +59,7 @@ def _open(attempts: DataFrame, envelope: Envelope) -> DataFrame:
         *attempts.columns,
         F.col("_page").isNotNull().alias("whole"),
         records.alias("records"),
+        F.array_size(records).alias("record_count"),
         F.regexp_replace(f"_page.{envelope.next_link}", ORIGIN, "").alias("next_url"),
         mark.cast("bigint").alias("mark"),
         reason.cast("string").alias("bound_reason"),
@@ -72,20 +75,21 @@ def _nest(path: str, leaf_type: str) -> str:
 
 
 class PagedScan:
-    """Scans along the next links of landed pages.
+    """Scans along the next links of landed pages. Only links are walked, never bodies.
 
     ``starts`` has one row per scan: its first ``url``, optionally a ``bound`` for the stop rule of
     its kind, and any further non-null columns, which are kept.
     """
 
     def __init__(self, starts: DataFrame, responses: DataFrame, kinds: Collection[str]):
+        self._responses, self._kinds = responses.where(F.col("kind").isin(*kinds)), kinds
         bound = F.col("bound") if "bound" in starts.columns else F.lit(None)
         self._scan = [*starts.drop("url", "bound").columns, "start_url"]
         walks = starts.withColumns({"start_url": F.col("url"), "limit": bound.cast("bigint")})
         walks, self._pages = run_together(
             starts.sparkSession,
             lambda: materialize(walks.select(*self._scan, "limit", F.col("url").alias("node"))),
-            lambda: materialize(answered_pages(responses, kinds)),
+            lambda: materialize(answered_pages(responses, kinds, *_PAGE_FACTS)),
         )
         links = self._pages.withColumnsRenamed({"url": "node", "next_url": "successor"})
         self._walked = follow_links(walks, links)
@@ -134,10 +138,13 @@ class PagedScan:
     def records(self) -> DataFrame:
         """Each ``record`` of the complete scans as JSON text, with its ``position`` from 1."""
         filled = self.visits().where(F.col("complete") & (F.col("record_count") > 0))
+        bodies = self._responses.select("url", "attempt", "kind", "status", "body")
+        shared = [name for name in bodies.columns if name in filled.columns]
         position = F.col("records_before") + F.col("_index") + 1
+        # The outer form adds no rows here. It keeps Spark from parsing again to find empty lists.
         return (
-            filled.join(self._pages.select("url", "records"), "url")
-            .select("*", F.posexplode("records").alias("_index", "record"))
+            open_pages(filled.join(bodies, shared), self._kinds)
+            .select("*", F.posexplode_outer("records").alias("_index", "record"))
             .select(*self._scan, position.alias("position"), "record")
         )
 
@@ -146,14 +153,14 @@ class PagedScan:
         return self.visited().join(self._pages, "url", "left_anti")
 
 
-def answered_pages(responses: DataFrame, kinds: Collection[str], *keep: str) -> DataFrame:
-    """One opened page per answered URL, with its ``record_count`` and ``keep`` columns."""
+def answered_pages(responses: DataFrame, kinds: Collection[str], *columns: str) -> DataFrame:
+    """For each answered ``url``, the ``attempt`` and the given columns of its opened page."""
     # Cut-off bodies are dropped after the aggregate; a filter before it would parse bodies twice.
-    page = F.struct("attempt", "records", "next_url", "mark", "bound_reason", *keep)
+    page = F.struct("attempt", *columns)
     return (
         open_pages(responses, kinds)
         .groupBy("url")
         .agg(F.min_by(page, F.when(F.col("whole"), F.col("attempt"))).alias("page"))
         .where(F.col("page").isNotNull())
-        .select("url", "page.*", F.array_size("page.records").alias("record_count"))
+        .select("url", "page.*")
     )

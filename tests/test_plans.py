@@ -75,7 +75,7 @@ def test_close_times_and_metadata_are_parsed_once(spark, source, plan_of):
 def test_bodies_are_parsed_once_and_only_for_the_wanted_kind(spark, source, plan_of):
     responses = landed.API_RESPONSES.read(spark, source)
     documents = plan_of(answers(responses, "effects"))
-    pages = plan_of(answered_pages(responses, ["effects"]))
+    pages = plan_of(answered_pages(responses, ["effects"], "records", "next_url"))
     assert (documents.count("from_json"), pages.count("StructField(records,")) == (1, 1)
     assert all("EqualTo(kind,effects)" in plan for plan in (documents, pages))
 
@@ -87,6 +87,12 @@ def test_all_fields_of_a_document_come_from_one_parse(spark, source, plan_of, de
     assert plan_of(lookup.found).count("from_json") == 1
 
 
+def test_the_records_of_a_scan_come_from_one_parse(spark, source, plan_of):
+    ledgers = landed.XLM_LEDGERS.read(spark, source)
+    scan = stellar.scan_effects(landed.API_RESPONSES.read(spark, source), ledgers)
+    assert plan_of(stellar.effect_table(scan)).count("StructField(records,") == 1
+
+
 def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, source, plan_of):
     blocks = block_table(landed.HBAR_BLOCKS.read(spark, source))
     ledgers = stellar.ledger_table(landed.XLM_LEDGERS.read(spark, source))

@@ -125,15 +125,18 @@ def test_a_first_run_over_all_loads_at_once_is_a_full_build(spark, land):
     assert_same_rows(usage.toArrow(), query_sql(load_sql("xrp_network_usage"), source))
 
 
-def test_catching_up_at_once_first_finishes_a_stopped_run(spark, land, output, monkeypatch):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_a_stopped_run_is_finished_with_the_loads_it_began_with(
+    spark, land, output, monkeypatch, at_once
+):
     job = incremental.incremental_daily_corrected
-    source = land(xrp_transactions=FIVE_DAYS)
+    source = land(xrp_transactions=FIVE_DAYS + SECOND_LOAD)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(RevisedModels, "merge_totals", stop)
         job(spark, source, output, at_once=True)
-    land(xrp_transactions=SECOND_LOAD)
-    result = job(spark, source, output, at_once=True)
-    assert_same_rows(result.toArrow(), query_sql(load_sql(job.__name__), source))
+    land(xrp_transactions=[xrp(2, "E", load=3)])
+    result = job(spark, source, output, at_once=at_once).drop("load_no").toArrow()
+    assert_same_rows(result, query_sql(load_sql(job.__name__), source).drop_columns("load_no"))
 
 
 def test_a_late_row_rewrites_the_balance_only_from_its_day_on(spark, land, output):
