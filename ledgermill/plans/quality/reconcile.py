@@ -9,8 +9,11 @@ from ledgermill.chains import XRP
 from ledgermill.functions.amounts import whole_tokens, widened
 from ledgermill.functions.columns import or_zero
 from ledgermill.functions.times import iso_date
+from ledgermill.functions.tokens import token_ledger, token_number
+from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.quality import DEFAULT_TOLERANCE, reconcile, within_tolerance
 from ledgermill.plans.hedera.blocks import block_table, inside_blocks, with_consensus_ns
+from ledgermill.plans.stellar import tables as stellar
 from ledgermill.plans.stellar.usage import activity
 from ledgermill.plans.xrp.models import parse_transactions
 from ledgermill.sources import landed
@@ -100,3 +103,57 @@ def reconcile_block_counts(spark: SparkSession, source: str) -> DataFrame:
         or_zero("gas").alias("landed_gas"),
     )
     return compared.where("declared_count <> landed_count OR declared_gas <> landed_gas")
+
+
+def reconcile_ledger_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Find Stellar ledgers whose declared transactions or operations differ from those landed.
+
+    A header that lacks a count declares nothing, so it cannot differ in it.
+    """
+    ledgers = stellar.ledger_table(landed.XLM_LEDGERS.read(spark, source))
+    transactions = landed.XLM_TRANSACTIONS.read(spark, source).select(
+        "paging_token", F.col("ledger").alias("sequence"), F.lit(True).alias("is_transaction")
+    )
+    operations = landed.XLM_OPERATIONS.read(spark, source).select(
+        "paging_token", token_ledger(token_number("paging_token")), F.lit(False)
+    )
+    found = (
+        transactions.union(operations)
+        .distinct()
+        .groupBy("sequence")
+        .agg(
+            F.count_if("is_transaction").alias("transactions"),
+            F.count_if(~F.col("is_transaction")).alias("operations"),
+        )
+    )
+    declared = F.col("successful_transaction_count") + F.col("failed_transaction_count")
+    compared = ledgers.join(found, "sequence", "left").select(
+        "sequence",
+        declared.alias("declared_transactions"),
+        or_zero("transactions").alias("landed_transactions"),
+        F.col("tx_set_operation_count").alias("declared_operations"),
+        or_zero("operations").alias("landed_operations"),
+    )
+    return compared.where(
+        "declared_transactions <> landed_transactions OR declared_operations <> landed_operations"
+    )
+
+
+def reconcile_skipped_ledgers(spark: SparkSession, source: str) -> DataFrame:
+    """Measure per day what the legacy Stellar rule leaves out, going by the ledger headers."""
+    skips_transactions, skips_operations = (
+        taken(corrected=True) & ~taken(corrected=False)
+        for taken in (stellar.has_transactions, stellar.has_operations)
+    )
+    transactions = or_zero("successful_transaction_count") + or_zero("failed_transaction_count")
+    operations = or_zero("tx_set_operation_count")
+    return (
+        one_per_key(landed.XLM_LEDGERS.read(spark, source), ["sequence"])
+        .groupBy(iso_date("closed_at").alias("date"))
+        .agg(
+            F.sum(transactions).alias("transactions"),
+            or_zero(F.sum(F.when(skips_transactions, transactions))).alias("skipped_transactions"),
+            F.sum(operations).alias("operations"),
+            or_zero(F.sum(F.when(skips_operations, operations))).alias("skipped_operations"),
+        )
+    )
