@@ -25,9 +25,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone whose hours and days differ from UTC's, which no result may show."""
+    """A session in a zone whose hours and days differ from UTC's, which no result may show.
+
+    A task that fails gets a second try, as it would on a cluster.
+    """
     session = create_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",

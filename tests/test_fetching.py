@@ -12,7 +12,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA, STELLAR
@@ -197,6 +197,18 @@ def test_a_broken_scan_goes_on_at_its_missing_page(spark, output):
     assert log.read().count() == 8
 
 
+def test_a_lost_task_lands_its_pages_once(spark, output):
+    def dying(url, attempt, request):
+        if f"cursor={402 * STRIDE}" in url and TaskContext.get().attemptNumber() == 0:
+            raise SystemError("the executor is gone")
+        return stellar_node(url, attempt, request)
+
+    log = ResponseLog(spark, output)
+    requests = frame(spark, REQUESTS, [(f"/ledgers?cursor={2 * STRIDE}", "ledgers", 2, 500)])
+    log.land(requests, provider_of(dying, concurrency=1), ["ledgers"])
+    assert tuples(log.read(), "attempt", "status") == [(1, 200)] * 3
+
+
 def test_a_url_is_not_fetched_again_for_another_range(spark, output):
     log = ResponseLog(spark, output)
     for range_start in (0, 3600):

@@ -48,6 +48,16 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(
     assert_same_rows(result.toArrow(), query_sql(load_sql(name), source))
 
 
+def test_state_is_kept_off_the_heap_on_a_cluster(spark, land, output, monkeypatch):
+    monkeypatch.setattr(runner, "on_one_machine", lambda _: False)
+    rows = odd_tables()["xrp_transactions"]
+    for delivery in (rows[10:], rows[:10]):
+        source = land(xrp_transactions=delivery)
+        result = xrp.stream_first_seen(spark, source, output)
+    assert_same_rows(result.toArrow(), query_sql(load_sql("stream_first_seen"), source))
+    assert list(Path(output).rglob("*.changelog"))
+
+
 def test_blocks_wait_for_the_head_and_late_ones_still_join(spark, land, output):
     source = land(hbar_transactions=[hbar(moment(second)) for second in (1, 2, 3600)])
 
