@@ -99,7 +99,7 @@ def pending_ranges(spark: SparkSession, source: str) -> DataFrame:
     The head's own range has landed, so every such span is the gap below some landed range.
     """
     size = _per_chain(lambda chain: chain.range_size)
-    gap_start = F.coalesce(
+    gap_start = F.greatest(
         F.lag(RANGE).over(_along_ranges()) + size, _per_chain(lambda chain: chain.first_height)
     )
     gap_end = F.least(F.col(RANGE) - 1, _per_chain(lambda chain: chain.last_due("head")))

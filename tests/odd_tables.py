@@ -77,6 +77,7 @@ def _xrp_transactions() -> list[Row]:
 
 def _blocks() -> list[Row]:
     return [
+        block(-3601),
         block(0, moment(0, 1), moment(0, 9)),
         block(1, moment(0, 10), moment(9), count=12, gas_used=7),
         block(3599, moment(100), moment(40 * DAY), previous_hash=None),
@@ -162,6 +163,7 @@ def _results() -> list[Row]:
 
 def _ledgers() -> list[Row]:
     return [
+        ledger(1),
         ledger(2, total_coins=LARGEST_AMOUNT),
         ledger(3, (2, 0, 2, 2), prev_hash=None),
         ledger(4, (0, 1, 0, 1)),
@@ -184,6 +186,7 @@ def _xlm_transactions() -> list[Row]:
         xlm(3, fee_account="GB", inner_transaction={"hash": ""}, fee_charged=None),
         xlm(4, successful=False, created_at=iso(DAY - 1)),
         xlm(5, created_at=iso(4 * DAY), fee_account="GB"),
+        xlm(1),
         xlm(6),
         xlm(723, fee_charged=None),
         xlm(2162),
