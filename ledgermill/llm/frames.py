@@ -1,7 +1,7 @@
 """Column expressions and DataFrame steps that several operators need."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is mentioned."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def row_key(*columns: ColumnOrName) -> list[Column]:
     """A 96-bit fingerprint of some columns, named as in ``ROW_KEY``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import computed_once, quotient
-from ledgermill.llm.frames import with_fields
+from ledgermill.llm.frames import let, with_fields
 
 _ROUNDS = 10
 # The characters that stand for digits of each radix. Accented letters trade places among themselves.
@@ -28,11 +28,6 @@ _SSN_RADICES, _UNUSED_AREA = (898, 99, 9999), 666
 type _Cipher = Callable[[Column, Column], Column]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, where the value is computed once however often it is mentioned."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _feistel(digits: Column, radices: Column, key: Column, restore: bool) -> Column:
     """Permute a list of mixed-radix digits. The two halves are its even and its odd places."""
 
@@ -45,7 +40,7 @@ def _feistel(digits: Column, radices: Column, key: Column, restore: bool) -> Col
             moved = F.pmod(digit - shift if restore else digit + shift, radices[place])
             return F.when((place + number) % 2 == 0, moved.cast("int")).otherwise(digit)
 
-        return _let(digest, lambda d: F.transform(state, lambda digit, at: shifted(d, digit, at)))
+        return let(digest, lambda d: F.transform(state, lambda digit, at: shifted(d, digit, at)))
 
     rounds = list(range(_ROUNDS))
     return F.aggregate(F.lit(rounds[::-1] if restore else rounds), digits.cast("array<int>"), one_round)
@@ -80,7 +75,7 @@ def _card(value: Column, cipher: _Cipher) -> Column:
     def checked(body: Column) -> Column:
         return F.array_append(body, (10 - _luhn(F.array_append(body, 0))) % 10)
 
-    return _in_layout(value, _let(_let(_numbers(value), lambda d: _decimal(cipher, d, 1, 1)), checked))
+    return _in_layout(value, let(let(_numbers(value), lambda d: _decimal(cipher, d, 1, 1)), checked))
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -97,13 +92,13 @@ def _iban(value: Column, cipher: _Cipher) -> Column:
         check = 98 - _iban_remainder(F.overlay(unchecked, F.lit("00"), 3))
         return F.overlay(unchecked, F.format_string("%02d", check), 3)
 
-    return _let(_in_layout(value, _let(_numbers(value), lambda d: _decimal(cipher, d, 2))), checked)
+    return let(_in_layout(value, let(_numbers(value), lambda d: _decimal(cipher, d, 2))), checked)
 
 
 def _phone(value: Column, cipher: _Cipher) -> Column:
     """The last ten digits are the number, so that it is linked with and without a country code."""
     country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}(?![0-9])|[0-9])", 1))
-    digits = _let(_numbers(value), lambda d: _decimal(cipher, d, F.greatest(country, F.size(d) - 10)))
+    digits = let(_numbers(value), lambda d: _decimal(cipher, d, F.greatest(country, F.size(d) - 10)))
     return _in_layout(value, digits)
 
 
@@ -116,7 +111,7 @@ def _ssn(value: Column, cipher: _Cipher) -> Column:
         area = parts[0] + 1 + (parts[0] + 1 >= _UNUSED_AREA).cast("int")
         return F.format_string("%03d-%02d-%04d", area, parts[1] + 1, parts[2] + 1)
 
-    return _let(cipher(_let(_numbers(value, "[0-9]+"), ranks), F.lit(list(_SSN_RADICES))), written)
+    return let(cipher(let(_numbers(value, "[0-9]+"), ranks), F.lit(list(_SSN_RADICES))), written)
 
 
 def _ip_address(value: Column, cipher: _Cipher) -> Column:
@@ -135,8 +130,8 @@ def _day(value: Column) -> Column:
 
 def _date(value: Column, cipher: _Cipher) -> Column:
     first, low = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
-    digits = _let(F.datediff(_day(value), first), lambda day: F.array(quotient(day, low), day % low))
-    moved = _let(cipher(digits, F.lit(list(_DAY_RADICES))), lambda day: day[0] * low + day[1])
+    digits = let(F.datediff(_day(value), first), lambda day: F.array(quotient(day, low), day % low))
+    moved = let(cipher(digits, F.lit(list(_DAY_RADICES))), lambda day: day[0] * low + day[1])
     return F.call_function("date_format", F.date_add(first, moved), _date_layout(value))
 
 
@@ -160,11 +155,11 @@ def _email(value: Column, cipher: _Cipher) -> Column:
 
     def of_characters(originals: Column) -> Column:
         folded = F.transform(originals, lambda it: F.translate(it, letters.upper(), letters))
-        return _let(
-            folded, lambda f: _let(F.transform(f, alphabet_of), lambda k: replaced(originals, f, k))
+        return let(
+            folded, lambda f: let(F.transform(f, alphabet_of), lambda k: replaced(originals, f, k))
         )
 
-    characters = _let(F.regexp_extract_all(value, F.lit(changing), 0), of_characters)
+    characters = let(F.regexp_extract_all(value, F.lit(changing), 0), of_characters)
     return _interleaved(F.split(value, changing), characters)
 
 
@@ -254,10 +249,10 @@ def pseudonymize(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
             values = F.zip_with(pseudonyms, found, lambda new, old: F.coalesce(new, old))
             return F.when(count > 0, _result(_interleaved(F.split(text, _CANDIDATE), values), count))
 
-        return _let(F.transform(found, lambda value: _pseudonym(value, key, restore)), assembled)
+        return let(F.transform(found, lambda value: _pseudonym(value, key, restore)), assembled)
 
     candidates = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
-    changed = F.when(text.rlike("[0-9@]"), _let(candidates, rewritten))
+    changed = F.when(text.rlike("[0-9@]"), let(candidates, rewritten))
     return with_fields(docs, computed_once(F.coalesce(changed, _result(text, F.lit(0)))))
 
 
@@ -271,7 +266,7 @@ def _pseudonym(value: Column, key: str, restore: bool) -> Column:
     def add_case(cases: Column, form: _Format) -> Column:
         def cipher(digits: Column, radices: Column) -> Column:
             own_key = F.lit(f"{key}|{form.name}")
-            return _let(radices, lambda bound: _feistel(digits, bound, own_key, restore))
+            return let(radices, lambda bound: _feistel(digits, bound, own_key, restore))
 
         fits = F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value))
         return cases.when(fits, form.rewrite(value, cipher))

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.decontamination import find_benchmark_matches
+from ledgermill.llm.frames import utf8
+from ledgermill.llm.jaccard import JaccardJoin
 from ledgermill.llm.language import fit_language_model, identify_page_languages
 from ledgermill.llm.licenses import scan_licenses
 from ledgermill.llm.markup import visible_text
+from ledgermill.llm.neighbours import build_index, search_index
+from ledgermill.llm.piece_model import load_piece_model
+from ledgermill.llm.pieces import decode_pieces, encode_pieces
 from ledgermill.llm.pseudonyms import pseudonymize
-from ledgermill.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from ledgermill.llm.repeats import remove_repeats
+from ledgermill.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES
 from ledgermill.llm.token_counts import count_tokens
 from ledgermill.llm.url_filter import Rule, count_words, judge_urls
 
@@ -24,6 +30,8 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 # Spark hides the values of settings whose name has "secret" in it.
 PSEUDONYM_KEY_SETTING = "spark.ledgermill.pseudonyms.secret"
 _TRIAL_KEY = "for trial runs only"
@@ -46,6 +54,22 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that occur twice are removed."""
+    return remove_repeats(DOCUMENTS.read(spark, source), min_bytes=400).select(
+        "doc_id",
+        F.octet_length(utf8("text")).cast("bigint").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, where links join sets of 4-word shingles that are 85% alike."""
+    return JaccardJoin(DOCUMENTS.read(spark, source), n=4, threshold=0.85).groups()
+
+
 def page_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of each page, by a text model that is fitted on the labelled documents."""
     model = fit_language_model(DOCUMENTS.read(spark, source))
@@ -53,6 +77,12 @@ def page_languages(spark: SparkSession, source: str) -> DataFrame:
     return identified.select("page_id", "language", "confidence", "text_language")
 
 
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    vectors = EMBEDDINGS.read(spark, source)
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def pseudonymized_texts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text with pseudonyms in place of its personal data."""
     rewritten = pseudonymize(DOCUMENTS.read(spark, source), pseudonym_key(spark))
@@ -97,3 +127,20 @@ def document_token_counts(
     counted = count_tokens(DOCUMENTS.read(spark, source), tokenizer)
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def document_pieces(spark: SparkSession, source: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them gives its text back."""
+    return round_tripped(DOCUMENTS.read(spark, source), tokenizer)
+
+
+def round_tripped(docs: DataFrame, tokenizer: str = PIECE_MODEL) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` of each row. Null counts as empty."""
+    model = load_piece_model(tokenizer)
+    digested = docs.select("doc_id", "text", F.xxhash64(utf8("text")).alias("digest"))
+    return decode_pieces(encode_pieces(digested, model), model).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.xxhash64(utf8("decoded")) == F.col("digest")).alias("round_trip"),
+    )
