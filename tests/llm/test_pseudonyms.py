@@ -108,7 +108,9 @@ def test_the_documents_table_without_python_or_a_shuffle(spark, data_dir, capsys
     texts = [row["text"] for row in stored(data_dir, "documents", "sf0.01")]
     personal = re.compile(r"\S+@\S+\w|\b\d{16}\b|\d+(?:\.\d+){3}|\(\d{3}\) \d{3}-\d{4}")
     for row, text in zip(in_order(result), texts, strict=True):
-        assert row["n_pseudonyms"] == len(personal.findall(text))
-        assert not set(personal.findall(text)) & set(personal.findall(row["text"]))
+        old, new = personal.findall(text), personal.findall(row["text"])
+        valid = [not value.isdigit() or passes_luhn(value) for value in old]
+        assert [before != after for before, after in zip(old, new, strict=True)] == valid
+        assert row["n_pseudonyms"] == sum(valid)
     restored = pseudonymize(result, pseudonym_key(spark), restore=True)
     assert [row["text"] for row in in_order(restored)] == texts
