@@ -26,8 +26,10 @@ class LandedTable:
         return spark.read.schema(self.schema).parquet(self.path(source), recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-        """The rows as a stream that picks up new files."""
+        """The rows as a stream that picks up new files, however old their dates are."""
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a new file that is dated a week before the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         # File streams accept a single file only through a glob, hence the braces.
         return reader.parquet(f"{source}/{{{self.name}.parquet}}", recursiveFileLookup=True)
 

@@ -1,6 +1,8 @@
 """Streams must equal their SQL whatever the batches, and however a batch was interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgermill.catalog import load_sql
 from ledgermill.streaming import messages, ranges, runner, xrp
 from tests.odd_tables import odd_tables
-from tests.samples import block, hbar, message, moment, write_tables
+from tests.samples import DAY, block, hbar, message, moment, write_tables
 from tests.support import assert_same_rows, query_sql, stop, tuples
 
 STREAMS = [
@@ -32,7 +34,7 @@ def dying_before_the_commit(stream, handle, *arguments, **options):
 
 
 @pytest.mark.parametrize(("module", "name", "table"), STREAMS, ids=[s[1] for s in STREAMS])
-def test_shuffled_batches_and_a_repeated_one_change_nothing(
+def test_shuffled_repeated_and_backdated_batches_change_nothing(
     spark, tmp_path, output, monkeypatch, module, name, table
 ):
     job, tables = getattr(module, name), odd_tables()
@@ -44,6 +46,8 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(
         job(spark, source, output, files_per_batch=1)
 
     write_tables(Path(source), **{table: rows[2::3]})
+    a_year_ago = time.time() - 365 * DAY
+    os.utime(Path(source, f"{table}.parquet", "delivery-2.parquet"), (a_year_ago, a_year_ago))
     result = job(spark, source, output, files_per_batch=1)
     assert_same_rows(result.toArrow(), query_sql(load_sql(name), source))
 
