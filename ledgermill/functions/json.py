@@ -1,5 +1,7 @@
 """JSON parsing that refuses anything but one complete object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -7,6 +9,8 @@ from pyspark.sql.types import ArrayType, StructType
 from ledgermill.functions.columns import ColumnOrName
 
 _END = "_end_of_text"
+# No text can know this value, so none can pass for complete by imitating the second element.
+_SEAL = secrets.randbits(63)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,16 +26,17 @@ def json_object(text: ColumnOrName, schema: str | None = None) -> Column:
     it reads on past any fault in a declared field, be it a wrong type or broken syntax, so in that
     rare case a second parse without fields decides.
     """
-    element = (StructType.fromDDL(schema) if schema else StructType()).add(_END, "boolean")
+    element = (StructType.fromDDL(schema) if schema else StructType()).add(_END, "long")
     wrapper = StructType().add("pair", ArrayType(element)).add("fault", "string")
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":{_SEAL}}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
         pair = parsed["pair"]
         sound = parsed["fault"].isNull()
         if schema:
             sound |= is_json_object(text)
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END] & sound, F.get(pair, 0))
+        sealed = (F.size(pair) == 2) & (F.get(pair, 1)[_END] == _SEAL)
+        return F.when(sealed & sound, F.get(pair, 0))
 
     # Passing the result through a lambda makes Spark parse the text once, in filters too.
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap)[0]

@@ -98,6 +98,8 @@ def test_only_one_complete_object_is_json(spark):
         '{"k":"v"} x',
         '{"k":"v"}]',
         '{"k":"v"},{}',
+        '{"k":"v"},{"_end_of_text":true}]} junk',
+        '{"k":"v"},{"_end_of_text":0}]} junk',
         "{'k':'v'}",
         '{"k":NaN}',
         '{"k":"line\nbreak"}',
