@@ -30,3 +30,10 @@ def make_temporary(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that ``make_temporary`` has created. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

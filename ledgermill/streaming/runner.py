@@ -1,12 +1,12 @@
 """Runs a stream into a batch handler."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.session import default_setting, on_one_machine
-from ledgermill.workspace import cached
+from ledgermill.workspace import cached, scratch_scope
 
 FILES_PER_BATCH = 1000
 
@@ -27,14 +27,15 @@ def run_stream(
     stream holds the groups that changed. ``cache`` computes a batch once however often it is used.
     """
 
-    def handle_cached(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            # A stateful step commits only when all its rows are read, and the handler may have
-            # nothing left to do for a repeated batch.
-            batch.count()
+    def handle_batch(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession), cached(batch) if cache else nullcontext():
+            if cache:
+                # A stateful step commits only when all its rows are read, and the handler may have
+                # nothing left to do for a repeated batch.
+                batch.count()
             handle(batch, batch_no)
 
-    writer = stream.writeStream.foreachBatch(handle_cached if cache else handle)
+    writer = stream.writeStream.foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_settings(stream.sparkSession):
         query = writer.start(outputMode="update", checkpointLocation=f"{folder}/checkpoint")

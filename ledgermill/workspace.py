@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from ledgermill import files
 from ledgermill.session import on_one_machine
 from ledgermill.sinks.tables import write_table
 
-_CONCURRENT_STEPS = 8
+_CONCURRENT_STEPS = 9
+
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It lasts until the application ends."""
+    """Make a new folder in the shared one. It lasts until its scope or the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/ledgermill-{uuid.uuid4().hex}"
     files.make_temporary(spark, path)
+    _scoped_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Nothing may read them later."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            files.remove_temporary(spark, folder)
+
+
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """Where a family of jobs keeps its tables: under ``output``, or else in a scratch folder."""
     return f"{output or scratch_folder(spark)}/{name}"
@@ -63,5 +80,6 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Every step has ended by the time the first error is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgermill import cli
+from ledgermill import cli, files
 from ledgermill.session import default_setting
-from ledgermill.workspace import materialize, run_together, shared_folder
+from ledgermill.workspace import materialize, run_together, scratch_scope, shared_folder
 from tests.samples import block, xrp
 from tests.support import Stopped, stop, tuples
 
@@ -29,6 +29,16 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_scope_releases_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: materialize(spark.range(1)))
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+    assert outer.count() == 1
+    files.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_all_steps_end_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(Stopped):
