@@ -2,10 +2,9 @@
 
 Each job runs once for every ``load_no`` that its target has not seen, in rising order, or with
 ``at_once`` a single time for all of them. On an empty output the first run is a full build; called
-again after new loads, a job does only those.
+again, a job takes only what has landed since: new loads, and the rest of earlier ones.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +12,25 @@ from pyspark.sql import functions as F
 
 from ledgermill.chains import XRP
 from ledgermill.functions.amounts import whole_tokens
-from ledgermill.functions.columns import or_zero, within
+from ledgermill.functions.columns import or_zero
 from ledgermill.plans.xrp import models
 from ledgermill.plans.xrp.build import publish_consensus, publish_usage
-from ledgermill.plans.xrp.state import AppendOnlyModels, RevisedModels
-from ledgermill.sinks.runs import RunTable, runs_begun
+from ledgermill.plans.xrp.loads import pending_runs
+from ledgermill.plans.xrp.state import AppendOnlyModels, RevisedModels, Run
+from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import read_table
-from ledgermill.sources.landed import XRP_TRANSACTIONS
-from ledgermill.workspace import materialize, output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together, scratch_scope
 
 _LEGACY = "xrp_incremental"
 _CORRECTED = "xrp_incremental_corrected"
 
 
-def _pending_runs(target: RunTable, source: str, at_once: bool) -> Iterator[tuple[int, DataFrame]]:
-    """Each run that the target has still to do, numbered by its last load, with its parsed rows."""
-    raw = XRP_TRANSACTIONS.read(target.spark, source)
-    finished = target.runs()
-    first = finished[-1] + 1 if finished else None
-    pending = raw.where(within("load_no", first, None))
-    loads = sorted(pending.agg(F.collect_set("load_no")).first()[0])
-    # Tables that share a folder must cut the loads into the same runs, whoever began them.
-    begun = runs_begun(target.spark, target.path.rpartition("/")[0])
-    untouched = [load for load in loads if not begun or load > max(begun)]
-    ends = [load for load in loads if load in begun] + (untouched[-1:] if at_once else untouched)
-    for last in ends:
-        yield last, models.parse_transactions(raw.where(within("load_no", first, last)))
-        first = last + 1
-
-
 def incremental_transactions_parsed(
     spark: SparkSession, source: str, output: str | None = None, *, at_once: bool = False
 ) -> DataFrame:
     """Extend the parsed table with the days after its last date."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in _pending_runs(state.transactions, source, at_once):
+    for run, parsed in pending_runs(state.transactions, source, at_once):
         state.extend_transactions(run, parsed)
     return state.transactions.read()
 
@@ -57,7 +40,7 @@ def incremental_daily(
 ) -> DataFrame:
     """Extend the daily metrics with the days after their last date. Stored days never change."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in _pending_runs(state.totals, source, at_once):
+    for run, parsed in pending_runs(state.totals, source, at_once):
         state.extend_totals(run, parsed)
     return _daily_metrics(state.totals.read())
 
@@ -67,9 +50,10 @@ def incremental_daily_corrected(
 ) -> DataFrame:
     """Upsert the daily metrics of every day that a load touches, so that late rows are counted."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in _pending_runs(state.totals, source, at_once):
-        activity = materialize(models.account_activity(parsed))
-        state.merge_totals(run, activity, state.record_account_days(run, activity))
+    for run, parsed in pending_runs(state.totals, source, at_once):
+        with scratch_scope(spark):
+            activity = materialize(models.account_activity(parsed))
+            state.merge_totals(run, activity, state.record_account_days(run, activity))
     return _daily_metrics(state.totals.read())
 
 
@@ -90,7 +74,7 @@ def incremental_first_seen(
 ) -> DataFrame:
     """Extend the first-seen lookup with unknown accounts, never revising a stored one."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in _pending_runs(state.first_seen, source, at_once):
+    for run, parsed in pending_runs(state.first_seen, source, at_once):
         state.extend_first_seen(run, state.extend_transactions(run, parsed))
     return state.first_seen.read()
 
@@ -100,8 +84,9 @@ def incremental_first_seen_corrected(
 ) -> DataFrame:
     """Merge each load into the first-seen lookup. A late row moves an account's first day back."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in _pending_runs(state.first_seen, source, at_once):
-        state.merge_first_seen(run, materialize(models.first_seen(parsed, corrected=True)))
+    for run, parsed in pending_runs(state.first_seen, source, at_once):
+        with scratch_scope(spark):
+            state.merge_first_seen(run, materialize(models.first_seen(parsed, corrected=True)))
     return state.first_seen.read().drop("previous_date")
 
 
@@ -110,7 +95,7 @@ def incremental_active_contracts(
 ) -> DataFrame:
     """Advance the legacy escrow balance by one day per run. It stalls at an unpaired day."""
     state = AppendOnlyModels(spark, output_folder(spark, output, _LEGACY))
-    for run, parsed in _pending_runs(state.balance, source, at_once):
+    for run, parsed in pending_runs(state.balance, source, at_once):
         state.extend_transactions(run, parsed)
         state.advance_balance(run)
     return state.balance.read()
@@ -121,7 +106,7 @@ def incremental_active_contracts_corrected(
 ) -> DataFrame:
     """Maintain the escrow balance of every day, revising all later ones when late rows arrive."""
     state = RevisedModels(spark, output_folder(spark, output, _CORRECTED))
-    for run, parsed in _pending_runs(state.balance, source, at_once):
+    for run, parsed in pending_runs(state.balance, source, at_once):
         state.revise_balance(run, parsed)
     return state.balance.read()
 
@@ -138,11 +123,11 @@ def incremental_network_usage(
         series = state.totals.read(), state.new_addresses.read(), state.balance.read()
         return models.network_usage(*series, corrected=False)
 
-    def extend_addresses(run: int, appended: DataFrame) -> None:
+    def extend_addresses(run: Run, appended: DataFrame) -> None:
         state.extend_first_seen(run, appended)
         state.extend_new_addresses(run)
 
-    for run, parsed in _pending_runs(published, source, at_once):
+    for run, parsed in pending_runs(published, source, at_once):
         appended = state.extend_transactions(run, parsed)
         run_together(
             spark,
@@ -156,5 +141,5 @@ def incremental_network_usage(
             lambda: publish_consensus(models.consensus(state.totals.read()), folder),
         )
         extent = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-        published.write(run, stored.agg(*extent))
+        published.write(run.number, stored.agg(*extent))
     return read_table(spark, f"{folder}/network_usage", usage().schema)

@@ -105,12 +105,6 @@ def account_activity(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("date", account).agg(*counters())
 
 
-def account_days(transactions: DataFrame) -> DataFrame:
-    """The distinct pairs of ``date`` and an ``account`` that was active on it."""
-    active = transactions.where(spends_fee() & F.col("account").isNotNull())
-    return active.select("date", "account").distinct()
-
-
 def first_seen(transactions: DataFrame, corrected: bool = False) -> DataFrame:
     """The earliest ``date`` of each ``account``."""
     senders = transactions.where(F.col("account").isNotNull())

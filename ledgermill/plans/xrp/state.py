@@ -5,8 +5,9 @@ So a run that stopped between two tables can simply be repeated.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import or_zero
@@ -20,6 +21,13 @@ TOTALS_SCHEMA = """
 """
 
 
+class Run(NamedTuple):
+    """A run's place in the order of runs, and the load that its rows came with."""
+
+    number: int
+    load_no: int
+
+
 class AppendOnlyModels:
     """The legacy rule: a run adds the days after the last stored one and revises nothing.
 
@@ -28,7 +36,7 @@ class AppendOnlyModels:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.transactions = RunTable(
-            spark, f"{folder}/transactions", models.PARSED_SCHEMA, partition="date"
+            spark, f"{folder}/transactions", models.PARSED_SCHEMA, partition="date", snapshots=False
         )
         self.totals = RunTable(spark, f"{folder}/daily_totals", f"{TOTALS_SCHEMA}, load_no int")
         self.first_seen = RunTable(
@@ -41,35 +49,39 @@ class AppendOnlyModels:
             spark, f"{folder}/active_contracts", "date date, active_contracts bigint"
         )
 
-    def extend_transactions(self, run: int, parsed: DataFrame) -> DataFrame:
+    def extend_transactions(self, run: Run, parsed: DataFrame) -> DataFrame:
         """Append the rows of new days, and return them as stored."""
-        self.transactions.write(run, _after_last_date(parsed, self.transactions))
-        return self.transactions.read_run(run)
+        self.transactions.write(run.number, _after_last_date(parsed, self.transactions))
+        return self.transactions.read_runs(run.number)
 
-    def extend_totals(self, run: int, parsed: DataFrame) -> None:
+    def extend_totals(self, run: Run, parsed: DataFrame) -> None:
         """Append the totals of new days."""
         totals = models.daily_totals(_after_last_date(parsed, self.totals))
-        self.totals.write(run, totals.withColumn("load_no", F.lit(run)))
+        self.totals.write(run.number, totals.withColumn("load_no", F.lit(run.load_no)))
 
-    def extend_first_seen(self, run: int, appended: DataFrame) -> None:
+    def extend_first_seen(self, run: Run, appended: DataFrame) -> None:
         """Add the accounts that are not known yet. Null accounts never keep others out."""
-        known = self.first_seen.read(before=run)
+        known = self.first_seen.read(before=run.number)
         unseen = models.first_seen(appended).join(known, "account", "left_anti")
-        self.first_seen.write(run, unseen.withColumn("load_no", F.lit(run)))
+        self.first_seen.write(run.number, unseen.withColumn("load_no", F.lit(run.load_no)))
 
-    def extend_new_addresses(self, run: int) -> None:
+    def extend_new_addresses(self, run: Run) -> None:
         """Count by day the accounts that the run has added."""
-        self.new_addresses.write(run, models.new_addresses(self.first_seen.read_run(run)))
-
-    def advance_balance(self, run: int) -> None:
-        """Build the escrow balance if it is empty; otherwise add at most the day after its last."""
-        transactions, opening = self.transactions.read(before=run + 1), 0
-        if last := self.balance.read(before=run).orderBy(F.desc("date")).first():
-            transactions = transactions.where(F.col("date") == last.date + timedelta(days=1))
-            opening = last.active_contracts
+        added = self.first_seen.read_runs(run.number)
+        self.new_addresses.write(run.number, models.new_addresses(added))
+
+    def advance_balance(self, run: Run) -> None:
+        """Build the escrow balance if it is empty; otherwise add at most the day after its last.
+
+        An empty balance means that no earlier run had a day for it, so only this one's are read.
+        """
+        transactions, opening = self.transactions.read_runs(run.number), 0
+        if last := self.balance.read(before=run.number).orderBy(F.desc("date")).first():
+            day, opening = last.date + timedelta(days=1), last.active_contracts
+            transactions = self.transactions.read_partition(day, before=run.number + 1)
         changes = models.paired_escrow_changes(transactions)
         balance = running_total("daily_change") + opening
-        self.balance.write(run, changes.withColumn("active_contracts", balance))
+        self.balance.write(run.number, changes.withColumn("active_contracts", balance))
 
 
 def _after_last_date(parsed: DataFrame, table: RunTable) -> DataFrame:
@@ -80,7 +92,7 @@ def _after_last_date(parsed: DataFrame, table: RunTable) -> DataFrame:
 def _last_date(table: RunTable) -> date | None:
     """Dates rise from run to run, so only the newest run with any rows has to be read."""
     for run in reversed(table.runs()):
-        if last := table.read_run(run).agg(F.max("date")).first()[0]:
+        if last := table.read_runs(run).agg(F.max("date")).first()[0]:
             return last
     return None
 
@@ -89,9 +101,14 @@ class RevisedModels:
     """The corrected rule: a run revises whatever its rows touch, and equals a full build after."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.account_days = RunTable(spark, f"{folder}/account_days", "date date, account string")
+        self.account_days = RunTable(
+            spark, f"{folder}/account_days", "date date, account string", snapshots=False
+        )
         self.totals = RunTable(
-            spark, f"{folder}/daily_totals", f"{TOTALS_SCHEMA}, load_no int", key="date"
+            spark,
+            f"{folder}/daily_totals",
+            f"{TOTALS_SCHEMA}, load_no int, runs array<int>",
+            key="date",
         )
         self.first_seen = RunTable(
             spark,
@@ -109,45 +126,51 @@ class RevisedModels:
             key="date",
         )
 
-    def record_account_days(self, run: int, activity: DataFrame) -> DataFrame:
+    def record_account_days(self, run: Run, activity: DataFrame) -> DataFrame:
         """Store and return the pairs of day and active account that no earlier run has seen.
 
         They make a day's distinct count additive, so a late row never causes a rescan of its day.
+        Each day's totals list the ``runs`` that hold its pairs, and no other folder is opened.
         """
-        days = activity.agg(F.collect_set("date")).first()[0]
-        known = self.account_days.read(before=run).where(F.col("date").isin(days))
+        touched = self.totals.read(before=run.number, keys=activity).select("date", "runs").collect()
+        known = self.account_days.read_runs(*{number for day in touched for number in day.runs})
+        known = known.where(F.col("date").isin([day.date for day in touched]))
         unseen = activity.dropna(subset="account").join(known, ["date", "account"], "left_anti")
-        self.account_days.write(run, unseen.sortWithinPartitions("date"))
-        return self.account_days.read_run(run)
+        self.account_days.write(run.number, unseen.sortWithinPartitions("date"))
+        return self.account_days.read_runs(run.number)
 
-    def merge_totals(self, run: int, activity: DataFrame, new_account_days: DataFrame) -> None:
+    def merge_totals(self, run: Run, activity: DataFrame, new_account_days: DataFrame) -> None:
         """Add the run's ``account_activity`` to the totals of the days that it falls on."""
-        newly_active = new_account_days.select("date", F.lit(1).alias("active_addresses"))
-        changes = activity.drop("account").unionByName(newly_active, allowMissingColumns=True)
-        totals = _added_to(self.totals, run, changes)
-        self.totals.write(run, totals.withColumn("load_no", F.lit(run)))
-
-    def merge_first_seen(self, run: int, earliest: DataFrame) -> None:
-        """Insert unknown accounts and move known ones back. ``earliest`` has a date per account."""
-        known = self.first_seen.read(before=run, keys=earliest).select(
-            "account", F.col("date").alias("previous_date"), "inserted_load_no"
-        )
+        own = F.lit(1).alias("active_addresses"), F.lit([run.number]).alias("runs")
+        changes = activity.drop("account").withColumn("load_no", F.lit(run.load_no))
+        changes = changes.unionByName(new_account_days.select("date", *own), allowMissingColumns=True)
+        merged = {"load_no": F.max("load_no"), "runs": F.flatten(F.collect_set("runs"))}
+        self.totals.write(run.number, _added_to(self.totals, run, changes, **merged))
+
+    def merge_first_seen(self, run: Run, earliest: DataFrame) -> None:
+        """Insert unknown accounts and move known ones back. ``earliest`` has a date per account.
+
+        Where loads tie, the lower one counts, in whatever order they came.
+        """
+        known = self.first_seen.read(before=run.number, keys=earliest)
+        known = known.select("account", F.struct("date", "load_no").alias("old"), "inserted_load_no")
+        load_no = F.lit(run.load_no).alias("load_no")
+        first = F.least(F.struct("date", load_no), "old")
+        inserted = F.least(load_no, "inserted_load_no")
         changed = earliest.join(known, "account", "left").where(
-            F.col("previous_date").isNull() | (F.col("date") < F.col("previous_date"))
-        )
-        inserted = F.coalesce("inserted_load_no", F.lit(run))
-        self.first_seen.write(
-            run, changed.withColumns({"inserted_load_no": inserted, "load_no": F.lit(run)})
+            ~first.eqNullSafe(F.col("old")) | (inserted != F.col("inserted_load_no"))
         )
+        revised = {"date": first.date, "load_no": first.load_no, "inserted_load_no": inserted}
+        revised["previous_date"] = F.col("old.date")
+        self.first_seen.write(run.number, changed.withColumns(revised))
 
-    def merge_new_addresses(self, run: int) -> None:
+    def merge_new_addresses(self, run: Run) -> None:
         """Move each account that the run changed from its previous first day to its new one."""
-        changed = self.first_seen.read_run(run).where(F.col("load_no") == run)
         moves = F.stack(F.lit(2), "date", F.lit(1), "previous_date", F.lit(-1))
-        changes = changed.select(moves.alias("date", "new_addresses")).dropna()
-        self.new_addresses.write(run, _added_to(self.new_addresses, run, changes))
+        changes = self.first_seen.read_runs(run.number).select(moves.alias("date", "new_addresses"))
+        self.new_addresses.write(run.number, _added_to(self.new_addresses, run, changes.dropna()))
 
-    def revise_balance(self, run: int, parsed: DataFrame) -> None:
+    def revise_balance(self, run: Run, parsed: DataFrame) -> None:
         """Rewrite the escrow balance from the run's earliest day on, and fill any gap before it."""
         changes = parsed.groupBy("date").agg(*models.counters())
         changes = changes.select(
@@ -156,19 +179,20 @@ class RevisedModels:
             F.col("closed").alias("more_closed"),
             F.lit(1).alias("touched"),
         )
-        daily = densify_daily(self.balance.read(before=run), changes).select(
+        daily = densify_daily(self.balance.read(before=run.number), changes).select(
             "date",
             (or_zero("created") + or_zero("more_created")).alias("created"),
             (or_zero("closed") + or_zero("more_closed")).alias("closed"),
             (F.col("active_contracts").isNull() | (running_total("touched") > 0)).alias("revised"),
         )
-        self.balance.write(run, models.with_escrow_balance(daily, corrected=True).where("revised"))
+        balance = models.with_escrow_balance(daily, corrected=True)
+        self.balance.write(run.number, balance.where("revised"))
 
 
-def _added_to(table: RunTable, run: int, changes: DataFrame) -> DataFrame:
-    """The stored values plus the changes, for the dates that have a change."""
-    stored = table.read(before=run).select(*changes.columns, F.lit(False).alias("changed"))
-    sums = (F.sum(name).alias(name) for name in changes.drop("date").columns)
+def _added_to(table: RunTable, run: Run, changes: DataFrame, **merged: Column) -> DataFrame:
+    """The stored values plus the changes, for the dates that have one. ``merged`` are not sums."""
+    stored = table.read(before=run.number).select(*changes.columns, F.lit(False).alias("changed"))
+    sums = (merged.get(name, F.sum(name)).alias(name) for name in changes.drop("date").columns)
     return (
         stored.unionByName(changes.withColumn("changed", F.lit(True)))
         .groupBy("date")

@@ -1,5 +1,6 @@
 """Tables that grow by one folder per incremental run or micro-batch."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from ledgermill import files
 from ledgermill.operators.keys import one_per_key
 from ledgermill.sinks.tables import SUCCESS_MARKER, is_complete, read_folders, save_table
 
-# Every so many runs a keyed table is written whole, which bounds the folders that a read merges.
+# After so many runs a table is also stored whole, which bounds the folders that a read opens.
 SNAPSHOT_EVERY = 32
 
 
@@ -20,7 +21,8 @@ class RunTable:
 
     A run counts once its folder has Spark's success marker. So a stopped run leaves the previous
     table readable, and a finished one is never written again. With a ``key``, a row replaces the
-    rows of earlier runs that share it; without one, rows only accumulate.
+    rows of earlier runs that share it; without one, rows only accumulate. A table that is
+    read only in parts does without ``snapshots``.
     """
 
     spark: SparkSession
@@ -28,51 +30,59 @@ class RunTable:
     schema: str
     key: str | None = None
     partition: str | None = None
+    snapshots: bool = True
 
     def runs(self) -> list[int]:
         """The numbers of the finished runs, rising."""
-        markers = files.matching(self.spark, f"{self.path}/run=*/{SUCCESS_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("run=")) for marker in markers)
+        return self._finished(self.path)
 
     def write(self, run: int, rows: DataFrame) -> None:
         """Store the new and changed rows of a run, unless it has finished before."""
         folder = f"{self.path}/run={run}"
         if is_complete(self.spark, folder):
             return
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if self.key and run % SNAPSHOT_EVERY == 0:
-            rows = rows.unionByName(self.read(before=run).join(rows, self.key, "left_anti"))
-        save_table(rows, folder, self.partition)
+        save_table(rows.to(StructType.fromDDL(self.schema)), folder, self.partition)
+        if self.snapshots and len(self._since_snapshot(before=run + 1)[1]) >= SNAPSHOT_EVERY:
+            save_table(self.read(before=run + 1), f"{self.path}_snapshots/run={run}")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a run.
 
         ``keys`` restricts a keyed table to the keys that occur in it, before versions are merged.
         """
-        runs = [run for run in self.runs() if before is None or run < before]
-        if not self.key:
-            return self._read(runs).select(*self._columns())
-        snapshots = [run for run in runs if run % SNAPSHOT_EVERY == 0]
-        runs = [run for run in runs if not snapshots or run >= snapshots[-1]]
-        rows = self._read(runs)
+        snapshot, runs = self._since_snapshot(before)
+        rows = self._read(self.path, runs)
+        if snapshot:
+            rows = rows.unionByName(self._read(f"{self.path}_snapshots", snapshot))
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
-        if len(runs) > 1:
+        if self.key and len(snapshot + runs) > 1:
             rows = one_per_key(rows, [self.key], prefer=F.desc("run"))
         return rows.select(*self._columns())
 
-    def read_run(self, run: int) -> DataFrame:
-        """The rows in the folder of one finished run."""
-        return self._read([run]).select(*self._columns())
+    def read_runs(self, *runs: int) -> DataFrame:
+        """The rows in the folders of some finished runs."""
+        return self._read(self.path, runs).select(*self._columns())
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def read_partition(self, value: object, before: int) -> DataFrame:
+        """The rows of one partition from the runs ``before`` one, which must all be finished."""
+        folders = files.matching(self.spark, f"{self.path}/run=*/{self.partition}={value}")
+        rows = read_folders(self.spark, self.path, folders, f"{self.schema}, run bigint")
+        return rows.where(F.col("run") < before).select(*self._columns())
+
+    def _finished(self, path: str, before: int | None = None) -> list[int]:
+        markers = files.matching(self.spark, f"{path}/run=*/{SUCCESS_MARKER}")
+        runs = (int(marker.split("/")[-2].removeprefix("run=")) for marker in markers)
+        return sorted(run for run in runs if before is None or run < before)
 
-    def _read(self, runs: list[int]) -> DataFrame:
-        folders = [f"{self.path}/run={run}" for run in runs]
-        return read_folders(self.spark, self.path, folders, f"{self.schema}, run bigint")
+    def _since_snapshot(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the runs after it."""
+        snapshot = self._finished(f"{self.path}_snapshots", before)[-1:]
+        return snapshot, [run for run in self._finished(self.path, before) if [run] > snapshot]
 
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-def runs_begun(spark: SparkSession, folder: str) -> set[int]:
-    """The runs of which any table in ``folder`` holds something, finished or not."""
-    return {int(path.rpartition("=")[2]) for path in files.matching(spark, f"{folder}/*/run=*")}
+    def _read(self, path: str, runs: Iterable[int]) -> DataFrame:
+        folders = [f"{path}/run={run}" for run in runs]
+        return read_folders(self.spark, path, folders, f"{self.schema}, run bigint")

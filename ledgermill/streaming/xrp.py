@@ -1,15 +1,17 @@
 """XRP metrics from a stream. There is no watermark, because a row counts however late it is."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.plans.xrp import models
-from ledgermill.plans.xrp.state import RevisedModels
+from ledgermill.plans.xrp.state import RevisedModels, Run
 from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import read_table, save_table
 from ledgermill.sources.landed import XRP_TRANSACTIONS
 from ledgermill.streaming.runner import FILES_PER_BATCH, run_stream
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import materialize, output_folder, run_together
 
 
 def stream_first_seen(
@@ -56,44 +58,27 @@ def stream_network_usage(
     """Keep the corrected usage table up to date. Late rows revise first days and later balances.
 
     Each batch stores the days and the accounts that it changed, and then rebuilds the usage table,
-    which has only a row per day.
+    which has only a row per day. Those tables are all the state there is, and a batch reads of
+    them only what concerns its own days and accounts.
     """
     folder = output_folder(spark, output, "xrp_usage_stream")
     parsed = models.parse_transactions(XRP_TRANSACTIONS.stream(spark, source, files_per_batch))
 
-    def publish(changed: DataFrame, batch_no: int) -> None:
-        state = RevisedModels(changed.sparkSession, folder)
-        days = changed.where(F.col("account").isNull())
-        state.totals.write(batch_no, days.withColumn("load_no", F.lit(batch_no)))
-        state.merge_first_seen(batch_no, changed.select("account", "date").dropna())
-        state.merge_new_addresses(batch_no)
-        save_table(_usage(state), f"{folder}/network_usage")
-
-    run_stream(_days_and_accounts(parsed), publish, folder, every, cache=True)
-    return read_table(spark, f"{folder}/network_usage", _usage(RevisedModels(spark, folder)).schema)
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        state, run = RevisedModels(batch.sparkSession, folder), Run(batch_no, load_no=batch_no)
+        activity = materialize(models.account_activity(batch))
+        unseen = state.record_account_days(run, activity)
 
+        def merge_addresses() -> None:
+            state.merge_first_seen(run, models.first_seen(unseen))
+            state.merge_new_addresses(run)
 
-def _days_and_accounts(parsed: DataFrame) -> DataFrame:
-    """Running state with two kinds of row: each day's totals, and each ``account``'s first date.
+        merge_totals = partial(state.merge_totals, run, activity, unseen)
+        run_together(batch.sparkSession, merge_totals, merge_addresses)
+        save_table(_usage(state), f"{folder}/network_usage")
 
-    A stream can neither count distinct values nor update two aggregates. So each pair of day and
-    account is let through once, counts for its day and for its account, and both kinds of key share
-    one aggregate.
-    """
-    for_day_and_account = F.stack(F.lit(2), "date", F.lit(None), F.lit(None), "account")
-    pairs = models.account_days(parsed).select(
-        "date", F.lit(1).alias("active"), for_day_and_account.alias("day", "account")
-    )
-    transactions = parsed.drop("account").withColumn("day", F.col("date"))
-    return (
-        transactions.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("day", "account")
-        .agg(
-            F.min("date").alias("date"),
-            *models.counters(),
-            F.sum("active").alias("active_addresses"),
-        )
-    )
+    run_stream(parsed, publish, folder, every)
+    return read_table(spark, f"{folder}/network_usage", _usage(RevisedModels(spark, folder)).schema)
 
 
 def _usage(state: RevisedModels) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 
 from ledgermill.catalog import load_sql
 from ledgermill.plans.xrp import build, incremental
+from ledgermill.plans.xrp.loads import RewrittenLoadError
 from ledgermill.plans.xrp.state import AppendOnlyModels, RevisedModels
-from tests.samples import xrp
+from tests.samples import write_tables, xrp
 from tests.support import Stopped, assert_same_rows, data_files, query_sql, stop, tuples
 
 FIVE_DAYS = [
@@ -139,6 +140,39 @@ def test_a_stopped_run_is_finished_with_the_loads_it_began_with(
     assert_same_rows(result, query_sql(load_sql(job.__name__), source).drop_columns("load_no"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.incremental_daily_corrected,
+        incremental.incremental_first_seen_corrected,
+        incremental.incremental_active_contracts_corrected,
+    ],
+)
+def test_a_load_that_lands_in_two_parts_equals_a_full_build(spark, land, output, job):
+    job(spark, land(xrp_transactions=FIVE_DAYS[1::2] + SECOND_LOAD), output)
+    source = land(xrp_transactions=[*FIVE_DAYS[::2], xrp(2, "E", load=3)])
+    result = job(spark, source, output).toArrow()
+    assert_same_rows(result, query_sql(load_sql(job.__name__), source))
+
+
+def test_rewritten_files_are_never_counted_twice(spark, land, output, tmp_path):
+    job = incremental.incremental_daily_corrected
+    expected = tuples(job(spark, land(xrp_transactions=FIVE_DAYS), output))
+    compacted = write_tables(tmp_path / "compacted", xrp_transactions=FIVE_DAYS)
+    assert tuples(job(spark, compacted, output)) == expected
+    with pytest.raises(RewrittenLoadError):
+        job(spark, write_tables(tmp_path / "grown", xrp_transactions=2 * FIVE_DAYS), output)
+
+
+def test_a_run_opens_only_the_account_days_of_its_own_days(spark, land, output):
+    job = incremental.incremental_daily_corrected
+    job(spark, land(xrp_transactions=[xrp(1, "A"), xrp(2, "A", load=2)]), output)
+    for path in data_files(Path(output, "xrp_incremental_corrected/account_days/run=1")):
+        path.write_text("damaged for the test, so that opening it fails")
+    result = job(spark, land(xrp_transactions=[xrp(2, "A", load=3), xrp(2, "B", load=3)]), output)
+    assert tuples(result, "total_transactions", "active_addresses") == [(1, 1), (3, 2)]
+
+
 def test_a_late_row_rewrites_the_balance_only_from_its_day_on(spark, land, output):
     source = land(xrp_transactions=[*FIVE_DAYS, xrp(4, "A", "EscrowFinish", load=2)])
     incremental.incremental_active_contracts_corrected(spark, source, output)
