@@ -27,6 +27,15 @@ def whole_tokens(base_units: ColumnOrName, decimals: int) -> Column:
     return (as_column(base_units).cast("decimal(29,0)") * unit).cast(f"decimal(38,{decimals})")
 
 
+def hex_quantity(text: ColumnOrName) -> Column:
+    """The exact value of ``0x`` and 1 to 30 hex digits as ``decimal(38,0)``; else null."""
+    text = as_column(text)
+    digits = F.lpad(F.substring(text, 3, 30), 30, "0")
+    high, low = (widened(F.conv(F.substring(digits, at, 15), 16, 10)) for at in (1, 16))
+    value = (high * widened(F.lit(16**15)) + low).cast("decimal(38,0)")
+    return F.when(text.rlike(r"\A0x\p{XDigit}{1,30}\z"), value)
+
+
 def stellar_amount(text: ColumnOrName) -> Column:
     """The exact value of a Stellar amount, which is a 64-bit number with seven places."""
     return as_column(text).try_cast("decimal(19,7)")

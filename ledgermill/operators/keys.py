@@ -30,13 +30,3 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     key is derived anew, which makes Spark forget how the table is partitioned.
     """
     return rows.join(table.withColumn(on[0], computed_once(F.col(on[0]))), list(on), how)
-
-
-def restrict_to(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` occurs in ``keys``.
-
-    The lowest and highest key become a filter that reaches the scan, which a join alone would not.
-    """
-    lowest, highest = (keys.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    in_span = rows.where(F.col(column).between(lowest, highest))
-    return look_up(in_span, keys.select(column), [column], "left_semi").select(*rows.columns)

@@ -88,9 +88,8 @@ def state_as_of(
     chunks of consecutive ranks, so the work follows the size of the result and a hot entity
     spreads over as many tasks as it has chunks.
     """
-    requested = look_up(writes, requests.select(by).distinct(), [by], "left_semi")
     timeline = requests.withColumns({"_time": F.col(at), "_requests": F.lit(1)}).unionByName(
-        requested.withColumns({"_time": F.col(written_at), "_requests": F.lit(0)}),
+        writes.withColumns({"_time": F.col(written_at), "_requests": F.lit(0)}),
         allowMissingColumns=True,
     )
     per_entity = SplitWindow([by], ["_time", "_requests"], consensus_minute("_time"))

@@ -5,177 +5,233 @@ tables are decoded from that log, and each level's rows give the requests of the
 is then a ``source`` for every other job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA, STELLAR, Chain
-from ledgermill.functions.columns import ColumnOrName
+from ledgermill.functions.columns import ColumnOrName, as_column, or_zero
+from ledgermill.functions.tokens import token_ledger
 from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.nested import union_by_name
 from ledgermill.plans.hedera import lookups
 from ledgermill.plans.stellar import tables as stellar
 from ledgermill.plans.storage.heights import height_ranges
+from ledgermill.plans.storage.maintenance import RANGES_PER_COMMIT
 from ledgermill.sinks.manifest import Manifest, in_batches
 from ledgermill.sinks.ranges import RANGE, append_missing, partition_values
 from ledgermill.sinks.reports import write_report
+from ledgermill.sinks.tables import write_table
 from ledgermill.sources import decode
-from ledgermill.sources.endpoints import ENDPOINTS, url_for
+from ledgermill.sources.endpoints import ENDPOINTS, SHARED_KINDS, url_for
+from ledgermill.sources.landed import PROVIDER_RESPONSES
 from ledgermill.sources.paging import ENVELOPES
-from ledgermill.sources.responses import answered_pages, answers, is_answer
-from ledgermill.sources.rest import Provider, ResponseLog, Transport, outcomes, request_columns
-from ledgermill.workspace import materialize, run_together
+from ledgermill.sources.responses import PagedScan, on_paths_of, open_pages
+from ledgermill.sources.rest import (
+    Provider,
+    Replay,
+    ResponseLog,
+    Transport,
+    outcomes,
+    request_columns,
+)
+from ledgermill.workspace import materialize, output_folder, run_together, scratch_scope
 
 # Public providers tolerate 100 requests a second for Hedera, and 3,600 an hour for Stellar.
 DEFAULT_CONCURRENCY = {HEDERA: 100, STELLAR: 1}
 
 # The request for the chain head, and where its answer has the height.
 _HEAD = {
-    HEDERA: ("head_block", "$.blocks[0].number"),
-    STELLAR: ("head_ledger", "$._embedded.records[0].sequence"),
+    HEDERA: ("block_head", "$.blocks[0].number"),
+    STELLAR: ("ledger_head", "$._embedded.records[0].sequence"),
 }
+_SINGLE_HEIGHT = {HEDERA: "block", STELLAR: "ledger"}
 
 
 class _Landing:
     """The part of a landing folder that belongs to some ranges."""
 
     def __init__(self, ranges: DataFrame, provider: Provider, folder: str):
-        self._ranges, self._provider, self._folder = ranges, provider, folder
-        self._partitions = partition_values(ranges)
+        self._provider, self._folder = provider, folder
+        self._ranges = partition_values(ranges)
         self._log = ResponseLog(ranges.sparkSession, folder)
 
     def fetch(self, requests: Mapping[str, DataFrame]) -> None:
         """Land the answers to requests of several kinds, which share one request budget."""
-        self._log.land(union_by_name(requests.values()), self._provider, kinds=list(requests))
+        ranges = self._ranges if SHARED_KINDS.isdisjoint(requests) else None
+        rows = union_by_name(requests.values()).drop("heights")
+        self._log.land(rows, self._provider, list(requests), ranges)
 
     def rows(self, decoder: decode.Decoder) -> DataFrame:
-        """The distinct rows in all answers for the ranges, whichever run fetched them."""
-        attempts = self._log.read(decoder.kinds, self._ranges)
+        """The rows in all answers for the ranges, whichever run fetched them, with their kind."""
+        attempts = self._log.read(decoder.kinds, self._ranges).where("answered")
         records = union_by_name(_records(attempts, kind) for kind in decoder.kinds)
         if "fetched_for" in decoder.key:
             records = records.withColumn("fetched_for", F.col(RANGE))
-        return one_per_key(decoder.decode(records), [*decoder.key, RANGE])
+        return decoder.decode(records)
 
     def store(self, decoder: decode.Decoder, rows: DataFrame | None = None) -> None:
         """Add new rows to a landed table. It only grows, so streams can follow it."""
-        rows = self.rows(decoder) if rows is None else rows
-        append_missing(rows, decoder.table.path(self._folder), decoder.key, self._partitions)
+        rows = (self.rows(decoder) if rows is None else rows).drop("kind")
+        rows = one_per_key(rows.dropna(subset=decoder.key), [*decoder.key, RANGE])
+        append_missing(rows, decoder.table.path(self._folder), decoder.key, self._ranges)
 
     def store_heights(
-        self, decoder: decode.Decoder, rows: DataFrame, contents: Sequence[decode.Decoder]
+        self, decoder: decode.Decoder, rows: DataFrame, contents: Mapping[str, DataFrame]
     ) -> None:
-        """Add the blocks or ledgers of the ranges in which they and their contents are complete.
+        """Add the blocks or ledgers that are among the ``heights`` of no broken scan of contents.
 
         Ingestion takes a landed height to mean that its contents are there, so this comes last.
         """
-        kinds = [kind for needed in (decoder, *contents) for kind in needed.kinds]
-        failed = _failures(self._log.read(kinds, self._ranges))
-        self.store(decoder, rows.join(failed, RANGE, "left_anti"))
+        if not self.failures(contents).isEmpty():
+            starts = union_by_name(contents.values()).dropna(subset=["url", "heights"])
+            broken = PagedScan(starts, self._log.read(contents, self._ranges), contents).broken()
+            waiting = broken.select(F.explode("heights").alias(*decoder.key))
+            rows = rows.join(waiting, list(decoder.key), "left_anti")
+        self.store(decoder, rows)
+
+    def failures(self, kinds: Collection[str]) -> DataFrame:
+        """The URLs of some kinds that were requested for the ranges and have no answer."""
+        return _failures(self._log.read(kinds, self._ranges))
+
+    def unanswered(self, requests: Mapping[str, DataFrame]) -> DataFrame:
+        """Those of some requests that lack a page, under whichever range it was logged."""
+        rows = union_by_name(requests.values())
+        return on_paths_of(rows, _failures(on_paths_of(self._log.read(requests), rows)))
 
 
 def _failures(attempts: DataFrame) -> DataFrame:
     return outcomes(attempts).where(~F.col("succeeded"))
 
 
-def _records(attempts: DataFrame, kind: str) -> DataFrame:
+def _records(answers: DataFrame, kind: str) -> DataFrame:
     if kind in ENVELOPES:
-        pages = answered_pages(attempts, [kind], RANGE, "records")
-        return pages.select(RANGE, F.explode("records").alias("record"))
-    return answers(attempts, kind).select(RANGE, F.col("body").alias("record"))
+        return open_pages(answers, [kind]).select(RANGE, "kind", F.explode("records").alias("record"))
+    return answers.where(F.col("kind") == kind).select(RANGE, "kind", F.col("body").alias("record"))
 
 
 def _requests(
-    kind: str, rows: DataFrame, *values: ColumnOrName, bound: Column | None = None
+    kind: str,
+    rows: DataFrame,
+    *values: ColumnOrName,
+    bound: Column | None = None,
+    heights: tuple[ColumnOrName, ColumnOrName] | None = None,
 ) -> dict[str, DataFrame]:
+    """A request for each row. ``heights`` are the first and last whose contents it fetches."""
     columns = request_columns(F.lit(kind), url_for(kind, *values), F.col(RANGE), bound)
+    if heights:
+        columns.append(F.sequence(*map(as_column, heights)).alias("heights"))
     return {kind: rows.select(columns)}
 
 
-def fetch_hedera(spans: DataFrame, provider: Provider, folder: str) -> None:
+def fetch_hedera(spans: DataFrame, provider: Provider, folder: str) -> DataFrame:
     """Fetch blocks, their transactions and the details of those.
 
     A span has a ``range_start``, and a ``first_height`` and ``last_height`` inside that range.
+    Returns the ``range_start`` of whatever is left without an answer.
     """
     landing = _Landing(spans, provider, folder)
     heights = spans.withColumn("number", F.explode(F.sequence("first_height", "last_height")))
     landing.fetch(_requests("block", heights, "number"))
     blocks = materialize(landing.rows(decode.BLOCKS))
 
-    landing.fetch(_requests("block_transactions", blocks, "timestamp.from", "timestamp.to"))
+    times, own = ("timestamp.from", "timestamp.to"), ("number", "number")
+    lists = _requests("block_transactions", blocks, *times, heights=own)
+    landing.fetch(lists)
     transactions = materialize(landing.rows(decode.BLOCK_TRANSACTIONS))
 
     key, time = "request_key", "consensus_timestamp"
+    by_id = _requests("actions", lookups.CONTRACT_ACTIONS.requests(transactions), key)
+    by_id |= _requests("stateproof", lookups.STATE_PROOFS.requests(transactions), key)
     landing.fetch(
         _requests("message", lookups.MESSAGES.requests(transactions), key)
         | _requests("token", lookups.TOKENS.requests(transactions), key, time)
         | _requests("contract", lookups.CONTRACTS.requests(transactions), key, time)
         | _requests("state", lookups.CONTRACT_STATES.requests(transactions), key, time)
         | _requests("result", lookups.CONTRACT_RESULTS.requests(transactions), key, time)
-        | _requests("actions", lookups.CONTRACT_ACTIONS.requests(transactions), key)
-        | _requests("stateproof", lookups.STATE_PROOFS.requests(transactions), key)
+        | by_id
     )
     run_together(
         spans.sparkSession,
         partial(landing.store, decode.BLOCK_TRANSACTIONS, transactions),
         *(partial(landing.store, d) for d in (decode.TOKENS, decode.CONTRACTS, decode.RESULTS)),
     )
-    landing.store_heights(decode.BLOCKS, blocks, [decode.BLOCK_TRANSACTIONS])
+    landing.store_heights(decode.BLOCKS, blocks, lists)
+    failed = landing.failures(ENDPOINTS[HEDERA].keys() - SHARED_KINDS), landing.unanswered(by_id)
+    return union_by_name(rows.select(RANGE) for rows in failed)
 
 
-def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> None:
+def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> DataFrame:
     """Fetch ledgers with their transactions, operations, effects and trades; see ``fetch_hedera``.
 
-    Every ledger that is not empty is asked for its contents, which serves both ingestion rules.
+    Contents are asked for once a span's ledgers are listed to its end. Every ledger that is not
+    empty is asked for them, which serves both ingestion rules.
     """
     landing = _Landing(spans, provider, folder)
     # Nothing promises how tokens follow from heights, so the first ledger is asked for its own.
     landing.fetch(_requests("ledger", spans, "first_height"))
-    cursors = landing.rows(decode.LEDGERS).withColumnRenamed("sequence", "first_height")
-    longer = spans.where("last_height > first_height").join(cursors, [RANGE, "first_height"])
-    landing.fetch(_requests("ledgers", longer, "paging_token", bound=F.col("last_height")))
-
-    in_own_range = STELLAR.range_start("sequence") == F.col(RANGE)
-    fetched = materialize(landing.rows(decode.LEDGERS).where(in_own_range))
+    cursors = spans.join(landing.rows(decode.LEDGERS).where(F.col("kind") == "ledger"), RANGE)
+    landing.fetch(_requests("ledgers", cursors, "paging_token", bound=F.col("last_height")))
+
+    listed = landing.rows(decode.LEDGERS)
+    at_end = (F.col("kind") == "ledgers") & (F.col("sequence") >= F.col("last_height"))
+    own = listed.where(STELLAR.range_start("sequence") == F.col(RANGE))
+    own = own.join(listed.join(spans, RANGE).where(at_end), RANGE, "left_semi")
+    fetched = materialize(one_per_key(own, ["sequence"]))
     ledgers = stellar.ledger_table(fetched)
+    report = f"stride_violations/from={min(map(int, partition_values(spans)))}"
+    write_report(stellar.stride_violations(ledgers), _progress(folder, STELLAR), report)
+
     with_transactions = ledgers.where(stellar.has_transactions(corrected=True))
     with_operations = ledgers.where(stellar.has_operations(corrected=True))
     with_effects = ledgers.where(stellar.has_operations(corrected=False))
-    segments = stellar.cursor_segments(stellar.token_bounds(ledgers).where("sound"))
-    landing.fetch(
-        _requests("ledger_transactions", with_transactions, "sequence")
-        | _requests("operations", with_operations, "sequence")
-        | _requests("effects", with_effects, "sequence")
-        | _requests("trades", segments, "token_after", bound=F.col("token_through"))
+    segments = stellar.cursor_segments(stellar.token_bounds(ledgers))
+    one, through = ("sequence", "sequence"), F.col("token_through")
+    traded = _ledger_in_range(F.col("token_after") + 1), _ledger_in_range(through)
+    lists = (
+        _requests("transactions", with_transactions, "sequence", heights=one)
+        | _requests("operations", with_operations, "sequence", heights=one)
+        | _requests("trades", segments, "token_after", bound=through, heights=traded)
     )
+    landing.fetch(lists | _requests("effects", with_effects, "sequence"))
     contents = (decode.LEDGER_TRANSACTIONS, decode.OPERATIONS, decode.TRADES)
     run_together(spans.sparkSession, *(partial(landing.store, decoder) for decoder in contents))
-    landing.store_heights(decode.LEDGERS, fetched, contents)
-
-
-def live_head(spark: SparkSession, chain: Chain, provider: Provider) -> int:
-    """Ask the provider for its highest height. The answer goes stale, so it is not landed."""
-    kind, path = _HEAD[chain]
-    request = spark.range(1).select(request_columns(F.lit(kind), url_for(kind)))
-    height = F.get_json_object("body", path).try_cast("bigint")
-    head = provider.fetch(request).where(is_answer()).agg(F.max(height)).first()[0]
-    if head is None:
-        raise ConnectionError(f"The provider did not tell the head of {chain.name}.")
-    return head
-
-
-def traffic_summary(attempts: DataFrame) -> DataFrame:
-    """Per range and request kind: how many URLs were asked for, how often, and how many failed."""
-    return (
-        outcomes(attempts)
-        .groupBy(RANGE, "kind")
-        .agg(
-            F.count("*").alias("urls"),
-            F.sum("attempts").alias("attempts"),
-            F.count_if(~F.col("succeeded")).alias("failed_urls"),
-        )
-    )
+    landing.store_heights(decode.LEDGERS, fetched, lists)
+    return landing.failures(ENDPOINTS[STELLAR]).select(RANGE)
+
+
+def _ledger_in_range(token: Column) -> Column:
+    return F.least(F.greatest(token_ledger(token), RANGE), STELLAR.range_end(RANGE))
+
+
+def _progress(folder: str, chain: Chain) -> str:
+    return f"{folder}/fetched/{chain.slug}"
+
+
+def _due_spans(
+    head: DataFrame, chain: Chain, provider: Provider, first: int | None, last: int | None
+) -> DataFrame:
+    """The spans below an answered head. A recording offers each range from its lowest height on."""
+    height = F.get_json_object("body", _HEAD[chain][1]).try_cast("bigint")
+    highest = head.where("answered").agg(F.max(height)).first()[0] or 0
+    spans = height_ranges(head.sparkSession, chain, highest, first, last)
+    if not isinstance(provider.transport, Replay):
+        return spans
+    recorded = provider.transport.recorded.where(F.col("kind") == _SINGLE_HEIGHT[chain])
+    height = F.substring_index("url", "/", -1).try_cast("bigint")
+    lowest = recorded.groupBy(chain.range_start(height).alias(RANGE)).agg(F.min(height))
+    return spans.drop("first_height").join(lowest.toDF(RANGE, "first_height"), RANGE)
+
+
+def _with_record_counts(attempts: DataFrame, chain: Chain) -> DataFrame:
+    """One row per URL, with the length of its list, 1 for a document and null without an answer."""
+    lists = open_pages(attempts.where("answered"), sorted(ENDPOINTS[chain].keys() & ENVELOPES))
+    counts = lists.select("url", or_zero("record_count").alias("record_count"))
+    record_count = F.when(F.col("succeeded"), F.coalesce("record_count", F.lit(1)))
+    counted = outcomes(attempts).join(counts, "url", "left")
+    return counted.select("url", "kind", "succeeded", "attempts", record_count.alias("record_count"))
 
 
 def fetch_chain(
@@ -192,12 +248,12 @@ def fetch_chain(
     ranges_per_step: int = 1,
     strict: bool = False,
 ) -> DataFrame:
-    """Fetch the due ranges of ``hedera`` or ``stellar`` from a live provider into the source.
+    """Fetch the due ranges of ``hedera`` or ``stellar`` from a provider into the source.
 
-    A range counts as fetched once none of its requests has failed. Later runs skip such ranges and
-    repeat only the failed requests of the others. Failures are reported, and end a ``strict`` run.
-    A lost executor repeats its share of a step, so take more ranges per step only from a provider
-    that is fast.
+    Returns the outcome for the head and for each URL of the due ranges. A range counts as fetched
+    once all its requests have an answer. Later runs skip such ranges and repeat only the failed
+    requests of the others. Failures are reported, and end a ``strict`` run. Without an answer for
+    the head, no range is due.
     """
     fetchers = {HEDERA.slug: (HEDERA, fetch_hedera), STELLAR.slug: (STELLAR, fetch_stellar)}
     if network not in fetchers:
@@ -205,15 +261,57 @@ def fetch_chain(
     chain, fetch = fetchers[network]
     provider = Provider(address, DEFAULT_CONCURRENCY[chain])
     provider = provider.with_settings(concurrency=concurrency, pause=pause, transport=transport)
+    progress, kind = _progress(source, chain), _HEAD[chain][0]
+    manifest = Manifest(spark, progress)
+
+    # The head goes stale, so it is kept apart from the log, in which an answer is final.
+    head = provider.fetch(spark.range(1).select(request_columns(F.lit(kind), url_for(kind))))
+    head = write_table(head.withColumn("attempt", F.col("try_no")), f"{progress}/head")
+    due = materialize(_due_spans(head, chain, provider, first, last))
+    for step in in_batches(materialize(manifest.unfinished(due)), ranges_per_step):
+        with scratch_scope(spark):
+            manifest.finish(step.join(fetch(step, provider, source), RANGE, "left_anti"))
+
+    attempts = ResponseLog(spark, source).read(ENDPOINTS[chain]).join(due, RANGE, "left_semi")
+    attempts = attempts.unionByName(head)
+    write_report(_failures(attempts), progress, "failed_urls", strict)
+    return _with_record_counts(attempts, chain)
 
-    progress = f"{source}/fetched/{network}"
-    manifest, log = Manifest(spark, progress), ResponseLog(spark, source)
-    due = height_ranges(spark, chain, live_head(spark, chain, provider), first, last)
-    spans = materialize(manifest.unfinished(due))
-    for step in in_batches(spans, ranges_per_step):
-        fetch(step, provider, source)
-        manifest.finish(step.join(_failures(log.read(ENDPOINTS[chain], step)), RANGE, "left_anti"))
 
-    attempts = log.read(ENDPOINTS[chain], spans)
-    write_report(_failures(attempts), progress, "failed_urls", strict)
-    return traffic_summary(attempts)
+def live_api_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    networks: tuple[str, ...] = (HEDERA.slug, STELLAR.slug),
+    first: int | None = None,
+    last: int | None = None,
+    address: str | None = None,
+    concurrency: int | None = None,
+    pause: float | None = None,
+    transport: Transport | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Fetch chains side by side, each into a source folder ``landed_<network>`` under ``output``.
+
+    This is ``fetch_chain`` for each of the ``networks``. Without an ``address`` or a ``transport``,
+    the session that the source has recorded in ``provider_responses`` answers in their place.
+    """
+    replaying = not address and not transport
+    fetch = partial(
+        fetch_chain,
+        spark,
+        address=address or "",
+        first=first,
+        last=last,
+        concurrency=concurrency,
+        pause=pause,
+        transport=Replay(PROVIDER_RESPONSES.read(spark, source)) if replaying else transport,
+        ranges_per_step=RANGES_PER_COMMIT if replaying else 1,
+        strict=strict,
+    )
+    steps = [
+        partial(fetch, output_folder(spark, output, f"landed_{network}"), network=network)
+        for network in networks
+    ]
+    return union_by_name(run_together(spark, *steps))

@@ -48,9 +48,8 @@ def rest_lookup(
     results = write_table(outcomes(log.read()).drop("kind", "range_start"), f"{folder}/outcomes")
     write_report(results.where(~F.col("succeeded")), folder, "failed_urls", strict)
 
-    bodies = log.read().select("url", F.col("attempt").alias("attempts"), "body")
-    body = F.when(F.col("succeeded"), F.col("body")).alias("body")
-    return results.join(bodies, ["url", "attempts"]).select(*results.columns, body)
+    bodies = log.read().where("answered").select("url", "body")
+    return results.drop("attempt").join(bodies, "url", "left")
 
 
 def rest_paged_scan(

@@ -14,6 +14,7 @@ from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.quality import RowTest, not_null
 from ledgermill.operators.temporal import interval_join
 from ledgermill.operators.windows import SplitWindow, row_number
+from ledgermill.plans.storage.bounds import Span, in_spans, stretches
 from ledgermill.sinks.ranges import RANGE, write_ranges
 from ledgermill.sinks.reports import report_tests
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
@@ -59,15 +60,19 @@ def inside_blocks(timed: DataFrame, blocks: DataFrame, *block_columns: str) -> D
     return joined.drop("from_ns", "to_ns")
 
 
-def transaction_table(landed: DataFrame, blocks: DataFrame) -> DataFrame:
+def block_times(blocks: DataFrame) -> list[Span]:
+    """Spans of consensus time that cover ``blocks``. As text of fixed width, they bound scans."""
+    return stretches(blocks, HEDERA, "timestamp_from", "timestamp_to")
+
+
+def transaction_table(
+    landed: DataFrame, blocks: DataFrame, times: list[Span] | None = None
+) -> DataFrame:
     """One row per landed transaction inside one of ``blocks``, whatever its name and result."""
-    # Consensus times are text of fixed width, so the scan can skip row groups by these bounds.
-    during_blocks = F.col("consensus_timestamp").between(
-        blocks.agg(F.min("timestamp_from")).scalar(), blocks.agg(F.max("timestamp_to")).scalar()
-    )
-    distinct = one_per_key(with_consensus_ns(landed.where(during_blocks)), ["consensus_ns"])
-    located = inside_blocks(distinct, blocks, "number")
-    return located.withColumn(RANGE, HEDERA.range_start("block_number"))
+    during_blocks = in_spans("consensus_timestamp", block_times(blocks) if times is None else times)
+    located = inside_blocks(with_consensus_ns(landed.where(during_blocks)), blocks, "number")
+    distinct = one_per_key(located, ["consensus_ns"])
+    return distinct.withColumn(RANGE, HEDERA.range_start("block_number"))
 
 
 def _in_consensus_order(group: str) -> SplitWindow:

@@ -1,5 +1,6 @@
 """Jobs that build one detail table from all landed transactions, in a landed block or not."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +11,27 @@ from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup
 from ledgermill.sinks.reports import write_report
 from ledgermill.sinks.tables import write_table
-from ledgermill.sources.landed import HBAR_TRANSACTIONS
+from ledgermill.sources.landed import HBAR_STATE_RESPONSES, HBAR_TRANSACTIONS
 from ledgermill.workspace import output_folder, run_together
 
 
-def _serve(detail: Detail, spark: SparkSession, source: str) -> Lookup:
-    requests = detail.requests(HBAR_TRANSACTIONS.read(spark, source)).distinct()
-    return detail.serve(requests, detail.source.read(spark, source))
-
-
 def _build(
-    detail: Detail, spark: SparkSession, source: str, output: str | None, ordered: bool = False
+    detail: Detail,
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    ordered: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Store a detail table with all its columns, and report the requests that it cannot serve."""
     folder = output_folder(spark, output, "hedera_details")
-    found, unserved = _serve(detail, spark, source)
+    found, unserved = detail.serve_all(spark, source)
     if ordered:
         found = found.orderBy(*detail.order)
     steps = [partial(write_table, found, f"{folder}/{detail.name}")]
     if unserved is not None:
         report_name = f"missing_{detail.name}"
-        steps.append(partial(write_report, detail.missing(unserved), folder, report_name))
+        steps.append(partial(write_report, detail.missing(unserved), folder, report_name, strict))
     return run_together(spark, *steps)[0]
 
 
@@ -62,7 +63,7 @@ def missing_details(spark: SparkSession, source: str) -> DataFrame:
     )
 
     def missing(detail: Detail) -> DataFrame:
-        return detail.missing(_serve(detail, spark, source).unserved)
+        return detail.missing(detail.serve_all(spark, source).unserved)
 
     return union_by_name(run_together(spark, *(partial(missing, detail) for detail in details)))
 
@@ -129,6 +130,21 @@ def hedera_contract_states(
     )
 
 
+def hedera_contract_states_fetched(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Build the storage table from the provider's slot lists, which need no earlier history.
+
+    A request whose list lacks a page gives no rows. It is reported, and ends a ``strict`` run.
+    """
+    detail = replace(
+        lookups.FETCHED_CONTRACT_STATES, name="fetched_contract_states", source=HBAR_STATE_RESPONSES
+    )
+    return _build(detail, spark, source, output, strict=strict).select(
+        "consensus_timestamp", "slot", "contract_id", "address", "value", "written_timestamp"
+    )
+
+
 def hedera_contract_results(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

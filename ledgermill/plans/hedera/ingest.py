@@ -1,25 +1,35 @@
 """The Hedera ingestion job."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA
-from ledgermill.functions.columns import within
 from ledgermill.operators.nested import union_by_name
 from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.blocks import (
     BLOCK_ORDER,
     CONSENSUS_ORDER,
     block_table,
+    block_times,
     transaction_table,
+    with_consensus_ns,
 )
 from ledgermill.plans.hedera.lookups import Detail, Lookup
-from ledgermill.plans.storage.ingest import IngestRun
-from ledgermill.sinks.ranges import RANGE
+from ledgermill.plans.storage.bounds import stretches
+from ledgermill.plans.storage.ingest import IngestRun, Unserved
+from ledgermill.sinks.ranges import RANGE, partition_values
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
 from ledgermill.workspace import materialize, output_folder, run_together
 
+_REPORT = "missing_details"
+_REPORTED_REQUEST = """
+    target string, consensus_timestamp string, transaction_id string, range_start bigint,
+    request_key string
+"""
+
 
 def hedera_ingest(
     spark: SparkSession,
@@ -38,42 +48,60 @@ def hedera_ingest(
     data. Those that cannot be had are reported; with ``strict`` they also fail the run before its
     ranges are recorded as done. Contract storage is derived from the writes in the landed results.
     Where those do not go back to the start of the chain, use ``fetched_states``.
+
+    ``skip_done`` catches up: it takes new ranges, and again those that have gained a block or an
+    answer to a reported request.
     """
-    landed = HBAR_BLOCKS.read(spark, source)
-    folder = output_folder(spark, output, HEDERA.slug)
-    run = IngestRun(HEDERA, landed.select("number"), folder, first, last, skip_done)
-    due_blocks = run.restrict(block_table(landed.where(within("number", run.first, run.last))))
-    due_transactions = transaction_table(HBAR_TRANSACTIONS.read(spark, source), due_blocks)
     states = lookups.FETCHED_CONTRACT_STATES if fetched_states else lookups.CONTRACT_STATES
     wanted = [states if detail.name == states.name else detail for detail in lookups.DETAILS]
+    unserved = Unserved(_REPORT, _REPORTED_REQUEST, partial(_still_unserved, wanted, source))
+    heights = HBAR_BLOCKS.read(spark, source).select("number")
+    folder = output_folder(spark, output, HEDERA.slug)
+    run = IngestRun(HEDERA, heights, folder, unserved, first, last, skip_done)
+
+    def store_detail(detail: Detail) -> Lookup:
+        landed = detail.landed_for(spark, source, run.ranges, times)
+        lookup = detail.serve(detail.requests(transactions), landed)
+        return lookup._replace(found=run.store(detail.name, lookup.found, detail.order))
 
     with run.writing():
-        blocks, transactions = run_together(
+        blocks = run.restrict(HBAR_BLOCKS.read(spark, source, run.ranges), "number")
+        blocks = materialize(block_table(blocks))
+        times = block_times(blocks)
+        transactions = HBAR_TRANSACTIONS.read(spark, source, run.ranges)
+        transactions = materialize(transaction_table(transactions, blocks, times))
+        *served, stored_blocks, stored_transactions = run_together(
             spark,
-            partial(run.store, "blocks", due_blocks, BLOCK_ORDER),
-            partial(run.store, "transactions", due_transactions, CONSENSUS_ORDER),
+            *(partial(store_detail, detail) for detail in wanted),
+            partial(run.store, "blocks", blocks, BLOCK_ORDER),
+            partial(run.store, "transactions", transactions, CONSENSUS_ORDER),
         )
-        # Every detail reads its requests several times, which is cheaper from one narrow table.
-        asking = materialize(lookups.requesting(transactions, RANGE))
-        steps = (partial(_store_detail, run, detail, asking, source) for detail in wanted)
-        details = dict(zip(wanted, run_together(spark, *steps), strict=True))
+        details = dict(zip(wanted, served, strict=True))
         missing = union_by_name(
-            detail.missing(lookup.unserved)
+            detail.missing(lookup.unserved, "transaction_id", RANGE)
             for detail, lookup in details.items()
             if lookup.unserved is not None
         )
-        run.report("missing_details", missing, strict)
+        run.report(_REPORT, missing, strict)
 
     tables = {
-        "blocks": (blocks, "timestamp_from"),
-        "transactions": (transactions, "consensus_timestamp"),
+        "blocks": (stored_blocks, "timestamp_from"),
+        "transactions": (stored_transactions, "consensus_timestamp"),
     }
     for detail, lookup in details.items():
         tables[detail.name] = (lookup.found, "consensus_timestamp")
     return run.inventory(tables, "timestamp")
 
 
-def _store_detail(run: IngestRun, detail: Detail, transactions: DataFrame, source: str) -> Lookup:
-    landed = detail.source.read(transactions.sparkSession, source)
-    found, unserved = detail.serve(detail.requests(transactions), landed)
-    return Lookup(run.store(detail.name, found, detail.order), unserved)
+def _still_unserved(details: Sequence[Detail], source: str, reported: DataFrame) -> DataFrame:
+    spark, ranges = reported.sparkSession, partition_values(reported)
+    times = stretches(reported, HEDERA, "consensus_timestamp", "consensus_timestamp")
+
+    def retry(detail: Detail) -> DataFrame:
+        requests = with_consensus_ns(reported.where(F.col("target") == detail.name).drop("target"))
+        landed = detail.landed_for(spark, source, ranges, times)
+        return detail.serve(requests, landed).unserved.select(RANGE)
+
+    targets = partition_values(reported, "target")
+    steps = (partial(retry, detail) for detail in details if detail.name in targets)
+    return union_by_name(run_together(spark, *steps))

@@ -5,20 +5,23 @@ its ``range_start`` where that is known, and the ``request_key`` to look up. The
 transaction id is when it was signed, so it is never used in place of the consensus time.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.times import consensus_nanos
 from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.temporal import snapshot_as_of, state_as_of
 from ledgermill.plans.hedera import names
 from ledgermill.plans.hedera.blocks import CONSENSUS_ORDER, with_consensus_ns
 from ledgermill.plans.hedera.executions import storage_writes
+from ledgermill.plans.storage.bounds import Span, in_spans
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources import landed
 from ledgermill.sources.endpoints import url_for
@@ -38,7 +41,7 @@ _ACTION = """
     input string, result_data string, result_data_type string
 """
 
-_SLOT = "slot string, value string, timestamp string"
+_SLOT = "address string, slot string, value string, timestamp string"
 
 _STATE_PROOF_BODY = """
     version bigint, address_books array<string>, signature_files map<string, string>,
@@ -59,12 +62,10 @@ class Lookup(NamedTuple):
     unserved: DataFrame | None
 
 
-def requesting(transactions: DataFrame, *keep: str) -> DataFrame:
+def requesting(transactions: DataFrame) -> DataFrame:
     """The transactions that can ask for a detail, with just the columns that requests need."""
     successful = transactions.where(F.col("result") == names.SUCCESS)
-    return successful.select(
-        "consensus_timestamp", "transaction_id", "entity_id", "name", "result", *keep
-    )
+    return successful.select("consensus_timestamp", "transaction_id", "entity_id", "name", "result")
 
 
 def messages(requests: DataFrame, responses: DataFrame) -> Lookup:
@@ -81,17 +82,18 @@ def state_proofs(requests: DataFrame, responses: DataFrame) -> Lookup:
 
 
 def _documents(requests: DataFrame, responses: DataFrame, kind: str, schema: str) -> Lookup:
-    """Settle which attempt answers each request on narrow rows, and only then fetch its body."""
-    attempts = responses.where(F.col("kind") == kind)
-    answering = F.min(F.when(is_answer(), F.col("attempt"))).alias("attempt")
-    tried = attempts.groupBy("url").agg(answering, F.lit("failed").alias("reason"))
+    """Only the bodies of requested URLs are parsed. ``record`` keeps the undeclared fields too."""
     addressed = requests.withColumn("url", url_for(kind, "request_key"))
-    resolved = materialize(look_up(addressed, tried, ["url"], "left"))
+    attempts = responses.where(F.col("kind") == kind).join(addressed, "url", "left_semi")
+    judged = attempts.select("url", "body", F.when(is_answer(), F.col("attempt")).alias("attempt"))
+    best = one_per_key(judged, ["url"], prefer=F.asc_nulls_last("attempt"))
+    resolved = look_up(addressed, best.withColumn("reason", F.lit("failed")), ["url"], "left")
+    resolved = materialize(resolved.withColumnRenamed("body", "record"))
     fields = (name for name in StructType.fromDDL(schema).names if name not in requests.columns)
     found = (
-        resolved.join(attempts.select("url", "attempt", "body"), ["url", "attempt"])
-        .withColumn("body", F.from_json("body", schema))
-        .select(*requests.drop("request_key").columns, *(f"body.{name}" for name in fields))
+        resolved.where(F.col("attempt").isNotNull())
+        .withColumn("body", F.from_json("record", schema))
+        .select(*requests.drop("request_key").columns, *(f"body.{n}" for n in fields), "record")
     )
     unanswered = resolved.where(F.col("attempt").isNull())
     return Lookup(found, unanswered.fillna("not_requested", "reason"))
@@ -107,10 +109,16 @@ def contracts(requests: DataFrame, versions: DataFrame) -> Lookup:
     return _versions(requests, versions, "contract_id", "timestamp_from")
 
 
+def _asked(requests: DataFrame, key: str) -> DataFrame:
+    return requests.select(key).distinct()
+
+
 def _versions(requests: DataFrame, versions: DataFrame, entity: str, valid_from: str) -> Lookup:
+    asking = requests.withColumnRenamed("request_key", entity)
+    versions = look_up(versions, _asked(asking, entity), [entity], "left_semi")
     versions = versions.withColumn("version_ns", consensus_nanos(valid_from))
     snapshots = snapshot_as_of(
-        requests.withColumnRenamed("request_key", entity),
+        asking,
         one_per_key(versions, ["version_ns", entity]),
         by=entity,
         at="consensus_ns",
@@ -128,13 +136,14 @@ def _versions(requests: DataFrame, versions: DataFrame, entity: str, valid_from:
 
 def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
     """The value of every slot that the contract has written by the time of each request."""
+    asking = requests.withColumnRenamed("request_key", "contract_id")
     writes = (
-        storage_writes(results)
+        look_up(storage_writes(results), _asked(asking, "contract_id"), ["contract_id"], "left_semi")
         .groupBy("written_ns", "contract_id", "slot", F.col("timestamp").alias("written_timestamp"))
         .agg(F.max_by("value_written", "position").alias("value"))
     )
     states = state_as_of(
-        requests.withColumnRenamed("request_key", "contract_id"),
+        asking,
         writes,
         by="contract_id",
         item="slot",
@@ -145,19 +154,26 @@ def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
 
 
 def fetched_contract_states(requests: DataFrame, responses: DataFrame) -> Lookup:
-    """``contract_states`` from the provider's own slot lists, which need no earlier history."""
+    """``contract_states`` from the provider's own slot lists, which need no earlier history.
+
+    Where a list repeats a slot, its first entry counts.
+    """
     asking = requests.withColumnRenamed("request_key", "contract_id")
     starts = asking.withColumn("url", url_for("state", "contract_id", "consensus_timestamp"))
     scan = PagedScan(starts, responses, ["state"])
-    slots = scan.records().withColumn("entry", F.from_json("record", _SLOT))
+    slots = scan.records().withColumn("entry", computed_once(F.from_json("record", _SLOT)))
     found = slots.select(
         *asking.columns,
         consensus_nanos("entry.timestamp").alias("written_ns"),
         "entry.slot",
         F.col("entry.timestamp").alias("written_timestamp"),
         "entry.value",
+        "entry.address",
+        "record",
+        "position",
     )
-    return Lookup(found, _incomplete(requests, scan, "consensus_ns"))
+    found = one_per_key(found.dropna(subset="slot"), ["consensus_ns", "slot"], prefer="position")
+    return Lookup(found.drop("position"), _incomplete(requests, scan, "consensus_ns"))
 
 
 def _incomplete(requests: DataFrame, scan: PagedScan, on: str) -> DataFrame:
@@ -184,7 +200,7 @@ def contract_actions(requests: DataFrame, responses: DataFrame) -> Lookup:
     actions = (
         scan.records()
         .withColumn("action", F.from_json("record", _ACTION))
-        .select(*ids.columns, "position", "action.*")
+        .select(*ids.columns, "position", "action.*", "record")
         .withColumnsRenamed({"timestamp": "consensus_timestamp", "index": "action_index"})
     )
     return Lookup(with_consensus_ns(actions), _incomplete(requests, scan, "transaction_id"))
@@ -192,7 +208,11 @@ def contract_actions(requests: DataFrame, responses: DataFrame) -> Lookup:
 
 @dataclass(frozen=True)
 class Detail:
-    """A detail table. Without ``transaction_names`` it is asked for by every name, known or not."""
+    """A detail table. Without ``transaction_names`` it is asked for by every name, known or not.
+
+    ``during`` selects the source rows that can matter to requests in some spans of time. A detail
+    is ``range_local`` if those rows are always fetched for the request's own range.
+    """
 
     name: str
     transaction_names: tuple[str, ...] | None
@@ -200,6 +220,15 @@ class Detail:
     source: landed.LandedTable
     serve: Callable[[DataFrame, DataFrame], Lookup]
     order: tuple[str, ...] = CONSENSUS_ORDER
+    during: Callable[[list[Span]], Column] = lambda times: F.lit(bool(times))
+    range_local: bool = False
+
+    def landed_for(
+        self, spark: SparkSession, source: str, ranges: Collection[str], times: list[Span]
+    ) -> DataFrame:
+        """The part of the source table that the requests of some ranges need."""
+        rows = self.source.read(spark, source, ranges if self.range_local else None)
+        return rows.where(self.during(times))
 
     def is_requested(self) -> Column:
         """Whether a transaction asks for this detail."""
@@ -217,19 +246,50 @@ class Detail:
             asking.select("consensus_timestamp", "transaction_id", *known_range, key)
         )
 
-    def missing(self, unserved: DataFrame) -> DataFrame:
+    def serve_all(self, spark: SparkSession, source: str) -> Lookup:
+        """Serve the requests of all landed transactions, in a landed block or not."""
+        requests = self.requests(landed.HBAR_TRANSACTIONS.read(spark, source)).distinct()
+        return self.serve(requests, self.source.read(spark, source))
+
+    def missing(self, unserved: DataFrame, *keep: str) -> DataFrame:
         """Unserved requests in the shape that all details share."""
         return unserved.select(
-            F.lit(self.name).alias("target"), "consensus_timestamp", "request_key", "reason"
+            F.lit(self.name).alias("target"), "consensus_timestamp", "request_key", "reason", *keep
         )
 
 
+def _until_last(column: str) -> Callable[[list[Span]], Column]:
+    return lambda times: F.col(column) <= max((last for _, last in times), default="")
+
+
+def _message_urls(times: list[Span]) -> Column:
+    return in_spans("url", ([url_for("message", F.lit(end)) for end in span] for span in times))
+
+
 MESSAGES = Detail(
-    "messages", (names.SUBMIT_MESSAGE,), "consensus_timestamp", landed.API_RESPONSES, messages
+    "messages",
+    (names.SUBMIT_MESSAGE,),
+    "consensus_timestamp",
+    landed.API_RESPONSES,
+    messages,
+    during=_message_urls,
+    range_local=True,
+)
+TOKENS = Detail(
+    "tokens",
+    names.TOKEN_CHANGES,
+    "entity_id",
+    landed.HBAR_TOKENS,
+    tokens,
+    during=_until_last("modified_timestamp"),
 )
-TOKENS = Detail("tokens", names.TOKEN_CHANGES, "entity_id", landed.HBAR_TOKENS, tokens)
 CONTRACTS = Detail(
-    "contracts", names.CONTRACT_LIFECYCLE, "entity_id", landed.HBAR_CONTRACTS, contracts
+    "contracts",
+    names.CONTRACT_LIFECYCLE,
+    "entity_id",
+    landed.HBAR_CONTRACTS,
+    contracts,
+    during=_until_last("timestamp_from"),
 )
 CONTRACT_STATES = Detail(
     "contract_states",
@@ -238,12 +298,25 @@ CONTRACT_STATES = Detail(
     landed.HBAR_RESULTS,
     contract_states,
     order=(*CONSENSUS_ORDER, "slot"),
+    during=_until_last("timestamp"),
 )
-FETCHED_CONTRACT_STATES = replace(
-    CONTRACT_STATES, source=landed.API_RESPONSES, serve=fetched_contract_states
+FETCHED_CONTRACT_STATES = Detail(
+    CONTRACT_STATES.name,
+    CONTRACT_STATES.transaction_names,
+    "entity_id",
+    landed.API_RESPONSES,
+    fetched_contract_states,
+    order=CONTRACT_STATES.order,
+    range_local=True,
 )
 CONTRACT_RESULTS = Detail(
-    "contract_results", names.EXECUTIONS, "entity_id", landed.HBAR_RESULTS, contract_results
+    "contract_results",
+    names.EXECUTIONS,
+    "entity_id",
+    landed.HBAR_RESULTS,
+    contract_results,
+    during=partial(in_spans, "timestamp"),
+    range_local=True,
 )
 CONTRACT_ACTIONS = Detail(
     "contract_actions",

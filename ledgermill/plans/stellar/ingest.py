@@ -10,8 +10,8 @@ from ledgermill.functions.columns import within
 from ledgermill.operators.windows import SplitWindow, row_number
 from ledgermill.plans.stellar import tables
 from ledgermill.plans.stellar.tables import EFFECT_ORDER, LEDGER_ORDER, TOKEN_ORDER, TRADE_ORDER
-from ledgermill.plans.storage.ingest import IngestRun
-from ledgermill.sinks.ranges import RANGE, write_ranges
+from ledgermill.plans.storage.ingest import IngestRun, Unserved
+from ledgermill.sinks.ranges import RANGE, partition_values, write_ranges
 from ledgermill.sinks.reports import write_report
 from ledgermill.sources.landed import (
     API_RESPONSES,
@@ -19,8 +19,9 @@ from ledgermill.sources.landed import (
     XLM_OPERATIONS,
     XLM_TRADES,
     XLM_TRANSACTIONS,
+    LandedTable,
 )
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together
 
 # Rows are numbered in parts of 2^20 tokens, which is 256 transactions of one ledger.
 _PART_BITS = 20
@@ -40,32 +41,42 @@ def stellar_ingest(
     """Ingest the ledger ranges behind the chain head into five tables, and list what was stored.
 
     Failed stride checks and incomplete effect scans are reported; with ``strict`` they also fail
-    the run before its ranges are recorded as done.
+    the run before its ranges are recorded as done. ``skip_done`` catches up: it takes new ranges,
+    and again those that have gained a ledger or in which a reported scan has become complete.
     """
-    landed = XLM_LEDGERS.read(spark, source)
+
+    def still_incomplete(reported: DataFrame) -> DataFrame:
+        responses = API_RESPONSES.read(spark, source, partition_values(reported))
+        return tables.incomplete_effect_scans(tables.scan_effects_of(responses, reported))
+
+    unserved = Unserved("incomplete_effect_scans", f"ledger bigint, {RANGE} bigint", still_incomplete)
+    heights = XLM_LEDGERS.read(spark, source).select("sequence")
     folder = _folder(spark, output, corrected)
-    run = IngestRun(STELLAR, landed.select("sequence"), folder, first, last, skip_done)
-    due = run.restrict(tables.ledger_table(landed.where(within("sequence", run.first, run.last))))
+    run = IngestRun(STELLAR, heights, folder, unserved, first, last, skip_done)
+
+    def landed(table: LandedTable) -> DataFrame:
+        return table.read(spark, source, run.ranges)
 
     def store_transactions() -> DataFrame:
-        rows = tables.transaction_table(XLM_TRANSACTIONS.read(spark, source), due, corrected)
+        rows = tables.transaction_table(landed(XLM_TRANSACTIONS), due, corrected)
         return run.store("transactions", rows, TOKEN_ORDER)
 
     def store_operations() -> DataFrame:
-        rows = tables.operation_table(XLM_OPERATIONS.read(spark, source), due, corrected)
+        rows = tables.operation_table(landed(XLM_OPERATIONS), due, corrected)
         return run.store("operations", rows, TOKEN_ORDER)
 
     def store_effects() -> DataFrame:
-        scan = tables.scan_effects(API_RESPONSES.read(spark, source), due)
-        run.report("incomplete_effect_scans", tables.incomplete_effect_scans(scan), strict)
+        scan = tables.scan_effects(landed(API_RESPONSES), due)
+        run.report(unserved.report, tables.incomplete_effect_scans(scan), strict)
         return run.store("effects", tables.effect_table(scan), EFFECT_ORDER)
 
     def store_trades() -> DataFrame:
         run.report("stride_violations", tables.stride_violations(due), strict)
-        fetched = XLM_TRADES.read(spark, source).where(within("fetched_for", run.first, run.last))
+        fetched = run.restrict(landed(XLM_TRADES), "fetched_for")
         return run.store("trades", tables.trade_table(fetched, due), TRADE_ORDER)
 
     with run.writing():
+        due = materialize(tables.ledger_table(run.restrict(landed(XLM_LEDGERS), "sequence")))
         ledgers, transactions, operations, effects, trades = run_together(
             spark,
             lambda: run.store("ledgers", due, LEDGER_ORDER),
@@ -98,7 +109,7 @@ def stellar_ledgers(
     """
     touched = within("sequence", *STELLAR.whole_ranges(first, last))
     ledgers = tables.ledger_table(XLM_LEDGERS.read(spark, source).where(touched))
-    stored = write_ranges(ledgers, f"{_folder(spark, output)}/ledgers", LEDGER_ORDER)
+    stored = _write(ledgers, f"{_folder(spark, output)}/ledgers", LEDGER_ORDER)
     return stored.where(within("sequence", first, last)).select(
         "sequence",
         RANGE,
@@ -190,7 +201,7 @@ def stellar_effects(spark: SparkSession, source: str, output: str | None = None)
     incomplete = tables.incomplete_effect_scans(scan)
     stored, _ = run_together(
         spark,
-        lambda: write_ranges(tables.effect_table(scan), f"{folder}/effects", EFFECT_ORDER, ledgers),
+        lambda: _write(tables.effect_table(scan), f"{folder}/effects", EFFECT_ORDER, ledgers),
         lambda: write_report(incomplete, folder, "ledgers_without_effects"),
     )
     return stored.select(
@@ -239,9 +250,15 @@ def _folder(spark: SparkSession, output: str | None, corrected: bool = False) ->
     return output_folder(spark, output, "stellar_corrected" if corrected else STELLAR.slug)
 
 
+def _write(
+    rows: DataFrame, path: str, order: Sequence[str], owned: DataFrame | None = None
+) -> DataFrame:
+    return write_ranges(rows, path, order, owned, STELLAR.first_height)
+
+
 def _store_and_number(
     rows: DataFrame, path: str, order: Sequence[str], ledgers: DataFrame
 ) -> DataFrame:
     """Replace the ranges of ``ledgers``, and give each stored row its ``position`` in its range."""
     in_range = SplitWindow([RANGE], order, F.shiftright("token", _PART_BITS))
-    return in_range.apply(write_ranges(rows, path, order, owned=ledgers), position=row_number())
+    return in_range.apply(_write(rows, path, order, ledgers), position=row_number())

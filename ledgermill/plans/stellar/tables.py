@@ -13,7 +13,8 @@ from ledgermill.functions.amounts import stellar_amount
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import iso_instant
 from ledgermill.functions.tokens import LEDGER_STRIDE, token_ledger, token_number, token_order
-from ledgermill.operators.keys import look_up, one_per_key, restrict_to
+from ledgermill.operators.keys import look_up, one_per_key
+from ledgermill.plans.storage.bounds import Span, in_spans, stretches, text_spans
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.endpoints import url_for
 from ledgermill.sources.responses import PagedScan
@@ -67,22 +68,32 @@ def _not_empty(count: str, other_count: str, corrected: bool) -> Column:
     return one | other if corrected else one & other
 
 
-def _of_ledgers(rows: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """Each distinct row whose ``ledger`` is among ``ledgers``."""
-    taken = restrict_to(rows, ledgers.select(F.col("sequence").alias("ledger")), "ledger")
-    return _with_range(one_per_key(taken, ["token", "paging_token"]))
+def _of_ledgers(rows: DataFrame, ledgers: DataFrame, spans: list[Span]) -> DataFrame:
+    """Each distinct row whose ``ledger`` is among ``ledgers``, which all lie in ``spans``."""
+    wanted = ledgers.select(F.col("sequence").alias("ledger"))
+    taken = look_up(rows.where(in_spans("ledger", spans)), wanted, ["ledger"], "left_semi")
+    return _with_range(one_per_key(taken.select(*rows.columns), ["token", "paging_token"]))
+
+
+def ledger_spans(ledgers: DataFrame) -> list[Span]:
+    """Spans of sequences that cover ``ledgers``."""
+    return stretches(ledgers, STELLAR, "sequence", "sequence")
 
 
 def transaction_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> DataFrame:
     """The transactions of the ledgers that qualify, failed ones included."""
-    taken = _of_ledgers(_with_token(landed), ledgers.where(has_transactions(corrected)))
-    return _typed(taken, "created_at")
+    ledgers = ledgers.where(has_transactions(corrected))
+    return _typed(_of_ledgers(_with_token(landed), ledgers, ledger_spans(ledgers)), "created_at")
 
 
 def operation_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> DataFrame:
     """The operations of the ledgers that qualify, with the columns of all operation types."""
-    located = _with_token(landed).withColumn("ledger", token_ledger("token"))
-    taken = _of_ledgers(located, ledgers.where(has_operations(corrected)))
+    ledgers = ledgers.where(has_operations(corrected))
+    spans = ledger_spans(ledgers)
+    # An operation's ledger is computed, so only bounds on the token's text reach the scan.
+    tokens = ((first * LEDGER_STRIDE, (last + 1) * LEDGER_STRIDE - 1) for first, last in spans)
+    near = _with_token(landed.where(in_spans("paging_token", text_spans(tokens))))
+    taken = _of_ledgers(near.withColumn("ledger", token_ledger("token")), ledgers, spans)
     return _typed(
         taken, "created_at", "amount", "source_amount", "price", "starting_balance", "trust_limit"
     )
@@ -90,9 +101,13 @@ def operation_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> D
 
 def scan_effects(responses: DataFrame, ledgers: DataFrame) -> PagedScan:
     """Scan the effect list of each ledger with an applied operation; no other has effects."""
-    starts = ledgers.where(has_operations(corrected=False)).select(
-        F.col("sequence").alias("ledger"), url_for("effects", "sequence").alias("url")
-    )
+    with_effects = ledgers.where(has_operations(corrected=False))
+    return scan_effects_of(responses, with_effects.select(F.col("sequence").alias("ledger")))
+
+
+def scan_effects_of(responses: DataFrame, rows: DataFrame) -> PagedScan:
+    """Scan the effect list of each row's ``ledger``."""
+    starts = rows.select("ledger", url_for("effects", "ledger").alias("url"))
     return PagedScan(starts, responses, ["effects"])
 
 
@@ -107,7 +122,7 @@ def effect_table(scan: PagedScan) -> DataFrame:
 
 def incomplete_effect_scans(scan: PagedScan) -> DataFrame:
     """The ledgers whose effects are left out, each with the page that has no answer."""
-    return scan.broken().select("ledger", "page_no", "url")
+    return _with_range(scan.broken().select("ledger", "page_no", "url"))
 
 
 def _with_stride(ledgers: DataFrame) -> DataFrame:

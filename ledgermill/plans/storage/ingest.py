@@ -1,25 +1,40 @@
 """What ingesting either chain has in common: choosing ranges, storing tables and taking stock."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.chains import Chain
-from ledgermill.functions.columns import within
+from ledgermill.functions.columns import or_zero, within
 from ledgermill.operators.nested import union_by_name
 from ledgermill.sinks.manifest import Manifest
-from ledgermill.sinks.ranges import RANGE, write_ranges
+from ledgermill.sinks.ranges import RANGE, read_partitions, store_ranges
 from ledgermill.sinks.reports import write_report
-from ledgermill.workspace import materialize
+from ledgermill.sinks.tables import read_folders
+from ledgermill.workspace import materialize, scratch_scope
+
+
+@dataclass(frozen=True)
+class Unserved:
+    """The report in which runs list the requests that they could not serve.
+
+    ``retry`` takes some of its rows, and returns the ``range_start`` of each that is still unserved.
+    """
+
+    report: str
+    schema: str
+    retry: Callable[[DataFrame], DataFrame]
 
 
 class IngestRun:
     """One run over the due ranges that have a landed height.
 
     ``heights`` has a single column. ``first`` and ``last`` narrow the run to the ranges that they
-    touch, and ``skip_done`` leaves out those that an earlier run has finished.
+    touch. ``skip_done`` leaves out those that an earlier run has finished, unless they have gained
+    a height since, or one of their unserved requests can now be served.
     """
 
     def __init__(
@@ -27,43 +42,69 @@ class IngestRun:
         chain: Chain,
         heights: DataFrame,
         folder: str,
+        unserved: Unserved,
         first: int | None = None,
         last: int | None = None,
         skip_done: bool = False,
     ):
-        self._folder = folder
-        self._manifest = Manifest(heights.sparkSession, folder)
-        self._skip_done = skip_done
+        self._spark, self._chain, self._folder = heights.sparkSession, chain, folder
+        self._manifest = Manifest(self._spark, folder)
+        self._unserved = unserved
+        self._reports: dict[str, DataFrame] = {}
 
         heights = heights.toDF("height")
         head = heights.agg(F.max("height")).scalar()
         ranges = (
             heights.where(within("height", *chain.whole_ranges(first, last)))
-            .select(chain.range_start("height").alias(RANGE))
-            .distinct()
+            .groupBy(chain.range_start("height").alias(RANGE))
+            .agg(F.size(F.collect_set("height")).cast("bigint").alias("heights"))
             .where(chain.is_due(RANGE, head))
         )
-        self._ranges = materialize(self._manifest.unfinished(ranges) if skip_done else ranges)
-        lowest, highest = self._ranges.agg(F.min(RANGE), F.max(RANGE)).first()
-        self.first, self.last = (0, -1) if lowest is None else chain.whole_ranges(lowest, highest)
+        if skip_done:
+            ranges = ranges.join(self._settled(first, last), [RANGE, "heights"], "left_anti")
+        self._ranges = materialize(ranges)
+        self._starts = [start for start, _ in self._ranges.collect()]
+        self.ranges = set(map(str, self._starts))
+
+    def _settled(self, first: int | None, last: int | None) -> DataFrame:
+        """The finished ranges in which no further request can be served yet."""
+        done = self._manifest.done("heights", "unserved")
+        done = materialize(done.where(within(RANGE, *self._chain.whole_ranges(first, last))))
+        runs = done.where(F.col("unserved") > 0).agg(F.collect_set("run_no")).first()[0]
+        if not runs:
+            return done
+        path = f"{self._folder}/reports/{self._unserved.report}"
+        folders = [f"{path}/run_no={run}" for run in runs]
+        reported = read_folders(self._spark, path, folders, f"{self._unserved.schema}, run_no int")
+        waiting = reported.join(done, [RANGE, "run_no"], "left_semi").drop("run_no")
+        left = self._unserved.retry(materialize(waiting)).groupBy(RANGE).count()
+        return done.join(left, RANGE, "left").where(or_zero("count") == F.col("unserved"))
 
-    def writing(self) -> AbstractContextManager[None]:
-        """Record the run's ranges as done once the block has stored all their tables."""
-        return self._manifest.writing(self._ranges)
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Record the run's ranges as done once the block has stored their tables and reports."""
+        self._manifest.begin(self._ranges)
+        with scratch_scope(self._spark):
+            yield
+        unserved = self._reports[self._unserved.report].groupBy(RANGE).count().toDF(RANGE, "unserved")
+        self._manifest.finish(self._ranges.join(unserved, RANGE, "left").fillna(0))
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of the run's ranges."""
-        rows = rows.where(within(RANGE, self.first, self.last))
-        return rows.join(self._ranges, RANGE, "left_semi") if self._skip_done else rows
+    def restrict(self, rows: DataFrame, height: str) -> DataFrame:
+        """Keep the rows whose ``height`` lies in one of the run's ranges."""
+        span = self._chain.whole_ranges(min(self._starts, default=0), max(self._starts, default=0))
+        in_range = self._chain.range_start(height).isin(self._starts)
+        return rows.where(within(height, *span) & in_range)
 
     def store(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Replace the run's ranges in one table, and read them back."""
-        stored = write_ranges(rows, f"{self._folder}/{name}", order, owned=self._ranges)
-        return self.restrict(stored)
+        path = f"{self._folder}/{name}"
+        store_ranges(rows, path, order, self.ranges, self._chain.first_height)
+        return read_partitions(self._spark, path, rows.schema, self.ranges)
 
     def report(self, name: str, problems: DataFrame, strict: bool) -> None:
         """Store a report beside those of earlier runs."""
-        write_report(problems, self._folder, f"{name}/run_no={self._manifest.run_no}", strict)
+        own_name = f"{name}/run_no={self._manifest.run_no}"
+        self._reports[name] = write_report(problems, self._folder, own_name, strict)
 
     def inventory(self, tables: Mapping[str, tuple[DataFrame, str]], what: str) -> DataFrame:
         """For each range and table, the ``row_count`` and the first and last value of a column."""

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from ledgermill.sinks.ranges import RANGE, partition_values
 from ledgermill.sinks.tables import appending, read_table
 
-_SCHEMA = f"{RANGE} bigint, run_no int, done boolean"
+_SCHEMA = f"{RANGE} bigint, run_no int, done boolean, heights bigint, unserved bigint"
 
 
 class Manifest:
     """One run's handle on an append-only log of ranges. A range's latest entry decides its state.
 
-    Parquet has no commit across tables, so readers that need whole ranges go by ``done``.
+    Parquet has no commit across tables, so readers that need whole ranges go by ``done``. An
+    ingested range also notes how many ``heights`` it had, and how many requests went ``unserved``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -24,10 +25,11 @@ class Manifest:
         self._path = f"{output}/manifest"
         self.run_no: int = (self._entries().agg(F.max("run_no")).first()[0] or 0) + 1
 
-    def done(self) -> DataFrame:
-        """The ``range_start`` of each finished range, and the ``run_no`` that finished it."""
-        latest = self._entries().groupBy(RANGE).agg(F.max(F.struct("run_no", "done")).alias("last"))
-        return latest.where(F.col("last.done")).select(RANGE, "last.run_no")
+    def done(self, *notes: str) -> DataFrame:
+        """Each finished ``range_start``, the ``run_no`` that finished it, and some of its notes."""
+        last = F.max(F.struct("run_no", "done", *notes)).alias("last")
+        latest = self._entries().groupBy(RANGE).agg(last)
+        return latest.where(F.col("last.done")).select(RANGE, "last.*").drop("done")
 
     def unfinished(self, ranges: DataFrame) -> DataFrame:
         """Those of ``ranges`` that no run has finished."""
@@ -45,7 +47,7 @@ class Manifest:
         self._append(ranges, done=False)
 
     def finish(self, ranges: DataFrame) -> None:
-        """Record ``ranges`` as done."""
+        """Record ``ranges`` as done, with the notes that they have as columns."""
         self._append(ranges, done=True)
 
     def _entries(self) -> DataFrame:
@@ -53,7 +55,8 @@ class Manifest:
 
     def _append(self, ranges: DataFrame, done: bool) -> None:
         state = F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done")
-        appending(ranges.select(RANGE, *state)).parquet(self._path)
+        notes = [name for name in ("heights", "unserved") if name in ranges.columns]
+        appending(ranges.select(RANGE, *state, *notes)).parquet(self._path)
 
 
 def in_batches(ranges: DataFrame, size: int) -> Iterator[DataFrame]:

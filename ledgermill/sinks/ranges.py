@@ -1,6 +1,6 @@
 """Parquet tables with one folder per height range, each stored in chain order."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,14 @@ from pyspark.sql.types import StructType
 
 from ledgermill import files
 from ledgermill.session import default_setting, on_one_machine
-from ledgermill.sinks.tables import appending, read_folders, read_table, save_table
+from ledgermill.sinks.tables import appending, is_complete, read_folders, read_table, save_table
+from ledgermill.workspace import cached
 
 RANGE = "range_start"
 
+# Up to this many partitions are looked up one by one, without listing the table.
+_FEW_PARTITIONS = 32
+
 
 def chain_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort rows across tasks, so that a hot range is split into files that follow each other.
@@ -31,13 +35,15 @@ def replace_partitions(
 
     ``options`` go to Spark's writer, and may name another ``format`` than Parquet.
     """
-    ordered = chain_order(rows, [partition, *order])
-    if stored_partitions(rows.sparkSession, path, partition):
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        # With nothing to replace, appending saves moving every partition a second time.
-        writer = appending(ordered)
-    with _wide_rows(rows.sparkSession):
+    spark = rows.sparkSession
+    # The sort first samples its input, which would otherwise be computed a second time.
+    with _wide_rows(spark), cached(rows):
+        ordered = chain_order(rows, [partition, *order])
+        if files.exists(spark, path):
+            writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            # With nothing to replace, appending saves moving every partition a second time.
+            writer = appending(ordered)
         writer.format("parquet").save(path, partitionBy=partition, **options)
 
 
@@ -45,7 +51,7 @@ def append_partitions(
     rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE
 ) -> None:
     """Add ``rows`` to their partitions as new files."""
-    with _wide_rows(rows.sparkSession):
+    with _wide_rows(rows.sparkSession), cached(rows):
         appending(chain_order(rows, [partition, *order])).parquet(path, partitionBy=partition)
 
 
@@ -54,29 +60,44 @@ def _wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
-def write_ranges(
-    rows: DataFrame, path: str, order: Sequence[str], owned: DataFrame | None = None
-) -> DataFrame:
-    """Replace ranges of a table and return the whole table as it is then stored.
+def store_ranges(
+    rows: DataFrame, path: str, order: Sequence[str], owned: Collection[str], first_range: int = 0
+) -> None:
+    """Replace ranges of a table, computing ``rows`` once and looking at no other range.
 
-    ``owned`` has the ``range_start`` of every range that the run answers for. Those among them that
-    were stored before and have no rows now are emptied. A table without any rows gets one empty
-    file, so that every reader can see its columns.
+    ``owned`` names every range that the run answers for. Those among them that were stored before
+    and have no rows now are emptied. A table without any rows gets one empty file, in an owned
+    range or else in ``first_range``, so that every reader can see its columns.
     """
     spark = rows.sparkSession
-    emptied = set()
-    if owned is not None and (stored := stored_partitions(spark, path)):
-        unfilled = owned.select(RANGE).subtract(rows.select(RANGE).distinct())
-        emptied = stored & partition_values(unfilled)
+
+    def part_files(range_start: str) -> list[str]:
+        return files.matching(spark, f"{path}/{RANGE}={range_start}/part-*")
+
+    had_table = is_complete(spark, path)
+    before = {start: part_files(start) for start in stored_partitions(spark, path, among=owned)}
     replace_partitions(rows, path, order)
-    if not stored_partitions(spark, path):
-        emptied = {"0"}
+    # Every write names its files anew, so a range whose files are the same got no rows.
+    emptied = [start for start, names in before.items() if part_files(start) == names]
+    if not had_table and not stored_partitions(spark, path):
+        emptied = [min(owned, default=first_range)]
     for range_start in emptied:
         save_table(rows.drop(RANGE).limit(0), f"{path}/{RANGE}={range_start}")
-    return read_table(spark, path, rows.schema)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str], ranges: Iterable[str]) -> None:
+def write_ranges(
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    owned: DataFrame | None = None,
+    first_range: int = 0,
+) -> DataFrame:
+    """``store_ranges`` for the ranges that occur in ``owned``, returning the whole stored table."""
+    store_ranges(rows, path, order, () if owned is None else partition_values(owned), first_range)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], ranges: Collection[str]) -> None:
     """Add the rows whose key is not stored yet, reading only ``ranges``, which they all fall in.
 
     ``rows`` must hold each key once. A repeated call adds only what the first one did not commit.
@@ -91,17 +112,23 @@ def read_partitions(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    values: Iterable[str],
+    values: Collection[str],
     partition: str = RANGE,
 ) -> DataFrame:
     """Read some partitions of a table without listing the files of the others."""
-    present = sorted(stored_partitions(spark, path, partition).intersection(values))
+    present = sorted(stored_partitions(spark, path, partition, among=values))
     return read_folders(spark, path, [f"{path}/{partition}={value}" for value in present], schema)
 
 
-def stored_partitions(spark: SparkSession, path: str, partition: str = RANGE) -> set[str]:
-    """The values that name the partition folders of a table."""
-    return {folder.rpartition("=")[2] for folder in files.matching(spark, f"{path}/{partition}=*")}
+def stored_partitions(
+    spark: SparkSession, path: str, partition: str = RANGE, among: Collection[str] | None = None
+) -> set[str]:
+    """The values that name the partition folders of a table: all, or those ``among`` some."""
+    if among is not None and len(among) <= _FEW_PARTITIONS:
+        return {value for value in among if files.exists(spark, f"{path}/{partition}={value}")}
+    folders = files.matching(spark, f"{path}/{partition}=*")
+    values = {folder.rpartition("=")[2] for folder in folders}
+    return values if among is None else values.intersection(among)
 
 
 def partition_values(rows: DataFrame, partition: str = RANGE) -> set[str]:

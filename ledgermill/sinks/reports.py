@@ -16,10 +16,15 @@ class IncompleteRunError(RuntimeError):
     """A strict job has found problems. Its report is stored before this is raised."""
 
 
-def write_report(problems: DataFrame, folder: str, name: str, strict: bool = False) -> None:
-    """Store ``problems`` as ``reports/<name>``. Any at all are logged, or fail a strict run."""
+def write_report(problems: DataFrame, folder: str, name: str, strict: bool = False) -> DataFrame:
+    """Store ``problems`` as ``reports/<name>`` and return them as stored.
+
+    Any at all are logged, or fail a strict run.
+    """
     path = f"{folder}/reports/{name}"
-    _announce(write_table(problems, path).count(), path, strict)
+    stored = write_table(problems, path)
+    _announce(stored.count(), path, strict)
+    return stored
 
 
 def report_tests(

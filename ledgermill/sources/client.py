@@ -2,22 +2,26 @@
 
 import json
 import re
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
+from functools import partial
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from itertools import islice
 from typing import Any, NamedTuple
-from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 
 from ledgermill.sources.paging import ENVELOPES, ORIGIN
 
 _TIMEOUT_SECONDS = 60
+_HEADERS = {"Accept": "application/json", "User-Agent": "ledgermill"}
+_FAILURES = (OSError, HTTPException, UnicodeError)
 # A task holds one page of this many scans in memory at a time.
 _OPEN_SCANS = 512
 
@@ -29,25 +33,41 @@ class Reply(NamedTuple):
     body: str | None
 
 
-# Makes one attempt, given the full URL, the attempt's number and the row that asked for it.
+# Makes one attempt, given the full URL, the attempt's number from 1 and the row that asked for it.
 Send = Callable[[str, int, Mapping[str, Any]], Reply]
 
 
-def http_get(url: str, attempt: int, request: Mapping[str, Any]) -> Reply:
-    """Send a GET request over the network."""
-    try:
-        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+class Connections:
+    """Sends GET requests to one host. Each thread keeps its connection open between them."""
+
+    def __init__(self) -> None:
+        self._by_thread: dict[int, HTTPConnection] = {}
+
+    def get(self, url: str, attempt: int, request: Mapping[str, Any]) -> Reply:
+        """Make one attempt."""
+        thread, parts = threading.get_ident(), urlsplit(url)
+        if thread not in self._by_thread:
+            connect = HTTPSConnection if parts.scheme == "https" else HTTPConnection
+            self._by_thread[thread] = connect(parts.netloc, timeout=_TIMEOUT_SECONDS)
+        connection = self._by_thread[thread]
+        try:
+            connection.request("GET", re.sub(ORIGIN, "", url), headers=_HEADERS)
+            response = connection.getresponse()
             return Reply(response.status, response.read().decode("utf-8", "replace"))
-    except HTTPError as error:
-        with error:
-            return Reply(error.code, error.read().decode("utf-8", "replace"))
+        except _FAILURES:
+            self._by_thread.pop(thread).close()
+            raise
+
+    def close(self) -> None:
+        """Close all connections."""
+        for connection in self._by_thread.values():
+            connection.close()
 
 
 @dataclass
 class _Scan:
     request: Mapping[str, Any]
     url: str | None
-    earlier_attempts: int
     visited: set[str] = field(default_factory=set)
 
 
@@ -56,11 +76,11 @@ class Client:
     """Fetches a partition of requests over some lanes, and logs every attempt.
 
     A lane pauses before each attempt and once more after a failure, so it never makes more than one
-    request per ``pause``.
+    request per ``pause``. Requests go over HTTP unless there is a ``send`` function.
     """
 
     address: str
-    send: Send
+    send: Send | None
     lanes: int
     pause: float
     attempts: int
@@ -68,43 +88,43 @@ class Client:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (
-            _Scan(request, request["url"], request["earlier_attempts"])
-            for batch in batches
-            for request in batch.to_pylist()
+            _Scan(request, request["url"]) for batch in batches for request in batch.to_pylist()
         )
         scans: list[_Scan] = []
-        with ThreadPoolExecutor(self.lanes) as pool:
+        with closing(Connections()) as connections, ThreadPoolExecutor(self.lanes) as pool:
+            fetch_page = partial(self._fetch_page, self.send or connections.get)
             for_each = pool.map if self.lanes > 1 else map
             while scans := scans + list(islice(waiting, _OPEN_SCANS - len(scans))):
-                log = [row for rows in for_each(self._fetch_page, scans) for row in rows]
+                log = [row for rows in for_each(fetch_page, scans) for row in rows]
                 yield pa.RecordBatch.from_pylist(log, self.log_schema)
                 scans = [scan for scan in scans if scan.url]
 
-    def _fetch_page(self, scan: _Scan) -> list[dict[str, Any]]:
+    def _fetch_page(self, send: Send, scan: _Scan) -> list[dict[str, Any]]:
         """Try the scan's current page, move the scan on, and return the attempts made."""
         url, scan.url = scan.url, None
-        first, scan.earlier_attempts = scan.earlier_attempts + 1, 0
         scan.visited.add(url)
         log = []
-        for attempt in range(first, first + self.attempts):
+        for try_no in range(1, self.attempts + 1):
             self._wait()
-            status, body = self._attempt(url, attempt, scan.request)
-            outcome = {"url": url, "attempt": attempt, "status": status, "body": body}
-            log.append({**scan.request, **outcome, "fetched_at": datetime.now(UTC)})
-            if status == 200 and (document := parse_object(body)) is not None:
+            status, body = self._attempt(send, url, try_no, scan.request)
+            document = parse_object(body) if status == 200 else None
+            outcome = {"url": url, "try_no": try_no, "status": status, "body": body}
+            outcome |= {"answered": document is not None, "fetched_at": datetime.now(UTC)}
+            log.append({**scan.request, **outcome})
+            if document is not None:
                 following = _next_url(document, scan.request)
                 scan.url = None if following in scan.visited else following
                 break
             self._wait()
         return log
 
-    def _attempt(self, url: str, number: int, request: Mapping[str, Any]) -> Reply:
+    def _attempt(self, send: Send, url: str, number: int, request: Mapping[str, Any]) -> Reply:
         # Links come from the provider, and anything but a path could change the address's host.
         if self.address and not url.startswith("/"):
             return Reply(None, None)
         try:
-            return self.send(self.address + url, number, request)
-        except (OSError, HTTPException):
+            return send(self.address + url, number, request)
+        except _FAILURES:
             return Reply(None, None)
 
     def _wait(self) -> None:
@@ -130,9 +150,10 @@ def _next_url(document: dict[str, Any], request: Mapping[str, Any]) -> str | Non
     if envelope is None or not request["follow_links"]:
         return None
     records = _at_path(document, envelope.records)
-    if envelope.stop and request["bound"] is not None and isinstance(records, list) and records:
-        number = str(_at_path(records[-1], envelope.stop.field)).partition("-")[0]
-        if number.isdecimal() and int(number) - envelope.stop.beyond >= request["bound"]:
+    if envelope.stop and request["bound"] is not None and isinstance(records, list):
+        places = (str(_at_path(record, envelope.stop.field)).partition("-")[0] for record in records)
+        limit = request["bound"] + envelope.stop.beyond
+        if any(place.isdecimal() and int(place) >= limit for place in places):
             return None
     link = _at_path(document, envelope.next_link)
     return re.sub(ORIGIN, "", link) if isinstance(link, str) else None

@@ -84,9 +84,7 @@ RESULTS = Decoder(
 LEDGERS = Decoder(
     landed.XLM_LEDGERS, kinds=("ledger", "ledgers"), key=("sequence",), renamed={"links": "_links"}
 )
-LEDGER_TRANSACTIONS = Decoder(
-    landed.XLM_TRANSACTIONS, kinds=("ledger_transactions",), key=("paging_token",)
-)
+LEDGER_TRANSACTIONS = Decoder(landed.XLM_TRANSACTIONS, ("transactions",), key=("paging_token",))
 OPERATIONS = Decoder(
     landed.XLM_OPERATIONS,
     kinds=("operations",),

@@ -1,5 +1,7 @@
 """The providers' endpoints, by request kind."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,33 +11,41 @@ from ledgermill.functions.columns import ColumnOrName, as_column
 # Path and query of each request kind; every "{}" takes one value.
 ENDPOINTS = {
     HEDERA: {
-        "head_block": "/api/v1/blocks?order=desc&limit=1",
+        "block_head": "/api/v1/blocks/?order=desc&limit=1",
         "block": "/api/v1/blocks/{}",
         "block_transactions": (
-            "/api/v1/transactions?timestamp=gte:{}&timestamp=lte:{}&limit=100&order=asc"
+            "/api/v1/transactions/?timestamp=gte:{}&timestamp=lte:{}&limit=100&order=asc"
         ),
         "message": "/api/v1/topics/messages/{}",
-        "token": "/api/v1/tokens/{}?timestamp={}",
-        "contract": "/api/v1/contracts/{}?timestamp={}",
-        "state": "/api/v1/contracts/{}/state?timestamp={}&limit=100",
+        "token": "/api/v1/tokens/{}/?timestamp={}",
+        "contract": "/api/v1/contracts/{}/?timestamp={}",
+        "state": "/api/v1/contracts/{}/state/?timestamp={}",
         "result": "/api/v1/contracts/{}/results/{}",
         "actions": "/api/v1/contracts/results/{}/actions",
         "stateproof": "/api/v1/transactions/{}/stateproof",
     },
     STELLAR: {
-        "head_ledger": "/ledgers?order=desc&limit=1",
+        "ledger_head": "/ledgers?order=desc&limit=1",
         "ledger": "/ledgers/{}",
-        "ledgers": "/ledgers?cursor={}&order=asc&limit=200",
-        "ledger_transactions": "/ledgers/{}/transactions?order=asc&limit=200&include_failed=true",
+        "ledgers": "/ledgers?cursor={}&limit=200&order=asc",
+        "transactions": "/ledgers/{}/transactions?&order=asc&limit=200&include_failed=true",
         "operations": "/ledgers/{}/operations?order=asc&limit=200&include_failed=true",
         "effects": "/ledgers/{}/effects?order=asc&limit=200&include_failed=true",
         "trades": "/trades?cursor={}&order=asc&limit=200",
     },
 }
 
+# These kinds are asked for by transaction id, which several ranges can share.
+SHARED_KINDS = frozenset({"actions", "stateproof"})
+
 _TEMPLATES = ENDPOINTS[HEDERA] | ENDPOINTS[STELLAR]
 
 
+def url_pattern(kind: str) -> str:
+    """A regular expression for the URLs of a kind, with a group for each value."""
+    return r"\A" + "([^/?&]+)".join(map(re.escape, _TEMPLATES[kind].split("{}"))) + r"\z"
+
+
 def url_for(kind: str, *values: ColumnOrName) -> Column:
     """The URL of a request; null if a value is."""
     start, *texts = _TEMPLATES[kind].split("{}")

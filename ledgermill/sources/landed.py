@@ -5,25 +5,46 @@ declared, so a file that lacks a column reads as nulls and nothing is ever infer
 that come from a provider, ``other_fields`` keeps the fields without a column as a JSON object.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill import files
+from ledgermill.sinks.tables import empty_table
+
 
 @dataclass(frozen=True)
 class LandedTable:
-    """The name and the DDL schema of a landed table."""
+    """The name and the DDL schema of a landed table.
+
+    The fetcher lands rows in folders called ``<partition>=<range_start>``. Files may also lie
+    anywhere else in the table.
+    """
 
     name: str
     schema: str
+    partition: str = "range_start"
 
     def path(self, source: str) -> str:
         """Where the table lies in a source folder."""
         return f"{source}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """All landed rows."""
-        return spark.read.schema(self.schema).parquet(self.path(source), recursiveFileLookup=True)
+    def read(
+        self, spark: SparkSession, source: str, ranges: Collection[str] | None = None
+    ) -> DataFrame:
+        """All landed rows. With ``ranges``, the folders of other ranges are not even listed."""
+        paths = [self.path(source)]
+        if ranges is not None and (entries := files.matching(spark, f"{paths[0]}/[^_.]*")):
+            wanted = [entry for entry in entries if self._may_hold(entry, ranges)]
+            paths = wanted if len(wanted) < len(entries) else paths
+        if not paths:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _may_hold(self, entry: str, ranges: Collection[str]) -> bool:
+        column, _, value = entry.rpartition("/")[2].partition("=")
+        return column != self.partition or value in ranges
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
         """The rows as a stream that picks up new files, however old their dates are."""
@@ -160,10 +181,11 @@ XLM_TRADES = LandedTable(
     """,
 )
 
-API_RESPONSES = LandedTable(
-    "api_responses",
-    "url string, attempt int, kind string, status int, body string, fetched_at timestamp_ltz",
-)
+_ATTEMPTS = "url string, attempt int, kind string, status int, body string, fetched_at timestamp_ltz"
+
+API_RESPONSES = LandedTable("api_responses", _ATTEMPTS, partition="fetched_for")
+HBAR_STATE_RESPONSES = LandedTable("hbar_state_responses", _ATTEMPTS)
+PROVIDER_RESPONSES = LandedTable("provider_responses", _ATTEMPTS)
 
 HACK_HISTORY = LandedTable(
     "hack_history",

@@ -9,7 +9,7 @@ ORIGIN = r"^https?://[^/]*"
 
 @dataclass(frozen=True)
 class Stop:
-    """Ends a scan once ``field`` of a page's last record is ``beyond`` the scan's bound or more."""
+    """Ends a scan once ``field`` of any record of a page is ``beyond`` the scan's bound or more."""
 
     reason: str
     field: str
@@ -33,11 +33,13 @@ _STELLAR_LIST = Envelope("_embedded.records", "_links.next.href", CURSOR_BOUND)
 
 # By request kind. Every other kind answers with a single document.
 ENVELOPES = {
+    "block_head": Envelope("blocks", "links.next"),
+    "ledger_head": Envelope("_embedded.records", "_links.next.href"),
     "block_transactions": Envelope("transactions", "links.next"),
     "actions": Envelope("actions", "links.next"),
     "state": Envelope("state", "links.next"),
     "ledgers": Envelope("_embedded.records", "_links.next.href", TARGET_HEIGHT),
-    "ledger_transactions": _STELLAR_LIST,
+    "transactions": _STELLAR_LIST,
     "operations": _STELLAR_LIST,
     "effects": _STELLAR_LIST,
     "trades": _STELLAR_LIST,

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import quotient
+from ledgermill.functions.columns import ColumnOrName, quotient
 from ledgermill.functions.json import is_json_object, json_object
 from ledgermill.functions.tokens import token_number
-from ledgermill.operators.keys import one_per_key
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.links import follow_links
 from ledgermill.operators.nested import union_by_name
 from ledgermill.operators.windows import SplitWindow, group_sum, sum_before
@@ -17,7 +17,6 @@ from ledgermill.sources.paging import ENVELOPES, ORIGIN, Envelope
 from ledgermill.workspace import materialize, run_together
 
 _PAGES_PER_PART = 65_536
-_PAGE_FACTS = ("record_count", "next_url", "mark", "bound_reason")
 
 
 def is_answer() -> Column:
@@ -25,10 +24,22 @@ def is_answer() -> Column:
     return F.col("status").eqNullSafe(200) & is_json_object("body")
 
 
-def answers(responses: DataFrame, kind: str) -> DataFrame:
-    """The lowest successful attempt of each URL of one kind."""
-    successes = responses.where((F.col("kind") == kind) & is_answer())
-    return one_per_key(successes, ["url"], prefer="attempt")
+def path_of(url: str) -> Column:
+    """A URL without its query."""
+    return F.substring_index(url, "?", 1).alias("path")
+
+
+def on_paths_of(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The attempts whose URL has the path of a request's, as the pages of its scan normally do."""
+    paths = requests.select(path_of("url")).distinct()
+    return look_up(responses.select("*", path_of("url")), paths, ["path"], "left_semi").drop("path")
+
+
+def answers(responses: DataFrame, kind: str | None = None) -> DataFrame:
+    """The lowest successful attempt of each URL, of one kind or of all."""
+    if kind is not None:
+        responses = responses.where(F.col("kind") == kind)
+    return one_per_key(responses.where(is_answer()), ["url"], prefer="attempt")
 
 
 def open_pages(responses: DataFrame, kinds: Collection[str]) -> DataFrame:
@@ -53,8 +64,8 @@ def _open(attempts: DataFrame, envelope: Envelope) -> DataFrame:
     records = F.col(f"_page.{envelope.records}")
     mark, reason = F.lit(None), F.lit(None)
     if stop := envelope.stop:
-        last = F.get_json_object(F.try_element_at(records, F.lit(-1)), f"$.{stop.field}")
-        mark, reason = token_number(last) - stop.beyond, F.lit(stop.reason)
+        places = F.transform(records, lambda it: token_number(F.get_json_object(it, f"$.{stop.field}")))
+        mark, reason = F.array_max(places) - stop.beyond, F.lit(stop.reason)
     return attempts.withColumn("_page", json_object("body", f"struct<{schema}>")).select(
         *attempts.columns,
         F.col("_page").isNotNull().alias("whole"),
@@ -78,21 +89,28 @@ class PagedScan:
     """Scans along the next links of landed pages. Only links are walked, never bodies.
 
     ``starts`` has one row per scan: its first ``url``, optionally a ``bound`` for the stop rule of
-    its kind, and any further non-null columns, which are kept.
+    its kind, and any further non-null columns, which are kept. Only the pages on the paths of the
+    starts are parsed, unless one of them links to another path.
     """
 
     def __init__(self, starts: DataFrame, responses: DataFrame, kinds: Collection[str]):
         self._responses, self._kinds = responses.where(F.col("kind").isin(*kinds)), kinds
-        bound = F.col("bound") if "bound" in starts.columns else F.lit(None)
+        bounded = "bound" in starts.columns
+        bound = F.col("bound") if bounded else F.lit(None)
         self._scan = [*starts.drop("url", "bound").columns, "start_url"]
         walks = starts.withColumns({"start_url": F.col("url"), "limit": bound.cast("bigint")})
-        walks, self._pages = run_together(
-            starts.sparkSession,
-            lambda: materialize(walks.select(*self._scan, "limit", F.col("url").alias("node"))),
-            lambda: materialize(answered_pages(responses, kinds, *_PAGE_FACTS)),
-        )
+        walks = materialize(walks.select(*self._scan, "limit", "url"))
+        self._pages = self._page_facts(on_paths_of(self._responses, walks), bounded)
+        if not self._pages.where(path_of("next_url") != path_of("url")).isEmpty():
+            self._pages = self._page_facts(self._responses, bounded)
         links = self._pages.withColumnsRenamed({"url": "node", "next_url": "successor"})
-        self._walked = follow_links(walks, links)
+        self._walked = follow_links(walks.withColumnRenamed("url", "node"), links)
+
+    def _page_facts(self, responses: DataFrame, bounded: bool) -> DataFrame:
+        # The mark costs a parse of every record, so it is computed only for scans with a bound.
+        mark = "mark" if bounded else F.lit(None).cast("bigint").alias("mark")
+        facts = "record_count", "next_url", mark, "bound_reason"
+        return materialize(answered_pages(responses, self._kinds, *facts))
 
     def visited(self) -> DataFrame:
         """One row per scan and page that it reaches: ``bound``, ``page_no`` from 1, and ``url``."""
@@ -109,7 +127,7 @@ class PagedScan:
         ``stop_reason`` is set on a scan's last page. ``complete`` tells whether every page of the
         scan has an answer, and ``records_before`` counts the records of its earlier pages.
         """
-        visits = self.visited().join(self._pages.drop("records"), "url", "left")
+        visits = self.visited().join(self._pages, "url", "left")
         unanswered = F.col("attempt").isNull()
         window = SplitWindow(self._scan, ["page_no"], quotient("page_no", _PAGES_PER_PART))
         visits = window.apply(
@@ -153,7 +171,9 @@ class PagedScan:
         return self.visited().join(self._pages, "url", "left_anti")
 
 
-def answered_pages(responses: DataFrame, kinds: Collection[str], *columns: str) -> DataFrame:
+def answered_pages(
+    responses: DataFrame, kinds: Collection[str], *columns: ColumnOrName
+) -> DataFrame:
     """For each answered ``url``, the ``attempt`` and the given columns of its opened page."""
     # Cut-off bodies are dropped after the aggregate; a filter before it would parse bodies twice.
     page = F.struct("attempt", *columns)

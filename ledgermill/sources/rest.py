@@ -4,29 +4,41 @@ A request is a row with a ``url`` (path and query), its ``kind``, the ``range_st
 made for, and the ``bound`` at which its scan stops, which may be null.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ledgermill
-from ledgermill.operators.keys import one_per_key, restrict_to
-from ledgermill.sinks.tables import appending, read_table
-from ledgermill.sources.client import Client, Reply, Send, http_get
+from ledgermill import files
+from ledgermill.functions.columns import or_zero
+from ledgermill.operators.keys import one_per_key
+from ledgermill.sinks.tables import appending, empty_table
+from ledgermill.sources.client import Client, Send
 from ledgermill.sources.landed import API_RESPONSES
 from ledgermill.sources.paging import ENVELOPES
-from ledgermill.sources.responses import PagedScan, is_answer
-from ledgermill.workspace import materialize
+from ledgermill.sources.responses import PagedScan, is_answer, on_paths_of
+from ledgermill.workspace import materialize, scratch_scope
 
 # Tasks receive the client's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(ledgermill)
 
-_LOG_SCHEMA = f"{API_RESPONSES.schema}, range_start bigint"
+# ``try_no`` counts the attempts of one fetch from 1. In the log, ``attempt`` counts on over all.
+_TRIES = """
+    url string, try_no int, kind string, status int, body string, fetched_at timestamp_ltz,
+    range_start bigint, answered boolean
+"""
+_LOG = replace(API_RESPONSES, schema=f"{_TRIES}, attempt int")
+
+# A commit covers about this long of the request budget, which is the most that a stop can cost.
+_SECONDS_PER_COMMIT = 600
+_MAX_REQUESTS_PER_COMMIT = 1_000_000
 
 # The range under which a request is logged that belongs to none.
 _NO_RANGE = -1
@@ -47,52 +59,82 @@ def request_columns(
 class Transport:
     """Carries requests to a provider: over HTTP, unless it is given another ``send`` function."""
 
-    def __init__(self, send: Send = http_get):
-        self.send = send
+    def __init__(self, send: Send | None = None):
+        self._send = send
+
+    def commits(self, provider: "Provider", n_requests: int) -> int:
+        """Into how many commits to cut so many requests."""
+        paced = provider.concurrency * _SECONDS_PER_COMMIT / max(provider.pause, 1e-6)
+        size = provider.requests_per_commit or int(min(max(paced, 1), _MAX_REQUESTS_PER_COMMIT))
+        return -(-n_requests // size)
+
+    def fetch(
+        self, provider: "Provider", requests: DataFrame, kinds: Collection[str] | None
+    ) -> DataFrame:
+        """One row per attempt. The lanes of the budget are dealt out to the tasks in turn."""
+        lanes = provider.concurrency
+        tasks = min(lanes, requests.sparkSession.sparkContext.defaultParallelism)
+        schema = StructType.fromDDL(_TRIES)
+        address, pause, attempts = provider.address.rstrip("/"), provider.pause, provider.attempts
+        client = Client(address, self._send, 1, pause, attempts, to_arrow_schema(schema))
+
+        def fetch_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own_lanes = range(TaskContext.get().partitionId() % tasks, lanes, tasks)
+            return replace(client, lanes=len(own_lanes))(batches)
+
+        task = (F.pmod(F.xxhash64("url"), lanes) % tasks).cast("int")
+        requests = requests.withColumn("follow_links", F.col("kind").isin(_paged(kinds)))
+        tries = requests.repartitionById(tasks, task).mapInArrow(fetch_share, schema)
+        return _once_per_page(materialize(tries)) if _paged(kinds) else tries
 
-    def prepare(self, requests: DataFrame, paged_kinds: Collection[str]) -> DataFrame:
-        """Add to the request rows whatever ``send`` needs inside the task."""
-        return requests
+
+def _paged(kinds: Collection[str] | None) -> list[str]:
+    return [kind for kind in kinds or () if kind in ENVELOPES]
+
+
+def _once_per_page(tries: DataFrame) -> DataFrame:
+    """Scans that overlap fetch the same page. Its attempts are kept once, up to the first answer."""
+    tries = one_per_key(tries, ["url", "try_no"], prefer=F.desc("answered"))
+    answering = F.min(F.when(F.col("answered"), F.col("try_no"))).over(Window.partitionBy("url"))
+    tries = tries.withColumn("needed", F.coalesce(F.col("try_no") <= answering, F.lit(True)))
+    return tries.where("needed").drop("needed")
 
 
 class Replay(Transport):
     """Answers the nth request for a URL with its recorded attempt n, and fails if there is none.
 
-    Each request travels with its own recorded attempts. The links of a scan are resolved beforehand
-    and every page is requested on its own, so no task holds the recording of a whole scan.
+    Nothing has to be waited for, so the attempts are picked from the recording by joins.
     """
 
     def __init__(self, recorded: DataFrame):
-        super().__init__(_recorded_reply)
-        self._recorded = recorded
-
-    def prepare(self, requests: DataFrame, paged_kinds: Collection[str]) -> DataFrame:
-        if paged_kinds:
-            requests = self._page_by_page(requests, paged_kinds)
-        attempts = F.collect_list(F.struct("attempt", "status", "body")).alias("recorded")
-        return requests.join(self._recorded.groupBy("url").agg(attempts), "url", "left")
-
-    def _page_by_page(self, requests: DataFrame, paged_kinds: Collection[str]) -> DataFrame:
-        starts = requests.where("follow_links").drop("follow_links")
-        earlier = F.when(F.col("page_no") == 1, F.col("earlier_attempts")).otherwise(0)
-        pages = (
-            PagedScan(starts, self._recorded, paged_kinds)
-            .visited()
-            .groupBy("url", "kind")
-            .agg(
-                F.min("range_start").alias("range_start"),
-                F.max(earlier).alias("earlier_attempts"),
-                F.lit(False).alias("follow_links"),
-            )
-        )
-        return requests.where(~F.col("follow_links")).unionByName(pages, allowMissingColumns=True)
+        super().__init__()
+        self.recorded = recorded
 
+    def commits(self, provider: "Provider", n_requests: int) -> int:
+        return min(n_requests, 1)
 
-def _recorded_reply(url: str, attempt: int, request: Mapping[str, Any]) -> Reply:
-    for recorded in request["recorded"] or ():
-        if recorded["attempt"] == attempt:
-            return Reply(recorded["status"], recorded["body"])
-    return Reply(None, None)
+    def fetch(
+        self, provider: "Provider", requests: DataFrame, kinds: Collection[str] | None
+    ) -> DataFrame:
+        recorded = self.recorded.where(F.col("attempt").between(1, provider.attempts))
+        if kinds is not None:
+            recorded = recorded.where(F.col("kind").isin(list(kinds)))
+        wanted = requests.drop("bound")
+        if paged := _paged(kinds):
+            scan = PagedScan(requests.where(F.col("kind").isin(paged)), recorded, paged)
+            wanted = wanted.unionByName(scan.visited().select(*wanted.columns))
+        answering = F.min(F.when(is_answer(), F.col("attempt"))).alias("answering")
+        last = F.coalesce("answering", F.lit(provider.attempts))
+        replies = recorded.select("url", F.col("attempt").alias("try_no"), "status", "body")
+        return (
+            one_per_key(wanted, ["url"], prefer="range_start")
+            .join(recorded.groupBy("url").agg(answering), "url", "left")
+            .withColumn("try_no", F.explode(F.sequence(F.lit(1), last)))
+            .join(replies, ["url", "try_no"], "left")
+            .withColumn("fetched_at", F.current_timestamp())
+            .withColumn("answered", F.col("try_no").eqNullSafe(F.col("answering")))
+            .select(*StructType.fromDDL(_TRIES).names)
+        )
 
 
 @dataclass(frozen=True)
@@ -100,13 +142,15 @@ class Provider:
     """Where requests go, and how hard they may press.
 
     ``concurrency`` counts the requests in flight over the whole cluster, and each waits ``pause``
-    seconds first. So at most ``concurrency / pause`` are sent per second.
+    seconds first. So at most ``concurrency / pause`` are sent per second. Answers are committed
+    every ``requests_per_commit``, by default about every ten minutes.
     """
 
     address: str = ""
     concurrency: int = 1
     pause: float = 1.0
     attempts: int = 5
+    requests_per_commit: int | None = None
     transport: Transport = Transport()
 
     def __post_init__(self) -> None:
@@ -115,107 +159,97 @@ class Provider:
 
     @classmethod
     def replaying(cls, recorded: DataFrame) -> Self:
-        """A provider that answers from recorded traffic, without pauses and on every core."""
-        cores = recorded.sparkSession.sparkContext.defaultParallelism
-        return cls(concurrency=cores, pause=0.0, transport=Replay(recorded))
+        """A provider that answers from recorded traffic."""
+        return cls(transport=Replay(recorded))
 
     def with_settings(self, **settings: Any) -> Self:
         """A copy with those of the settings that are not ``None``."""
         given = {name: value for name, value in settings.items() if value is not None}
         return replace(self, **given)
 
-    def fetch(self, requests: DataFrame, paged_kinds: Collection[str] = ()) -> DataFrame:
-        """One row per attempt. Every evaluation sends the requests, so write the result once."""
-        tasks = min(self.concurrency, requests.sparkSession.sparkContext.defaultParallelism)
-        schema = StructType.fromDDL(_LOG_SCHEMA)
-        client = Client(
-            address=self.address.rstrip("/"),
-            send=self.transport.send,
-            lanes=self.concurrency // tasks,
-            pause=self.pause,
-            attempts=self.attempts,
-            log_schema=to_arrow_schema(schema),
-        )
-        requests = requests.withColumn("follow_links", F.col("kind").isin(list(paged_kinds)))
-        if "earlier_attempts" not in requests.columns:
-            requests = requests.withColumn("earlier_attempts", F.lit(0))
-        prepared = self.transport.prepare(requests, paged_kinds)
-        return prepared.repartition(tasks, "url").mapInArrow(client, schema)
+    def fetch(self, requests: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
+        """One row per attempt. Every evaluation may send the requests, so write the result once.
+
+        Links are followed for the paged ones among ``kinds``, which lists the kinds in
+        ``requests``. Without it every URL is fetched as a single document.
+        """
+        return self.transport.fetch(self, requests, kinds)
 
 
 class ResponseLog:
-    """The ``api_responses`` table of a landing folder. It only ever grows."""
+    """The ``api_responses`` table of a landing folder, with a folder per range. It only grows."""
 
     def __init__(self, spark: SparkSession, landing: str):
-        self._spark = spark
-        self._path = API_RESPONSES.path(landing)
+        self._spark, self._landing = spark, landing
 
     def read(
-        self, kinds: Collection[str] | None = None, ranges: DataFrame | None = None
+        self, kinds: Collection[str] | None = None, ranges: Collection[str] | None = None
     ) -> DataFrame:
         """The landed attempts: all, or those of some kinds and made for some ranges."""
-        attempts = read_table(self._spark, self._path, _LOG_SCHEMA)
-        if kinds is not None:
-            attempts = attempts.where(F.col("kind").isin(list(kinds)))
-        return attempts if ranges is None else restrict_to(attempts, ranges, "range_start")
+        if not files.exists(self._spark, _LOG.path(self._landing)):
+            return empty_table(self._spark, _LOG.schema)
+        attempts = _LOG.read(self._spark, self._landing, ranges)
+        if ranges is not None:
+            attempts = attempts.where(F.col("range_start").isin(list(map(int, ranges))))
+        return attempts if kinds is None else attempts.where(F.col("kind").isin(list(kinds)))
 
     def land(
-        self, requests: DataFrame, provider: Provider, kinds: Collection[str] | None = None
+        self,
+        requests: DataFrame,
+        provider: Provider,
+        kinds: Collection[str] | None = None,
+        ranges: Collection[str] | None = None,
     ) -> None:
         """Fetch and log what has no answer yet. A scan that broke goes on at its missing page.
 
-        Links are followed for the paged ones among ``kinds``, which lists the kinds in
-        ``requests``. Without it every URL is fetched as a single document.
+        ``kinds`` is as for ``Provider.fetch``. Earlier answers are looked for only under
+        ``ranges``, if those are given.
         """
-        paged_kinds = [kind for kind in kinds or () if kind in ENVELOPES]
-        # The whole log is searched by URL alone. Bodies are read only in ranges with a hit.
-        planned = materialize(_with_history(requests, self.read(kinds)))
-        repeated = planned.where(F.col("earlier_attempts") > 0)
-        if not repeated.isEmpty():
-            landed = self.read(kinds, repeated)
-            unanswered = _unanswered(repeated.drop("earlier_attempts"), landed, paged_kinds)
-            planned = planned.where(F.col("earlier_attempts") == 0)
-            planned = planned.unionByName(_with_history(unanswered, landed))
-        appending(provider.fetch(planned, paged_kinds)).parquet(self._path)
-
-
-def _with_history(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Each URL once, with its ``earlier_attempts``. One that has some keeps their range."""
-    history = landed.groupBy("url").agg(
-        F.max("attempt").alias("earlier_attempts"), F.min("range_start").alias("logged_under")
-    )
+        with scratch_scope(self._spark):
+            requests = one_per_key(requests.dropna(subset="url"), ["url", "bound"], "range_start")
+            planned = materialize(requests)
+            landed = on_paths_of(self.read(kinds, ranges), planned)
+            is_repeat = not landed.isEmpty()
+            if is_repeat:
+                planned = materialize(_unanswered(planned, landed, _paged(kinds)))
+            commits = provider.transport.commits(provider, planned.count())
+            for commit in range(commits):
+                with scratch_scope(self._spark):
+                    share = planned.where(F.pmod(F.hash("url"), commits) == commit)
+                    tries = provider.fetch(share, kinds).withColumn("attempt", F.col("try_no"))
+                    if is_repeat or (commit and _paged(kinds)):
+                        tries = _after_history(materialize(tries), self.read(kinds, ranges))
+                    writer = appending(tries.withColumn(_LOG.partition, F.col("range_start")))
+                    writer.parquet(_LOG.path(self._landing), partitionBy=_LOG.partition)
+
+
+def _after_history(tries: DataFrame, landed: DataFrame) -> DataFrame:
+    """Number attempts on from the landed ones, and leave out those of URLs that have an answer."""
+    history = landed.join(tries, "url", "left_semi").groupBy("url")
+    history = history.agg(F.max("attempt").alias("earlier"), F.count_if("answered").alias("answers"))
     return (
-        one_per_key(requests, ["url"], prefer="range_start")
-        .join(history, "url", "left")
-        .withColumn("range_start", F.coalesce("logged_under", "range_start"))
-        .drop("logged_under")
-        .fillna(0, "earlier_attempts")
+        tries.join(history, "url", "left")
+        .where(or_zero("answers") == 0)
+        .withColumn("attempt", or_zero("earlier") + F.col("try_no"))
+        .select(*tries.columns)
     )
 
 
 def _unanswered(requests: DataFrame, landed: DataFrame, paged_kinds: list[str]) -> DataFrame:
     """The documents without an answer, and for each broken scan a request for its missing page."""
     is_paged = F.col("kind").isin(paged_kinds)
-    documents = requests.where(~is_paged).join(landed.where(is_answer()), "url", "left_anti")
+    documents = requests.where(~is_paged).join(landed.where("answered"), "url", "left_anti")
     if not paged_kinds:
         return documents
     broken = PagedScan(requests.where(is_paged), landed, paged_kinds).broken()
-    return documents.unionByName(broken.select(*documents.columns))
+    return documents.unionByName(broken.select(*documents.columns).distinct())
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:
     """Whether each URL ``succeeded``, after how many ``attempts``, and with what ``status``.
 
-    Only numbers are aggregated, so the bodies are checked where they lie and never shuffled.
+    These describe its latest fetch, whose last ``attempt`` is given too. No body is read.
     """
-    first_success = F.min(F.when(F.col("succeeded"), F.col("attempt")))
-    last_status = F.max_by("status", "attempt")
-    return (
-        attempts.withColumn("succeeded", is_answer())
-        .groupBy("url", "kind", "range_start")
-        .agg(
-            first_success.isNotNull().alias("succeeded"),
-            F.coalesce(first_success, F.max("attempt")).alias("attempts"),
-            F.when(first_success.isNull(), last_status).otherwise(200).alias("status"),
-        )
-    )
+    last = F.max(F.struct("attempt", "answered", "try_no", "status", "range_start")).alias("last")
+    latest = attempts.groupBy("url", "kind").agg(last).select("url", "kind", "last.*")
+    return latest.withColumnsRenamed({"answered": "succeeded", "try_no": "attempts"})

@@ -45,15 +45,15 @@ def _release_due(
 
 
 def _append_tables(
-    ranged: DataFrame, folder: str, **tables: tuple[DataFrame, Sequence[str]]
+    spark: SparkSession, ranges: set[str], folder: str, **tables: tuple[DataFrame, Sequence[str]]
 ) -> None:
-    """Add to each table the rows it lacks, by key. All of them lie in the ranges of ``ranged``."""
-    if ranges := partition_values(ranged):
+    """Add to each table the rows it lacks, by key. All of them lie in ``ranges``."""
+    if ranges:
         steps = (
             partial(append_missing, rows, f"{folder}/{name}", key, ranges)
             for name, (rows, key) in tables.items()
         )
-        run_together(ranged.sparkSession, *steps)
+        run_together(spark, *steps)
 
 
 def stream_ranges(
@@ -69,9 +69,11 @@ def stream_ranges(
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         blocks = hedera.block_table(_release_due(HEDERA, "number", batch, batch_no, folder))
-        transactions = landed.HBAR_TRANSACTIONS.read(batch.sparkSession, source)
+        ranges = partition_values(blocks)
+        transactions = landed.HBAR_TRANSACTIONS.read(batch.sparkSession, source, ranges)
         _append_tables(
-            blocks,
+            batch.sparkSession,
+            ranges,
             folder,
             blocks=(blocks, hedera.BLOCK_ORDER),
             transactions=(hedera.transaction_table(transactions, blocks), hedera.CONSENSUS_ORDER),
@@ -95,14 +97,16 @@ def stream_stellar_ranges(
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         ledgers = stellar.ledger_table(_release_due(STELLAR, "sequence", batch, batch_no, folder))
+        ranges = partition_values(ledgers)
         transactions = stellar.transaction_table(
-            landed.XLM_TRANSACTIONS.read(batch.sparkSession, source), ledgers, corrected
+            landed.XLM_TRANSACTIONS.read(batch.sparkSession, source, ranges), ledgers, corrected
         )
         operations = stellar.operation_table(
-            landed.XLM_OPERATIONS.read(batch.sparkSession, source), ledgers, corrected
+            landed.XLM_OPERATIONS.read(batch.sparkSession, source, ranges), ledgers, corrected
         )
         _append_tables(
-            ledgers,
+            batch.sparkSession,
+            ranges,
             folder,
             ledgers=(ledgers, stellar.LEDGER_ORDER),
             transactions=(transactions, stellar.TOKEN_ORDER),
@@ -135,7 +139,8 @@ def stream_stellar_trades(
     trades = stellar.typed_trades(landed.XLM_TRADES.stream(spark, source, files_per_batch))
 
     def publish(batch: DataFrame, _: int) -> None:
-        _append_tables(batch, folder, trades=(stellar.distinct_trades(batch), stellar.TRADE_ORDER))
+        distinct = stellar.distinct_trades(batch), stellar.TRADE_ORDER
+        _append_tables(batch.sparkSession, partition_values(batch), folder, trades=distinct)
 
     run_stream(trades.where(F.col(RANGE) == STELLAR.range_start("ledger")), publish, folder, every)
     return read_table(spark, f"{folder}/trades", _STORED_TRADE)

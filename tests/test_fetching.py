@@ -3,11 +3,11 @@
 The providers and all that they answer are made up for the tests. No network is used.
 """
 
-import io
 import json
 import sys
+import threading
 from pathlib import Path
-from urllib.error import HTTPError
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from ledgermill.plans.hedera.details import hedera_contracts
 from ledgermill.plans.hedera.lookups import FETCHED_CONTRACT_STATES
 from ledgermill.plans.stellar.ingest import stellar_trades
 from ledgermill.plans.storage.heights import height_ranges
+from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.reports import IncompleteRunError
 from ledgermill.sources import client, landed
 from ledgermill.sources.client import Client, Reply
@@ -28,7 +29,7 @@ from ledgermill.sources.responses import is_answer, open_pages
 from ledgermill.sources.rest import Provider, ResponseLog, Transport, outcomes
 from tests import samples
 from tests.samples import STRIDE, compact, response, stellar_page
-from tests.support import frame, tuples
+from tests.support import Stopped, frame, stop, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
@@ -73,11 +74,11 @@ def stellar_node(url, attempt, request):
 
 
 def hedera_node(url, attempt, request):
-    """Block 1 creates a contract and calls it. The call's proof fails five times, then comes."""
+    """Block 1 creates a contract and calls it."""
     path, query = urlsplit(url).path.removeprefix("/api/v1/"), parse_qs(urlsplit(url).query)
     create = samples.hbar(samples.moment(1), "CONTRACTCREATEINSTANCE", "C", max_fee="9")
     call = samples.hbar(samples.moment(1, 1), "CONTRACTCALL", "C", transaction_id="call")
-    match path.split("/"):
+    match path.rstrip("/").split("/"):
         case ["blocks"]:
             body = {"blocks": [samples.block(7199)]}
         case ["blocks", number]:
@@ -86,8 +87,6 @@ def hedera_node(url, attempt, request):
             body = {"transactions": [call], "links": {"next": None}}
         case ["transactions"] if f"gte:{samples.moment(1)}" in query["timestamp"]:
             body = {"transactions": [create], "links": {"next": "/api/v1/transactions?after=1"}}
-        case ["transactions", "call", "stateproof"] if attempt <= 5:
-            return Reply(200, '{"version":')
         case ["contracts", contract]:
             body = {"contract_id": contract, "timestamp": {"from": samples.moment(1), "to": None}}
         case ["contracts", _, "state"]:
@@ -99,6 +98,11 @@ def hedera_node(url, attempt, request):
     return Reply(200, compact(body))
 
 
+def failing(node, part, reply=Reply(503, None)):
+    """A node that gives ``reply`` for every URL with ``part`` in it."""
+    return lambda url, *rest: reply if part in url else node(url, *rest)
+
+
 def test_height_ranges_stay_a_range_behind_the_head(spark):
     assert tuples(height_ranges(spark, STELLAR, head=2161)) == [(2, 2, 721), (722, 722, 1441)]
     assert tuples(height_ranges(spark, HEDERA, 10**6, 3600, 3600)) == [(3600, 3600, 7199)]
@@ -117,7 +121,7 @@ def test_a_lane_pauses_before_each_attempt_and_again_after_a_failure(monkeypatch
 
     monkeypatch.setattr(client.time, "sleep", events.append)
     fetch = Client(ADDRESS, send, 1, 1.5, 5, pa.schema([("status", pa.int32())]))
-    request = {"url": "/x", "kind": "block", "earlier_attempts": 0}
+    request = {"url": "/x", "kind": "block"}
     (log,) = fetch(iter([pa.RecordBatch.from_pylist([request])]))
     assert log["status"].to_pylist() == [None, 404, 200, 200]
     failures = [event for number in (1, 2, 3) for event in (1.5, f"attempt {number}", 1.5)]
@@ -132,22 +136,79 @@ def test_a_link_cannot_lead_to_another_host():
         return Reply(200, compact({"actions": [], "links": {"next": "@elsewhere.example/x"}}))
 
     fetch = Client(ADDRESS, send, 1, 0, 2, pa.schema([("status", pa.int32())]))
-    request = {"url": "/x", "kind": "actions", "earlier_attempts": 0, "follow_links": True}
+    request = {"url": "/x", "kind": "actions", "follow_links": True}
     log = pa.Table.from_batches(fetch(iter([pa.RecordBatch.from_pylist([request])])))
     assert (asked, log["status"].to_pylist()) == ([f"{ADDRESS}/x"], [200, None, None])
 
 
 @pytest.mark.parametrize("status", [200, 401, 404, 502, 503])
 def test_http_returns_the_status_and_body_of_any_response(monkeypatch, status):
-    def urlopen(url, timeout):
-        if status != 200:
-            raise HTTPError(url, status, "", {}, io.BytesIO("é".encode()))
-        reply = io.BytesIO("é".encode())
-        reply.status = status
-        return reply
+    connect = Mock()
+    connect.return_value.getresponse.return_value = Mock(status=status, read="é".encode)
+    monkeypatch.setattr(client, "HTTPSConnection", connect)
+    assert client.Connections().get(f"{ADDRESS}/a?b", 1, {}) == (status, "é")
+    assert connect.return_value.request.call_args.args == ("GET", "/a?b")
+
+
+def test_a_lane_keeps_its_connection_until_it_breaks(monkeypatch):
+    connect, answer = Mock(), Mock(status=200, read="{}".encode)
+    connect.return_value.getresponse.side_effect = [answer, answer, ConnectionResetError(), answer]
+    monkeypatch.setattr(client, "HTTPSConnection", connect)
+    fetch = Client(ADDRESS, None, 1, 0, 5, pa.schema([("status", pa.int32())]))
+    (log,) = fetch(iter([pa.RecordBatch.from_pylist([{"url": "/x", "kind": "block"}] * 3)]))
+    assert log["status"].to_pylist() == [200, 200, None, 200]
+    assert connect.call_count == connect.return_value.close.call_count == 2
 
-    monkeypatch.setattr(client, "urlopen", urlopen)
-    assert client.http_get(ADDRESS, 1, {}) == (status, "é")
+
+def test_every_lane_of_the_budget_is_used(spark):
+    def name_lane(*_):
+        return Reply(200, compact({"lane": [TaskContext.get().partitionId(), threading.get_ident()]}))
+
+    requests = frame(spark, REQUESTS, [(f"/{n}", "block", None, None) for n in range(70)])
+    attempts = provider_of(name_lane, concurrency=7, pause=0.05).fetch(requests)
+    assert len(set(tuples(attempts, "body"))) == 7
+
+
+def test_a_stopped_fetch_keeps_what_it_had_committed(spark, output):
+    class Stopping(Transport):
+        def fetch(self, *arguments):
+            return super().fetch(*arguments) if log.read().isEmpty() else stop()
+
+    log = ResponseLog(spark, output)
+    requests = frame(spark, REQUESTS, [(f"/{n}", "block", 0, None) for n in range(20)])
+    provider = provider_of(lambda *_: Reply(200, '{"run":2}'), requests_per_commit=10)
+    with pytest.raises(Stopped):
+        log.land(requests, provider.with_settings(transport=Stopping(lambda *_: Reply(200, "{}"))))
+    committed = tuples(log.read(), "url", "body")
+    log.land(requests, provider)
+    assert 0 < len(committed) < 20 == log.read().count()
+    assert set(committed) < set(tuples(log.read(), "url", "body"))
+
+
+def test_a_replay_logs_what_the_same_answers_would_give_live(spark):
+    first, second, other = (samples.actions_url("t", after) for after in (None, 0, 1))
+    # The cut-off body is made up for the test.
+    recorded = [
+        response(first, "actions", '{"actions":', attempt=1),
+        samples.actions_page(first, [0], second, attempt=3),
+        samples.actions_page(first, [9], None, attempt=4),
+        samples.actions_page(other, [2], second),
+        samples.actions_page(second, [1], first),
+        response("/gone", "block", {}, attempt=5, status=404),
+    ]
+    replies = {(row["url"], row["attempt"]): Reply(row["status"], row["body"]) for row in recorded}
+
+    def node(url, attempt, request):
+        return replies.get((url.removeprefix(ADDRESS), attempt), Reply(None, None))
+
+    urls = [(first, "actions"), (other, "actions"), ("/gone", "block"), ("/unknown", "block")]
+    requests = frame(spark, REQUESTS, [(*url, 0, None) for url in urls])
+    recording = frame(spark, landed.API_RESPONSES.schema, (row.values() for row in recorded))
+    replayed, sent = (
+        tuples(provider.fetch(requests, ["actions", "block"]).drop("fetched_at"))
+        for provider in (Provider.replaying(recording), provider_of(node))
+    )
+    assert replayed == sent and len(sent) == 15
 
 
 def test_the_request_budget_holds_across_tasks(spark, output):
@@ -183,17 +244,14 @@ def test_fetching_and_reading_stop_at_the_same_page(
 
 
 def test_a_broken_scan_goes_on_at_its_missing_page(spark, output):
-    def flaky(url, attempt, request):
-        if f"cursor={202 * STRIDE}" in url and attempt <= 5:
-            return Reply(503, None)
-        return stellar_node(url, attempt, request)
-
+    flaky = failing(stellar_node, f"cursor={202 * STRIDE}")
     log = ResponseLog(spark, output)
     requests = frame(spark, REQUESTS, [(f"/ledgers?cursor={2 * STRIDE}", "ledgers", 2, 500)])
     log.land(requests, provider_of(flaky), ["ledgers"])
     assert tuples(outcomes(log.read()), "attempts", "succeeded") == [(1, True), (5, False)]
-    log.land(requests, provider_of(flaky), ["ledgers"])
-    assert tuples(outcomes(log.read()).where("succeeded"), "attempts") == [(1,), (1,), (6,)]
+    log.land(requests, provider_of(stellar_node), ["ledgers"])
+    answered = outcomes(log.read()).where("succeeded")
+    assert tuples(answered, "attempt", "attempts") == [(1, 1), (1, 1), (6, 1)]
     assert log.read().count() == 8
 
 
@@ -220,8 +278,8 @@ def test_a_url_is_not_fetched_again_for_another_range(spark, output):
 def test_a_fetched_stellar_range_is_a_source_for_the_other_jobs(spark, output):
     settings = {"address": ADDRESS, "pause": 0, "transport": Transport(stellar_node)}
     summary = live.fetch_chain(spark, output, network="stellar", strict=True, **settings)
-    urls = dict(tuples(summary, "kind", "urls"))
-    assert (urls["ledger"], urls["ledgers"], urls["ledger_transactions"]) == (1, 4, 3)
+    urls = dict(tuples(summary.groupBy("kind").count()))
+    assert (urls["ledger"], urls["ledgers"], urls["transactions"]) == (1, 4, 3)
 
     ledgers = landed.XLM_LEDGERS.read(spark, output)
     assert tuples(ledgers, "sequence") == [(sequence,) for sequence in range(2, 722)]
@@ -236,12 +294,15 @@ def test_a_fetched_stellar_range_is_a_source_for_the_other_jobs(spark, output):
 
 def test_a_second_hedera_fetch_repeats_only_what_failed(spark, output):
     settings = {"address": ADDRESS, "pause": 0, "transport": Transport(hedera_node)}
+    no_proof = {"transport": Transport(failing(hedera_node, "call/stateproof", Reply(200, "{")))}
     with pytest.raises(IncompleteRunError):
-        live.fetch_chain(spark, output, network="hedera", strict=True, **settings)
+        live.fetch_chain(spark, output, network="hedera", strict=True, **settings | no_proof)
+    assert Manifest(spark, f"{output}/fetched/hedera").done().isEmpty()
     attempts = ResponseLog(spark, output).read().count()
-    live.fetch_chain(spark, output, network="hedera", strict=True, **settings)
-    assert ResponseLog(spark, output).read().count() == attempts + 1
-    assert live.fetch_chain(spark, output, network="hedera", **settings).isEmpty()
+    for _ in range(2):
+        live.fetch_chain(spark, output, network="hedera", strict=True, **settings)
+        assert ResponseLog(spark, output).read().count() == attempts + 1
+        assert tuples(Manifest(spark, f"{output}/fetched/hedera").done()) == [(0, 1)]
 
     assert landed.HBAR_BLOCKS.read(spark, output).count() == 3600
     assert tuples(landed.HBAR_TRANSACTIONS.read(spark, output), "max_fee") == [(None,), (9,)]
@@ -255,28 +316,27 @@ def test_a_second_hedera_fetch_repeats_only_what_failed(spark, output):
 
 
 def test_blocks_land_only_once_their_transactions_have(spark, output):
-    def flaky(url, attempt, request):
-        failing = url.endswith("after=1") and attempt <= 5
-        return Reply(502, None) if failing else hedera_node(url, attempt, request)
-
     spans = [(0, 1, 2), (3600, 3600, 3600)]
     spans = frame(spark, "range_start bigint, first_height bigint, last_height bigint", spans)
-    for expected in ([3600], [1, 2, 3600]):
-        live.fetch_hedera(spans, provider_of(flaky), output)
+    for node, expected in ((failing(hedera_node, "after=1"), [2, 3600]), (hedera_node, [1, 2, 3600])):
+        live.fetch_hedera(spans, provider_of(node), output)
         assert tuples(landed.HBAR_BLOCKS.read(spark, output), "number") == [(n,) for n in expected]
 
 
-def test_a_silent_provider_is_an_error(spark):
-    with pytest.raises(ConnectionError):
-        live.live_head(spark, HEDERA, provider_of(lambda *_: Reply(None, None)))
+def test_a_silent_provider_is_an_error(spark, output):
+    settings = {"address": ADDRESS, "pause": 0, "transport": Transport(lambda *_: Reply(None, None))}
+    with pytest.raises(IncompleteRunError):
+        live.fetch_chain(spark, output, network="hedera", strict=True, **settings)
 
 
 def test_lookups_are_landed_and_failures_reported(spark, land, output):
-    source = land(api_responses=[response("/a", "block", {}), response("/b", "block", "")])
+    source = land(api_responses=[response("/a", "block", {}), response("/b", "block", "", 5, 503)])
     with pytest.raises(IncompleteRunError):
         traffic.rest_lookup(spark, source, output, strict=True)
     report = spark.read.parquet(f"{output}/lookups/reports/failed_urls")
     assert tuples(report, "url", "attempts") == [("/b", 5)]
+    replayed = traffic.rest_lookup(spark, source, output)
+    assert tuples(replayed) == [("/a", True, 1, 200, "{}"), ("/b", False, 5, 503, None)]
 
     echo = Transport(lambda url, *_: Reply(200, json.dumps({"asked": url})))
     again = traffic.rest_lookup(spark, source, output, address=ADDRESS, transport=echo, pause=0)

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from ledgermill.chains import HEDERA, STELLAR
 from ledgermill.plans.api.batches import read_batches, union_batches
+from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.blocks import hedera_blocks
 from ledgermill.plans.hedera.ingest import hedera_ingest
 from ledgermill.plans.stellar.ingest import stellar_ingest, stellar_ledgers, stellar_trades
@@ -13,7 +15,9 @@ from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.reports import IncompleteRunError
 from ledgermill.sources.csv import read_nested_csv
 from ledgermill.sources.landed import HBAR_TOKENS, HBAR_TRANSACTIONS, XLM_OPERATIONS
+from ledgermill.workspace import run_together
 from tests.samples import (
+    actions_url,
     block,
     effects_page,
     effects_url,
@@ -22,6 +26,7 @@ from tests.samples import (
     message,
     moment,
     operation,
+    response,
     trade,
     xlm,
 )
@@ -95,6 +100,77 @@ def test_stellar_ingest_catches_up_as_the_head_moves(spark, land, output):
     assert tuples(incomplete, "ledger", "url") == [(n, effects_url(n)) for n in (722, 1441)]
 
 
+def stored_tables(spark, folder: str) -> dict[str, list[str]]:
+    tables = (path for path in Path(folder).iterdir() if path.name not in ("manifest", "reports"))
+    return {path.name: sorted(map(str, spark.read.parquet(str(path)).collect())) for path in tables}
+
+
+HEDERA_DELIVERIES = (
+    {
+        "hbar_blocks": [block(number) for number in (1, 3601, 7201, 14399)],
+        "hbar_transactions": [hbar(moment(s), "CONSENSUSSUBMITMESSAGE") for s in (1, 3601, 7202)],
+        "api_responses": [message(moment(3601), status=503)],
+    },
+    {"hbar_blocks": [block(1), block(7202)], "api_responses": [message(moment(3601), attempt=2)]},
+)
+STELLAR_DELIVERIES = (
+    {
+        "xlm_ledgers": [ledger(sequence) for sequence in (2, 722, 1442, 2881)],
+        "xlm_transactions": [xlm(2), xlm(1443)],
+    },
+    {
+        "xlm_ledgers": [ledger(2), ledger(1443)],
+        "api_responses": [effects_page(effects_url(722), [{"type": "late"}])],
+    },
+)
+
+
+@pytest.mark.parametrize(
+    ("job", "chain", "deliveries"),
+    [(hedera_ingest, HEDERA, HEDERA_DELIVERIES), (stellar_ingest, STELLAR, STELLAR_DELIVERIES)],
+    ids=["hedera", "stellar"],
+)
+def test_catching_up_redoes_just_the_ranges_with_a_late_answer_or_height(
+    spark, land, output, job, chain, deliveries
+):
+    first, second, third = (chain.first_height + n * chain.range_size for n in range(3))
+    job(spark, land(**deliveries[0]), output, skip_done=True)
+    untouched = {path for path in data_files(Path(output)) if f"range_start={first}" in path.parts}
+
+    source = land(**deliveries[1])
+    redone, _ = run_together(
+        spark,
+        lambda: job(spark, source, output, skip_done=True),
+        lambda: job(spark, source, f"{output}-fresh"),
+    )
+    assert set(tuples(redone, "range_start")) == {(second,), (third,)}
+    assert untouched < data_files(Path(output))
+    fresh = stored_tables(spark, f"{output}-fresh/{chain.slug}")
+    assert stored_tables(spark, f"{output}/{chain.slug}") == fresh
+
+
+def test_an_empty_stellar_table_lies_in_a_stellar_range(spark, land, output):
+    stellar_trades(spark, land(xlm_ledgers=[ledger(800)]), output)
+    assert {path.parent.name for path in data_files(Path(output, "stellar/trades"))} == {
+        "range_start=722"
+    }
+
+
+def test_details_keep_the_fields_that_nobody_declared(spark, land):
+    submit = hbar(moment(1), "CONSENSUSSUBMITMESSAGE")
+    call, extra = hbar(moment(2), "CONTRACTCALL", "C", transaction_id="t"), {"new": {"n": 1}}
+    source = land(
+        hbar_transactions=[submit, call],
+        api_responses=[
+            message(moment(1), body=extra),
+            response(actions_url("t"), "actions", {"actions": [extra]}),
+            response("/api/v1/transactions/t/stateproof", "stateproof", extra),
+        ],
+    )
+    for detail in (lookups.MESSAGES, lookups.CONTRACT_ACTIONS, lookups.STATE_PROOFS):
+        assert tuples(detail.serve_all(spark, source).found, "record") == [('{"new":{"n":1}}',)]
+
+
 def test_a_range_loses_its_trades_when_it_turns_out_unsound(spark, land, output):
     source = land(xlm_ledgers=[ledger(2)], xlm_trades=[trade(2, 0, fetched_for=2)])
     assert stellar_trades(spark, source, output).count() == 1

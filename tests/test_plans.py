@@ -5,12 +5,15 @@ import pytest
 from ledgermill.catalog import jobs
 from ledgermill.operators.keys import look_up
 from ledgermill.plans.hedera import lookups
-from ledgermill.plans.hedera.blocks import block_table, transaction_table
+from ledgermill.plans.hedera.blocks import block_table, block_times, transaction_table
 from ledgermill.plans.stellar import tables as stellar
+from ledgermill.plans.storage.bounds import text_spans
 from ledgermill.plans.xrp import build, models
 from ledgermill.session import default_setting
 from ledgermill.sources import landed
 from ledgermill.sources.responses import answered_pages, answers
+from tests.samples import STRIDE, block, ledger, moment
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -93,13 +96,54 @@ def test_the_records_of_a_scan_come_from_one_parse(spark, source, plan_of):
     assert plan_of(stellar.effect_table(scan)).count("StructField(records,") == 1
 
 
-def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, source, plan_of):
+def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, land, plan_of):
+    source = land(hbar_blocks=[block(1)], xlm_ledgers=[ledger(5)])
     blocks = block_table(landed.HBAR_BLOCKS.read(spark, source))
     ledgers = stellar.ledger_table(landed.XLM_LEDGERS.read(spark, source))
-    for rows in (
-        transaction_table(landed.HBAR_TRANSACTIONS.read(spark, source), blocks),
-        stellar.transaction_table(landed.XLM_TRANSACTIONS.read(spark, source), ledgers, False),
-    ):
+    pushed = {
+        f"consensus_timestamp,{moment(1)}": transaction_table(
+            landed.HBAR_TRANSACTIONS.read(spark, source), blocks
+        ),
+        "ledger,5": stellar.transaction_table(
+            landed.XLM_TRANSACTIONS.read(spark, source), ledgers, False
+        ),
+        f"paging_token,{5 * STRIDE}": stellar.operation_table(
+            landed.XLM_OPERATIONS.read(spark, source), ledgers, False
+        ),
+    }
+    for bound, rows in pushed.items():
         plan = plan_of(rows)
-        assert ">= Subquery" in plan
+        assert f"GreaterThanOrEqual({bound})" in plan
         assert "row_number(), 1, Partial" in plan
+
+
+@pytest.mark.parametrize(
+    ("detail", "bound"),
+    [
+        (lookups.CONTRACT_RESULTS, f"GreaterThanOrEqual(timestamp,{moment(1)})"),
+        (lookups.MESSAGES, f"GreaterThanOrEqual(url,/api/v1/topics/messages/{moment(1)})"),
+        (lookups.TOKENS, f"LessThanOrEqual(modified_timestamp,{moment(2)})"),
+    ],
+)
+def test_detail_sources_are_bounded_by_the_times_of_the_run(spark, source, plan_of, detail, bound):
+    assert bound in plan_of(detail.landed_for(spark, source, {"0"}, [(moment(1), moment(2))]))
+
+
+def test_an_old_and_a_new_block_leave_out_the_history_between_them(spark, land):
+    source = land(hbar_blocks=[block(1), block(3601), block(90_000)])
+    assert block_times(block_table(landed.HBAR_BLOCKS.read(spark, source))) == [
+        (moment(1), moment(3601, 999_999_999)),
+        (moment(90_000), moment(90_000, 999_999_999)),
+    ]
+
+
+def test_text_bounds_cover_numbers_of_every_length():
+    assert list(text_spans([(98, 1001)])) == [("98", "99"), ("100", "999"), ("1000", "1001")]
+
+
+def test_the_folders_of_other_ranges_are_not_read(spark, land):
+    source = land(hbar_blocks=[block(7200)])
+    for number in (0, 3600):
+        folder = f"{landed.HBAR_BLOCKS.path(source)}/range_start={number}"
+        spark.range(number, number + 1).toDF("number").write.parquet(folder)
+    assert tuples(landed.HBAR_BLOCKS.read(spark, source, {"3600"}), "number") == [(3600,), (7200,)]

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.sinks import upsert
+from ledgermill.sinks import runs, upsert
 from ledgermill.sinks.csv import export_ranges
 from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.ranges import append_missing, write_ranges
-from ledgermill.sinks.runs import SNAPSHOT_EVERY, RunTable
+from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import save_table
 from ledgermill.sources.csv import read_nested_csv
 from tests.odd_tables import AWKWARD_TEXTS
@@ -38,6 +38,20 @@ def test_a_hot_range_is_split_into_files_that_follow_each_other(spark, tmp_path)
     assert [n for part in parts for n in part] == list(range(5000))
 
 
+def test_a_write_computes_its_rows_once(spark, output):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = frame(spark, RANGED, [(0, 1), (10, 11)])
+    for writes in (1, 2):
+        write_ranges(rows.mapInArrow(counting, RANGED), output, ["n"], owned=rows)
+        assert computed.value == 2 * writes
+
+
 def test_an_empty_table_keeps_its_schema(spark, output):
     write_ranges(frame(spark, RANGED, []), output, ["n"])
     assert spark.read.parquet(output).columns == ["n", "range_start"]
@@ -87,13 +101,16 @@ def test_run_table_ignores_a_stopped_run_and_never_rewrites_a_finished_one(spark
     assert tuples(table.read(before=2)) == [("a", 1), ("b", 1)]
 
 
-def test_run_table_reads_nothing_before_its_latest_snapshot(spark, output):
-    table = RunTable(spark, output, "key string, value int", key="key")
+@pytest.mark.parametrize(("key", "earlier"), [("key", []), (None, [("b", 1)])])
+def test_run_table_reads_nothing_before_its_latest_snapshot(spark, output, monkeypatch, key, earlier):
+    monkeypatch.setattr(runs, "SNAPSHOT_EVERY", 2)
+    table = RunTable(spark, output, "key string, value int", key=key)
     table.write(1, frame(spark, table.schema, [("a", 1), ("b", 1)]))
-    table.write(SNAPSHOT_EVERY, frame(spark, table.schema, [("b", 2)]))
-    table.write(SNAPSHOT_EVERY + 1, frame(spark, table.schema, [("c", 3)]))
-    assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    table.write(7, frame(spark, table.schema, [("b", 2)]))
+    table.write(9, frame(spark, table.schema, [("c", 3)]))
+    assert tuples(table.read()) == [("a", 1), *earlier, ("b", 2), ("c", 3)]
     assert not any("run=1/" in path for path in table.read().inputFiles())
+    assert tuples(table.read(before=7)) == [("a", 1), ("b", 1)]
 
 
 def test_an_upsert_that_dies_after_clearing_a_partition_can_be_finished(spark, output, monkeypatch):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from ledgermill.operators import quality
 from ledgermill.operators.daily import date_spine, densify_daily
-from ledgermill.operators.keys import one_per_key, restrict_to
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.nested import (
     flatten_structs,
     unflatten_structs,
@@ -44,7 +44,7 @@ def test_rows_are_chosen_by_key(spark):
     rows = frame(spark, "key int, rank int", [(1, 2), (1, 1), (1, 1), (2, 5), (3, 0)])
     assert tuples(one_per_key(rows, ["key"], prefer="rank")) == [(1, 1), (2, 5), (3, 0)]
     keys = frame(spark, "key int", [(0,), (2,), (2,)])
-    assert tuples(restrict_to(rows, keys, "key")) == [(2, 5)]
+    assert tuples(look_up(rows, keys, ["key"], "left_semi")) == [(2, 5)]
 
 
 def test_date_spine_never_counts_backwards(spark):
