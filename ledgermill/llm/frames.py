@@ -26,6 +26,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def concatenated(parts: Column) -> Column:
+    """An array of byte strings as one. Casts between bytes and text leave the bytes as they are."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where the value is computed once however often it is mentioned."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

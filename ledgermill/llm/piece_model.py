@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ledgermill.llm.arrays import (
+    balanced_slices,
     binary_array,
     bounds_of,
     flat_bytes,
@@ -21,6 +22,7 @@ SPACE_MARK = "▁"
 
 _STRETCH_BYTES = 4 << 20
 _CALL_BYTES = 1 << 18
+_IDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,10 @@ class Decoder:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
+        parts = balanced_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([self._decode(lists[part]) for part in parts])
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
         ids, size = lists.flatten().fill_null(-1).to_numpy(), len(self._is_visible)
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown_id)

@@ -10,45 +10,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgermill.llm.arrays import balanced_slices, bounds_of, list_array, text_slices
-from ledgermill.llm.frames import ROW_KEY, row_key, store, utf8, with_looked_up
+from ledgermill.llm.arrays import flat_bytes, list_array, text_slices
+from ledgermill.llm.frames import ROW_KEY, concatenated, row_key, utf8, with_fields, with_looked_up
 from ledgermill.llm.piece_lattice import Chunk, Lattice, best_states
 from ledgermill.llm.piece_model import Decoder, PieceModel, WordEncoder
 from ledgermill.operators.keys import one_per_key
 
 _PLACE = (*ROW_KEY, "number")
-_PLACE_SCHEMA = "row_high bigint, row_low int, number bigint"
+# Without nulls to filter out, both readers of the chunks share one shuffle.
+_PLACE_SCHEMA = "row_high bigint not null, row_low int not null, number bigint not null"
 _BYTES_AT_ONCE = 4 << 20
-_IDS_AT_ONCE = 1 << 18
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, chunk_size: int = 16384) -> DataFrame:
-    """Add the ``ids`` of each ``text``: those of the library, without begin or end of text.
+    """Add the ``ids`` of each ``text``, and as ``round_trip`` whether they decode to it again.
 
-    Texts of more than ``chunk_size`` bytes are scanned in chunks of that many characters, once for
-    all their copies. The size does not change the result, except that a unigram model may choose
-    another of two equally good encodings. Every row gets its ids, repeated ones too. Null and empty
-    texts have none, and bytes that are not UTF-8 are read as replacement characters.
+    The ids are those of the library, without begin or end of text. Texts of more than
+    ``chunk_size`` bytes are scanned in chunks of that many characters, once for all their copies.
+    The size does not change the result, except that a unigram model may choose another of two
+    equally good encodings.
+
+    Every row gets its ids, repeated ones too. Null and empty texts have none, and bytes that are
+    not UTF-8 are read as replacement characters.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(WordEncoder(model).encode, batches)
+        encoder, decoder = WordEncoder(model), Decoder(model)
+        for texts in _in_slices(batches):
+            ids = encoder.encode(texts)
+            round_trip = pc.equal(decoder.decode(ids), texts)
+            yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
-    docs, is_long = docs.drop("ids"), F.octet_length(utf8("text")) > chunk_size
+    is_long = F.octet_length(utf8("text")) > chunk_size
     short, long = docs.where(~is_long), docs.where(is_long)
-    texts = long.select(*row_key("text"), utf8("text").alias("text"))
-    chunks = store(_with_matrices(_chunks(texts, model, chunk_size), model))
-    traced = _backtraced(chunks.drop("matrix").join(_states(chunks), list(_PLACE)), model)
-    in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"]
-    encoded = traced.groupBy(*ROW_KEY).agg(F.flatten(in_order).alias("ids"))
-    long = with_looked_up(long, row_key("text"), encoded, ROW_KEY)
-    short = short.withColumn("ids", encode.asNondeterministic()(utf8("text")))
-    return short.union(long.withColumn("ids", F.coalesce("ids", F.array())))
+    chunks = _chunks(long.select(*row_key("text"), utf8("text").alias("text")), model, chunk_size)
+    traced = _backtraced(chunks.join(_states(_matrices(chunks, model)), list(_PLACE)), model)
+    long = with_looked_up(long, row_key("text"), _assembled(traced, model), ROW_KEY)
+    # A long text has no chunks if normalization leaves nothing of it.
+    long = long.withColumn("ids", F.coalesce("ids", F.array())).fillna(False, "round_trip")
+    return with_fields(short, encode.asNondeterministic()(utf8("text"))).union(long)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -60,15 +66,21 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(model)
-        for lists in batches:
-            parts = balanced_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-            yield pa.concat_arrays([decoder.decode(lists[part]) for part in parts])
+        yield from map(Decoder(model).decode, batches)
 
     decoded = decode(F.col("ids").cast("array<int>")).cast("string")
     return rows.withColumn("decoded", F.make_valid_utf8(decoded))
 
 
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[part] for texts in batches for part in text_slices(texts, _BYTES_AT_ONCE))
+
+
+def _id_type(model: PieceModel) -> np.dtype:
+    """Ids cross the shuffle as bytes, in the narrowest type that holds them."""
+    return np.min_scalar_type(len(model.surfaces))
+
+
 def _chunks(texts: DataFrame, model: PieceModel, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, processor = Lattice(model), SentencePieceProcessor(model_proto=model.file)
@@ -91,14 +103,14 @@ def _chunks_of(batch: pa.RecordBatch) -> Iterator[Chunk]:
         yield Chunk(*(field.as_py() for field in fields))
 
 
-def _with_matrices(chunks: DataFrame, model: PieceModel) -> DataFrame:
+def _matrices(chunks: DataFrame, model: PieceModel) -> DataFrame:
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(model)
         for batch in batches:
             matrices = [lattice.transfer(chunk).tolist() for chunk in _chunks_of(batch)]
-            yield batch.append_column("matrix", pa.array(matrices))
+            yield batch.select(_PLACE).append_column("matrix", pa.array(matrices))
 
-    return chunks.mapInArrow(transfer, f"{chunks.schema.toDDL()}, matrix array<array<double>>")
+    return chunks.mapInArrow(transfer, f"{_PLACE_SCHEMA}, matrix array<array<double>>")
 
 
 def _states(chunks: DataFrame) -> DataFrame:
@@ -122,8 +134,25 @@ def _backtraced(chunks: DataFrame, model: PieceModel) -> DataFrame:
                 ends = rows["entry"].to_pylist(), rows["exit"].to_pylist()
                 heads, words, tails = zip(*map(lattice.backtrace, _chunks_of(rows), *ends), strict=True)
                 middles = (ids.values.to_numpy() for ids in encoder.encode(pa.array(words)))
-                ids = [np.concatenate(parts) for parts in zip(heads, middles, tails, strict=True)]
-                lists = list_array(np.concatenate(ids).astype(np.int32), bounds_of([*map(len, ids)]))
-                yield rows.select(_PLACE).append_column("ids", lists)
+                ids = map(np.concatenate, zip(heads, middles, tails, strict=True))
+                packed = pa.array([own.astype(_id_type(model)).tobytes() for own in ids])
+                yield rows.select(_PLACE).append_column("packed", packed)
+
+    return chunks.mapInArrow(backtrace, f"{_PLACE_SCHEMA}, packed binary")
+
+
+def _assembled(traced: DataFrame, model: PieceModel) -> DataFrame:
+    """The ids of each text. They make the round trip if they decode to a text with the same key."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder, id_type = Decoder(model), _id_type(model)
+        for data, bounds in map(flat_bytes, _in_slices(batches)):
+            ids = list_array(data.view(id_type).astype(np.int32), bounds // id_type.itemsize)
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
-    return chunks.mapInArrow(backtrace, f"{_PLACE_SCHEMA}, ids array<int>")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "packed")))["packed"]
+    texts = traced.groupBy(*ROW_KEY).agg(concatenated(in_order).alias("packed"))
+    texts = with_fields(texts, unpack.asNondeterministic()("packed"))
+    round_trip = F.struct(*row_key("decoded")) == F.struct(*ROW_KEY)
+    return texts.select(*ROW_KEY, "ids", round_trip.alias("round_trip"))

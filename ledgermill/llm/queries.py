@@ -136,11 +136,6 @@ def document_pieces(spark: SparkSession, source: str, tokenizer: str = PIECE_MOD
 
 def round_tripped(docs: DataFrame, tokenizer: str = PIECE_MODEL) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` of each row. Null counts as empty."""
-    model = load_piece_model(tokenizer)
-    digested = docs.select("doc_id", "text", F.xxhash64(utf8("text")).alias("digest"))
-    return decode_pieces(encode_pieces(digested, model), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64(utf8("decoded")) == F.col("digest")).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs, load_piece_model(tokenizer))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")

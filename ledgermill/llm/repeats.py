@@ -35,7 +35,7 @@ from ledgermill.llm.arrays import (
     run_heads,
     text_slices,
 )
-from ledgermill.llm.frames import ROW_KEY, let, row_key, store, utf8, with_looked_up
+from ledgermill.llm.frames import ROW_KEY, concatenated, let, row_key, store, utf8, with_looked_up
 from ledgermill.llm.induced_sorting import sorted_suffixes
 from ledgermill.llm.spill import Spill, SpillQueue, Tape
 from ledgermill.operators.keys import look_up, one_per_key
@@ -265,5 +265,4 @@ def _without(text: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
 
-    # Casts between bytes and strings leave the bytes as they are.
-    return F.array_join(let(text, gaps).cast("array<string>"), "").cast("binary")
+    return concatenated(let(text, gaps))

@@ -1,6 +1,7 @@
 """The chunked scan gives the library's ids, and decoding gives the text back."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -76,9 +77,17 @@ def test_short_and_long_texts_on_spark(spark, model):
     rows, expected = in_order(result), library(model).encode([text or "" for text in texts])
     assert [row["ids"] for row in rows] == expected
     assert [row["decoded"] for row in rows] == [(text or "").replace("▁", " ") for text in texts]
+    assert [row["round_trip"] for row in rows] == ["▁" not in (text or "") for text in texts]
     assert_clashes_survive(result)
 
 
+def test_the_chunks_are_shuffled_once(spark, model, capsys):
+    encoded = encode_pieces(documents(spark, [prose(1, 100)]), model, chunk_size=97)
+    encoded.collect()
+    encoded.explain()
+    assert re.search(r"ReusedExchange \[[^\]]*stop", capsys.readouterr().out)
+
+
 def test_any_ids_decode_as_in_the_library(spark, model):
     lists = [[], [1, 415, 2], [0, 415], [259, 264], [35, 415], [1, 2], [200, 415]]
     rows = frame(spark, "doc_id int, ids array<int>", enumerate([*lists, None, [None, 10**6]]))
