@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.operators.keys import look_up
 from ledgermill.session import default_setting
-from ledgermill.workspace import materialize
+from ledgermill.sinks.tables import write_table
+from ledgermill.workspace import scratch_folder
 
 ROW_KEY = ("row_high", "row_low")
 
@@ -61,17 +62,17 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_looked_up(
-    rows: DataFrame, key: Sequence[Column], table: DataFrame, on: Sequence[str]
+    rows: DataFrame, key: Sequence[Column], table: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Add the other columns of ``table`` where its columns ``on`` equal ``key``, else nulls."""
+    """Join ``table`` where its columns ``on`` equal ``key``, and add its other columns."""
     added = [name for name in table.columns if name not in on]
     names = [free_name(rows, f"key_{index}") for index in range(len(on))]
     keyed = rows.select("*", *map(Column.alias, key, names)).drop(*added)
     side = table.select(*on, *added).toDF(*names, *added)
-    return look_up(keyed, side, names, "left").drop(*names)
+    return look_up(keyed, side, names, how).drop(*names)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a scratch table, and free the shuffle files that led to it."""
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` into a scratch folder, and free the shuffle files that led to them."""
     with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows)
+        return write_table(rows, f"{folder or scratch_folder(rows.sparkSession)}/rows")

@@ -151,9 +151,23 @@ def identify_languages(
     A text without letters, null included, or unlike every language of the model is ``und``. Ties go
     to the language that sorts first.
     """
-    nothing = F.lit(None).cast("string")
-    host = F.coalesce(nothing if host is None else host, F.lit(""))
-    key = row_key(*identity, host)
+    key = row_key(*identity, _or_empty(host))
+    return with_looked_up(rows, key, _judged(rows, model, key, text, host, declared), ROW_KEY)
+
+
+def _or_empty(value: Column | None) -> Column:
+    return F.lit("") if value is None else F.coalesce(value, F.lit(""))
+
+
+def _judged(
+    rows: DataFrame,
+    model: LanguageModel,
+    key: list[Column],
+    text: Column | None = None,
+    host: Column | None = None,
+    declared: Column | None = None,
+) -> DataFrame:
+    """The answer for each key. Texts are scored where they lie, and only their scores move."""
     weights = rows.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("array<double>")
@@ -162,13 +176,13 @@ def identify_languages(
 
     evidence = rows.select(
         *key,
-        host.alias("host"),
-        (nothing if declared is None else declared).alias("declared"),
+        _or_empty(host).alias("host"),
+        _or_empty(declared).alias("declared"),
         likelihoods(utf8("text" if text is None else text)).alias("text"),
     )
     evidence = store(one_per_key(evidence, ROW_KEY))
     classes = [*model.languages, UNDETERMINED]
-    return with_looked_up(rows, key, _fuse(_with_priors(evidence, len(classes)), classes), ROW_KEY)
+    return _fuse(_with_priors(evidence, len(classes)), classes)
 
 
 def identify_page_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -191,20 +205,11 @@ def keep_languages(
     """
     if not model.languages:
         return docs
-    source = (F.lit("") if host is None else host).alias("source")
-    wrapped = docs.select("doc_id", "text", source, F.struct(*_other_columns(docs)).alias("others"))
-    judged = identify_languages(wrapped, model, host=F.col("source"))
+    key = row_key("doc_id", "text", _or_empty(host))
     accepted = F.col("language").isin(list(model.languages if wanted is None else wanted))
-    kept = judged.where(accepted & (F.col("confidence") >= min_confidence))
-    return kept.select("text", "others.*").select(*map(_quoted, docs.columns))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _other_columns(docs: DataFrame) -> list[str]:
-    return [_quoted(name) for name in docs.columns if name != "text"]
+    accepted &= F.col("confidence") >= min_confidence
+    rejected = store(_judged(docs, model, key, host=host).where(~accepted).select(*ROW_KEY))
+    return with_looked_up(docs, key, rejected, ROW_KEY, "left_anti")
 
 
 def _with_priors(evidence: DataFrame, n_classes: int) -> DataFrame:

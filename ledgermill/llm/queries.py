@@ -16,7 +16,7 @@ from ledgermill.llm.piece_model import load_piece_model
 from ledgermill.llm.pieces import decode_pieces, encode_pieces
 from ledgermill.llm.pseudonyms import pseudonymize
 from ledgermill.llm.repeats import remove_repeats
-from ledgermill.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES
+from ledgermill.llm.tables import DOCUMENTS, PAGES, read_benchmark, read_embeddings
 from ledgermill.llm.token_counts import count_tokens
 from ledgermill.llm.url_filter import Rule, count_words, judge_urls
 
@@ -79,7 +79,7 @@ def page_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner product."""
-    vectors = EMBEDDINGS.read(spark, source)
+    vectors = read_embeddings(spark, source)
     return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
@@ -107,7 +107,7 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, and which items."""
-    found = find_benchmark_matches(DOCUMENTS.read(spark, source), BENCHMARK.read(spark, source))
+    found = find_benchmark_matches(DOCUMENTS.read(spark, source), read_benchmark(spark, source))
     items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches")["item_id"])))
     return found.select(
         "doc_id",

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgermill import files
 from ledgermill.functions.columns import or_zero
 from ledgermill.llm.arrays import (
     flat_bytes,
@@ -86,11 +87,12 @@ def remove_repeats(
             break
         slack //= _SLACK_DIVISOR
 
-    new_spill = partial(Spill, scratch_folder(docs.sparkSession), memory_bytes)
+    # With its scheme, the folder cannot be mistaken for a local one inside a task.
+    (folder,) = files.matching(docs.sparkSession, scratch_folder(docs.sparkSession))
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pages in groupby(_shard_pages(batches, shard_bytes), lambda numbered: numbered[0]):
-            with new_spill() as spill:
+            with Spill(folder, memory_bytes) as spill:
                 yield from _repeats_in_shard((page for _, page in pages), min_bytes, spill)
 
     by_anchor = reduce(DataFrame.union, open_segments).repartition("anchor")

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import Any, Self
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ class Spill:
 
     @cached_property
     def _store(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self._folder.replace("s3a://", "s3://", 1))
+        return FileSystem.from_uri(quote(self._folder.replace("s3a://", "s3://", 1), safe=":/@"))
 
     def write(self, pages: Iterable[pa.Table]) -> str:
         """Store one or more pages in a new file, and return its path."""

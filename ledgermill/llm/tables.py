@@ -1,10 +1,20 @@
 """The corpus tables of a source folder."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from ledgermill.sources.landed import LandedTable
 
 DOCUMENTS = LandedTable(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )
 PAGES = LandedTable("pages", "page_id bigint, url string, html string")
-EMBEDDINGS = LandedTable("embeddings", "vec_id bigint, embedding array<float>")
-BENCHMARK = LandedTable("benchmark", "item_id bigint, text string")
+
+
+def read_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """``vec_id`` and ``embedding``, in the precision in which it was stored."""
+    return spark.read.parquet(f"{source}/embeddings.parquet").select("vec_id", "embedding")
+
+
+def read_benchmark(spark: SparkSession, source: str) -> DataFrame:
+    """``item_id``, be it a number or text, and ``text``."""
+    return spark.read.parquet(f"{source}/benchmark.parquet").select("item_id", "text")

@@ -8,7 +8,7 @@ import corpus_pipeline
 from ledgermill.llm.piece_model import load_piece_model
 from ledgermill.llm.pieces import decode_pieces
 from ledgermill.llm.queries import PIECE_MODEL
-from ledgermill.llm.tables import BENCHMARK, DOCUMENTS
+from ledgermill.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, with_clashes
 from tests.support import frame, tuples
 
@@ -18,7 +18,8 @@ LEAK = prose(99, 12)
 def write_source(spark: SparkSession, folder: Path, texts: list[str | None]) -> str:
     rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
     frame(spark, DOCUMENTS.schema, rows).write.parquet(DOCUMENTS.path(str(folder)))
-    frame(spark, BENCHMARK.schema, [(0, LEAK)]).write.parquet(BENCHMARK.path(str(folder)))
+    items = frame(spark, "item_id string, text string", [("first", LEAK)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
