@@ -14,7 +14,8 @@ from ledgermill.llm.jaccard import drop_near_duplicates
 from ledgermill.llm.language import fit_language_model, keep_languages
 from ledgermill.llm.pseudonyms import pseudonymize
 from ledgermill.llm.queries import pseudonym_key, round_tripped
-from ledgermill.llm.tables import BENCHMARK, DOCUMENTS
+from ledgermill.llm.tables import DOCUMENTS, read_benchmark
+from ledgermill.workspace import scratch_folder, scratch_scope
 
 _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -39,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs.select(*_COLUMNS), BENCHMARK.read(spark, sf_dir), window=10)
+    return drop_contaminated(docs.select(*_COLUMNS), read_benchmark(spark, sf_dir), window=10)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents table. Each reads what the one before wrote as Parquet."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
+        kept = scratch_folder(spark)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), kept)
     return STAGES[-1][1](spark, docs, sf_dir)
