@@ -53,7 +53,9 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     is_large = pa.types.is_large_binary(texts.type) or pa.types.is_large_string(texts.type)
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if is_large else np.int32, texts.offset + len(texts) + 1)
+    offsets = np.frombuffer(
+        offsets, np.int64 if is_large else np.int32, texts.offset + len(texts) + 1
+    )
     bounds = offsets[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 

@@ -18,7 +18,7 @@ from ledgermill.operators.keys import look_up
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
-    """Each ``node`` of the edges (``a``, ``b``) with its ``component``: the least node it reaches."""
+    """Each ``node`` of the edges (``a``, ``b``) and the least it reaches, its ``component``."""
     labels = _labels(edges.select("a", "b"), edges_per_task, seed=0)
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
     return look_up(labels, least, ["label"]).select("node", "component")

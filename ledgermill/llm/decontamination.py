@@ -61,13 +61,17 @@ def find_benchmark_matches(
     own. Every row is judged alone, whatever its id. Texts and items without words match nothing,
     repeated items count once, and an item without an id gives matches without one.
     """
-    searches = [_search(docs, block, window, shard_bytes) for block in _blocks(benchmark, block_bytes)]
+    searches = [
+        _search(docs, block, window, shard_bytes) for block in _blocks(benchmark, block_bytes)
+    ]
     found = with_fields(docs, searches[0])
     matches = F.col("matches")
     if searches[1:]:
         more = free_name(found, "more_matches")
         passes = [store(docs.select(*row_key("text"), F.explode(s.matches))) for s in searches[1:]]
-        others = reduce(DataFrame.union, passes).groupBy(*ROW_KEY).agg(F.collect_set("col").alias(more))
+        others = reduce(DataFrame.union, passes).groupBy(*ROW_KEY).agg(
+            F.collect_set("col").alias(more)
+        )
         found = with_looked_up(found, row_key("text"), others, ROW_KEY)
         found = found.withColumn("matches", F.coalesce(F.concat(matches, more), matches)).drop(more)
     longest = F.coalesce(F.array_max(matches["n_words"]), F.lit(0))
@@ -156,16 +160,25 @@ class _Shard:
         for items in balanced_slices(np.add.reduceat(high - low, by_item[:-1]), _HITS_AT_ONCE):
             part = np.arange(by_item[items.start], by_item[items.stop])
             counts = high[part] - low[part]
-            chained.append(_chain(np.repeat(part, counts), suffixes[ranges(low[part], counts)], tests))
+            chained.append(
+                _chain(np.repeat(part, counts), suffixes[ranges(low[part], counts)], tests)
+            )
         chained = np.concatenate(chained, axis=1)
         place, length, test = chained[:, np.argsort(chained[0])]
 
         bounds = np.searchsorted(place, self._bounds)
         item = tests.item[test]
         item_word = tests.start[test] - tests.words.bounds[item]
-        fields = [place - self._bounds[owners(bounds)], length, tests.item_ids.take(item), item_word]
+        fields = [
+            place - self._bounds[owners(bounds)],
+            length,
+            tests.item_ids.take(item),
+            item_word,
+        ]
         matches = list_array(pa.StructArray.from_arrays(fields, _MATCH_FIELDS), bounds)
-        return pa.StructArray.from_arrays([np.diff(self._bounds) - 1, matches], ["n_words", "matches"])
+        return pa.StructArray.from_arrays(
+            [np.diff(self._bounds) - 1, matches], ["n_words", "matches"]
+        )
 
     def _suffix_array(self, depth: int) -> np.ndarray:
         bits = max(1, int(self._symbols.max()).bit_length())

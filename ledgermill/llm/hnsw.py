@@ -65,7 +65,9 @@ def _beam_search(
         seen[asking, nodes] = True
         bits = (-np.einsum("ij,ij->i", vectors[nodes], queries[asking])).view(np.int32)
         offers = np.full(reached.shape, _FREE_SLOT)
-        offers[rows, columns] = (bits ^ (bits >> 31) & _NODE_BITS).astype(np.int64) << 32 | nodes << 1
+        # With the magnitude of negative floats flipped, their bits sort like the floats.
+        sortable = bits ^ (bits >> 31) & np.iinfo(np.int32).max
+        offers[rows, columns] = sortable.astype(np.int64) << 32 | nodes << 1
         merged = np.sort(np.concatenate([beams[active], offers], axis=1), axis=1)[:, :width]
 
         places = np.arange(len(active)), np.argmin(merged & 1, axis=1)
@@ -103,10 +105,14 @@ def _insert(
     overfull = np.flatnonzero(counts > room)[np.argsort(counts[counts > room], kind="stable")]
     for start in range(0, len(overfull), _IN_STEP):
         part = overfull[start : start + _IN_STEP]
-        layer[targets[part]] = _diverse(vectors, targets[part], links[part, : counts[part[-1]]], room)
+        layer[targets[part]] = _diverse(
+            vectors, targets[part], links[part, : counts[part[-1]]], room
+        )
 
 
-def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+def _diverse(
+    vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int
+) -> np.ndarray:
     """Choose neighbours, preferring those nearer to the node than to any chosen before them."""
     rows = np.arange(len(nodes))[:, None]
     scores = (vectors[candidates] @ vectors[nodes][:, :, None])[:, :, 0]

@@ -224,7 +224,9 @@ def _induce(queue: SpillQueue) -> Iterator["_Block"]:
         same_symbol = last is not None and smallest >> 33 == last["key"][0].as_py() >> 33
         popped = queue.pop(smallest | _LAST_RANK if same_symbol else None)
         limit = popped["key"][-1].as_py() >> 32 if same_symbol or len(queue) else _ABOVE_ALL_CODES
-        common = _carried_common(pa.concat_tables([last, popped]) if same_symbol else popped, minima)
+        common = _carried_common(
+            pa.concat_tables([last, popped]) if same_symbol else popped, minima
+        )
         block = _Block(popped, common[-len(popped) :], limit, placed)
         queue.push(block.induced_later(len(minima)))
         yield block
@@ -250,7 +252,9 @@ class _Block:
     such members only if it starts a new symbol, so their inducers share nothing with earlier ones.
     """
 
-    def __init__(self, popped: pa.Table, popped_common: np.ndarray, limit: int, placed: int) -> None:
+    def __init__(
+        self, popped: pa.Table, popped_common: np.ndarray, limit: int, placed: int
+    ) -> None:
         self._placed = placed
         self._codes, bounds = flat_lists(popped["codes"])
         is_member = (self._codes & 1 == 0) & (self._codes < limit)
@@ -320,7 +324,9 @@ class _Block:
         at = self._at[members]
         return _tuples(
             ~_keys(self._code[members], self._placed + places),
-            _slices(~self._codes, np.where(self._follows(members, 1), self._start[members], at), at + 1),
+            _slices(
+                ~self._codes, np.where(self._follows(members, 1), self._start[members], at), at + 1
+            ),
             position=self.position[members],
             run=self._run[members],
             until=self.common[places],

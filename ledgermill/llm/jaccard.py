@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import quotient
+from ledgermill.functions.columns import computed_once, quotient
 from ledgermill.llm.arrays import balanced_slices, flat_lists, ranges
 from ledgermill.llm.components import connected_components
 from ledgermill.llm.frames import ROW_KEY, row_key, store
@@ -38,7 +38,9 @@ class JaccardJoin:
     frequent n-gram are compared in tiles of ``tile`` by ``tile``, which spread over all tasks.
     """
 
-    def __init__(self, docs: DataFrame, n: int = 5, threshold: float = 0.8, tile: int = 1024) -> None:
+    def __init__(
+        self, docs: DataFrame, n: int = 5, threshold: float = 0.8, tile: int = 1024
+    ) -> None:
         if n < 1 or not 0 < threshold <= 1:
             raise ValueError("n must be positive, and the threshold above 0 and at most 1.")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
@@ -56,11 +58,11 @@ class JaccardJoin:
         self._postings = _prefix_postings(self._representatives, self._threshold)
 
     def copies(self) -> DataFrame:
-        """Each document ``b`` whose set equals that of a lesser id, with the least of them, ``a``."""
+        """Each id ``b`` whose set equals that of a lesser one, with the least of them, ``a``."""
         return self._copies
 
     def pairs(self) -> DataFrame:
-        """All linked pairs of class representatives: ``a`` below ``b``, and their ``similarity``."""
+        """All linked pairs of representatives: ``a`` below ``b``, and their ``similarity``."""
         return self._verified(self._candidates(self._postings.withColumn("group", F.col("doc_id"))))
 
     def groups(self) -> DataFrame:
@@ -138,9 +140,9 @@ class JaccardJoin:
         for end in "ba":
             sets = self._representatives.toDF(end, f"{end}_size", f"{end}_grams")
             pairs = pairs.join(sets, end)
-        shared = F.explode(F.array(F.size(F.array_intersect("a_grams", "b_grams"))))
-        pairs = pairs.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), shared.alias("shared"))
-        overlap, union = F.col("shared").cast("bigint"), F.col("sizes") - F.col("shared")
+        shared = computed_once(F.size(F.array_intersect("a_grams", "b_grams")).cast("bigint"))
+        pairs, overlap = pairs.withColumn("overlap", shared), F.col("overlap")
+        union = F.col("a_size") + F.col("b_size") - overlap
         share, whole = self._threshold.as_integer_ratio()
         linked = pairs.where(overlap * whole >= union * share)
         return linked.select("a", "b", (overlap / union).alias("similarity"))
@@ -176,7 +178,8 @@ def _postings(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     counts = np.diff(bounds) - least_overlap + 1
     at, holder = ranges(bounds[:-1], counts), np.repeat(np.arange(len(sets)), counts)
     last = bounds[holder + 1] - 1
-    columns = [grams[at], sets["doc_id"].take(holder), sizes[holder], sizes[holder] - 1 - (last - at)]
+    position = sizes[holder] - 1 - (last - at)
+    columns = [grams[at], sets["doc_id"].take(holder), sizes[holder], position]
     for word in range(len(_PARITIES)):
         bits = ((grams >> 6) % len(_PARITIES) == word).astype(np.int64) << (grams & 63)
         running = np.bitwise_xor.accumulate(bits)

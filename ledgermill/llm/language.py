@@ -1,6 +1,6 @@
 """Language identification that fuses four kinds of evidence by Bayes' rule.
 
-    P(language | page) ~ P(language | host) P(text | language) P(markup | language) P(suffix | language)
+    P(lang | page) ~ P(lang | host) P(text | lang) P(markup | lang) P(suffix | lang)
 
 A long text outweighs the rest. A short or ambiguous one is settled by what the page declares, by
 its country suffix and by the other pages of its host.
@@ -43,7 +43,7 @@ SUFFIXES = {
 
 # How much likelier a declaration or a suffix is under its own language than under another.
 _DECLARATION_ODDS, _SUFFIX_ODDS = 20.0, 6.0
-# A host's prior starts from its domain's, weighted as this many pages; a domain's from the corpus's.
+# A host's prior starts from its domain's, and that from the corpus's, weighted as this many pages.
 _PARENT_PAGES = 10.0
 _DOMAIN = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)\z"
 
@@ -93,7 +93,7 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 2000) -> La
 
 
 def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of the trigrams around each letter, a stretch at a time, and their text bounds."""
+    """The buckets of the trigrams around each letter, by stretches, with their text bounds."""
     data, bounds = flat_bytes(texts)
     for start in range(0, len(data), _STRETCH_BYTES):
         stop = min(start + _STRETCH_BYTES, len(data))
@@ -104,7 +104,9 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         right[bounds[(bounds > start) & (bounds <= stop)] - start - 1] = ord(" ")
         letters = np.flatnonzero(middle != ord(" "))
         hashed = (left << 16 | middle << 8 | right)[letters] * np.uint32(0x9E3779B1)
-        yield (hashed >> 32 - _BUCKET_BITS).astype(np.intp), np.searchsorted(letters, bounds - start)
+        yield (hashed >> 32 - _BUCKET_BITS).astype(np.intp), np.searchsorted(
+            letters, bounds - start
+        )
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +262,9 @@ def _fuse(counted: DataFrame, classes: list[str]) -> DataFrame:
     by_suffix = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*pairs, strict=True)))
     of_suffix = F.try_element_at(by_suffix, F.regexp_extract("host", r"\.([^.]+)\z", 1))
     joint = F.col("joint")
-    fused = counted.withColumn("of_suffix", of_suffix).withColumn("joint", F.transform("prior", weighed))
+    fused = counted.withColumn("of_suffix", of_suffix).withColumn(
+        "joint", F.transform("prior", weighed)
+    )
     return fused.select(
         *ROW_KEY,
         likeliest(joint).alias("language"),

@@ -31,7 +31,7 @@ class Signature(NamedTuple):
 
 _L = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
-_LATER = "(?: of the licen[cs]e)? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
+_LATER = f"(?: of the {_L})? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 _BY_FSF = "(?:as published by the free software foundation (?:either )?)?"
 _GPL = f"(?:gnu )?general public {_L} (?:gpl )?{_BY_FSF}{_V}"
 _LGPL = f"(?:gnu )?(?:lesser|library) general public {_L} (?:lgpl )?{_BY_FSF}{_V}"
@@ -42,45 +42,142 @@ _CC_VERSION = "(?: [1-4] [05])?"
 
 # Sentences from the licenses' own texts: label, keyword, pattern.
 _WORDING = (
-    ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsl-1", "free of charge", "permission is hereby granted free of charge to any person or organization obtaining"),
+    (
+        "mit",
+        "free of charge",
+        "permission is hereby granted free of charge to any person obtaining a copy of this",
+    ),
+    (
+        "bsl-1",
+        "free of charge",
+        "permission is hereby granted free of charge to any person or organization obtaining",
+    ),
     ("ofl-1.1", "font software", "to any person obtaining a copy of the font software"),
     ("unicode", "unicode data files", "to any person obtaining a copy of the unicode data files"),
     ("ncsa", "deal with the software", "to deal with the software without restriction"),
     ("x11", "x consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "with or without fee", "for any purpose with or without fee is hereby granted provided that the above copyright"),
-    ("0bsd", "with or without fee", "for any purpose with or without fee is hereby granted the software is provided"),
+    (
+        "isc",
+        "with or without fee",
+        "for any purpose with or without fee is hereby granted provided that the above copyright",
+    ),
+    (
+        "0bsd",
+        "with or without fee",
+        "for any purpose with or without fee is hereby granted the software is provided",
+    ),
     ("hpnd", "without fee", "its documentation for any purpose and without fee is hereby granted"),
-    ("postgresql", "written agreement", "without fee and without a written agreement is hereby granted"),
-    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "endorse or promote", r"neither the name of (?:\S+ ){1,12}?nor the names of (?:its|their) contributors may be used to endorse or promote"),
-    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause-clear", "patent rights", f"no express or implied {_L}s to any party s patent rights are granted"),
-    ("apache-2", "use reproduction and", "terms and conditions for use reproduction and distribution"),
-    ("apache-2", "apache software foundation", "licensed to the apache software foundation asf under one or more"),
-    ("apache-1.1", "apache software foundation", "this product includes software developed by the apache software foundation"),
+    (
+        "postgresql",
+        "written agreement",
+        "without fee and without a written agreement is hereby granted",
+    ),
+    (
+        "bsd",
+        "source and binary forms",
+        "redistribution and use in source and binary forms with or without modification",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse or promote",
+        r"neither the name of (?:\S+ ){1,12}?nor the names of (?:its|their) contributors"
+        " may be used to endorse or promote",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising materials",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsd-3-clause-clear",
+        "patent rights",
+        f"no express or implied {_L}s to any party s patent rights are granted",
+    ),
+    (
+        "apache-2",
+        "use reproduction and",
+        "terms and conditions for use reproduction and distribution",
+    ),
+    (
+        "apache-2",
+        "apache software foundation",
+        "licensed to the apache software foundation asf under one or more",
+    ),
+    (
+        "apache-1.1",
+        "apache software foundation",
+        "this product includes software developed by the apache software foundation",
+    ),
     ("gpl-3", "free copyleft", f"the gnu general public {_L} is a free copyleft {_L} for software"),
-    ("agpl-3", "network server software", "ensure cooperation with the community in the case of network server software"),
-    ("lgpl-3", "incorporates the terms", f"lesser general public {_L} incorporates the terms and conditions of version 3 of the gnu general public {_L}"),
-    ("lgpl-2.1", "specially designated", "applies to some specially designated software packages typically libraries"),
+    (
+        "agpl-3",
+        "network server software",
+        "ensure cooperation with the community in the case of network server software",
+    ),
+    (
+        "lgpl-3",
+        "incorporates the terms",
+        f"incorporates the terms and conditions of version 3 of the gnu general public {_L}",
+    ),
+    (
+        "lgpl-2.1",
+        "specially designated",
+        "applies to some specially designated software packages typically libraries",
+    ),
     ("gfdl", "invariant sections", "with no invariant sections no front cover texts"),
     ("mpl-2", "copy of the mpl", "if a copy of the mpl was not distributed with this file"),
-    ("epl", "accompanying program", f"the accompanying program is provided under the terms of this eclipse public {_L}"),
+    (
+        "epl",
+        "accompanying program",
+        f"the accompanying program is provided under the terms of this eclipse public {_L}",
+    ),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("cc0-1", "neighboring rights", "has (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights"),
+    (
+        "unlicense",
+        "unencumbered",
+        "this is free and unencumbered software released into the public domain",
+    ),
+    (
+        "cc0-1",
+        "neighboring rights",
+        "has (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights",
+    ),
     ("beerware", "a beer", "you can buy me a beer in return"),
     ("json", "good not evil", "the software shall be used for good not evil"),
     ("blessing", "good and not evil", "may you do good and not evil"),
-    ("fsfap", "without royalty", "are permitted in any medium without royalty provided the copyright notice"),
-    ("fsful", "unlimited permission", "free software foundation gives unlimited permission to copy"),
+    (
+        "fsfap",
+        "without royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
+    (
+        "fsful",
+        "unlimited permission",
+        "free software foundation gives unlimited permission to copy",
+    ),
     ("artistic-1", "artistic control", "maintains some semblance of artistic control"),
-    ("perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
-    ("openssl", "openssl project", "this product includes software developed by the openssl project"),
+    (
+        "perl",
+        "perl",
+        "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself",
+    ),
+    (
+        "openssl",
+        "openssl project",
+        "this product includes software developed by the openssl project",
+    ),
     ("php-3", "php software", "this product includes php software"),
     ("ijg", "jpeg group", "based in part on the work of the independent jpeg group"),
-    ("fair", "this instrument", "usage of the works is permitted provided that this instrument is retained"),
-    ("classpath-exception", "independent modules", "give you permission to link this library with independent modules"),
+    (
+        "fair",
+        "this instrument",
+        "usage of the works is permitted provided that this instrument is retained",
+    ),
+    (
+        "classpath-exception",
+        "independent modules",
+        "give you permission to link this library with independent modules",
+    ),
 )
 
 # Statements that put a work under a license, and the licenses' addresses.
@@ -109,14 +206,39 @@ _NOTICES = (
     ("cc-by", "creativecommons", "creativecommons org licenses by"),
     ("cc0-1", "creativecommons", "creativecommons org publicdomain zero"),
     ("public-domain", "creativecommons", "creativecommons org publicdomain mark"),
-    ("public-domain", "public domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
-    ("us-government-work", "government", "work of the (?:united states|u s|us) (?:federal )?government"),
-    ("proprietary", "strictly prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution) (?:\S+ ){0,8}?is strictly prohibited"),
-    ("proprietary", "may be reproduced", "no part of this (?:book|document|publication|site|software|work) may be reproduced"),
+    (
+        "public-domain",
+        "public domain",
+        "(?:released|placed|dedicated|put) (?:in|into|to) the public domain",
+    ),
+    (
+        "us-government-work",
+        "government",
+        "work of the (?:united states|u s|us) (?:federal )?government",
+    ),
+    (
+        "proprietary",
+        "strictly prohibited",
+        r"unauthori[sz]ed (?:copying|use|distribution) (?:\S+ ){0,8}?is strictly prohibited",
+    ),
+    (
+        "proprietary",
+        "may be reproduced",
+        "no part of this (?:book|document|publication|site|software|work) may be reproduced",
+    ),
     ("proprietary", "not sold", "is licen[cs]ed not sold"),
     ("proprietary", "rewritten or", "may not be published broadcast rewritten or redistributed"),
-    ("no-model-training", "not be used", "(?:may|must|shall) not be used (?:to train|for training) (?:any )?(?:ai|artificial intelligence|machine learning|language models?)"),
-    ("no-model-training", "data mining", "rights (?:for|to) text and data mining (?:are )?reserved"),
+    (
+        "no-model-training",
+        "not be used",
+        "(?:may|must|shall) not be used (?:to train|for training) (?:any )?"
+        "(?:ai|artificial intelligence|machine learning|language models?)",
+    ),
+    (
+        "no-model-training",
+        "data mining",
+        "rights (?:for|to) text and data mining (?:are )?reserved",
+    ),
 )
 
 # Names of single licenses.
@@ -188,7 +310,11 @@ _NAMES = (
     ("cpl-1", "common public", f"common public {_L}"),
     ("cpal-1", "common public", f"common public attribution {_L}"),
     ("ipl-1", "ibm public", f"ibm public {_L}"),
-    ("cddl-1.1", "common development", f"common development and distribution {_L} (?:cddl )?{_V}1 1"),
+    (
+        "cddl-1.1",
+        "common development",
+        f"common development and distribution {_L} (?:cddl )?{_V}1 1",
+    ),
     ("cddl-1", "common development", f"common development and distribution {_L} (?:cddl )?{_V}1 0"),
     ("cddl-1.1", "cddl", f"cddl {_V}1 1"),
     ("cddl-1", "cddl", f"cddl {_V}1 0"),
@@ -286,15 +412,35 @@ _NAMES = (
     ("cc-by-sa", "creative commons", f"{_CC} {_SA}"),
     ("cc-by", "creative commons", _CC),
     ("cc-by-nc-nd", "namensnennung", "namensnennung nicht ?kommerziell keine ?bearbeitung(?:en)?"),
-    ("cc-by-nc-sa", "namensnennung", "namensnennung nicht ?kommerziell weitergabe unter gleichen bedingungen"),
+    (
+        "cc-by-nc-sa",
+        "namensnennung",
+        "namensnennung nicht ?kommerziell weitergabe unter gleichen bedingungen",
+    ),
     ("cc-by-nc", "namensnennung", "namensnennung nicht ?kommerziell"),
     ("cc-by-nd", "namensnennung", "namensnennung keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
-    ("cc-by-nc-nd", "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale pas de modification"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
+    (
+        "cc-by-nc-nd",
+        "commerciale",
+        "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale pas de modification",
+    ),
+    (
+        "cc-by-nc",
+        "commerciale",
+        "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale",
+    ),
     ("cc-by-nd", "pas de modification", "(?:creative commons )?attribution pas de modification"),
-    ("cc-by-sa", "partage dans", "(?:creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-nc-nd", "comercial", "(?:atribución|reconocimiento) no ?comercial sin ?(?:obra ?)?derivadas?"),
+    (
+        "cc-by-sa",
+        "partage dans",
+        "(?:creative commons )?attribution partage dans les mêmes conditions",
+    ),
+    (
+        "cc-by-nc-nd",
+        "comercial",
+        "(?:atribución|reconocimiento) no ?comercial sin ?(?:obra ?)?derivadas?",
+    ),
     ("cc-by-nc-sa", "comercial", "(?:atribución|reconocimiento) no ?comercial compartir ?igual"),
     ("cc-by-nc", "comercial", "(?:atribución|reconocimiento) no ?comercial"),
     ("cc-by-sa", "compartir", "(?:atribución|reconocimiento) compartir ?igual"),

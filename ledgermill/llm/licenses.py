@@ -107,7 +107,8 @@ def _suppress(found: list[Detection]) -> list[Detection]:
     for it in sorted(found, key=lambda it: (-it.score, it.first_word - it.last_word)):
         words = range(it.first_word, it.last_word + 1)
         beaten = any(
-            other.score > it.score or other.first_word <= it.first_word <= it.last_word <= other.last_word
+            other.score > it.score
+            or other.first_word <= it.first_word <= it.last_word <= other.last_word
             for word in words
             for other in covering[word]
         )

@@ -19,11 +19,11 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 def _usable(vectors: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
-    """The rows that take part, each with the number of its ``part``, and how many parts there are."""
+    """The rows that take part, each with its ``part``, and how many parts there are."""
     n_parts = vectors.count() // rows_per_part + 1
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    rows = rows.where(finite & F.exists("embedding", lambda x: x != 0)).dropna(subset="vec_id")
     rows = one_per_key(rows, ["vec_id"], "embedding")
     return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")), n_parts
 
@@ -75,9 +75,12 @@ def search_index(
 
     n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards, blocks = (
-        side.repartition(n_tasks, "shard", "part").groupBy("shard", "part") for side in (shards, blocks)
+        side.repartition(n_tasks, "shard", "part").groupBy("shard", "part")
+        for side in (shards, blocks)
+    )
+    found = shards.cogroup(blocks).applyInArrow(
+        search, "query_id bigint, vec_id bigint, score double"
     )
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -69,7 +69,9 @@ class Lattice:
         self._model = model
         self._longest = max(map(len, model.ids))
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._step = lru_cache(_CACHED_STEPS)(self._merge_step if model.is_bpe else self._score_step)
+        self._step = lru_cache(_CACHED_STEPS)(
+            self._merge_step if model.is_bpe else self._score_step
+        )
 
     def chunks(self, text: str, size: int) -> list[Chunk]:
         """A normalized text cut after every ``size`` characters, wherever that falls."""
@@ -86,7 +88,8 @@ class Lattice:
         if words := self._whole_words(chunk):
             reached = self._sweep(chunk.text, entries, words.start())[words.start()]
             before, entries = reduce(np.maximum, reached.values())[:, None], [(words.end(),) * 2]
-        reached, nowhere = self._sweep(chunk.text, entries, chunk.stop), np.full(len(entries), -np.inf)
+        reached = self._sweep(chunk.text, entries, chunk.stop)
+        nowhere = np.full(len(entries), -np.inf)
         return before + np.stack([reached[end].get(start, nowhere) for start, end in exits], axis=1)
 
     def backtrace(self, chunk: Chunk, entry: int, exit_: int) -> tuple[list[int], str, list[int]]:
@@ -130,7 +133,7 @@ class Lattice:
     def _sweep(
         self, text: str, entries: list[tuple[int, int]], stop: int
     ) -> dict[int, dict[int, np.ndarray]]:
-        """By end and start, the best weight from each entry to each piece that starts before stop."""
+        """By end and start, the best weights from the entries to the pieces before ``stop``."""
         reached = defaultdict(dict)
         for (start, end), only in zip(entries, np.eye(len(entries), dtype=bool), strict=True):
             reached[end][start] = np.where(only, 0.0, -np.inf)

@@ -106,7 +106,7 @@ class WordEncoder:
 
 
 class Decoder:
-    """Turns ids back into bytes. An id that is null or not in the model reads as the unknown one."""
+    """Turns ids back into bytes. An id that is null or not in the model reads as unknown."""
 
     def __init__(self, model: PieceModel) -> None:
         pairs = zip(model.surfaces, model.opens_word, strict=True)

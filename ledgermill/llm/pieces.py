@@ -119,7 +119,8 @@ def _states(chunks: DataFrame) -> DataFrame:
     def scan(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("number")
         states = best_states([np.array(matrix.as_py()) for matrix in rows["matrix"]])
-        return rows.select(_PLACE).append_column("entry", [states[:-1]]).append_column("exit", [states[1:]])
+        places = rows.select(_PLACE)
+        return places.append_column("entry", [states[:-1]]).append_column("exit", [states[1:]])
 
     by_text = chunks.select(*_PLACE, "matrix").groupBy(*ROW_KEY)
     return by_text.applyInArrow(scan, f"{_PLACE_SCHEMA}, entry bigint, exit bigint")
@@ -132,7 +133,9 @@ def _backtraced(chunks: DataFrame, model: PieceModel) -> DataFrame:
             for part in text_slices(batch["text"], _BYTES_AT_ONCE):
                 rows = batch[part]
                 ends = rows["entry"].to_pylist(), rows["exit"].to_pylist()
-                heads, words, tails = zip(*map(lattice.backtrace, _chunks_of(rows), *ends), strict=True)
+                heads, words, tails = zip(
+                    *map(lattice.backtrace, _chunks_of(rows), *ends), strict=True
+                )
                 middles = (ids.values.to_numpy() for ids in encoder.encode(pa.array(words)))
                 ids = map(np.concatenate, zip(heads, middles, tails, strict=True))
                 packed = pa.array([own.astype(_id_type(model)).tobytes() for own in ids])

@@ -18,7 +18,7 @@ from ledgermill.functions.columns import computed_once, quotient
 from ledgermill.llm.frames import let, with_fields
 
 _ROUNDS = 10
-# The characters that stand for digits of each radix. Accented letters trade places among themselves.
+# The characters that stand for digits of each radix. Accented letters stay accented.
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # The 73,049 days from 1900 to 2099, as two digits.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
@@ -33,7 +33,9 @@ def _feistel(digits: Column, radices: Column, key: Column, restore: bool) -> Col
 
     def one_round(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
-        digest = F.sha2(F.concat_ws("|", key, number, radices.cast("string"), resting.cast("string")), 256)
+        digest = F.sha2(
+            F.concat_ws("|", key, number, radices.cast("string"), resting.cast("string")), 256
+        )
 
         def shifted(digest: Column, digit: Column, place: Column) -> Column:
             shift = F.pmod(F.xxhash64(digest, place), radices[place])
@@ -43,7 +45,9 @@ def _feistel(digits: Column, radices: Column, key: Column, restore: bool) -> Col
         return let(digest, lambda d: F.transform(state, lambda digit, at: shifted(d, digit, at)))
 
     rounds = list(range(_ROUNDS))
-    return F.aggregate(F.lit(rounds[::-1] if restore else rounds), digits.cast("array<int>"), one_round)
+    return F.aggregate(
+        F.lit(rounds[::-1] if restore else rounds), digits.cast("array<int>"), one_round
+    )
 
 
 def _numbers(value: Column, pattern: str = "[0-9]") -> Column:
@@ -67,7 +71,9 @@ def _decimal(cipher: _Cipher, digits: Column, first: int, spared: int = 0) -> Co
 
 def _luhn(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(digits), lambda d, at: F.when(at % 2 == 1, doubled[d]).otherwise(d))
+    terms = F.transform(
+        F.reverse(digits), lambda d, at: F.when(at % 2 == 1, doubled[d]).otherwise(d)
+    )
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
@@ -75,7 +81,9 @@ def _card(value: Column, cipher: _Cipher) -> Column:
     def checked(body: Column) -> Column:
         return F.array_append(body, (10 - _luhn(F.array_append(body, 0))) % 10)
 
-    return _in_layout(value, let(let(_numbers(value), lambda d: _decimal(cipher, d, 1, 1)), checked))
+    return _in_layout(
+        value, let(let(_numbers(value), lambda d: _decimal(cipher, d, 1, 1)), checked)
+    )
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -98,7 +106,9 @@ def _iban(value: Column, cipher: _Cipher) -> Column:
 def _phone(value: Column, cipher: _Cipher) -> Column:
     """The last ten digits are the number, so that it is linked with and without a country code."""
     country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}(?![0-9])|[0-9])", 1))
-    digits = let(_numbers(value), lambda d: _decimal(cipher, d, F.greatest(country, F.size(d) - 10)))
+    digits = let(
+        _numbers(value), lambda d: _decimal(cipher, d, F.greatest(country, F.size(d) - 10))
+    )
     return _in_layout(value, digits)
 
 
@@ -189,7 +199,8 @@ _IBAN = _Format(
 _NUMBERS = (
     _Format(
         "card",
-        r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})" + _NUMBER_END,
+        r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
+        + _NUMBER_END,
         _card,
         lambda value: _luhn(_numbers(value)) == 0,
     ),
@@ -205,7 +216,8 @@ _NUMBERS = (
     _Format(
         "phone",
         r"(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9][0-9]{0,2}(?:[ .-][0-9]{1,4}){1,4}[ .-][0-9]{2,8}|\+[1-9][0-9]{7,14})" + _NUMBER_END,
+        r"|\+[1-9][0-9]{0,2}(?:[ .-][0-9]{1,4}){1,4}[ .-][0-9]{2,8}|\+[1-9][0-9]{7,14})"
+        + _NUMBER_END,
         _phone,
         lambda value: F.size(_numbers(value)).between(8, 15),
     ),
@@ -247,7 +259,9 @@ def pseudonymize(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
         def assembled(pseudonyms: Column) -> Column:
             count = F.size(F.array_compact(pseudonyms))
             values = F.zip_with(pseudonyms, found, lambda new, old: F.coalesce(new, old))
-            return F.when(count > 0, _result(_interleaved(F.split(text, _CANDIDATE), values), count))
+            return F.when(
+                count > 0, _result(_interleaved(F.split(text, _CANDIDATE), values), count)
+            )
 
         return let(F.transform(found, lambda value: _pseudonym(value, key, restore)), assembled)
 

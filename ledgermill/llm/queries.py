@@ -13,7 +13,7 @@ from ledgermill.llm.licenses import scan_licenses
 from ledgermill.llm.markup import visible_text
 from ledgermill.llm.neighbours import build_index, search_index
 from ledgermill.llm.piece_model import load_piece_model
-from ledgermill.llm.pieces import decode_pieces, encode_pieces
+from ledgermill.llm.pieces import encode_pieces
 from ledgermill.llm.pseudonyms import pseudonymize
 from ledgermill.llm.repeats import remove_repeats
 from ledgermill.llm.tables import DOCUMENTS, PAGES, read_benchmark, read_embeddings
@@ -50,7 +50,14 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     pages = PAGES.read(spark, source)
     word_counts = count_words(pages.select(visible_text("html").alias("text")))
     return judge_urls(pages, word_counts, URL_RULES).select(
-        "page_id", "host", "path", "rule", "verdict", "block_probability", "host_words", "path_words"
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+        "block_probability",
+        "host_words",
+        "path_words",
     )
 
 

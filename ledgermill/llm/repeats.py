@@ -82,7 +82,9 @@ def remove_repeats(
         is_crowded = F.col("n_variants") > crowd if slack else F.lit(False)
         folded.append(repeated)
         open_segments.append(undecided.where(~is_crowded))
-        passages = undecided.where(is_crowded).select(*ROW_KEY, F.col("start").alias("offset"), "bytes")
+        passages = undecided.where(is_crowded).select(
+            *ROW_KEY, F.col("start").alias("offset"), "bytes"
+        )
         if passages.isEmpty():
             break
         slack //= _SLACK_DIVISOR
@@ -98,8 +100,11 @@ def remove_repeats(
     by_anchor = reduce(DataFrame.union, open_segments).repartition("anchor")
     found = by_anchor.sortWithinPartitions("anchor").mapInArrow(sort_shards, _SPANS)
     spans = store(_merged(reduce(DataFrame.union, folded, found)))
-    marked = with_looked_up(docs, key, spans, ROW_KEY).withColumn("spans", F.coalesce("spans", F.array()))
-    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
+    marked = with_looked_up(docs, key, spans, ROW_KEY)
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    n_removed = F.aggregate(
+        "spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start
+    )
     return marked.withColumns({"n_removed": n_removed, "kept": _without(text, F.col("spans"))})
 
 
@@ -133,7 +138,9 @@ def _fold_segments(passages: DataFrame, min_bytes: int, slack: int) -> tuple[Dat
     variants = store(segments.groupBy(*_VARIANT).agg(copies, *any_copy))
     repeated = look_up(segments, variants.where(F.col("copies") > 1), _VARIANT, "left_semi")
 
-    anchors = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"), F.min("copies").alias("least"))
+    anchors = variants.groupBy("anchor").agg(
+        F.count("*").alias("n_variants"), F.min("copies").alias("least")
+    )
     anchors = anchors.where((F.col("n_variants") > 1) & (F.col("least") == 1))
     start, end = F.col("start"), F.col("end")
     part = F.substring("bytes", start - F.col("offset") + 1, end - start)
@@ -166,7 +173,7 @@ def _anchor_places(data: np.ndarray, min_bytes: int, slack: int) -> np.ndarray:
 
 
 def _segments(passages: pa.RecordBatch, min_bytes: int, slack: int) -> pa.RecordBatch:
-    """The segments of some passages. A row stands for a series of equal ones, up to ``last_end``."""
+    """The segments of some passages. A row covers a series of equal ones, to ``last_end``."""
     data, bounds = flat_bytes(passages["bytes"])
     places = _anchor_places(data, min_bytes, slack)
     inner = bounds[1:-1]
@@ -220,7 +227,9 @@ def _repeats_in_shard(
         data, bounds = flat_bytes(page["bytes"])
         symbols = np.insert(data.astype(np.int32) + 1, bounds[1:], 0)
         strings = list_array(symbols, bounds + np.arange(len(bounds)))
-        segments.append(pa.table(page.select([*ROW_KEY, "start"])).append_column("symbols", strings))
+        segments.append(
+            pa.table(page.select([*ROW_KEY, "start"])).append_column("symbols", strings)
+        )
 
     previous = 0
     for positions, common in sorted_suffixes(segments, spill):
@@ -265,6 +274,8 @@ def _without(text: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.octet_length(text))
 
     def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
+        return F.zip_with(
+            starts, ends, lambda start, end: F.substring(whole, start + 1, end - start)
+        )
 
     return concatenated(let(text, gaps))

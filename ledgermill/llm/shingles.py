@@ -69,7 +69,9 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     # In a fixed order, a task that is run again forms the same blocks.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, _MESSAGES)
     counted = sent.groupBy("bucket").applyInArrow(_count, _MESSAGES)
-    return counted.groupBy("block").applyInArrow(gather, "doc_id bigint, size bigint, grams array<bigint>")
+    return counted.groupBy("block").applyInArrow(
+        gather, "doc_id bigint, size bigint, grams array<bigint>"
+    )
 
 
 def _entries(texts: pa.Array, n: int) -> np.ndarray:
@@ -101,7 +103,9 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def _messages(docs: pa.RecordBatch, block: int, n: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     def batch(buckets: np.ndarray, *columns: pa.Array) -> pa.RecordBatch:
         names = ["bucket", "block", "entries", "counts", "doc_ids"]
-        return pa.record_batch([buckets.astype(np.int64), np.full(len(buckets), block), *columns], names)
+        return pa.record_batch(
+            [buckets.astype(np.int64), np.full(len(buckets), block), *columns], names
+        )
 
     entries = _entries(docs["text"], n)
     bounds = run_bounds(entries >> _HOLDER_BITS)
@@ -112,7 +116,9 @@ def _messages(docs: pa.RecordBatch, block: int, n: int, n_buckets: int) -> Itera
     yield batch(np.array([~block]), _packed(held_jointly), _packed(sizes), doc_ids)
 
     sent = entries[bounds[:-1]]
-    sent = np.where(holders > 1, sent & ~_HOLDER | (holders + _BLOCK_DOCS - 1).astype(np.uint64), sent)
+    sent = np.where(
+        holders > 1, sent & ~_HOLDER | (holders + _BLOCK_DOCS - 1).astype(np.uint64), sent
+    )
     buckets = (sent >> 32) * np.uint64(n_buckets) >> 32
     bounds = run_bounds(buckets)
     blanks = (pa.nulls(len(bounds) - 1, kind) for kind in (pa.binary(), doc_ids.type))
@@ -134,7 +140,10 @@ def _count(messages: pa.Table) -> pa.Table:
     counts[order] = np.repeat(totals, np.diff(runs))
     shared = np.flatnonzero(counts > 1)
     bounds = np.searchsorted(shared, bounds // entries.itemsize)
-    answers = {"entries": _packed(entries[shared], bounds), "counts": _packed(counts[shared], bounds)}
+    answers = {
+        "entries": _packed(entries[shared], bounds),
+        "counts": _packed(counts[shared], bounds),
+    }
     columns = {name: answers.get(name, messages[name]) for name in messages.column_names}
     return pa.table(columns).filter(np.diff(bounds) > 0)
 
@@ -143,7 +152,8 @@ def _gather(messages: pa.Table, threshold: Fraction) -> pa.Table:
     """Give the answers to a block out to its documents."""
     directory = messages.filter(messages["doc_ids"].is_valid())
     answers = messages.filter(messages["doc_ids"].is_null())
-    entries, counts = _unpacked(answers["entries"], np.uint64), _unpacked(answers["counts"], np.uint32)
+    entries = _unpacked(answers["entries"], np.uint64)
+    counts = _unpacked(answers["counts"], np.uint32)
     alone = entries & _HOLDER < _BLOCK_DOCS
     joint = np.flatnonzero(~alone)[np.argsort(entries[~alone])]
     held_jointly = _unpacked(directory["entries"], np.uint64)

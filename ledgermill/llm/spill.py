@@ -151,7 +151,7 @@ class SpillQueue:
         return min(key.as_py() for key in keys + [run.page["key"][0] for run in self._runs])
 
     def pop(self, up_to: Any = None) -> pa.Table:
-        """Remove a block of the smallest rows, in order, with keys of at most ``up_to`` if given."""
+        """Remove a block of the smallest rows, in order, with keys of at most ``up_to``."""
         taken, bound = [], None
         while self._runs and _size(taken) <= self._spill.memory_bytes // 2:
             bound = min(run.page["key"][-1].as_py() for run in self._runs)

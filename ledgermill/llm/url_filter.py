@@ -70,7 +70,7 @@ def judge_urls(
     (``url``, ``blocked``). Without them it learns from the pages themselves: an address counts as
     blocked if a rule blocks it, or if no rule fits and its host has one of ``unwanted_words``.
 
-    Also added: ``host``, ``path``, the deciding ``rule`` or null, ``host_words`` and ``path_words``.
+    Also added: ``host``, ``path``, the ``rule`` or null, ``host_words`` and ``path_words``.
     A null url, or one without ``://``, has an empty host and path and is judged by the class
     priors alone. Every row gets a verdict, and a repeated address is one example.
     """
@@ -147,7 +147,9 @@ def segment_names(names: DataFrame, word_counts: DataFrame, known: Sequence[str]
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [_viterbi(row["name"], row["edges"], total) for row in batch.to_pylist()]
-            yield pa.record_batch({"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))})
+            yield pa.record_batch(
+                {"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))}
+            )
 
     lattices = lattices.agg(F.collect_list(edge).alias("edges"))
     return lattices.mapInArrow(segment, "name string, words array<string>")
@@ -178,11 +180,15 @@ def _block_probabilities(worded: DataFrame, labelled: DataFrame) -> DataFrame:
     """Naive Bayes with add-one smoothing. A word in a path is another token than in a host."""
     blocked = F.col("blocked")
     by_class = [F.count_if(blocked).alias("block"), F.count_if(~blocked).alias("allow")]
-    tokens = F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
+    tokens = F.concat(
+        "host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
+    )
     counts = labelled.select(blocked, F.explode(tokens).alias("token")).groupBy("token")
     counts = store(counts.agg(*by_class))
     classes = labelled.agg(*by_class).first()
-    totals = counts.agg(*(F.sum(F.col(name) + 1).alias(name) for name in ("block", "allow"))).first()
+    totals = counts.agg(
+        *(F.sum(F.col(name) + 1).alias(name) for name in ("block", "allow"))
+    ).first()
 
     ratio = (F.col("block") + 1) / (F.col("allow") + 1) * (totals.allow or 1) / (totals.block or 1)
     # Decimals add up to the same sum in any order.

@@ -44,7 +44,9 @@ def test_hits_are_those_of_brute_force(spark, settings):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, 80, vocabulary=6) for n in range(40))]
     items = [(n, prose(100 + n, n + 3, vocabulary=6).upper()) for n in range(12)]
     items += [items[5], (20, None), (21, "?!"), (22, "They'll see, it's"), (23, texts[11][-60:])]
-    found = find_benchmark_matches(documents(spark, texts), frame(spark, ITEMS, items), 4, **settings)
+    found = find_benchmark_matches(
+        documents(spark, texts), frame(spark, ITEMS, items), 4, **settings
+    )
     assert [
         (row["n_words"], row["n_hit"], sorted({match["item_id"] for match in row["matches"]}))
         for row in in_order(found)

@@ -84,8 +84,18 @@ def test_the_threshold_is_inclusive(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
-    rows = [(7, text), (3, text + " more"), (9, other), (9, other), (None, "x"), (4, None), (5, None)]
-    kept = drop_near_duplicates(with_clashes(frame(spark, "doc_id bigint, text string", rows), "size"))
+    rows = [
+        (7, text),
+        (3, text + " more"),
+        (9, other),
+        (9, other),
+        (None, "x"),
+        (4, None),
+        (5, None),
+    ]
+    kept = drop_near_duplicates(
+        with_clashes(frame(spark, "doc_id bigint, text string", rows), "size")
+    )
     assert tuples(kept, "doc_id") == [(3,), (4,), (5,), (9,)]
     assert_clashes_survive(kept)
 

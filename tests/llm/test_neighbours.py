@@ -26,7 +26,9 @@ def recall(found: list[tuple], vectors: np.ndarray, step: int, k: int) -> float:
 
 def test_recall_with_clusters_unequal_norms_and_a_hot_vector(spark):
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(30, 24))[draw.integers(30, size=4000)] + draw.normal(0, 0.3, (4000, 24))
+    vectors = draw.normal(size=(30, 24))[draw.integers(30, size=4000)] + draw.normal(
+        0, 0.3, (4000, 24)
+    )
     vectors = (vectors * draw.lognormal(0, 0.4, (4000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
@@ -52,4 +54,6 @@ def test_tables_without_candidates(spark, rows):
 
 def test_the_embeddings_table(spark, data_dir):
     vectors = np.array([row["embedding"] for row in stored(data_dir, "embeddings", "sf0.1")])
-    assert recall(tuples(nearest_embeddings(spark, str(data_dir / "sf0.1"))), vectors, 20, 20) >= 0.95
+    assert recall(
+        tuples(nearest_embeddings(spark, str(data_dir / "sf0.1"))), vectors, 20, 20
+    ) >= 0.95

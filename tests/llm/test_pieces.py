@@ -39,7 +39,9 @@ def scanned(model: PieceModel, texts: list[str], size: int) -> list[list[int]]:
         chunks = lattice.chunks(processor.normalize(text), size)
         states = best_states([lattice.transfer(chunk) for chunk in chunks])
         traced = map(lattice.backtrace, chunks, states, states[1:])
-        encoded.append([n for head, mid, tail in traced for n in head + processor.encode(mid) + tail])
+        encoded.append(
+            [n for head, mid, tail in traced for n in head + processor.encode(mid) + tail]
+        )
     return encoded
 
 

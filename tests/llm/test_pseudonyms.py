@@ -1,4 +1,4 @@
-"""Pseudonyms keep their format, stay linked and can be undone. All personal data here is made up."""
+"""Pseudonyms keep their format, stay linked and can be undone. All personal data is made up."""
 
 import ipaddress
 import re
@@ -71,7 +71,9 @@ def rewritten(spark, texts, key=KEY, restore=False) -> list[str]:
 
 def test_pseudonyms_are_valid_and_linked_across_layouts(spark):
     new = dict(zip(VALID, rewritten(spark, VALID), strict=True))
-    assert [old for old, is_valid in VALID.items() if new[old] == old or not is_valid(new[old])] == []
+    assert [
+        old for old, is_valid in VALID.items() if new[old] == old or not is_valid(new[old])
+    ] == []
     assert digits(new["4111-1111-1111-1111"]) == new["4111111111111111"]
     assert digits(new["+1 (202) 555-0143"]) == "1" + digits(new["202-555-0143"])
     assert new["Zoë.Doe7@mail.example.org"].lower() == new["zoë.doe7@mail.example.org"]
@@ -96,7 +98,9 @@ def test_the_mapping_is_one_to_one_and_the_key_undoes_it(spark):
 def test_everything_else_is_left_alone(spark):
     texts = [*INVALID, *ODD_TEXTS, *INVALID]
     result = pseudonymize(with_clashes(documents(spark, texts), "n_pseudonyms"), KEY)
-    assert [(row["text"], row["n_pseudonyms"]) for row in in_order(result)] == [(t, 0) for t in texts]
+    assert [
+        (row["text"], row["n_pseudonyms"]) for row in in_order(result)
+    ] == [(t, 0) for t in texts]
     assert_clashes_survive(result)
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 

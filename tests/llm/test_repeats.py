@@ -77,7 +77,9 @@ def test_suffixes_and_common_prefixes_are_exact(tmp_path, alphabet, memory_bytes
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"crowd": 2, "shard_bytes": 4000, "memory_bytes": 30_000}], ids=["roomy", "tight"]
+    "settings",
+    [{}, {"crowd": 2, "shard_bytes": 4000, "memory_bytes": 30_000}],
+    ids=["roomy", "tight"],
 )
 def test_every_repeated_window_goes_and_nothing_else(spark, monkeypatch, settings):
     monkeypatch.setattr(repeats, "_PASSAGE_WINDOWS", 700)
@@ -95,7 +97,12 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(1, twice), (1, twice), (1, once), (None, twice[:50] + "!")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "spans", "start", "kept")
     result = remove_repeats(docs, 40)
-    assert tuples(result, "doc_id", "kept") == [(None, b"!"), (1, b""), (1, b""), (1, once.encode())]
+    assert tuples(result, "doc_id", "kept") == [
+        (None, b"!"),
+        (1, b""),
+        (1, b""),
+        (1, once.encode()),
+    ]
     assert_clashes_survive(result)
 
 

@@ -58,4 +58,6 @@ def test_the_documents_table(spark, data_dir):
     texts = [row["text"] for row in stored(data_dir, "documents")]
     rows = in_order(document_token_counts(spark, str(data_dir / "sf0.001")))
     expected = library_counts("word_bpe_49k.json", texts)
-    assert [(row["n_tokens"], row["over_limit"]) for row in rows] == [(n, n > 2048) for n in expected]
+    assert [
+        (row["n_tokens"], row["over_limit"]) for row in rows
+    ] == [(n, n > 2048) for n in expected]

@@ -45,7 +45,10 @@ def test_names_split_into_their_most_probable_words(spark):
 
 
 def test_held_out_hosts_are_judged_by_their_words(spark):
-    vocabulary = {True: ["lucky", "spin", "bonus", "cash"], False: ["town", "library", "news", "park"]}
+    vocabulary = {
+        True: ["lucky", "spin", "bonus", "cash"],
+        False: ["town", "library", "news", "park"],
+    }
     labelled = [
         (f"https://{a}{b}.example.net/{c}-page", blocked)
         for blocked, words in vocabulary.items()
