@@ -33,7 +33,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose sets of 5-word shingles are 80% alike.
 
-    Texts without words are in no group and stay. Repeated rows become one, and rows without an id go.
+    Texts without words are in no group and stay. Repeated rows become one. Rows without an id go.
     """
     return drop_near_duplicates(docs.select(*_COLUMNS), n=5, threshold=0.8)
 
