@@ -7,11 +7,11 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
-from ledgermill.catalog import jobs
+from ledgermill.catalog import Job, jobs
 from ledgermill.session import create_session
 from ledgermill.sinks.reports import IncompleteRunError
 
@@ -20,11 +20,11 @@ logger = logging.getLogger(__name__)
 _CONVERTERS = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="ledgermill", description="Run a ledger job on Spark.")
+    parser = argparse.ArgumentParser(prog="ledgermill", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -50,11 +50,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> int:
+    """Run one of the ``available`` jobs, by default the ledger jobs, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
-    job, master, save = jobs()[options.pop("job")], options.pop("master"), options.pop("save")
+    available = available or jobs()
+    options = vars(build_parser(available).parse_args(arguments))
+    job, master, save = available[options.pop("job")], options.pop("master"), options.pop("save")
     try:
         result = job(create_session(master), **options)
     except IncompleteRunError as error:

@@ -1,12 +1,13 @@
 """Walks along links where every node has at most one successor.
 
-Both walks double their stride in each pass, so a chain of n nodes takes about log2(n) joins and is
-never gathered in one task. Every pass is written to the shared scratch folder.
+Walks of any length double their stride in each pass, so a chain of n nodes takes about log2(n)
+joins and is never gathered in one task. Every pass is written to the shared scratch folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.keys import look_up
 from ledgermill.workspace import materialize
 
 
@@ -33,6 +34,22 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
             return visited
 
 
+def follow_links_within(starts: DataFrame, links: DataFrame, group: Column) -> DataFrame:
+    """``follow_links`` in one pass, where each ``group`` of nodes is small and has no way out."""
+    by_node = F.map_from_entries(F.collect_list(F.struct("node", F.struct("successor", "mark"))))
+    groups = links.groupBy(group.alias("_group")).agg(by_node.alias("_links"))
+
+    def extend(trail: Column, _: Column) -> Column:
+        link = F.try_element_at("_links", F.element_at(trail, -1))
+        below_limit = F.coalesce(link["mark"] < F.col("limit"), F.lit(True))
+        goes_on = below_limit & ~F.array_contains(trail, link["successor"])
+        return F.when(goes_on, F.array_append(trail, link["successor"])).otherwise(trail)
+
+    trail = F.coalesce(F.aggregate(F.map_keys("_links"), F.array("node"), extend), F.array("node"))
+    joined = look_up(starts.withColumn("_group", group), groups, ["_group"], "left")
+    return joined.select(*starts.drop("node").columns, F.posexplode(trail).alias("step", "node"))
+
+
 def _advance(visited: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
     """The new nodes that lie ``stride`` steps after a visited one.
 

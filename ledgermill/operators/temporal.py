@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import consensus_minute
-from ledgermill.operators.keys import look_up
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.sequences import explode_span
 from ledgermill.operators.windows import SplitWindow, group_sum, lead, running_max, sum_before
 from ledgermill.workspace import materialize
@@ -60,13 +60,13 @@ def _cell(time: str) -> Column:
 
 
 def snapshot_as_of(
-    requests: DataFrame, versions: DataFrame, by: str, at: str, valid_from: str
+    requests: DataFrame, versions: DataFrame, by: str, at: str, valid_from: str, how: str = "inner"
 ) -> DataFrame:
     """Join each request to its entity's latest version at or before the request's time.
 
-    ``versions`` has one row per entity and ``valid_from``. A request that precedes every version
-    gives no row. Only the times of versions are sorted; their other columns are joined on
-    afterwards, from a single version, so an older one never fills a null.
+    Versions that share entity and ``valid_from`` are copies. A request that precedes every version
+    gives no row, unless ``how`` is left. Only the times of versions are sorted; their other columns
+    are joined on afterwards, from a single version, so an older one never fills a null.
     """
     timeline = requests.withColumn("_is_request", F.lit(True)).unionByName(
         versions.select(by, F.col(valid_from).alias(at), F.col(valid_from).alias("_version")),
@@ -75,7 +75,7 @@ def snapshot_as_of(
     window = SplitWindow([by], [at], consensus_minute(at))
     resolved = window.apply(timeline, **{valid_from: running_max("_version")})
     resolved = resolved.where(F.col("_is_request")).select(*requests.columns, valid_from)
-    return look_up(resolved, versions, [by, valid_from])
+    return look_up(resolved, one_per_key(versions, [valid_from, by]), [by, valid_from], how)
 
 
 def state_as_of(

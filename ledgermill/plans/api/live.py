@@ -108,7 +108,9 @@ def _failures(attempts: DataFrame) -> DataFrame:
 
 def _records(answers: DataFrame, kind: str) -> DataFrame:
     if kind in ENVELOPES:
-        return open_pages(answers, [kind]).select(RANGE, "kind", F.explode("records").alias("record"))
+        return open_pages(answers, [kind]).select(
+            RANGE, "kind", F.explode("records").alias("record")
+        )
     return answers.where(F.col("kind") == kind).select(RANGE, "kind", F.col("body").alias("record"))
 
 
@@ -231,7 +233,9 @@ def _with_record_counts(attempts: DataFrame, chain: Chain) -> DataFrame:
     counts = lists.select("url", or_zero("record_count").alias("record_count"))
     record_count = F.when(F.col("succeeded"), F.coalesce("record_count", F.lit(1)))
     counted = outcomes(attempts).join(counts, "url", "left")
-    return counted.select("url", "kind", "succeeded", "attempts", record_count.alias("record_count"))
+    return counted.select(
+        "url", "kind", "succeeded", "attempts", record_count.alias("record_count")
+    )
 
 
 def fetch_chain(

@@ -14,7 +14,7 @@ from ledgermill.operators.keys import one_per_key
 from ledgermill.operators.quality import RowTest, not_null
 from ledgermill.operators.temporal import interval_join
 from ledgermill.operators.windows import SplitWindow, row_number
-from ledgermill.plans.storage.bounds import Span, in_spans, stretches
+from ledgermill.plans.storage.bounds import Extent, Span, extents, in_spans, stretches
 from ledgermill.sinks.ranges import RANGE, write_ranges
 from ledgermill.sinks.reports import report_tests
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
@@ -60,9 +60,14 @@ def inside_blocks(timed: DataFrame, blocks: DataFrame, *block_columns: str) -> D
     return joined.drop("from_ns", "to_ns")
 
 
+def block_extents(blocks: DataFrame) -> list[Extent]:
+    """The consensus times and the declared transactions of each range."""
+    return extents(blocks, "timestamp_from", "timestamp_to", "count")
+
+
 def block_times(blocks: DataFrame) -> list[Span]:
     """Spans of consensus time that cover ``blocks``. As text of fixed width, they bound scans."""
-    return stretches(blocks, HEDERA, "timestamp_from", "timestamp_to")
+    return stretches(block_extents(blocks), HEDERA)
 
 
 def transaction_table(

@@ -34,7 +34,9 @@ def hedera_call_trees(spark: SparkSession, source: str) -> DataFrame:
     below = (
         lineage.withColumn("ancestor", F.explode(ancestors["position"]))
         .groupBy("transaction_id", F.col("ancestor").alias("position"))
-        .agg(F.count("*").alias("below"), F.sum(F.when(is_parent, F.col("gas_used"))).alias("passed"))
+        .agg(
+            F.count("*").alias("below"), F.sum(F.when(is_parent, F.col("gas_used"))).alias("passed")
+        )
     )
     return (
         calls.join(above, _CALL, "left")
@@ -52,7 +54,7 @@ def hedera_call_trees(spark: SparkSession, source: str) -> DataFrame:
 def _lineage(calls: DataFrame) -> DataFrame:
     """Each call's ``ancestors``: for every smaller depth, the last earlier call that is no deeper.
 
-    The call stack holds 1,024 frames at most, which bounds the depths of a trace however long it is.
+    The call stack holds 1,024 frames at most, which bounds the depths of any trace.
     """
     levels = calls.select("transaction_id", F.col("call_depth").alias("level")).distinct()
     is_deeper = F.col("call_depth") > F.col("level")

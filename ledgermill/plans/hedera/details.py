@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.nested import union_by_name
 from ledgermill.plans.hedera import lookups
-from ledgermill.plans.hedera.lookups import DETAILS, Detail, Lookup
+from ledgermill.plans.hedera.lookups import DETAILS, Detail
 from ledgermill.sinks.reports import write_report
 from ledgermill.sinks.tables import write_table
 from ledgermill.sources.landed import HBAR_STATE_RESPONSES, HBAR_TRANSACTIONS

@@ -70,7 +70,9 @@ def hedera_token_controls(spark: SparkSession, source: str, output: str | None =
         F.transform("custom_fees.fractional_fees", _flat_fee).alias("fractional_fees"),
     )
     # The first eight characters of a consensus time span a hundred seconds.
-    history = SplitWindow(["token_id"], ["consensus_timestamp"], F.left("consensus_timestamp", F.lit(8)))
+    history = SplitWindow(
+        ["token_id"], ["consensus_timestamp"], F.left("consensus_timestamp", F.lit(8))
+    )
     compared, before = history.apply(snapshots, before=lag(F.struct(*TOKEN_KEYS))), F.col("before")
     changed = F.array(*(F.when(~before[key].eqNullSafe(F.col(key)), key) for key in TOKEN_KEYS))
     changed_keys = F.when(before.isNotNull(), F.array_compact(changed))

@@ -1,26 +1,28 @@
 """The Hedera ingestion job."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.chains import HEDERA
+from ledgermill.functions.times import NANOS_PER_SECOND, consensus_nanos
 from ledgermill.operators.nested import union_by_name
 from ledgermill.plans.hedera import lookups
 from ledgermill.plans.hedera.blocks import (
     BLOCK_ORDER,
     CONSENSUS_ORDER,
+    block_extents,
     block_table,
-    block_times,
     transaction_table,
     with_consensus_ns,
 )
 from ledgermill.plans.hedera.lookups import Detail, Lookup
-from ledgermill.plans.storage.bounds import stretches
+from ledgermill.plans.storage.bounds import extents, stretches, task_cuts
 from ledgermill.plans.storage.ingest import IngestRun, Unserved
-from ledgermill.sinks.ranges import RANGE, partition_values
+from ledgermill.sinks.ranges import RANGE, Split, partition_values
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
 from ledgermill.workspace import materialize, output_folder, run_together
 
@@ -62,19 +64,23 @@ def hedera_ingest(
     def store_detail(detail: Detail) -> Lookup:
         landed = detail.landed_for(spark, source, run.ranges, times)
         lookup = detail.serve(detail.requests(transactions), landed)
-        return lookup._replace(found=run.store(detail.name, lookup.found, detail.order))
+        return lookup._replace(found=run.store(detail.name, lookup.found, detail.order, by_time))
 
     with run.writing():
         blocks = run.restrict(HBAR_BLOCKS.read(spark, source, run.ranges), "number")
         blocks = materialize(block_table(blocks))
-        times = block_times(blocks)
+        ranges = block_extents(blocks)
+        times = stretches(ranges, HEDERA)
+        cuts = task_cuts(ranges, spark.sparkContext.defaultParallelism, _nanos)
+        by_time = Split(F.col("consensus_ns"), cuts)
+        by_start = Split(consensus_nanos("timestamp_from"), cuts)
         transactions = HBAR_TRANSACTIONS.read(spark, source, run.ranges)
         transactions = materialize(transaction_table(transactions, blocks, times))
         *served, stored_blocks, stored_transactions = run_together(
             spark,
             *(partial(store_detail, detail) for detail in wanted),
-            partial(run.store, "blocks", blocks, BLOCK_ORDER),
-            partial(run.store, "transactions", transactions, CONSENSUS_ORDER),
+            partial(run.store, "blocks", blocks, BLOCK_ORDER, by_start),
+            partial(run.store, "transactions", transactions, CONSENSUS_ORDER, by_time),
         )
         details = dict(zip(wanted, served, strict=True))
         missing = union_by_name(
@@ -93,9 +99,13 @@ def hedera_ingest(
     return run.inventory(tables, "timestamp")
 
 
+def _nanos(consensus_time: str) -> int:
+    return int(Decimal(consensus_time) * NANOS_PER_SECOND)
+
+
 def _still_unserved(details: Sequence[Detail], source: str, reported: DataFrame) -> DataFrame:
     spark, ranges = reported.sparkSession, partition_values(reported)
-    times = stretches(reported, HEDERA, "consensus_timestamp", "consensus_timestamp")
+    times = stretches(extents(reported, "consensus_timestamp", "consensus_timestamp"), HEDERA)
 
     def retry(detail: Detail) -> DataFrame:
         requests = with_consensus_ns(reported.where(F.col("target") == detail.name).drop("target"))

@@ -117,28 +117,19 @@ def _versions(requests: DataFrame, versions: DataFrame, entity: str, valid_from:
     asking = requests.withColumnRenamed("request_key", entity)
     versions = look_up(versions, _asked(asking, entity), [entity], "left_semi")
     versions = versions.withColumn("version_ns", consensus_nanos(valid_from))
-    snapshots = snapshot_as_of(
-        asking,
-        one_per_key(versions, ["version_ns", entity]),
-        by=entity,
-        at="consensus_ns",
-        valid_from="version_ns",
-    )
-    entities = versions.groupBy(F.col(entity).alias("request_key"))
-    first_versions = entities.agg(F.min("version_ns").alias("since"))
-    too_early = (
-        look_up(requests, first_versions, ["request_key"], "left")
-        .where(F.col("since").isNull() | (F.col("consensus_ns") < F.col("since")))
-        .withColumn("reason", F.lit("no_version"))
-    )
-    return Lookup(snapshots.drop("version_ns"), too_early)
+    snapshots = snapshot_as_of(asking, versions, entity, "consensus_ns", "version_ns", how="left")
+    snapshots, too_early = materialize(snapshots), F.col("version_ns").isNull()
+    unserved = snapshots.where(too_early).withColumnRenamed(entity, "request_key")
+    found = snapshots.where(~too_early).drop("version_ns")
+    return Lookup(found, unserved.withColumn("reason", F.lit("no_version")))
 
 
 def contract_states(requests: DataFrame, results: DataFrame) -> Lookup:
     """The value of every slot that the contract has written by the time of each request."""
     asking = requests.withColumnRenamed("request_key", "contract_id")
+    asked = _asked(asking, "contract_id")
     writes = (
-        look_up(storage_writes(results), _asked(asking, "contract_id"), ["contract_id"], "left_semi")
+        look_up(storage_writes(results), asked, ["contract_id"], "left_semi")
         .groupBy("written_ns", "contract_id", "slot", F.col("timestamp").alias("written_timestamp"))
         .agg(F.max_by("value_written", "position").alias("value"))
     )

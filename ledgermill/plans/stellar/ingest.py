@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgermill.chains import STELLAR
 from ledgermill.functions.columns import within
+from ledgermill.functions.tokens import token_ledger
 from ledgermill.operators.windows import SplitWindow, row_number
 from ledgermill.plans.stellar import tables
 from ledgermill.plans.stellar.tables import EFFECT_ORDER, LEDGER_ORDER, TOKEN_ORDER, TRADE_ORDER
+from ledgermill.plans.storage.bounds import extents, stretches, task_cuts
 from ledgermill.plans.storage.ingest import IngestRun, Unserved
-from ledgermill.sinks.ranges import RANGE, partition_values, write_ranges
+from ledgermill.sinks.ranges import RANGE, Split, partition_values, write_ranges
 from ledgermill.sinks.reports import write_report
 from ledgermill.sources.landed import (
     API_RESPONSES,
@@ -49,7 +51,9 @@ def stellar_ingest(
         responses = API_RESPONSES.read(spark, source, partition_values(reported))
         return tables.incomplete_effect_scans(tables.scan_effects_of(responses, reported))
 
-    unserved = Unserved("incomplete_effect_scans", f"ledger bigint, {RANGE} bigint", still_incomplete)
+    unserved = Unserved(
+        "incomplete_effect_scans", f"ledger bigint, {RANGE} bigint", still_incomplete
+    )
     heights = XLM_LEDGERS.read(spark, source).select("sequence")
     folder = _folder(spark, output, corrected)
     run = IngestRun(STELLAR, heights, folder, unserved, first, last, skip_done)
@@ -58,28 +62,32 @@ def stellar_ingest(
         return table.read(spark, source, run.ranges)
 
     def store_transactions() -> DataFrame:
-        rows = tables.transaction_table(landed(XLM_TRANSACTIONS), due, corrected)
-        return run.store("transactions", rows, TOKEN_ORDER)
+        rows = tables.transaction_table(landed(XLM_TRANSACTIONS), due, corrected, spans)
+        return run.store("transactions", rows, TOKEN_ORDER, by_token)
 
     def store_operations() -> DataFrame:
-        rows = tables.operation_table(landed(XLM_OPERATIONS), due, corrected)
-        return run.store("operations", rows, TOKEN_ORDER)
+        rows = tables.operation_table(landed(XLM_OPERATIONS), due, corrected, spans)
+        return run.store("operations", rows, TOKEN_ORDER, by_token)
 
     def store_effects() -> DataFrame:
         scan = tables.scan_effects(landed(API_RESPONSES), due)
         run.report(unserved.report, tables.incomplete_effect_scans(scan), strict)
-        return run.store("effects", tables.effect_table(scan), EFFECT_ORDER)
+        return run.store("effects", tables.effect_table(scan), EFFECT_ORDER, by_ledger)
 
     def store_trades() -> DataFrame:
         run.report("stride_violations", tables.stride_violations(due), strict)
         fetched = run.restrict(landed(XLM_TRADES), "fetched_for")
-        return run.store("trades", tables.trade_table(fetched, due), TRADE_ORDER)
+        return run.store("trades", tables.trade_table(fetched, due), TRADE_ORDER, by_token)
 
     with run.writing():
         due = materialize(tables.ledger_table(run.restrict(landed(XLM_LEDGERS), "sequence")))
+        ranges = extents(due, "sequence", "sequence", "tx_set_operation_count")
+        spans = stretches(ranges, STELLAR)
+        cuts = task_cuts(ranges, spark.sparkContext.defaultParallelism)
+        by_ledger, by_token = Split(F.col("ledger"), cuts), Split(token_ledger("token"), cuts)
         ledgers, transactions, operations, effects, trades = run_together(
             spark,
-            lambda: run.store("ledgers", due, LEDGER_ORDER),
+            lambda: run.store("ledgers", due, LEDGER_ORDER, Split(F.col("sequence"), cuts)),
             store_transactions,
             store_operations,
             store_effects,

@@ -14,7 +14,7 @@ from ledgermill.functions.columns import quotient
 from ledgermill.functions.times import iso_instant
 from ledgermill.functions.tokens import LEDGER_STRIDE, token_ledger, token_number, token_order
 from ledgermill.operators.keys import look_up, one_per_key
-from ledgermill.plans.storage.bounds import Span, in_spans, stretches, text_spans
+from ledgermill.plans.storage.bounds import Span, extents, in_spans, stretches, text_spans
 from ledgermill.sinks.ranges import RANGE
 from ledgermill.sources.endpoints import url_for
 from ledgermill.sources.responses import PagedScan
@@ -75,21 +75,28 @@ def _of_ledgers(rows: DataFrame, ledgers: DataFrame, spans: list[Span]) -> DataF
     return _with_range(one_per_key(taken.select(*rows.columns), ["token", "paging_token"]))
 
 
-def ledger_spans(ledgers: DataFrame) -> list[Span]:
-    """Spans of sequences that cover ``ledgers``."""
-    return stretches(ledgers, STELLAR, "sequence", "sequence")
+def _spans_of(ledgers: DataFrame, known: list[Span] | None) -> list[Span]:
+    return stretches(extents(ledgers, "sequence", "sequence"), STELLAR) if known is None else known
 
 
-def transaction_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> DataFrame:
-    """The transactions of the ledgers that qualify, failed ones included."""
+def transaction_table(
+    landed: DataFrame, ledgers: DataFrame, corrected: bool, spans: list[Span] | None = None
+) -> DataFrame:
+    """The transactions of the ledgers that qualify, failed ones included.
+
+    ``spans`` of sequences that cover the ledgers save looking those up.
+    """
     ledgers = ledgers.where(has_transactions(corrected))
-    return _typed(_of_ledgers(_with_token(landed), ledgers, ledger_spans(ledgers)), "created_at")
+    taken = _of_ledgers(_with_token(landed), ledgers, _spans_of(ledgers, spans))
+    return _typed(taken, "created_at")
 
 
-def operation_table(landed: DataFrame, ledgers: DataFrame, corrected: bool) -> DataFrame:
+def operation_table(
+    landed: DataFrame, ledgers: DataFrame, corrected: bool, spans: list[Span] | None = None
+) -> DataFrame:
     """The operations of the ledgers that qualify, with the columns of all operation types."""
     ledgers = ledgers.where(has_operations(corrected))
-    spans = ledger_spans(ledgers)
+    spans = _spans_of(ledgers, spans)
     # An operation's ledger is computed, so only bounds on the token's text reach the scan.
     tokens = ((first * LEDGER_STRIDE, (last + 1) * LEDGER_STRIDE - 1) for first, last in spans)
     near = _with_token(landed.where(in_spans("paging_token", text_spans(tokens))))

@@ -1,10 +1,10 @@
-"""Filters that confine a scan to a run's ranges, in a form that Parquet's statistics can use."""
+"""What the heights of a run tell in advance: which rows to scan, and how to split their writing."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 from operator import or_
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +15,51 @@ from ledgermill.sinks.ranges import RANGE
 type Span = tuple[Any, Any]
 
 _MAX_STRETCHES = 16
+_ROWS_PER_TASK = 1_000_000
 
 
-def stretches(rows: DataFrame, chain: Chain, low: str, high: str) -> list[Span]:
-    """The least ``low`` and greatest ``high`` in each stretch of consecutive ranges.
+class Extent(NamedTuple):
+    """The least and greatest position in a range, and about how many rows lie between them."""
+
+    range_start: int
+    low: Any
+    high: Any
+    rows: int
+
+
+def extents(heights: DataFrame, low: str, high: str, declared: str | None = None) -> list[Extent]:
+    """The extent of each range, rising. A height stands for itself and its ``declared`` rows."""
+    rows = F.sum(F.greatest(F.col(declared) + 1, F.lit(1))) if declared else F.count("*")
+    by_range = heights.groupBy(RANGE).agg(F.min(low), F.max(high), rows)
+    return sorted(Extent(*row) for row in by_range.collect() if None not in tuple(row))
+
+
+def stretches(ranges: list[Extent], chain: Chain) -> list[Span]:
+    """The least and greatest position in each stretch of consecutive ranges.
 
     One late height then adds only its own surroundings to a scan, not all history since. Where
     there are many stretches, those closest together count as one.
     """
-    extents = sorted(rows.groupBy(RANGE).agg(F.min(low), F.max(high)).dropna().collect())
-    gaps = [(later[0] - earlier[0], at) for at, (earlier, later) in enumerate(pairwise(extents), 1)]
+    gaps = [(b.range_start - a.range_start, at) for at, (a, b) in enumerate(pairwise(ranges), 1)]
     widest = sorted(gaps, reverse=True)[: _MAX_STRETCHES - 1]
-    cuts = sorted({0, len(extents), *(at for gap, at in widest if gap > chain.range_size)})
-    parts = (extents[start:stop] for start, stop in pairwise(cuts))
-    return [(min(row[1] for row in part), max(row[2] for row in part)) for part in parts]
+    cuts = sorted({0, len(ranges), *(at for gap, at in widest if gap > chain.range_size)})
+    parts = (ranges[start:stop] for start, stop in pairwise(cuts))
+    return [(min(it.low for it in part), max(it.high for it in part)) for part in parts]
+
+
+def task_cuts(ranges: list[Extent], cores: int, number: Callable[[Any], int] = int) -> list[int]:
+    """Positions that split the rows evenly over tasks. Only a range too large for one is cut."""
+    total = sum(extent.rows for extent in ranges)
+    share, cuts, filled = min(_ROWS_PER_TASK, total / cores), [], 0
+    for extent in ranges:
+        low, high = number(extent.low), number(extent.high)
+        if filled and filled + extent.rows > share:
+            cuts.append(low)
+            filled = 0
+        parts = -(-extent.rows // _ROWS_PER_TASK)
+        cuts += [low + (high - low) * part // parts for part in range(1, parts)]
+        filled += extent.rows
+    return sorted(set(cuts))
 
 
 def in_spans(column: str, spans: Iterable[Span]) -> Column:

@@ -11,7 +11,7 @@ from ledgermill.chains import Chain
 from ledgermill.functions.columns import or_zero, within
 from ledgermill.operators.nested import union_by_name
 from ledgermill.sinks.manifest import Manifest
-from ledgermill.sinks.ranges import RANGE, read_partitions, store_ranges
+from ledgermill.sinks.ranges import RANGE, Split, read_partitions, store_ranges
 from ledgermill.sinks.reports import write_report
 from ledgermill.sinks.tables import read_folders
 from ledgermill.workspace import materialize, scratch_scope
@@ -21,7 +21,7 @@ from ledgermill.workspace import materialize, scratch_scope
 class Unserved:
     """The report in which runs list the requests that they could not serve.
 
-    ``retry`` takes some of its rows, and returns the ``range_start`` of each that is still unserved.
+    ``retry`` takes some of its rows, and returns the ``range_start`` of those still unserved.
     """
 
     report: str
@@ -62,8 +62,9 @@ class IngestRun:
         )
         if skip_done:
             ranges = ranges.join(self._settled(first, last), [RANGE, "heights"], "left_anti")
-        self._ranges = materialize(ranges)
-        self._starts = [start for start, _ in self._ranges.collect()]
+        listed = ranges.toArrow()
+        self._ranges = self._spark.createDataFrame(listed, ranges.schema)
+        self._starts = listed[RANGE].to_pylist()
         self.ranges = set(map(str, self._starts))
 
     def _settled(self, first: int | None, last: int | None) -> DataFrame:
@@ -83,11 +84,13 @@ class IngestRun:
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Record the run's ranges as done once the block has stored their tables and reports."""
-        self._manifest.begin(self._ranges)
+        self._manifest.begin(self._ranges.coalesce(1))
         with scratch_scope(self._spark):
             yield
-        unserved = self._reports[self._unserved.report].groupBy(RANGE).count().toDF(RANGE, "unserved")
-        self._manifest.finish(self._ranges.join(unserved, RANGE, "left").fillna(0))
+        unserved = self._reports[self._unserved.report].groupBy(RANGE).count().toDF(
+            RANGE, "unserved"
+        )
+        self._manifest.finish(self._ranges.join(unserved, RANGE, "left").fillna(0).coalesce(1))
 
     def restrict(self, rows: DataFrame, height: str) -> DataFrame:
         """Keep the rows whose ``height`` lies in one of the run's ranges."""
@@ -95,10 +98,10 @@ class IngestRun:
         in_range = self._chain.range_start(height).isin(self._starts)
         return rows.where(within(height, *span) & in_range)
 
-    def store(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, order: Sequence[str], split: Split) -> DataFrame:
         """Replace the run's ranges in one table, and read them back."""
         path = f"{self._folder}/{name}"
-        store_ranges(rows, path, order, self.ranges, self._chain.first_height)
+        store_ranges(rows, path, order, self.ranges, self._chain.first_height, split)
         return read_partitions(self._spark, path, rows.schema, self.ranges)
 
     def report(self, name: str, problems: DataFrame, strict: bool) -> None:

@@ -67,7 +67,7 @@ def _totals(deliveries: Iterable[_Delivery]) -> Counter[int]:
 
 
 def _plan(landed: list[_Delivery], planned: list[_Delivery], at_once: bool) -> list[_Delivery]:
-    """Give runs to the new files of the loads that have grown. Other loads may change their files."""
+    """Give runs to the new files of the loads that have grown. Others may change their files."""
     growth, taken = _totals(landed) - _totals(planned), {it[:2] for it in planned}
     new = sorted(it for it in landed if it.load_no in growth and it[:2] not in taken)
     added = _totals(new)

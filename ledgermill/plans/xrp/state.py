@@ -132,7 +132,9 @@ class RevisedModels:
         They make a day's distinct count additive, so a late row never causes a rescan of its day.
         Each day's totals list the ``runs`` that hold its pairs, and no other folder is opened.
         """
-        touched = self.totals.read(before=run.number, keys=activity).select("date", "runs").collect()
+        touched = self.totals.read(before=run.number, keys=activity).select(
+            "date", "runs"
+        ).collect()
         known = self.account_days.read_runs(*{number for day in touched for number in day.runs})
         known = known.where(F.col("date").isin([day.date for day in touched]))
         unseen = activity.dropna(subset="account").join(known, ["date", "account"], "left_anti")
@@ -143,7 +145,9 @@ class RevisedModels:
         """Add the run's ``account_activity`` to the totals of the days that it falls on."""
         own = F.lit(1).alias("active_addresses"), F.lit([run.number]).alias("runs")
         changes = activity.drop("account").withColumn("load_no", F.lit(run.load_no))
-        changes = changes.unionByName(new_account_days.select("date", *own), allowMissingColumns=True)
+        changes = changes.unionByName(
+            new_account_days.select("date", *own), allowMissingColumns=True
+        )
         merged = {"load_no": F.max("load_no"), "runs": F.flatten(F.collect_set("runs"))}
         self.totals.write(run.number, _added_to(self.totals, run, changes, **merged))
 
@@ -153,7 +157,9 @@ class RevisedModels:
         Where loads tie, the lower one counts, in whatever order they came.
         """
         known = self.first_seen.read(before=run.number, keys=earliest)
-        known = known.select("account", F.struct("date", "load_no").alias("old"), "inserted_load_no")
+        known = known.select(
+            "account", F.struct("date", "load_no").alias("old"), "inserted_load_no"
+        )
         load_no = F.lit(run.load_no).alias("load_no")
         first = F.least(F.struct("date", load_no), "old")
         inserted = F.least(load_no, "inserted_load_no")

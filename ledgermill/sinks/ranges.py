@@ -1,9 +1,11 @@
 """Parquet tables with one folder per height range, each stored in chain order."""
 
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill import files
@@ -17,28 +19,55 @@ RANGE = "range_start"
 _FEW_PARTITIONS = 32
 
 
-def chain_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Split:
+    """Rising ``cuts`` in a ``position`` that follows the chain's order, each starting a task."""
+
+    position: Column
+    cuts: Sequence[int]
+
+    def task(self) -> Column:
+        """How many cuts are at or below the position, by binary search."""
+        cuts = F.from_json(F.lit(str(list(self.cuts))), "array<bigint>")
+        steps = [1 << bit for bit in range(len(self.cuts).bit_length(), -1, -1)]
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(cuts, passed + step - 1) <= self.position
+            return F.when(reached, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def chain_order(rows: DataFrame, keys: Sequence[str], split: Split | None = None) -> DataFrame:
     """Sort rows across tasks, so that a hot range is split into files that follow each other.
 
-    On a cluster adaptive execution sizes the tasks. On one machine opening files takes longer than
-    filling them, so every core gets a share however few bytes there are.
+    Without a ``split``, Spark samples the rows for one. On a cluster adaptive execution then sizes
+    the tasks. On one machine opening files takes longer than filling them, so every core gets a
+    share however few bytes there are.
     """
+    if split:
+        return rows.repartitionById(len(split.cuts) + 1, split.task()).sortWithinPartitions(*keys)
     spark = rows.sparkSession
     tasks = [spark.sparkContext.defaultParallelism] if on_one_machine(spark) else []
     return rows.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, order: Sequence[str], partition: str = RANGE, **options: str
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    partition: str = RANGE,
+    split: Split | None = None,
+    **options: str,
 ) -> None:
     """Replace the partitions that occur in ``rows``. The files of all others stay as they are.
 
     ``options`` go to Spark's writer, and may name another ``format`` than Parquet.
     """
     spark = rows.sparkSession
-    # The sort first samples its input, which would otherwise be computed a second time.
-    with _wide_rows(spark), cached(rows):
-        ordered = chain_order(rows, [partition, *order])
+    # Rows that are sampled would otherwise be computed a second time.
+    with _wide_rows(spark), nullcontext() if split else cached(rows):
+        ordered = chain_order(rows, [partition, *order], split)
         if files.exists(spark, path):
             writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
@@ -61,7 +90,12 @@ def _wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def store_ranges(
-    rows: DataFrame, path: str, order: Sequence[str], owned: Collection[str], first_range: int = 0
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    owned: Collection[str],
+    first_range: int = 0,
+    split: Split | None = None,
 ) -> None:
     """Replace ranges of a table, computing ``rows`` once and looking at no other range.
 
@@ -76,7 +110,7 @@ def store_ranges(
 
     had_table = is_complete(spark, path)
     before = {start: part_files(start) for start in stored_partitions(spark, path, among=owned)}
-    replace_partitions(rows, path, order)
+    replace_partitions(rows, path, order, split=split)
     # Every write names its files anew, so a range whose files are the same got no rows.
     emptied = [start for start, names in before.items() if part_files(start) == names]
     if not had_table and not stored_partitions(spark, path):

@@ -151,7 +151,9 @@ def _next_url(document: dict[str, Any], request: Mapping[str, Any]) -> str | Non
         return None
     records = _at_path(document, envelope.records)
     if envelope.stop and request["bound"] is not None and isinstance(records, list):
-        places = (str(_at_path(record, envelope.stop.field)).partition("-")[0] for record in records)
+        places = (
+            str(_at_path(record, envelope.stop.field)).partition("-")[0] for record in records
+        )
         limit = request["bound"] + envelope.stop.beyond
         if any(place.isdecimal() and int(place) >= limit for place in places):
             return None

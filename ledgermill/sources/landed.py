@@ -181,7 +181,9 @@ XLM_TRADES = LandedTable(
     """,
 )
 
-_ATTEMPTS = "url string, attempt int, kind string, status int, body string, fetched_at timestamp_ltz"
+_ATTEMPTS = """
+    url string, attempt int, kind string, status int, body string, fetched_at timestamp_ltz
+"""
 
 API_RESPONSES = LandedTable("api_responses", _ATTEMPTS, partition="fetched_for")
 HBAR_STATE_RESPONSES = LandedTable("hbar_state_responses", _ATTEMPTS)

@@ -10,13 +10,15 @@ from ledgermill.functions.columns import ColumnOrName, quotient
 from ledgermill.functions.json import is_json_object, json_object
 from ledgermill.functions.tokens import token_number
 from ledgermill.operators.keys import look_up, one_per_key
-from ledgermill.operators.links import follow_links
+from ledgermill.operators.links import follow_links, follow_links_within
 from ledgermill.operators.nested import union_by_name
 from ledgermill.operators.windows import SplitWindow, group_sum, sum_before
 from ledgermill.sources.paging import ENVELOPES, ORIGIN, Envelope
-from ledgermill.workspace import materialize, run_together
+from ledgermill.workspace import materialize
 
 _PAGES_PER_PART = 65_536
+# Up to this many pages of one path are walked within a row.
+_FEW_PAGES = 256
 
 
 def is_answer() -> Column:
@@ -64,7 +66,9 @@ def _open(attempts: DataFrame, envelope: Envelope) -> DataFrame:
     records = F.col(f"_page.{envelope.records}")
     mark, reason = F.lit(None), F.lit(None)
     if stop := envelope.stop:
-        places = F.transform(records, lambda it: token_number(F.get_json_object(it, f"$.{stop.field}")))
+        places = F.transform(
+            records, lambda it: token_number(F.get_json_object(it, f"$.{stop.field}"))
+        )
         mark, reason = F.array_max(places) - stop.beyond, F.lit(stop.reason)
     return attempts.withColumn("_page", json_object("body", f"struct<{schema}>")).select(
         *attempts.columns,
@@ -100,11 +104,25 @@ class PagedScan:
         self._scan = [*starts.drop("url", "bound").columns, "start_url"]
         walks = starts.withColumns({"start_url": F.col("url"), "limit": bound.cast("bigint")})
         walks = materialize(walks.select(*self._scan, "limit", "url"))
-        self._pages = self._page_facts(on_paths_of(self._responses, walks), bounded)
-        if not self._pages.where(path_of("next_url") != path_of("url")).isEmpty():
-            self._pages = self._page_facts(self._responses, bounded)
-        links = self._pages.withColumnsRenamed({"url": "node", "next_url": "successor"})
-        self._walked = follow_links(walks.withColumnRenamed("url", "node"), links)
+        pages = self._page_facts(on_paths_of(self._responses, walks), bounded)
+        leaves_path = F.bool_or(path_of("next_url") != path_of("url")).alias("leaves")
+        paths = pages.groupBy(path_of("url")).agg(leaves_path, F.count("*").alias("pages"))
+        leaves, most_pages = paths.agg(F.max("leaves"), F.max("pages")).first()
+        if leaves:
+            pages = self._page_facts(self._responses, bounded)
+        links = pages.withColumnsRenamed({"url": "node", "next_url": "successor"})
+        walks = walks.withColumnRenamed("url", "node")
+        if leaves or (most_pages or 0) > _FEW_PAGES:
+            walked = follow_links(walks, links)
+        else:
+            walked = follow_links_within(walks, links, path_of("node"))
+        visited = walked.select(
+            *self._scan,
+            F.col("limit").alias("bound"),
+            (F.col("step") + 1).alias("page_no"),
+            F.col("node").alias("url"),
+        )
+        self._visits = materialize(visited.join(pages, "url", "left"))
 
     def _page_facts(self, responses: DataFrame, bounded: bool) -> DataFrame:
         # The mark costs a parse of every record, so it is computed only for scans with a bound.
@@ -114,12 +132,7 @@ class PagedScan:
 
     def visited(self) -> DataFrame:
         """One row per scan and page that it reaches: ``bound``, ``page_no`` from 1, and ``url``."""
-        return self._walked.select(
-            *self._scan,
-            F.col("limit").alias("bound"),
-            (F.col("step") + 1).alias("page_no"),
-            F.col("node").alias("url"),
-        )
+        return self._visits.select(*self._scan, "bound", "page_no", "url")
 
     def visits(self) -> DataFrame:
         """The visited pages with the ``attempt`` that answered and their ``record_count``.
@@ -127,11 +140,10 @@ class PagedScan:
         ``stop_reason`` is set on a scan's last page. ``complete`` tells whether every page of the
         scan has an answer, and ``records_before`` counts the records of its earlier pages.
         """
-        visits = self.visited().join(self._pages, "url", "left")
         unanswered = F.col("attempt").isNull()
         window = SplitWindow(self._scan, ["page_no"], quotient("page_no", _PAGES_PER_PART))
         visits = window.apply(
-            visits,
+            self._visits,
             page_count=group_sum(F.lit(1)),
             unanswered=group_sum(unanswered.cast("int")),
             records_before=sum_before("record_count"),
@@ -168,7 +180,7 @@ class PagedScan:
 
     def broken(self) -> DataFrame:
         """The last visited page of each incomplete scan, which is the one without an answer."""
-        return self.visited().join(self._pages, "url", "left_anti")
+        return self._visits.where(F.col("attempt").isNull()).select(*self.visited().columns)
 
 
 def answered_pages(

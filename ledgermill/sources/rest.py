@@ -93,7 +93,7 @@ def _paged(kinds: Collection[str] | None) -> list[str]:
 
 
 def _once_per_page(tries: DataFrame) -> DataFrame:
-    """Scans that overlap fetch the same page. Its attempts are kept once, up to the first answer."""
+    """Scans that overlap fetch the same page. Its attempts are kept once, up to the answer."""
     tries = one_per_key(tries, ["url", "try_no"], prefer=F.desc("answered"))
     answering = F.min(F.when(F.col("answered"), F.col("try_no"))).over(Window.partitionBy("url"))
     tries = tries.withColumn("needed", F.coalesce(F.col("try_no") <= answering, F.lit(True)))
@@ -226,7 +226,9 @@ class ResponseLog:
 def _after_history(tries: DataFrame, landed: DataFrame) -> DataFrame:
     """Number attempts on from the landed ones, and leave out those of URLs that have an answer."""
     history = landed.join(tries, "url", "left_semi").groupBy("url")
-    history = history.agg(F.max("attempt").alias("earlier"), F.count_if("answered").alias("answers"))
+    history = history.agg(
+        F.max("attempt").alias("earlier"), F.count_if("answered").alias("answers")
+    )
     return (
         tries.join(history, "url", "left")
         .where(or_zero("answers") == 0)

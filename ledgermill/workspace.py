@@ -80,6 +80,6 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Every step has ended by the time the first error is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        inheriting = map(inheritable_thread_target(spark), steps)
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
         futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -93,7 +93,14 @@ def snapshot(time: str, body: dict, **attempt: int) -> dict:
     return response(f"/api/v1/tokens/K/?timestamp={time}", "token", body, **attempt)
 
 
-TRACE = [call(0, 100), call(2, 30, "ERROR"), call(None, 9), call(3, 40), call(1, None), call(1, 5, None)]
+TRACE = [
+    call(0, 100),
+    call(2, 30, "ERROR"),
+    call(None, 9),
+    call(3, 40),
+    call(1, None),
+    call(1, 5, None),
+]
 KEY = {"_type": "ED25519", "key": "a"}
 
 EXAMPLES = [
@@ -111,7 +118,9 @@ EXAMPLES = [
     ),
     Example("reconcile_block_counts", AROUND_A_BLOCK, "*", [(3600, 3, 2, None, 2)]),
     Example("hedera_messages", MESSAGES, "consensus_timestamp message", [(T1, "second")]),
-    Example("hedera_tokens", VERSIONS, "consensus_timestamp memo", [(JUST_BEFORE_T2, "old"), (T2, None)]),
+    Example(
+        "hedera_tokens", VERSIONS, "consensus_timestamp memo", [(JUST_BEFORE_T2, "old"), (T2, None)]
+    ),
     Example("hedera_contracts", VERSIONS, "consensus_timestamp memo", [(T3, "ended"), (T4, None)]),
     Example(
         "hedera_contract_states",
@@ -170,7 +179,8 @@ EXAMPLES = [
         "hedera_contract_actions",
         {
             "hbar_transactions": [
-                hbar(time, CALL, transaction_id=own) for time, own in [(T1, "a"), (T2, "a"), (T3, "b")]
+                hbar(time, CALL, transaction_id=own)
+                for time, own in [(T1, "a"), (T2, "a"), (T3, "b")]
             ],
             "api_responses": [
                 actions_page(actions_url("a"), [7, 3], actions_url("a", 3)),
@@ -201,7 +211,9 @@ EXAMPLES = [
     Example(
         "hedera_state_proofs",
         {
-            "hbar_transactions": [hbar(time, "UNKNOWN", transaction_id="a") for time in (T1, T1, T2)],
+            "hbar_transactions": [
+                hbar(time, "UNKNOWN", transaction_id="a") for time in (T1, T1, T2)
+            ],
             "api_responses": [
                 response(
                     "/api/v1/transactions/a/stateproof",
@@ -253,7 +265,10 @@ EXAMPLES = [
                 snapshot(T3, {"wipe_key": KEY, "admin_key": None}),
                 snapshot(
                     moment(DAY),
-                    {"admin_key": KEY, "custom_fees": {"fractional_fees": [{"amount": {"numerator": 2}}]}},
+                    {
+                        "admin_key": KEY,
+                        "custom_fees": {"fractional_fees": [{"amount": {"numerator": 2}}]},
+                    },
                 ),
             ]
         },
@@ -275,7 +290,14 @@ EXAMPLES = [
         "hedera_transfers",
         {
             "hbar_transactions": 2
-            * [hbar(T1, transfers=2 * [leg("A", 1)], token_transfers=[], staking_reward_transfers=[None])]
+            * [
+                hbar(
+                    T1,
+                    transfers=2 * [leg("A", 1)],
+                    token_transfers=[],
+                    staking_reward_transfers=[None],
+                )
+            ]
         },
         "kind position account",
         [("hbar", 1, "A"), ("hbar", 2, "A"), ("staking_reward", 1, None)],
@@ -284,13 +306,19 @@ EXAMPLES = [
         "hedera_account_flows",
         {
             "hbar_transactions": [
-                *2 * [hbar(T1, transfers=[leg("A", 5), leg("A", -2), leg("A", None), leg(None, 1)])],
+                *2 * [
+                    hbar(T1, transfers=[leg("A", 5), leg("A", -2), leg("A", None), leg(None, 1)])
+                ],
                 hbar(T2, token_transfers=[leg("A", 1, token_id="K"), leg("A", 1)]),
                 hbar(moment(DAY), transfers=[leg("A", -4)], staking_reward_transfers=[leg("A", 9)]),
             ]
         },
         "asset date legs inflow outflow running_net",
-        [("HBAR", january(1), 2, 5, 2, 3), ("HBAR", january(2), 1, 0, 4, -1), ("K", january(1), 1, 1, 0, 1)],
+        [
+            ("HBAR", january(1), 2, 5, 2, 3),
+            ("HBAR", january(2), 1, 0, 4, -1),
+            ("K", january(1), 1, 1, 0, 1),
+        ],
     ),
     Example(
         "hedera_duplicate_submissions",

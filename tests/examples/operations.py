@@ -37,7 +37,11 @@ EXAMPLES = [
         "pending_ranges",
         HEIGHTS,
         "*",
-        [("hedera", 0, 3599, 1, 17998), ("hedera", 7200, 10799, 1, 17998), ("stellar", 1442, 2161, 1, 2881)],
+        [
+            ("hedera", 0, 3599, 1, 17998),
+            ("hedera", 7200, 10799, 1, 17998),
+            ("stellar", 1442, 2161, 1, 2881),
+        ],
     ),
     Example(
         "chain_heads",
@@ -78,7 +82,10 @@ EXAMPLES = [
         "table_name row_count null_keys distinct_keys repeated_keys conflicting_keys",
         [
             ("hbar_blocks", 3, 0, 1, 1, 0),
-            *((name, 0, 0, 0, 0, 0) for name in ("hbar_transactions", "xlm_ledgers", "xlm_operations")),
+            *(
+                (name, 0, 0, 0, 0, 0)
+                for name in ("hbar_transactions", "xlm_ledgers", "xlm_operations")
+            ),
             ("xlm_trades", 2, 0, 1, 1, 1),
             ("xlm_transactions", 0, 0, 0, 0, 0),
             ("xrp_transactions", 4, 2, 1, 1, 1),
@@ -90,7 +97,9 @@ EXAMPLES = [
             "hbar_blocks": [block(0), block(-1), block(-1)],
             "hbar_transactions": [
                 hbar(moment(1), transaction_hash="h", valid_start_timestamp="0.000"),
-                hbar(moment(2), transaction_hash="h", transaction_id="a-b", valid_duration_seconds=0),
+                hbar(
+                    moment(2), transaction_hash="h", transaction_id="a-b", valid_duration_seconds=0
+                ),
             ],
         },
         "column_name test violations",
@@ -105,7 +114,13 @@ EXAMPLES = [
     ),
     Example(
         "check_daily_tables",
-        {"xrp_transactions": [xrp(1, "A", "EscrowCreate"), *2 * [xrp(1, "A", "EscrowFinish")], xrp(3, "A")]},
+        {
+            "xrp_transactions": [
+                xrp(1, "A", "EscrowCreate"),
+                *2 * [xrp(1, "A", "EscrowFinish")],
+                xrp(3, "A"),
+            ]
+        },
         "column_name test violations rows_checked",
         [("active_contracts", "accepted_range", 1, 3)],
         among="NOT passed",
@@ -114,7 +129,9 @@ EXAMPLES = [
         "reconcile_daily",
         {
             "xlm_ledgers": 2 * [ledger(2, (50, None, 1, 1))],
-            "xlm_transactions": [*(xlm(2, n) for n in range(49)), *2 * [xlm(DAY, successful=False)]],
+            "xlm_transactions": [
+                *(xlm(2, n) for n in range(49)), *2 * [xlm(DAY, successful=False)]
+            ],
         },
         "date metric difference relative_difference within_tolerance",
         [

@@ -53,7 +53,9 @@ def listed(url: str, kind: str, *records: dict) -> dict:
 
 EXAMPLES = [
     Example("stellar_transactions", HEADERS, "ledger range_start position", [(721, 2, 1)]),
-    Example("stellar_transactions_corrected", HEADERS, "ledger position", [(2, 1), (3, 2), (721, 3)]),
+    Example(
+        "stellar_transactions_corrected", HEADERS, "ledger position", [(2, 1), (3, 2), (721, 3)]
+    ),
     Example("stellar_operations", HEADERS, "ledger position", [(2, 1), (721, 2)]),
     Example("stellar_operations_corrected", HEADERS, "ledger position", [(2, 1), (3, 2), (721, 3)]),
     Example("reconcile_ledger_counts", HEADERS, "*", [(3, 2, 1, 3, 1)]),
@@ -91,14 +93,21 @@ EXAMPLES = [
         "ledger position id amount",
         [(721, 1, "b", Decimal(MOST)), (721, 2, "a", None)],
     ),
-    Example("stellar_trades", TRADES, "position ledger token_order", [(1, 2, 2), (2, 2, 10), (3, 3, 0)]),
+    Example(
+        "stellar_trades", TRADES, "position ledger token_order", [(1, 2, 2), (2, 2, 10), (3, 3, 0)]
+    ),
     Example(
         "stream_stellar_trades",
         TRADES,
         "ledger token_order",
         [(2, 2), (2, 10), (3, 0), (4, 1), (722, 3)],
     ),
-    Example("token_stride_violations", TRADES, "sequence previous_sequence stride", [(724, 722, 2 * STRIDE)]),
+    Example(
+        "token_stride_violations",
+        TRADES,
+        "sequence previous_sequence stride",
+        [(724, 722, 2 * STRIDE)],
+    ),
     Example(
         "token_segments",
         TRADES | {"xlm_ledgers": [ledger(2), ledger(3)]},
@@ -179,7 +188,9 @@ EXAMPLES = [
         "stellar_operation_details",
         {
             "provider_responses": [
-                listed("/b", "operations", {"paging_token": "1", "bump_to": 0}, {"type": "no token"}),
+                listed(
+                    "/b", "operations", {"paging_token": "1", "bump_to": 0}, {"type": "no token"}
+                ),
                 listed(
                     "/a",
                     "operations",
@@ -187,7 +198,9 @@ EXAMPLES = [
                     {"paging_token": "2", "claimants": [{"destination": "B"}, {}], "set_flags": []},
                 ),
                 response(
-                    "/c", "operations", f'{{"_embedded":{{"records":[{{"paging_token":3,"amount":{MOST}}}]}}}}'
+                    "/c",
+                    "operations",
+                    f'{{"_embedded":{{"records":[{{"paging_token":3,"amount":{MOST}}}]}}}}',
                 ),
                 listed(
                     "/t",

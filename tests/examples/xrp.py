@@ -38,7 +38,9 @@ EXAMPLES = [
         {
             "xrp_transactions": [
                 xrp(1, "A"),
-                xrp(1, "B", meta_data='{"TransactionResult":"tesSUCCESS"},{"_end_of_text":true}]} x'),
+                xrp(
+                    1, "B", meta_data='{"TransactionResult":"tesSUCCESS"},{"_end_of_text":true}]} x'
+                ),
                 xrp(1, "C", meta_data='{"inner":{"TransactionResult":"tesSUCCESS"}}'),
                 xrp(1, "D", close_time_human="2024-JAN-01 00:00:00 UTC"),
             ]
@@ -108,7 +110,12 @@ EXAMPLES = [
         "reconcile_incremental_loss",
         LOADS,
         "date kept_count lost_count lost_fees within_tolerance",
-        [(D1, 3, 1, 10 * DROP, False), (D2, 1, 0, 0, True), (D3, 2, 0, 0, True), (D4, 1, 0, 0, True)],
+        [
+            (D1, 3, 1, 10 * DROP, False),
+            (D2, 1, 0, 0, True),
+            (D3, 2, 0, 0, True),
+            (D4, 1, 0, 0, True),
+        ],
     ),
     Example(
         "xrp_address_retention",
@@ -158,7 +165,12 @@ EXAMPLES = [
         "risk_contingency",
         {"hack_history": HACKS["hack_history"][:4]},
         "hacked_before hacked_again observed corrected",
-        [(False, False, 2, 2.5), (False, True, 0, 0.5), (True, False, 1, 1.5), (True, True, 1, 1.5)],
+        [
+            (False, False, 2, 2.5),
+            (False, True, 0, 0.5),
+            (True, False, 1, 1.5),
+            (True, True, 1, 1.5),
+        ],
     ),
     Example(
         "risk_transitions",
@@ -174,6 +186,12 @@ EXAMPLES = [
         "risk_state_after",
         {"hack_history": HACKS["hack_history"][:2]},
         "steps p_never p_once",
-        [(0, 1, 0), (1, 0.5, 0.5), (10, 2**-10, 10 * 2**-10), (100, 2**-100, 100 * 2**-100), (1000, 0, 0)],
+        [
+            (0, 1, 0),
+            (1, 0.5, 0.5),
+            (10, 2**-10, 10 * 2**-10),
+            (100, 2**-100, 100 * 2**-100),
+            (1000, 0, 0),
+        ],
     ),
 ]

@@ -6,6 +6,7 @@ The providers and all that they answer are made up for the tests. No network is
 import json
 import sys
 import threading
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
@@ -23,7 +24,7 @@ from ledgermill.plans.stellar.ingest import stellar_trades
 from ledgermill.plans.storage.heights import height_ranges
 from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.reports import IncompleteRunError
-from ledgermill.sources import client, landed
+from ledgermill.sources import client, landed, responses
 from ledgermill.sources.client import Client, Reply
 from ledgermill.sources.responses import is_answer, open_pages
 from ledgermill.sources.rest import Provider, ResponseLog, Transport, outcomes
@@ -162,7 +163,9 @@ def test_a_lane_keeps_its_connection_until_it_breaks(monkeypatch):
 
 def test_every_lane_of_the_budget_is_used(spark):
     def name_lane(*_):
-        return Reply(200, compact({"lane": [TaskContext.get().partitionId(), threading.get_ident()]}))
+        return Reply(
+            200, compact({"lane": [TaskContext.get().partitionId(), threading.get_ident()]})
+        )
 
     requests = frame(spark, REQUESTS, [(f"/{n}", "block", None, None) for n in range(70)])
     attempts = provider_of(name_lane, concurrency=7, pause=0.05).fetch(requests)
@@ -318,13 +321,20 @@ def test_a_second_hedera_fetch_repeats_only_what_failed(spark, output):
 def test_blocks_land_only_once_their_transactions_have(spark, output):
     spans = [(0, 1, 2), (3600, 3600, 3600)]
     spans = frame(spark, "range_start bigint, first_height bigint, last_height bigint", spans)
-    for node, expected in ((failing(hedera_node, "after=1"), [2, 3600]), (hedera_node, [1, 2, 3600])):
+    for node, expected in (
+        (failing(hedera_node, "after=1"), [2, 3600]),
+        (hedera_node, [1, 2, 3600]),
+    ):
         live.fetch_hedera(spans, provider_of(node), output)
         assert tuples(landed.HBAR_BLOCKS.read(spark, output), "number") == [(n,) for n in expected]
 
 
 def test_a_silent_provider_is_an_error(spark, output):
-    settings = {"address": ADDRESS, "pause": 0, "transport": Transport(lambda *_: Reply(None, None))}
+    settings = {
+        "address": ADDRESS,
+        "pause": 0,
+        "transport": Transport(lambda *_: Reply(None, None)),
+    }
     with pytest.raises(IncompleteRunError):
         live.fetch_chain(spark, output, network="hedera", strict=True, **settings)
 
@@ -353,6 +363,15 @@ def test_tasks_and_readers_agree_on_which_damaged_bodies_are_whole(spark):
     assert tuples(judged) == sorted((text, whole[text], whole[text]) for text in damaged)
 
 
+@pytest.mark.parametrize("later_path", ["t", "elsewhere"])
+def test_long_scans_and_links_to_another_path_are_followed(spark, land, monkeypatch, later_path):
+    monkeypatch.setattr(responses, "_FEW_PAGES", 3)
+    urls = [samples.actions_url("t"), *(samples.actions_url(later_path, n) for n in range(3))]
+    pages = [samples.actions_page(url, [0], link) for url, link in pairwise([*urls, urls[1]])]
+    visits = traffic.rest_paged_scan(spark, land(api_responses=pages))
+    assert tuples(visits, "page_no", "url") == list(enumerate(urls, 1))
+
+
 def test_scanned_pages_are_landed_and_rejected_bodies_quarantined(spark, land, output):
     first, second = samples.actions_url("t"), samples.actions_url("t", 0)
     cut_off = response(second, "actions", '{"actions":[{"index":1},')

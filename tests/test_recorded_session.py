@@ -42,7 +42,9 @@ class Session:
             if row["status"] == 200 and parse_object(row["body"]) is not None:
                 self.answers.setdefault(row["url"], row)
 
-    def get(self, kind: str, url: str, ends: Callable[[dict], bool] = lambda _: False) -> list[dict]:
+    def get(
+        self, kind: str, url: str, ends: Callable[[dict], bool] = lambda _: False
+    ) -> list[dict]:
         found, visited = [], set()
         while url and url not in visited and not any(map(ends, found)):
             visited.add(url)
@@ -56,7 +58,9 @@ class Session:
 
     def spans(self, chain: Chain, kind: str, head: int) -> list[tuple[int, int]]:
         heights = [int(row["url"].split("/")[-1]) for row in self._attempts if row["kind"] == kind]
-        firsts = {chain.range_of(n) + chain.range_size - 1: n for n in sorted(heights, reverse=True)}
+        firsts = {
+            chain.range_of(n) + chain.range_size - 1: n for n in sorted(heights, reverse=True)
+        }
         return [(first, last) for last, first in firsts.items() if last + chain.range_size <= head]
 
     def hedera_block(self, number: int) -> None:
@@ -105,7 +109,9 @@ class Session:
         low, high = min(tokens) - 1, max(tokens) + STRIDE - 1
         for after, through in pairwise(low + part * (high - low) // 10 for part in range(11)):
             url = f"/trades?cursor={after}&order=asc&limit=200"
-            self.get("trades", url, lambda it, end=through: int(it["paging_token"].split("-")[0]) > end)
+            self.get(
+                "trades", url, lambda it, end=through: int(it["paging_token"].split("-")[0]) > end
+            )
 
 
 @pytest.fixture

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.plans.storage.bounds import Extent, task_cuts
 from ledgermill.sinks import runs, upsert
 from ledgermill.sinks.csv import export_ranges
 from ledgermill.sinks.manifest import Manifest
-from ledgermill.sinks.ranges import append_missing, write_ranges
+from ledgermill.sinks.ranges import Split, append_missing, store_ranges, write_ranges
 from ledgermill.sinks.runs import RunTable
 from ledgermill.sinks.tables import save_table
 from ledgermill.sources.csv import read_nested_csv
@@ -38,6 +39,16 @@ def test_a_hot_range_is_split_into_files_that_follow_each_other(spark, tmp_path)
     assert [n for part in parts for n in part] == list(range(5000))
 
 
+def test_cuts_from_declared_counts_split_a_hot_range_without_a_sample(spark, tmp_path):
+    ranges = [Extent(0, 0, 9, 1), Extent(10, 10, 19, 3_000_000), Extent(20, 20, 29, 1)]
+    split = Split(F.col("n"), task_cuts(ranges, cores=2))
+    rows = frame(spark, RANGED, [(n // 10 * 10, n) for n in reversed(range(30))])
+    store_ranges(rows, str(tmp_path), ["n"], owned=(), split=split)
+    parts = [pq.ParquetFile(path).read()["n"].to_pylist() for path in sorted(data_files(tmp_path))]
+    assert [part[0] for part in parts] == [0, 10, 13, 16, 20]
+    assert [n for part in parts for n in part] == list(range(30))
+
+
 def test_a_write_computes_its_rows_once(spark, output):
     computed = spark.sparkContext.accumulator(0)
 
@@ -102,7 +113,9 @@ def test_run_table_ignores_a_stopped_run_and_never_rewrites_a_finished_one(spark
 
 
 @pytest.mark.parametrize(("key", "earlier"), [("key", []), (None, [("b", 1)])])
-def test_run_table_reads_nothing_before_its_latest_snapshot(spark, output, monkeypatch, key, earlier):
+def test_run_table_reads_nothing_before_its_latest_snapshot(
+    spark, output, monkeypatch, key, earlier
+):
     monkeypatch.setattr(runs, "SNAPSHOT_EVERY", 2)
     table = RunTable(spark, output, "key string, value int", key=key)
     table.write(1, frame(spark, table.schema, [("a", 1), ("b", 1)]))
