@@ -20,7 +20,6 @@ from ledgermill.llm.arrays import (
     list_array,
     owners,
     ranges,
-    run_bounds,
     suffix_order,
     text_slices,
 )
@@ -155,16 +154,16 @@ class _Shard:
         sought = numbers[tests.words.ids]
         low, high = (self._bisect(suffixes, sought, tests, past) for past in (False, True))
 
-        chained = [np.empty((3, 0), np.int64)]
-        by_item = run_bounds(tests.item)
-        for items in balanced_slices(np.add.reduceat(high - low, by_item[:-1]), _HITS_AT_ONCE):
-            part = np.arange(by_item[items.start], by_item[items.stop])
+        opening, closing = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+        for part in balanced_slices(high - low, _HITS_AT_ONCE):
             counts = high[part] - low[part]
-            chained.append(
-                _chain(np.repeat(part, counts), suffixes[ranges(low[part], counts)], tests)
-            )
-        chained = np.concatenate(chained, axis=1)
-        place, length, test = chained[:, np.argsort(chained[0])]
+            test = np.repeat(np.arange(part.start, part.stop), counts)
+            hits = np.stack([test, suffixes[ranges(low[part], counts)]])
+            opening.append(hits[:, ~self._agrees(hits, -1, sought, tests)])
+            closing.append(hits[:, ~self._agrees(hits, tests.needed[test], sought, tests)])
+        (test, place), (last_test, _) = _by_alignment(opening), _by_alignment(closing)
+        length = last_test - test + tests.needed[test]
+        place, length, test = np.stack([place, length, test])[:, np.argsort(place)]
 
         bounds = np.searchsorted(place, self._bounds)
         item = tests.item[test]
@@ -180,6 +179,15 @@ class _Shard:
             [np.diff(self._bounds) - 1, matches], ["n_words", "matches"]
         )
 
+    def _agrees(
+        self, hits: np.ndarray, offset: np.ndarray | int, sought: np.ndarray, tests: _TestSuffixes
+    ) -> np.ndarray:
+        """Whether item and document of each hit have the same word at an offset from its start."""
+        test, place = hits
+        at, item, bounds = tests.start[test] + offset, tests.item[test], tests.words.bounds
+        in_item = (at >= bounds[item]) & (at < bounds[item + 1])
+        return in_item & (self._symbols[place + offset] == sought.take(at, mode="clip"))
+
     def _suffix_array(self, depth: int) -> np.ndarray:
         bits = max(1, int(self._symbols.max()).bit_length())
         packed = min(63 // bits, len(self._symbols))
@@ -213,11 +221,7 @@ class _Shard:
         return sign
 
 
-def _chain(test: np.ndarray, place: np.ndarray, tests: _TestSuffixes) -> np.ndarray:
-    """Join hits of consecutive suffixes at consecutive places: rows of place, length and test."""
-    order = np.lexsort((test, place - test))
-    test, place = test[order], place[order]
-    steps = np.arange(len(test))
-    bounds = run_bounds(tests.item[test], test - steps, place - steps)
-    first = bounds[:-1]
-    return np.stack([place[first], np.diff(bounds) - 1 + tests.needed[test[first]], test[first]])
+def _by_alignment(hits: list[np.ndarray]) -> np.ndarray:
+    """Hits in an order in which the nth that opens a match belongs to the nth that closes one."""
+    test, place = joined = np.concatenate(hits, axis=1)
+    return joined[:, np.lexsort((test, place - test))]

@@ -41,7 +41,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
 def safe_cuts(data: np.ndarray, bounds: np.ndarray, start: int, stop: int) -> np.ndarray:
     """The spaces in ``data[start:stop]`` that stand between visible characters of one text."""
     spaces = np.flatnonzero(data[start:stop] == 0x20) + start
-    spaces = spaces[~np.isin(spaces, np.concatenate([bounds, bounds - 1]), kind="table")]
+    near = bounds[(bounds >= start) & (bounds <= stop)]
+    spaces = spaces[~np.isin(spaces, np.concatenate([near, near - 1]), kind="table")]
     opens_three = np.isin(np.arange(256), _SPACE_LEADS_OF_THREE)
     before, after = data[spaces - 1], data[spaces + 1]
     safe = (before > 0x20) & (before != 0x7F) & (after > 0x20) & (after != 0x7F)

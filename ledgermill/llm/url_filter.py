@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.frames import store, with_fields, with_looked_up
+from ledgermill.llm.frames import ROW_KEY, row_key, store, with_fields, with_looked_up
 from ledgermill.llm.markup import url_host, url_path
 from ledgermill.operators.keys import look_up
 
@@ -79,19 +79,20 @@ def judge_urls(
     if examples is not None:
         examples = examples.where(F.col("blocked").isNotNull()).select(host, path, "blocked")
         addresses = addresses.union(examples.select(*_ADDRESS))
-    addresses = store(addresses.distinct())
-    worded = store(_with_words(addresses, word_counts, unwanted_words))
+    key, rule = row_key(*_ADDRESS), _longest_rule(rules)
+    addresses = store(addresses.distinct().select("*", *key))
+    worded = store(_words(addresses, word_counts, unwanted_words))
 
-    rule = _longest_rule(rules)
     if examples is None:
         suspect = F.arrays_overlap("host_words", F.lit(list(unwanted_words)).cast("array<string>"))
-        labelled = worded.withColumn("blocked", F.coalesce(rule.verdict == "block", suspect))
+        labels = addresses.select(*ROW_KEY, (rule.verdict == "block").alias("blocked"))
+        labelled = labels.join(worded, list(ROW_KEY))
+        labelled = labelled.withColumn("blocked", F.coalesce("blocked", suspect))
     else:
-        labelled = examples.distinct().join(worded, list(_ADDRESS))
-    scored = worded.join(_block_probabilities(worded, labelled), list(_ADDRESS))
+        labelled = examples.select(*key, "blocked").distinct().join(worded, list(ROW_KEY))
+    scored = worded.join(_block_probabilities(worded, labelled), list(ROW_KEY))
 
-    located = with_fields(pages, F.struct(host, path))
-    judged = with_looked_up(located, [F.col(name) for name in _ADDRESS], scored, _ADDRESS)
+    judged = with_looked_up(with_fields(pages, F.struct(host, path)), key, scored, ROW_KEY)
     learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return judged.withColumns({"rule": rule.rule, "verdict": F.coalesce(rule.verdict, learned)})
 
@@ -104,12 +105,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return cases
 
 
-def _with_words(addresses: DataFrame, word_counts: DataFrame, known: Sequence[str]) -> DataFrame:
+def _words(addresses: DataFrame, word_counts: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The words of each address. Its names travel with its key alone, however long it is."""
     in_host, in_path = (F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0) for part in _ADDRESS)
-    names = addresses.select(
-        *_ADDRESS,
-        F.size(in_host).alias("n_host"),
-        F.posexplode_outer(F.concat(in_host, in_path)).alias("place", "name"),
+    names = addresses.withColumn("n_host", F.size(in_host)).select(
+        *ROW_KEY, "n_host", F.posexplode_outer(F.concat(in_host, in_path)).alias("place", "name")
     )
     segmented = segment_names(names.select("name").dropna().distinct(), word_counts, known)
 
@@ -118,7 +118,7 @@ def _with_words(addresses: DataFrame, word_counts: DataFrame, known: Sequence[st
         return F.flatten(F.sort_array(F.collect_list(placed))["words"])
 
     is_host = F.col("place") < F.col("n_host")
-    by_address = look_up(names, segmented, ["name"], "left").groupBy(*_ADDRESS)
+    by_address = look_up(names, segmented, ["name"], "left").groupBy(*ROW_KEY)
     return by_address.agg(
         words_where(is_host).alias("host_words"), words_where(~is_host).alias("path_words")
     )
@@ -193,11 +193,11 @@ def _block_probabilities(worded: DataFrame, labelled: DataFrame) -> DataFrame:
     ratio = (F.col("block") + 1) / (F.col("allow") + 1) * (totals.allow or 1) / (totals.block or 1)
     # Decimals add up to the same sum in any order.
     weights = counts.select("token", F.log(ratio).cast("decimal(18, 12)").alias("weight"))
-    occurrences = worded.select(*_ADDRESS, F.explode_outer(tokens).alias("token"))
+    occurrences = worded.select(*ROW_KEY, F.explode_outer(tokens).alias("token"))
     evidence = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
     if classes.block and classes.allow:
         probability = 1 / (1 + F.exp(-evidence - math.log(classes.block / classes.allow)))
     else:
         probability = F.lit(float(classes.block > 0))
-    by_address = look_up(occurrences, weights, ["token"], "left").groupBy(*_ADDRESS)
+    by_address = look_up(occurrences, weights, ["token"], "left").groupBy(*ROW_KEY)
     return by_address.agg(probability.alias("block_probability"))

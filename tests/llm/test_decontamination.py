@@ -65,6 +65,12 @@ def test_matches_are_as_long_as_they_can_be(spark):
     assert [row["longest_match"] for row in rows] == [4, 0, 0]
 
 
+def test_a_word_repeated_in_both_texts_gives_one_match_per_alignment(spark):
+    items = frame(spark, ITEMS, [(1, "ha " * 200)])
+    (row,) = in_order(find_benchmark_matches(documents(spark, ["ha " * 20_000]), items))
+    assert (row["n_hit"], row["longest_match"], len(row["matches"])) == (20_000, 200, 20_181)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, "one two three"), (2, "clean"), (2, "clean"), (None, None)]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "matches")

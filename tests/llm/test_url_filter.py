@@ -21,6 +21,7 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
         "x://É.com/de/\n://b.org/": ("É.com", "/de/\n://b.org/", "com/de/"),
         "http://b.com?to=/fr/": ("b.com", "", None),
         "http://b.net/" + "z" * 3000: ("b.net", "/" + "z" * 3000, None),
+        "http://b.net" + "/a" * 100_000: ("b.net", "/a" * 100_000, None),
         "example.org/es/": ("", "", None),
         "": ("", "", None),
         None: ("", "", None),
