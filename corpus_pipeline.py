@@ -21,13 +21,13 @@ _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the labelled languages, such as null and empty ones.
+    """Keep the documents that are 90% surely in one of the labelled languages, so no empty ones.
 
     The model is fitted on a bounded sample of the labels in ``lang``, and ``source`` serves as the
     host. Without any label there is nothing to judge by, and all documents stay.
     """
     docs = docs.select(*_COLUMNS)
-    return keep_languages(docs, fit_language_model(docs), host=F.col("source"))
+    return keep_languages(docs, fit_language_model(docs), host=F.col("source"), min_confidence=0.9)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
