@@ -13,7 +13,7 @@ from ledgermill.plans.xrp import models
 from ledgermill.sinks.reports import report_tests, write_report
 from ledgermill.sinks.tables import write_table
 from ledgermill.sources.landed import XRP_TRANSACTIONS
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together
 
 
 def read_parsed(spark: SparkSession, source: str) -> DataFrame:
@@ -136,8 +136,14 @@ def xrp_network_usage_corrected(
 def usage_of(
     parsed: DataFrame, corrected: bool, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The usage table of parsed transactions, storing nothing on the way."""
-    series = models.daily_totals(parsed), models.new_addresses(models.first_seen(parsed, corrected))
+    """The usage table of parsed transactions, which are read once. No table is published."""
+    by_account = parsed.groupBy("date", "account", models.spends_fee().alias("active"))
+    activity, active = materialize(by_account.agg(*models.counters())), F.col("active")
+    sums = (F.sum(name).alias(name) for name in activity.drop("date", "account", "active").columns)
+    senders = F.when(F.bool_or(active), F.count(F.when(active, F.col("account"))))
+    totals = activity.groupBy("date").agg(*sums, senders.alias("active_addresses"))
+    first_seen = models.first_seen(activity.where(active) if corrected else activity)
+    series = totals, models.new_addresses(first_seen)
     return models.network_usage(*series, corrected=corrected, start=start, end=end)
 
 

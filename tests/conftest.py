@@ -22,6 +22,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Without Hadoop's native library, every local file that is written starts a process.
+_JAVA_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -33,6 +36,7 @@ def spark() -> Iterator[SparkSession]:
         "local[4,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
