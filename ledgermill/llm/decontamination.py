@@ -26,6 +26,7 @@ from ledgermill.llm.arrays import (
 from ledgermill.llm.frames import (
     ROW_KEY,
     free_name,
+    let,
     row_key,
     store,
     utf8,
@@ -74,7 +75,7 @@ def find_benchmark_matches(
         found = with_looked_up(found, row_key("text"), others, ROW_KEY)
         found = found.withColumn("matches", F.coalesce(F.concat(matches, more), matches)).drop(more)
     longest = F.coalesce(F.array_max(matches["n_words"]), F.lit(0))
-    found = found.withColumn("matches", F.sort_array(F.array_distinct(matches)))
+    found = found.withColumn("matches", let(F.sort_array(matches), _without_repeats))
     return found.withColumns({"n_hit": _covered_words(matches), "longest_match": longest})
 
 
@@ -93,6 +94,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
 
 
+def _without_repeats(ordered: Column) -> Column:
+    """``array_distinct`` would compare all pairs of structs."""
+    return F.filter(ordered, lambda match, at: ~match.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def _covered_words(matches: Column) -> Column:
     def cover(state: Column, match: Column) -> Column:
         reach = F.greatest(state.reach, match.first_word + match.n_words)
