@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark import TaskContext
 
 from ledgermill.llm.components import connected_components
 from ledgermill.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -76,10 +77,16 @@ def test_groups_and_pairs_are_those_of_brute_force(spark, n, percent):
     assert tuples(join.pairs(), "a", "b") == between
 
 
-def test_the_threshold_is_inclusive(spark):
+def test_the_threshold_is_inclusive_and_lost_tasks_change_nothing(spark):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise SystemError("the executor is gone")
+
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(part) for part in (words, words[:17], words[4:])]
-    assert tuples(JaccardJoin(documents(spark, texts), 1, 0.85).pairs()) == [(0, 1, 0.85)]
+    docs = documents(spark, texts).mapInArrow(dying_once, "doc_id bigint, text string")
+    assert tuples(JaccardJoin(docs, 1, 0.85).pairs()) == [(0, 1, 0.85)]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -15,7 +15,7 @@ from ledgermill.llm.tables import DOCUMENTS
 from tests.llm.corpus import assert_clashes_survive, documents, in_order, stored, with_clashes
 from tests.support import frame, tuples
 
-# Both have 29 letters and the word "hotel", which is therefore no evidence.
+# Both are about as long and have the word "hotel", which is therefore no evidence.
 ENGLISH, GERMAN = "the hotel was with them yesterday a", "das hotel ist nicht zu gross gewesen"
 
 
