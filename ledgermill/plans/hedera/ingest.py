@@ -110,7 +110,8 @@ def _still_unserved(details: Sequence[Detail], source: str, reported: DataFrame)
     def retry(detail: Detail) -> DataFrame:
         requests = with_consensus_ns(reported.where(F.col("target") == detail.name).drop("target"))
         landed = detail.landed_for(spark, source, ranges, times)
-        return detail.serve(requests, landed).unserved.select(RANGE)
+        unserved = detail.serve(requests, landed).unserved
+        return (requests.limit(0) if unserved is None else unserved).select(RANGE)
 
     targets = partition_values(reported, "target")
     steps = (partial(retry, detail) for detail in details if detail.name in targets)
