@@ -1,6 +1,7 @@
 """Token counts: batches are encoded inside Arrow functions, and only their lengths come back."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,10 @@ from ledgermill.llm.frames import utf8, with_fields
 
 # The libraries need some hundred bytes for each token that they return.
 _CALL_BYTES = 1 << 16
+# Text without spaces is cut at joints: a letter or digit, and the blank or punctuation after it.
+_JOINT = re.compile(r"[^\W_][\s,;:.!?/\"，、；：。！？]")
+_PART_CHARACTERS = 1 << 13
+_CONTEXT_CHARACTERS = 64
 
 
 def count_tokens(
@@ -26,7 +31,8 @@ def count_tokens(
     ``tokenizer`` names a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
     Counts are the library's, without added special tokens, truncation or padding. Texts are taken
     ``batch_bytes`` at a time and cut between words, so a giant text needs no more working memory
-    than many small ones, and a task encodes a frequent word once. A tokenizer whose tokens span
+    than many small ones, and a task encodes a frequent word once. Long runs without a space, as in
+    Chinese or minified data, are cut at punctuation and line ends. A tokenizer whose tokens span
     words gets whole texts.
 
     Every row is counted on its own, repeated ones too. Null and empty texts have 0 bytes and 0
@@ -80,10 +86,36 @@ class _Counter:
         skipped = 0 if opens_text or self._wants_space else 1
         lengths = []
         for part in text_slices(fragments, _CALL_BYTES):
-            texts = fragments[part].to_pylist()
-            lengths += self._lengths([text[skipped:].decode(errors="replace") for text in texts])
+            texts = [it[skipped:].decode(errors="replace") for it in fragments[part].to_pylist()]
+            # A fragment that is too long for one call is alone in its slice.
+            if self._may_cut and len(texts) == 1:
+                lengths.append(self._length_in_parts(texts[0]))
+            else:
+                lengths += self._lengths(texts)
         return pa.array(lengths, pa.int64())
 
+    def _length_in_parts(self, text: str) -> int:
+        """Neighbouring parts both hold their joint, whose tokens are then taken off once.
+
+        That also cancels whatever the tokenizer adds or strips at the ends of a text.
+        """
+        total, start, position = 0, 0, _PART_CHARACTERS
+        while joint := _JOINT.search(text, position):
+            if self._separates(joint):
+                part, shared = self._lengths([text[start : joint.end()], joint[0]])
+                total, start = total + part - shared, joint.start()
+            position = max(start + _PART_CHARACTERS, joint.end() + _CONTEXT_CHARACTERS)
+        return total + self._lengths([text[start:]])[0]
+
+    def _separates(self, joint: re.Match[str]) -> bool:
+        """Whether a cut at a joint leaves the count of its surroundings as it is."""
+        before = joint.string[joint.start() - _CONTEXT_CHARACTERS : joint.start()]
+        after = joint.string[joint.end() : joint.end() + _CONTEXT_CHARACTERS]
+        whole, left, right, shared = self._lengths(
+            [before + joint[0] + after, before + joint[0], joint[0] + after, joint[0]]
+        )
+        return whole == left + right - shared
+
     def count(self, texts: pa.Array, batch_bytes: int) -> pa.Array:
         """The number of tokens in each text."""
         totals = np.zeros(len(texts), np.int64)

@@ -4,11 +4,14 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
+from ledgermill.llm import token_counts
+from ledgermill.llm.fragments import read_tokenizer
 from ledgermill.llm.queries import document_token_counts
 from ledgermill.llm.token_counts import count_tokens
 from tests.llm.corpus import (
@@ -21,6 +24,8 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
+TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+
 
 def library_counts(name: str, texts: list[str | None]) -> list[int]:
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
@@ -31,17 +36,43 @@ def library_counts(name: str, texts: list[str | None]) -> list[int]:
     return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_cutting_texts_changes_no_count(spark, name):
     draw = random.Random(1)
     parts = [*"    ab1.'\n\té▁\u00a0\u2003\u0085\u0301東", "'s", "<|endoftext|>"]
     noise = ["".join(draw.choices(parts, k=200)) for _ in range(40)]
-    texts = [*ODD_TEXTS, *noise, prose(1, 10_000), *ODD_TEXTS]
+    unspaced = prose(2, 15_000).replace(" ", ",")
+    texts = [*ODD_TEXTS, *noise, prose(1, 10_000), unspaced, *ODD_TEXTS]
     rows = in_order(count_tokens(documents(spark, texts), name, batch_bytes=1000))
     assert [row["n_tokens"] for row in rows] == library_counts(name, texts)
     assert [row["n_bytes"] for row in rows] == [len((text or "").encode()) for text in texts]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [*"東京は晴れです明日雨、。"],
+        ['{"id":', "12", ",", '"name"', "}", "3.5", "http://", "a/b", ";"],
+        [*"abΣİ1²_.,!'\n\r\té▁\u00a0\u0301", "'s", "'ll", "<|endoftext|>", "</s>"],
+    ],
+    ids=["japanese", "minified", "noise"],
+)
+def test_text_without_spaces_is_counted_exactly_in_short_calls(name, parts):
+    load = token_counts._json_lengths if name.endswith(".json") else token_counts._piece_lengths
+    lengths, seen = load(read_tokenizer(name)), []
+
+    def watched(texts: list[str]) -> list[int]:
+        seen.extend(map(len, texts))
+        return lengths(texts)
+
+    run = "".join(random.Random(2).choices(parts, k=70_000))
+    texts = [run, f"one two{run} three"]
+    counts = token_counts._Counter(watched).count(pa.array(texts, pa.binary()), 1 << 20)
+    assert counts.to_pylist() == library_counts(name, texts)
+    assert max(seen) < 10_000
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
     Tokenizer(WordLevel({"?": 0, "new york": 1}, "?")).save(str(tmp_path / "phrases.json"))
     counted = count_tokens(documents(spark, ["new york"]), "phrases.json", str(tmp_path))
@@ -58,6 +89,5 @@ def test_the_documents_table(spark, data_dir):
     texts = [row["text"] for row in stored(data_dir, "documents")]
     rows = in_order(document_token_counts(spark, str(data_dir / "sf0.001")))
     expected = library_counts("word_bpe_49k.json", texts)
-    assert [
-        (row["n_tokens"], row["over_limit"]) for row in rows
-    ] == [(n, n > 2048) for n in expected]
+    assert [row["n_tokens"] for row in rows] == expected
+    assert [row["over_limit"] for row in rows] == [n > 2048 for n in expected]
