@@ -152,13 +152,18 @@ class _Shard:
         self._vocabulary = words.vocabulary
         self._symbols = np.insert(words.ids, words.bounds[1:], closers)
         self._bounds = words.bounds + np.arange(len(texts) + 1)
+        self._bits = max(1, int(self._symbols.max()).bit_length())
+        self._head_words = min(62 // self._bits, len(self._symbols))
+        self._heads = self._heads_of(self._symbols)
 
     def search(self, tests: _TestSuffixes, window: int) -> pa.Array:
         """The number of words and the matches of each document."""
-        suffixes = self._suffix_array(window)
+        suffixes = suffix_order(self._heads, self._head_words, window)
         numbers = pc.index_in(tests.words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
         sought = numbers[tests.words.ids]
-        low, high = (self._bisect(suffixes, sought, tests, past) for past in (False, True))
+        low, high = self._ranges_of_heads(suffixes, sought, tests)
+        low = self._bisect(suffixes, sought, tests, low, high, past_equal=False)
+        high = self._bisect(suffixes, sought, tests, low, high, past_equal=True)
 
         opening, closing = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
         for part in balanced_slices(high - low, _HITS_AT_ONCE):
@@ -194,20 +199,41 @@ class _Shard:
         in_item = (at >= bounds[item]) & (at < bounds[item + 1])
         return in_item & (self._symbols[place + offset] == sought.take(at, mode="clip"))
 
-    def _suffix_array(self, depth: int) -> np.ndarray:
-        bits = max(1, int(self._symbols.max()).bit_length())
-        packed = min(63 // bits, len(self._symbols))
-        keys = self._symbols.astype(np.int64)
-        for ahead in range(1, packed):
-            keys <<= bits
-            keys[:-ahead] |= self._symbols[ahead:]
-        return suffix_order(keys, packed, depth)
+    def _heads_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The first few words of each suffix, packed into one number that sorts like them."""
+        heads = symbols.astype(np.int64)
+        for ahead in range(1, self._head_words):
+            heads <<= self._bits
+            heads[:-ahead] |= symbols[ahead:]
+        return heads
+
+    def _ranges_of_heads(
+        self, suffixes: np.ndarray, sought: np.ndarray, tests: _TestSuffixes
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Binary search on the packed heads alone, which leaves most test suffixes no range.
+
+        A word that the shard lacks is packed as word 0. The search by words tells them apart.
+        """
+        ordered = self._heads[suffixes]
+        heads = self._heads_of(np.maximum(sought, 0))[tests.start]
+        unneeded = (1 << self._bits * np.maximum(self._head_words - tests.needed, 0)) - 1
+        least, greatest = heads & ~unneeded, heads | unneeded
+        low = np.searchsorted(ordered, least)
+        high, found = low.copy(), ordered.take(low, mode="clip") <= greatest
+        high[found] = np.searchsorted(ordered, greatest[found], "right")
+        return low, high
 
     def _bisect(
-        self, suffixes: np.ndarray, sought: np.ndarray, tests: _TestSuffixes, past_equal: bool
+        self,
+        suffixes: np.ndarray,
+        sought: np.ndarray,
+        tests: _TestSuffixes,
+        low: np.ndarray,
+        high: np.ndarray,
+        past_equal: bool,
     ) -> np.ndarray:
-        """Binary search for all test suffixes at once."""
-        low, high = np.zeros(len(tests.start), np.int64), np.full(len(tests.start), len(suffixes))
+        """Binary search word by word, for all test suffixes at once, each within its range."""
+        low, high = low.copy(), high.copy()
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) // 2
             sign = self._compare(suffixes[middle], sought, tests.start[open_], tests.needed[open_])

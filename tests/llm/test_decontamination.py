@@ -39,6 +39,14 @@ def brute_force(texts: list, items: list[tuple], window: int) -> list[tuple[int,
     return results
 
 
+def hits_of(found) -> list[tuple[int, int, list[str]]]:
+    """The operator's rows in the form of ``brute_force``."""
+    return [
+        (row["n_words"], row["n_hit"], sorted({match["item_id"] for match in row["matches"]}))
+        for row in in_order(found)
+    ]
+
+
 @pytest.mark.parametrize("settings", [{}, {"shard_bytes": 500, "block_bytes": 300}])
 def test_hits_are_those_of_brute_force(spark, settings):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, 80, vocabulary=6) for n in range(40))]
@@ -47,10 +55,18 @@ def test_hits_are_those_of_brute_force(spark, settings):
     found = find_benchmark_matches(
         documents(spark, texts), frame(spark, ITEMS, items), 4, **settings
     )
-    assert [
-        (row["n_words"], row["n_hit"], sorted({match["item_id"] for match in row["matches"]}))
-        for row in in_order(found)
-    ] == brute_force(texts, items, 4)
+    assert hits_of(found) == brute_force(texts, items, 4)
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 1 << 20])
+def test_short_items_and_words_that_a_shard_lacks(spark, shard_bytes):
+    texts = ["", "w0", "w0 " * 70, *(prose(n, n, vocabulary=2) for n in range(40))]
+    items = [(n, prose(n, n % 12 + 1, vocabulary=3)) for n in range(60)]
+    items += [(60, "absent"), (61, "w0 absent w0"), (62, "w0 " * 9 + "absent")]
+    found = find_benchmark_matches(
+        documents(spark, texts), frame(spark, ITEMS, items), shard_bytes=shard_bytes
+    )
+    assert hits_of(found) == brute_force(texts, items, 10)
 
 
 def test_matches_are_as_long_as_they_can_be(spark):
