@@ -85,20 +85,28 @@ class Scanner:
 
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
         """The number of words in a text, and its detections."""
-        words = text.translate(LETTERS_AND_DIGITS).split()
-        line = b" ".join([b"", *words, b""])
+        line = _single_spaced(text)
+        n_words = line.count(b" ") - 1
         hits = self._keywords.iter(line.decode("latin-1")) if self._signatures else ()
         gated = sorted({number for _, numbers in hits for number in numbers})
         matches = [(n, *match.span()) for n in gated for match in self._patterns[n].finditer(line)]
         if not matches:
-            return len(words), []
+            return n_words, []
         spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
         places = np.searchsorted(spaces, [span for _, *span in matches]).tolist()
         found = []
         for (number, *_), (first, after) in zip(matches, places, strict=True):
             rule = self._signatures[number]
             found.append(Detection(rule.label, first, after - 1, rule.priority / 100, rule.firm))
-        return len(words), _suppress(found)
+        return n_words, _suppress(found)
+
+
+def _single_spaced(text: bytes) -> bytes:
+    """The words with one space around each. A list of them would take many times the memory."""
+    line = b" %b " % text.translate(LETTERS_AND_DIGITS)
+    while b"  " in line:
+        line = line.replace(b"  ", b" ")
+    return line
 
 
 def _suppress(found: list[Detection]) -> list[Detection]:
