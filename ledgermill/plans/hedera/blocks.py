@@ -80,6 +80,15 @@ def transaction_table(
     return distinct.withColumn(RANGE, HEDERA.range_start("block_number"))
 
 
+def short_blocks(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The blocks whose ``count`` is above the number of their ``transactions`` that were found."""
+    by_block = transactions.groupBy(F.col("block_number").alias("number"))
+    found = by_block.agg(F.count("*").alias("transactions"))
+    headers = blocks.select("number", RANGE, "timestamp_from", "timestamp_to", "count")
+    counted = headers.join(found, "number", "left").fillna(0, "transactions")
+    return counted.where(F.col("transactions") < F.col("count"))
+
+
 def _in_consensus_order(group: str) -> SplitWindow:
     return SplitWindow([group], CONSENSUS_ORDER, quotient("consensus_ns", NANOS_PER_SECOND))
 

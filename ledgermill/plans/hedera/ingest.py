@@ -16,6 +16,7 @@ from ledgermill.plans.hedera.blocks import (
     CONSENSUS_ORDER,
     block_extents,
     block_table,
+    short_blocks,
     transaction_table,
     with_consensus_ns,
 )
@@ -26,11 +27,14 @@ from ledgermill.sinks.ranges import RANGE, Split, partition_values
 from ledgermill.sources.landed import HBAR_BLOCKS, HBAR_TRANSACTIONS
 from ledgermill.workspace import materialize, output_folder, run_together
 
-_REPORT = "missing_details"
 _REPORTED_REQUEST = """
     target string, consensus_timestamp string, transaction_id string, range_start bigint,
     request_key string
 """
+_REPORTED_BLOCK = """
+    number bigint, range_start bigint, timestamp_from string, timestamp_to string, count bigint,
+    transactions bigint
+"""
 
 
 def hedera_ingest(
@@ -51,15 +55,18 @@ def hedera_ingest(
     ranges are recorded as done. Contract storage is derived from the writes in the landed results.
     Where those do not go back to the start of the chain, use ``fetched_states``.
 
-    ``skip_done`` catches up: it takes new ranges, and again those that have gained a block or an
-    answer to a reported request.
+    Blocks that lack some of the transactions they declare are reported too, but fail no run.
+    ``skip_done`` catches up: it takes new ranges, and again those that have gained a block, a
+    transaction of a reported block or an answer to a reported request.
     """
     states = lookups.FETCHED_CONTRACT_STATES if fetched_states else lookups.CONTRACT_STATES
     wanted = [states if detail.name == states.name else detail for detail in lookups.DETAILS]
-    unserved = Unserved(_REPORT, _REPORTED_REQUEST, partial(_still_unserved, wanted, source))
+    still_unserved = partial(_still_unserved, wanted, source)
+    requests = Unserved("missing_details", _REPORTED_REQUEST, still_unserved)
+    short = Unserved("short_blocks", _REPORTED_BLOCK, partial(_still_short, source))
     heights = HBAR_BLOCKS.read(spark, source).select("number")
     folder = output_folder(spark, output, HEDERA.slug)
-    run = IngestRun(HEDERA, heights, folder, unserved, first, last, skip_done)
+    run = IngestRun(HEDERA, heights, folder, [requests, short], first, last, skip_done)
 
     def store_detail(detail: Detail) -> Lookup:
         landed = detail.landed_for(spark, source, run.ranges, times)
@@ -76,11 +83,12 @@ def hedera_ingest(
         by_start = Split(consensus_nanos("timestamp_from"), cuts)
         transactions = HBAR_TRANSACTIONS.read(spark, source, run.ranges)
         transactions = materialize(transaction_table(transactions, blocks, times))
-        *served, stored_blocks, stored_transactions = run_together(
+        *served, stored_blocks, stored_transactions, _ = run_together(
             spark,
             *(partial(store_detail, detail) for detail in wanted),
             partial(run.store, "blocks", blocks, BLOCK_ORDER, by_start),
             partial(run.store, "transactions", transactions, CONSENSUS_ORDER, by_time),
+            partial(run.report, short.report, short_blocks(blocks, transactions)),
         )
         details = dict(zip(wanted, served, strict=True))
         missing = union_by_name(
@@ -88,7 +96,7 @@ def hedera_ingest(
             for detail, lookup in details.items()
             if lookup.unserved is not None
         )
-        run.report(_REPORT, missing, strict)
+        run.report(requests.report, missing, strict)
 
     tables = {
         "blocks": (stored_blocks, "timestamp_from"),
@@ -103,6 +111,12 @@ def _nanos(consensus_time: str) -> int:
     return int(Decimal(consensus_time) * NANOS_PER_SECOND)
 
 
+def _still_short(source: str, reported: DataFrame) -> DataFrame:
+    landed = HBAR_TRANSACTIONS.read(reported.sparkSession, source, partition_values(reported))
+    now = short_blocks(reported, transaction_table(landed, reported))
+    return now.join(reported, ["number", "transactions"], "left_semi")
+
+
 def _still_unserved(details: Sequence[Detail], source: str, reported: DataFrame) -> DataFrame:
     spark, ranges = reported.sparkSession, partition_values(reported)
     times = stretches(extents(reported, "consensus_timestamp", "consensus_timestamp"), HEDERA)

@@ -1,6 +1,7 @@
 """Jobs that store the raw Stellar tables by range: all five at once, or one at a time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ from ledgermill.workspace import materialize, output_folder, run_together
 # Rows are numbered in parts of 2^20 tokens, which is 256 transactions of one ledger.
 _PART_BITS = 20
 
+_REPORTED_SCAN = f"ledger bigint, {RANGE} bigint"
+_REPORTED_LEDGER = ", ".join(
+    f"{name} bigint"
+    for name in ("sequence", RANGE, *tables.DECLARED_COUNTS, "transactions", "operations")
+)
+
 
 def stellar_ingest(
     spark: SparkSession,
@@ -43,20 +50,17 @@ def stellar_ingest(
     """Ingest the ledger ranges behind the chain head into five tables, and list what was stored.
 
     Failed stride checks and incomplete effect scans are reported; with ``strict`` they also fail
-    the run before its ranges are recorded as done. ``skip_done`` catches up: it takes new ranges,
-    and again those that have gained a ledger or in which a reported scan has become complete.
-    """
+    the run before its ranges are recorded as done. Ledgers that lack some of the transactions or
+    operations they declare are reported too, but fail no run.
 
-    def still_incomplete(reported: DataFrame) -> DataFrame:
-        responses = API_RESPONSES.read(spark, source, partition_values(reported))
-        return tables.incomplete_effect_scans(tables.scan_effects_of(responses, reported))
-
-    unserved = Unserved(
-        "incomplete_effect_scans", f"ledger bigint, {RANGE} bigint", still_incomplete
-    )
+    ``skip_done`` catches up: it takes new ranges, and again those that have gained a ledger or a
+    row of a reported ledger, or in which a reported scan has become complete.
+    """
+    scans = Unserved("incomplete_effect_scans", _REPORTED_SCAN, partial(_still_incomplete, source))
+    short = Unserved("short_ledgers", _REPORTED_LEDGER, partial(_still_short, source, corrected))
     heights = XLM_LEDGERS.read(spark, source).select("sequence")
     folder = _folder(spark, output, corrected)
-    run = IngestRun(STELLAR, heights, folder, unserved, first, last, skip_done)
+    run = IngestRun(STELLAR, heights, folder, [scans, short], first, last, skip_done)
 
     def landed(table: LandedTable) -> DataFrame:
         return table.read(spark, source, run.ranges)
@@ -69,9 +73,14 @@ def stellar_ingest(
         rows = tables.operation_table(landed(XLM_OPERATIONS), due, corrected, spans)
         return run.store("operations", rows, TOKEN_ORDER, by_token)
 
+    def store_contents() -> list[DataFrame]:
+        contents = run_together(spark, store_transactions, store_operations)
+        run.report(short.report, tables.short_ledgers(due, *contents, corrected))
+        return contents
+
     def store_effects() -> DataFrame:
         scan = tables.scan_effects(landed(API_RESPONSES), due)
-        run.report(unserved.report, tables.incomplete_effect_scans(scan), strict)
+        run.report(scans.report, tables.incomplete_effect_scans(scan), strict)
         return run.store("effects", tables.effect_table(scan), EFFECT_ORDER, by_ledger)
 
     def store_trades() -> DataFrame:
@@ -85,11 +94,10 @@ def stellar_ingest(
         spans = stretches(ranges, STELLAR)
         cuts = task_cuts(ranges, spark.sparkContext.defaultParallelism)
         by_ledger, by_token = Split(F.col("ledger"), cuts), Split(token_ledger("token"), cuts)
-        ledgers, transactions, operations, effects, trades = run_together(
+        ledgers, (transactions, operations), effects, trades = run_together(
             spark,
             lambda: run.store("ledgers", due, LEDGER_ORDER, Split(F.col("sequence"), cuts)),
-            store_transactions,
-            store_operations,
+            store_contents,
             store_effects,
             store_trades,
         )
@@ -103,6 +111,22 @@ def stellar_ingest(
     return run.inventory(stored, "ledger")
 
 
+def _still_incomplete(source: str, reported: DataFrame) -> DataFrame:
+    responses = API_RESPONSES.read(reported.sparkSession, source, partition_values(reported))
+    return tables.incomplete_effect_scans(tables.scan_effects_of(responses, reported))
+
+
+def _still_short(source: str, corrected: bool, reported: DataFrame) -> DataFrame:
+    spark, ranges = reported.sparkSession, partition_values(reported)
+    now = tables.short_ledgers(
+        reported,
+        tables.transaction_table(XLM_TRANSACTIONS.read(spark, source, ranges), reported, corrected),
+        tables.operation_table(XLM_OPERATIONS.read(spark, source, ranges), reported, corrected),
+        corrected,
+    )
+    return now.join(reported, ["sequence", "transactions", "operations"], "left_semi")
+
+
 def stellar_ledgers(
     spark: SparkSession,
     source: str,

@@ -24,6 +24,13 @@ TOKEN_ORDER = ("token",)
 EFFECT_ORDER = ("ledger", "position")
 TRADE_ORDER = ("token", "token_order")
 
+DECLARED_COUNTS = (
+    "successful_transaction_count",
+    "failed_transaction_count",
+    "operation_count",
+    "tx_set_operation_count",
+)
+
 # A range's trades are scanned in this many cursor segments side by side.
 SEGMENTS_PER_RANGE = 10
 
@@ -106,6 +113,24 @@ def operation_table(
     )
 
 
+def short_ledgers(
+    ledgers: DataFrame, transactions: DataFrame, operations: DataFrame, corrected: bool
+) -> DataFrame:
+    """The ledgers that declare more ``transactions`` or ``operations`` than were found.
+
+    Contents that the rule does not take are not missed, and a null count declares nothing.
+    """
+    counted = ledgers.select("sequence", RANGE, *DECLARED_COUNTS)
+    for name, rows in {"transactions": transactions, "operations": operations}.items():
+        found = rows.groupBy(F.col("ledger").alias("sequence")).agg(F.count("*").alias(name))
+        counted = counted.join(found, "sequence", "left").fillna(0, name)
+    declared = F.col("successful_transaction_count") + F.col("failed_transaction_count")
+    return counted.where(
+        (has_transactions(corrected) & (F.col("transactions") < declared))
+        | (has_operations(corrected) & (F.col("operations") < F.col("tx_set_operation_count")))
+    )
+
+
 def scan_effects(responses: DataFrame, ledgers: DataFrame) -> PagedScan:
     """Scan the effect list of each ledger with an applied operation; no other has effects."""
     with_effects = ledgers.where(has_operations(corrected=False))

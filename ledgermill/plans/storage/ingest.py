@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill import files
 from ledgermill.chains import Chain
 from ledgermill.functions.columns import or_zero, within
 from ledgermill.operators.nested import union_by_name
@@ -14,14 +16,14 @@ from ledgermill.sinks.manifest import Manifest
 from ledgermill.sinks.ranges import RANGE, Split, read_partitions, store_ranges
 from ledgermill.sinks.reports import write_report
 from ledgermill.sinks.tables import read_folders
-from ledgermill.workspace import materialize, scratch_scope
+from ledgermill.workspace import materialize, run_together, scratch_scope
 
 
 @dataclass(frozen=True)
 class Unserved:
-    """The report in which runs list the requests that they could not serve.
+    """A report in which runs list what they could not get: answers, or rows that heights declare.
 
-    ``retry`` takes some of its rows, and returns the ``range_start`` of those still unserved.
+    ``retry`` takes some of its rows, and returns the ``range_start`` of each that is unchanged.
     """
 
     report: str
@@ -34,7 +36,7 @@ class IngestRun:
 
     ``heights`` has a single column. ``first`` and ``last`` narrow the run to the ranges that they
     touch. ``skip_done`` leaves out those that an earlier run has finished, unless they have gained
-    a height since, or one of their unserved requests can now be served.
+    a height since, or something that an ``unserved`` report lists for them has landed.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class IngestRun:
         chain: Chain,
         heights: DataFrame,
         folder: str,
-        unserved: Unserved,
+        unserved: Sequence[Unserved],
         first: int | None = None,
         last: int | None = None,
         skip_done: bool = False,
@@ -68,28 +70,33 @@ class IngestRun:
         self.ranges = set(map(str, self._starts))
 
     def _settled(self, first: int | None, last: int | None) -> DataFrame:
-        """The finished ranges in which no further request can be served yet."""
+        """The finished ranges for which nothing that they lack has landed yet."""
         done = self._manifest.done("heights", "unserved")
         done = materialize(done.where(within(RANGE, *self._chain.whole_ranges(first, last))))
         runs = done.where(F.col("unserved") > 0).agg(F.collect_set("run_no")).first()[0]
         if not runs:
             return done
-        path = f"{self._folder}/reports/{self._unserved.report}"
-        folders = [f"{path}/run_no={run}" for run in runs]
-        reported = read_folders(self._spark, path, folders, f"{self._unserved.schema}, run_no int")
-        waiting = reported.join(done, [RANGE, "run_no"], "left_semi").drop("run_no")
-        left = self._unserved.retry(materialize(waiting)).groupBy(RANGE).count()
+        retries = (partial(self._retry, unserved, done, runs) for unserved in self._unserved)
+        left = union_by_name(run_together(self._spark, *retries)).groupBy(RANGE).count()
         return done.join(left, RANGE, "left").where(or_zero("count") == F.col("unserved"))
 
+    def _retry(self, unserved: Unserved, done: DataFrame, runs: list[int]) -> DataFrame:
+        """The range of each row of a report on the ``done`` ranges that still holds."""
+        path = f"{self._folder}/reports/{unserved.report}"
+        folders = (f"{path}/run_no={run}" for run in runs)
+        written = [folder for folder in folders if files.exists(self._spark, folder)]
+        reported = read_folders(self._spark, path, written, f"{unserved.schema}, run_no int")
+        waiting = materialize(reported.join(done, [RANGE, "run_no"], "left_semi").drop("run_no"))
+        return (waiting if waiting.isEmpty() else unserved.retry(waiting)).select(RANGE)
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Record the run's ranges as done once the block has stored their tables and reports."""
         self._manifest.begin(self._ranges.coalesce(1))
         with scratch_scope(self._spark):
             yield
-        unserved = self._reports[self._unserved.report].groupBy(RANGE).count().toDF(
-            RANGE, "unserved"
-        )
+        reported = union_by_name(self._reports[it.report].select(RANGE) for it in self._unserved)
+        unserved = reported.groupBy(RANGE).agg(F.count("*").alias("unserved"))
         self._manifest.finish(self._ranges.join(unserved, RANGE, "left").fillna(0).coalesce(1))
 
     def restrict(self, rows: DataFrame, height: str) -> DataFrame:
@@ -104,7 +111,7 @@ class IngestRun:
         store_ranges(rows, path, order, self.ranges, self._chain.first_height, split)
         return read_partitions(self._spark, path, rows.schema, self.ranges)
 
-    def report(self, name: str, problems: DataFrame, strict: bool) -> None:
+    def report(self, name: str, problems: DataFrame, strict: bool = False) -> None:
         """Store a report beside those of earlier runs."""
         own_name = f"{name}/run_no={self._manifest.run_no}"
         self._reports[name] = write_report(problems, self._folder, own_name, strict)

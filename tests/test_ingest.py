@@ -123,14 +123,33 @@ STELLAR_DELIVERIES = (
         "api_responses": [effects_page(effects_url(722), [{"type": "late"}])],
     },
 )
+# Every height is short. The first gets only a copy, the second a part, the third all that it lacks.
+LATE_HEDERA_ROWS = (
+    {
+        "hbar_blocks": [block(1, count=2), block(3601, count=3), block(7201), block(14399)],
+        "hbar_transactions": [hbar(moment(1)), hbar(moment(3601), result="DUPLICATE_TRANSACTION")],
+    },
+    {"hbar_transactions": [hbar(moment(1)), hbar(moment(3601, 5)), hbar(moment(7201))]},
+)
+LATE_STELLAR_ROWS = (
+    {
+        "xlm_ledgers": [ledger(sequence) for sequence in (2, 722, 1442, 2881)],
+        "xlm_transactions": [xlm(2), xlm(1442), xlm(1442, 8192)],
+    },
+    {"xlm_transactions": [xlm(2), xlm(722)], "xlm_operations": [operation(1442)]},
+)
 
 
 @pytest.mark.parametrize(
     ("job", "chain", "deliveries"),
-    [(hedera_ingest, HEDERA, HEDERA_DELIVERIES), (stellar_ingest, STELLAR, STELLAR_DELIVERIES)],
-    ids=["hedera", "stellar"],
+    [
+        pytest.param(hedera_ingest, HEDERA, HEDERA_DELIVERIES, id="hedera"),
+        pytest.param(stellar_ingest, STELLAR, STELLAR_DELIVERIES, id="stellar"),
+        pytest.param(hedera_ingest, HEDERA, LATE_HEDERA_ROWS, id="hedera rows"),
+        pytest.param(stellar_ingest, STELLAR, LATE_STELLAR_ROWS, id="stellar rows"),
+    ],
 )
-def test_catching_up_redoes_just_the_ranges_with_a_late_answer_or_height(
+def test_catching_up_redoes_just_the_ranges_with_a_late_answer_height_or_row(
     spark, land, output, job, chain, deliveries
 ):
     first, second, third = (chain.first_height + n * chain.range_size for n in range(3))
