@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,17 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", enumerate(texts)).repartition(3)
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies at their end on its first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise SystemError("the executor is gone")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like the operators' own, and one that needs quoting."""
     shared = ("row_high", "key_0", "fields", "row", "col", "_copy", "odd.name")

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark import TaskContext
 
 from ledgermill.llm.components import connected_components
 from ledgermill.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -14,6 +13,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
     documents,
+    dying_once,
     prose,
     stored,
     with_clashes,
@@ -78,14 +78,9 @@ def test_groups_and_pairs_are_those_of_brute_force(spark, n, percent):
 
 
 def test_the_threshold_is_inclusive_and_lost_tasks_change_nothing(spark):
-    def dying_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise SystemError("the executor is gone")
-
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(part) for part in (words, words[:17], words[4:])]
-    docs = documents(spark, texts).mapInArrow(dying_once, "doc_id bigint, text string")
+    docs = dying_once(documents(spark, texts))
     assert tuples(JaccardJoin(docs, 1, 0.85).pairs()) == [(0, 1, 0.85)]
 
 
