@@ -43,11 +43,14 @@ VALID = {
     "3782 822463 10005": passes_luhn,
     "GB82 WEST 1234 5698 7654 32": lambda new: is_iban(new) and "WEST" in new,
     "DE89370400440532013000": is_iban,
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": is_iban,
     "078-05-1120": shaped_like(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     "192.0.2.1": ipaddress.IPv4Address,
     "+1 (202) 555-0143": shaped_like(r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     "202-555-0143": shaped_like(r"\d{3}-\d{3}-\d{4}"),
     "+44 20 7946 0958": shaped_like(r"\+44 \d\d \d{4} \d{4}"),
+    "+1 2025550143": shaped_like(r"\+1 \d{10}"),
+    "+91 55501 43210": shaped_like(r"\+91 \d{5} \d{5}"),
     "1984-02-29": date.fromisoformat,
     "02/29/1984": lambda new: datetime.strptime(new, "%m/%d/%Y"),
     "29.02.1984": lambda new: datetime.strptime(new, "%d.%m.%Y"),
@@ -95,6 +98,22 @@ def test_the_mapping_is_one_to_one_and_the_key_undoes_it(spark):
     assert rewritten(spark, new, restore=True) == values
 
 
+def test_a_number_or_word_beside_a_value_does_not_hide_it(spark):
+    sentences = {
+        "4111 1111 1111 1111": "valid until 2031 {} 737",
+        "5555 5555 5555 4444": "order 1234 {}",
+        "2223 0031 2200 3222": "{} 2031",
+        "BE68 5390 0754 7034": "{} BANK",
+        "ES91 2100 0418 4502 0005 1332": "pay to {} 250 euros",
+        "+44 20 7946 0958": "{} 1000 times",
+    }
+    texts = [sentence.format(value) for value, sentence in sentences.items()]
+    alone, within = rewritten(spark, sentences), rewritten(spark, texts)
+    assert not set(alone) & set(sentences)
+    assert within == list(map(str.format, sentences.values(), alone))
+    assert rewritten(spark, within, restore=True) == texts
+
+
 def test_everything_else_is_left_alone(spark):
     texts = [*INVALID, *ODD_TEXTS, *INVALID]
     result = pseudonymize(with_clashes(documents(spark, texts), "n_pseudonyms"), KEY)
