@@ -24,6 +24,27 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëì
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 # Social security numbers: areas 1 to 899 without 666, groups 1 to 99, serials 1 to 9999.
 _SSN_RADICES, _UNUSED_AREA = (898, 99, 9999), 666
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 type _Cipher = Callable[[Column, Column], Column]
 
@@ -82,7 +103,7 @@ def _card(value: Column, cipher: _Cipher) -> Column:
         return F.array_append(body, (10 - _luhn(F.array_append(body, 0))) % 10)
 
     return _in_layout(
-        value, let(let(_numbers(value), lambda d: _decimal(cipher, d, 1, 1)), checked)
+        value, let(let(_numbers(value), lambda d: _decimal(cipher, d, 2, 1)), checked)
     )
 
 
@@ -185,6 +206,15 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _YEAR = "(?:19|20)[0-9]{2}"
 _NUMBER_END = r"(?![\p{L}0-9]|[-.][0-9])"
 
+# A candidate that took in its neighbour would fail validation and hide the value. These patterns
+# find the ends by what a pseudonym keeps, so that restoring finds the same ones.
+_SIZED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_NUMBER_BEFORE_CARD = r"(?:[01][0-9]|2[01])[0-9]{2}(?: [0-9]{4}){4}" + _NUMBER_END
+_GROUPED_PHONE = r"(?=[0-9]{1,3}(?:[ -]|\.[0-9]{1,4}[ .-]))[1-9](?:[ .-]?[0-9]){7,14}"
+
 _EMAIL = _Format(
     "email",
     r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}+",
@@ -192,13 +222,15 @@ _EMAIL = _Format(
 )
 _IBAN = _Format(
     "iban",
-    r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)" + _NUMBER_END,
+    rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{_SIZED_IBAN}"
+    r"|....(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?))" + _NUMBER_END,
     _iban,
     lambda value: (_iban_remainder(value) == 1) & F.substring(value, 3, 2).between("02", "98"),
 )
 _NUMBERS = (
     _Format(
         "card",
+        f"(?!{_NUMBER_BEFORE_CARD})"
         r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         + _NUMBER_END,
         _card,
@@ -216,8 +248,8 @@ _NUMBERS = (
     _Format(
         "phone",
         r"(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9][0-9]{0,2}(?:[ .-][0-9]{1,4}){1,4}[ .-][0-9]{2,8}|\+[1-9][0-9]{7,14})"
-        + _NUMBER_END,
+        r"|\+[1-9](?:[0-9]{7,14}|[0-9]{0,2}[ -][0-9]{7,12})"
+        rf"|\+{_GROUPED_PHONE}){_NUMBER_END}",
         _phone,
         lambda value: F.size(_numbers(value)).between(8, 15),
     ),
@@ -237,7 +269,7 @@ def pseudonymize(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
     ==============  ===================================================  ========================
     Format          Validation                                           What stays
     ==============  ===================================================  ========================
-    Payment card    13 to 19 digits with a Luhn check digit              First digit
+    Payment card    13 to 19 digits with a Luhn check digit              First two digits
     IBAN            Remainder 1 modulo 97                                Country and letters
     US SSN          Assignable area, group and serial
     IPv4 address    Four numbers to 255 without leading zeros

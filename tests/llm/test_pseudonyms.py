@@ -64,6 +64,7 @@ INVALID = [
     "192.0.2.256",
     "1.2.3.4.5",
     "1983-02-29",
+    "+3.14159265 or +1234567.89",
     "version 2.0, 1999, 3.14159265358979, x4111111111111111 and @home",
 ]
 
