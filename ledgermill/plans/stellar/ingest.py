@@ -50,17 +50,18 @@ def stellar_ingest(
     """Ingest the ledger ranges behind the chain head into five tables, and list what was stored.
 
     Failed stride checks and incomplete effect scans are reported; with ``strict`` they also fail
-    the run before its ranges are recorded as done. Ledgers that lack some of the transactions or
-    operations they declare are reported too, but fail no run.
+    the run before its ranges are recorded as done. Ledgers that may lack some of their
+    transactions or operations are reported too, but fail no run.
 
-    ``skip_done`` catches up: it takes new ranges, and again those that have gained a ledger or a
-    row of a reported ledger, or in which a reported scan has become complete.
+    ``skip_done`` catches up: it takes new ranges, and again those that have gained a ledger, a
+    trade or a row of a reported ledger, or in which a reported scan has become complete.
     """
     scans = Unserved("incomplete_effect_scans", _REPORTED_SCAN, partial(_still_incomplete, source))
     short = Unserved("short_ledgers", _REPORTED_LEDGER, partial(_still_short, source, corrected))
     heights = XLM_LEDGERS.read(spark, source).select("sequence")
+    undeclared = XLM_TRADES.read(spark, source).select("fetched_for")
     folder = _folder(spark, output, corrected)
-    run = IngestRun(STELLAR, heights, folder, [scans, short], first, last, skip_done)
+    run = IngestRun(STELLAR, heights, folder, [scans, short], first, last, skip_done, undeclared)
 
     def landed(table: LandedTable) -> DataFrame:
         return table.read(spark, source, run.ranges)

@@ -118,17 +118,16 @@ def short_ledgers(
 ) -> DataFrame:
     """The ledgers that declare more ``transactions`` or ``operations`` than were found.
 
-    Contents that the rule does not take are not missed, and a null count declares nothing.
+    Contents that the rule does not take are not missed. A null count may stand for any number.
     """
     counted = ledgers.select("sequence", RANGE, *DECLARED_COUNTS)
     for name, rows in {"transactions": transactions, "operations": operations}.items():
         found = rows.groupBy(F.col("ledger").alias("sequence")).agg(F.count("*").alias(name))
         counted = counted.join(found, "sequence", "left").fillna(0, name)
     declared = F.col("successful_transaction_count") + F.col("failed_transaction_count")
-    return counted.where(
-        (has_transactions(corrected) & (F.col("transactions") < declared))
-        | (has_operations(corrected) & (F.col("operations") < F.col("tx_set_operation_count")))
-    )
+    is_short = has_transactions(corrected) & (F.col("transactions") < declared)
+    is_short |= has_operations(corrected) & (F.col("operations") < F.col("tx_set_operation_count"))
+    return counted.where(F.coalesce(is_short, F.lit(True)))
 
 
 def scan_effects(responses: DataFrame, ledgers: DataFrame) -> PagedScan:

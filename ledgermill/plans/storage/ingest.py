@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill import files
@@ -31,12 +31,35 @@ class Unserved:
     retry: Callable[[DataFrame], DataFrame]
 
 
+def _landed_by_range(
+    chain: Chain,
+    heights: DataFrame,
+    undeclared: DataFrame | None,
+    first: int | None,
+    last: int | None,
+) -> DataFrame:
+    """Each range with a landed height, and its counts of ``heights`` and ``undeclared`` rows."""
+
+    def counted(rows: DataFrame, name: str, count: Column) -> DataFrame:
+        inside = rows.toDF("height").where(within("height", *chain.whole_ranges(first, last)))
+        by_range = inside.groupBy(chain.range_start("height").alias(RANGE))
+        return by_range.agg(count.cast("bigint").alias(name))
+
+    ranges = counted(heights, "heights", F.size(F.collect_set("height")))
+    rows = heights.limit(0) if undeclared is None else undeclared
+    ranges = ranges.join(counted(rows, "undeclared", F.count("*")), RANGE, "left")
+    return ranges.fillna(0, "undeclared")
+
+
 class IngestRun:
     """One run over the due ranges that have a landed height.
 
     ``heights`` has a single column. ``first`` and ``last`` narrow the run to the ranges that they
     touch. ``skip_done`` leaves out those that an earlier run has finished, unless they have gained
     a height since, or something that an ``unserved`` report lists for them has landed.
+
+    No report can miss a row that no height declares. So ``undeclared`` has, in a single column,
+    a height for each such row that has landed, and a range is also redone when their count changes.
     """
 
     def __init__(
@@ -48,6 +71,7 @@ class IngestRun:
         first: int | None = None,
         last: int | None = None,
         skip_done: bool = False,
+        undeclared: DataFrame | None = None,
     ):
         self._spark, self._chain, self._folder = heights.sparkSession, chain, folder
         self._manifest = Manifest(self._spark, folder)
@@ -56,14 +80,11 @@ class IngestRun:
 
         heights = heights.toDF("height")
         head = heights.agg(F.max("height")).scalar()
-        ranges = (
-            heights.where(within("height", *chain.whole_ranges(first, last)))
-            .groupBy(chain.range_start("height").alias(RANGE))
-            .agg(F.size(F.collect_set("height")).cast("bigint").alias("heights"))
-            .where(chain.is_due(RANGE, head))
-        )
+        landed = _landed_by_range(chain, heights, undeclared, first, last)
+        ranges = landed.where(chain.is_due(RANGE, head))
         if skip_done:
-            ranges = ranges.join(self._settled(first, last), [RANGE, "heights"], "left_anti")
+            settled = self._settled(first, last).fillna(0, "undeclared")
+            ranges = ranges.join(settled, landed.columns, "left_anti")
         listed = ranges.toArrow()
         self._ranges = self._spark.createDataFrame(listed, ranges.schema)
         self._starts = listed[RANGE].to_pylist()
@@ -71,7 +92,7 @@ class IngestRun:
 
     def _settled(self, first: int | None, last: int | None) -> DataFrame:
         """The finished ranges for which nothing that they lack has landed yet."""
-        done = self._manifest.done("heights", "unserved")
+        done = self._manifest.done("heights", "undeclared", "unserved")
         done = materialize(done.where(within(RANGE, *self._chain.whole_ranges(first, last))))
         runs = done.where(F.col("unserved") > 0).agg(F.collect_set("run_no")).first()[0]
         if not runs:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from ledgermill.sinks.ranges import RANGE, partition_values
 from ledgermill.sinks.tables import appending, read_table
 
-_SCHEMA = f"{RANGE} bigint, run_no int, done boolean, heights bigint, unserved bigint"
+_NOTES = ("heights", "undeclared", "unserved")
+_SCHEMA = f"{RANGE} bigint, run_no int, done boolean" + "".join(f", {it} bigint" for it in _NOTES)
 
 
 class Manifest:
     """One run's handle on an append-only log of ranges. A range's latest entry decides its state.
 
     Parquet has no commit across tables, so readers that need whole ranges go by ``done``. An
-    ingested range also notes how many ``heights`` it had, and how many requests went ``unserved``.
+    ingested range also notes how many ``heights`` and ``undeclared`` rows it had, and how many
+    requests went ``unserved``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -55,7 +57,7 @@ class Manifest:
 
     def _append(self, ranges: DataFrame, done: bool) -> None:
         state = F.lit(self.run_no).alias("run_no"), F.lit(done).alias("done")
-        notes = [name for name in ("heights", "unserved") if name in ranges.columns]
+        notes = [name for name in _NOTES if name in ranges.columns]
         appending(ranges.select(RANGE, *state, *notes)).parquet(self._path)
 
 

@@ -138,6 +138,15 @@ LATE_STELLAR_ROWS = (
     },
     {"xlm_transactions": [xlm(2), xlm(722)], "xlm_operations": [operation(1442)]},
 )
+# Nothing says that these rows are missing: ledgers count no trades, and these count nothing at all.
+UNDECLARED_STELLAR_ROWS = (
+    {
+        "xlm_ledgers": [ledger(sequence, (None,) * 4) for sequence in (2, 722, 1442, 2881)],
+        "xlm_transactions": [xlm(2), xlm(1442)],
+        "xlm_trades": [trade(2, 0, fetched_for=2)],
+    },
+    {"xlm_trades": [trade(722, 0, fetched_for=722)], "xlm_transactions": [xlm(1442, 8192)]},
+)
 
 
 @pytest.mark.parametrize(
@@ -147,6 +156,7 @@ LATE_STELLAR_ROWS = (
         pytest.param(stellar_ingest, STELLAR, STELLAR_DELIVERIES, id="stellar"),
         pytest.param(hedera_ingest, HEDERA, LATE_HEDERA_ROWS, id="hedera rows"),
         pytest.param(stellar_ingest, STELLAR, LATE_STELLAR_ROWS, id="stellar rows"),
+        pytest.param(stellar_ingest, STELLAR, UNDECLARED_STELLAR_ROWS, id="undeclared rows"),
     ],
 )
 def test_catching_up_redoes_just_the_ranges_with_a_late_answer_height_or_row(
