@@ -41,8 +41,9 @@ _HOLDER = np.uint64((1 << _HOLDER_BITS) - 1)
 _BLOCK_DOCS = 1 << _HOLDER_BITS - 1
 
 # A message carries entries to a bucket and back. A block's directory lists its documents, their
-# sizes in ``counts`` and, in ``entries``, who holds the n-grams that several of them hold.
-_MESSAGES = "bucket bigint, block bigint, entries binary, counts binary, doc_ids array<bigint>"
+# sizes in ``counts`` and, in ``entries``, who holds the n-grams that several of them hold. It
+# passes through a negative bucket unchanged.
+_MESSAGES = "bucket int, block bigint, entries binary, counts binary, doc_ids array<bigint>"
 
 
 def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -54,7 +55,7 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // _BUCKET_TEXT_BYTES, 2 * n_tasks)
+    n_buckets = n_tasks * (n_bytes // (n_tasks * _BUCKET_TEXT_BYTES) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = count(TaskContext.get().partitionId() << 32)
@@ -68,7 +69,9 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
     # In a fixed order, a task that is run again forms the same blocks.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, _MESSAGES)
-    counted = sent.groupBy("bucket").applyInArrow(_count, _MESSAGES)
+    # Buckets are few and equally large. A hash would give some tasks several times their share.
+    dealt = sent.repartitionById(n_tasks, "bucket")
+    counted = dealt.groupBy("bucket").applyInArrow(_count, _MESSAGES)
     return counted.groupBy("block").applyInArrow(
         gather, "doc_id bigint, size bigint, grams array<bigint>"
     )
@@ -104,7 +107,7 @@ def _messages(docs: pa.RecordBatch, block: int, n: int, n_buckets: int) -> Itera
     def batch(buckets: np.ndarray, *columns: pa.Array) -> pa.RecordBatch:
         names = ["bucket", "block", "entries", "counts", "doc_ids"]
         return pa.record_batch(
-            [buckets.astype(np.int64), np.full(len(buckets), block), *columns], names
+            [buckets.astype(np.int32), np.full(len(buckets), block), *columns], names
         )
 
     entries = _entries(docs["text"], n)
@@ -113,7 +116,8 @@ def _messages(docs: pa.RecordBatch, block: int, n: int, n_buckets: int) -> Itera
     sizes = np.bincount((entries & _HOLDER).astype(np.intp), minlength=len(docs)).astype(np.uint32)
     doc_ids = list_array(docs["doc_id"], np.array([0, len(docs)]))
     held_jointly = entries[np.repeat(holders > 1, holders)]
-    yield batch(np.array([~block]), _packed(held_jointly), _packed(sizes), doc_ids)
+    passage = ~(xxh3_64_intdigest(block.to_bytes(8)) % n_buckets)
+    yield batch(np.array([passage]), _packed(held_jointly), _packed(sizes), doc_ids)
 
     sent = entries[bounds[:-1]]
     sent = np.where(
