@@ -65,6 +65,23 @@ class JaccardJoin:
         """All linked pairs of representatives: ``a`` below ``b``, and their ``similarity``."""
         return self._verified(self._candidates(self._postings.withColumn("group", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """For each row, ``doc_id`` and the number of other documents linked with it, ``n_links``.
+
+        Copies count by the size of their class, without being paired. An id whose rows have
+        different sets makes one class of those that it represents, and gets its greatest count.
+        """
+        own = self._representatives.select("doc_id", "doc_id").toDF("a", "b")
+        members = store(own.union(self._copies).distinct())
+        sizes = members.groupBy("a").count().toDF("b", "n")
+        reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both_ways = self.pairs().select(F.inline(F.array(F.struct("a", "b"), reverse)))
+        reached = look_up(both_ways.union(own).distinct(), sizes, ["b"]).groupBy("a")
+        counted = look_up(members, reached.agg((F.sum("n") - 1).alias("n")), ["a"])
+        counted = counted.groupBy("b").max("n").toDF("doc_id", "n_links")
+        found = look_up(self._sets.select("doc_id"), counted, ["doc_id"], "left")
+        return found.fillna(0, "n_links")
+
     def groups(self) -> DataFrame:
         """For each row, ``doc_id``, ``n_shingles`` and the least id it reaches, ``component_id``.
 

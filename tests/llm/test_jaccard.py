@@ -1,6 +1,7 @@
 """The Jaccard join and connected components against brute force."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations, pairwise
 
@@ -75,6 +76,16 @@ def test_groups_and_pairs_are_those_of_brute_force(spark, n, percent):
     assert tuples(join.copies()) == sorted((a, b) for b, a in enumerate(first) if a < b and sets[a])
     between = [(a, b) for a, b in links(sets, percent) if (first[a], first[b]) == (a, b)]
     assert tuples(join.pairs(), "a", "b") == between
+    ends = Counter(end for link in links(sets, percent) for end in link)
+    assert tuples(join.link_counts()) == [(doc, ends[doc]) for doc in range(len(texts))]
+
+
+def test_repeated_rows_and_rows_without_an_id_add_no_links(spark):
+    text = prose(1, 30)
+    rows = [(1, text), (1, text), (2, text), (2, text), (None, text), (3, None), (4, None)]
+    counts = JaccardJoin(frame(spark, "doc_id bigint, text string", rows)).link_counts()
+    assert tuples(counts) == [(None, 0), (1, 1), (1, 1), (2, 1), (2, 1), (3, 0), (4, 0)]
+    assert JaccardJoin(documents(spark, [])).link_counts().collect() == []
 
 
 def test_the_threshold_is_inclusive_and_lost_tasks_change_nothing(spark):
