@@ -1,6 +1,10 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.catalog import jobs
 from ledgermill.operators.keys import look_up
@@ -12,7 +16,7 @@ from ledgermill.plans.xrp import build, models
 from ledgermill.session import default_setting
 from ledgermill.sources import landed
 from ledgermill.sources.responses import answered_pages, answers
-from tests.samples import STRIDE, block, ledger, moment
+from tests.samples import STRIDE, block, effects_page, effects_url, ledger, moment
 from tests.support import tuples
 
 
@@ -96,6 +100,30 @@ def test_the_records_of_a_scan_come_from_one_parse(spark, source, plan_of):
     assert plan_of(stellar.effect_table(scan)).count("StructField(records,") == 1
 
 
+def test_the_pages_of_one_file_are_parsed_by_several_tasks(spark, land):
+    # The ids are made up. Random ones make the log too large to broadcast, as it is at scale.
+    draw, sequences = random.Random(0), range(2, 92)
+    effects = {n: [{"id": draw.randbytes(100).hex()} for _ in range(20)] for n in sequences}
+    source = land(
+        xlm_ledgers=[ledger(n) for n in sequences],
+        api_responses=[effects_page(effects_url(n), effects[n]) for n in sequences],
+    )
+    ledgers = landed.XLM_LEDGERS.read(spark, source)
+    scan = stellar.scan_effects(landed.API_RESPONSES.read(spark, source), ledgers)
+    rows = stellar.effect_table(scan).withColumn("task", F.spark_partition_id())
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        found = tuples(rows, "ledger", "position", "id", "task")
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 2
+    assert [row[:-1] for row in found] == [
+        (n, position, effect["id"])
+        for n in sequences
+        for position, effect in enumerate(effects[n], 1)
+    ]
+
+
 def test_ingestion_bounds_its_scans_and_drops_copies_before_shuffling(spark, land, plan_of):
     source = land(hbar_blocks=[block(1)], xlm_ledgers=[ledger(5)])
     blocks = block_table(landed.HBAR_BLOCKS.read(spark, source))
