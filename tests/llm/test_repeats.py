@@ -110,6 +110,23 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made-up texts of one length, in pairs that share a passage and nothing else.
+    short, long, one_word = prose(1, 100)[:399], prose(2, 100)[:400], "é" * 200
+    assert len(short.split()) > 60
+    texts, expected = [], []
+    for passage, goes in [("", False), (short, False), (long, True), (one_word, True)]:
+        for edge in "<>":
+            own = prose(10 + len(texts), 200)[: 798 - len(passage.encode())]
+            before, after = own[:100] + edge, edge + own[100:]
+            texts.append(before + passage + after)
+            kept = hashlib.sha256((before + after if goes else texts[-1]).encode()).hexdigest()
+            expected.append((800, 400, 1, kept) if goes else (800, 0, 0, kept))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = in_order(repeated_passages(spark, str(tmp_path)))
+    assert [tuple(row.values())[1:] for row in rows] == expected
+
+
 def test_the_documents_table(spark, data_dir):
     texts = [row["text"] for row in stored(data_dir, "documents")]
     rows = in_order(repeated_passages(spark, str(data_dir / "sf0.001")))
