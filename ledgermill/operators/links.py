@@ -19,14 +19,15 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     A walk ends at a node without a successor, at one whose mark has reached the limit, or before it
     would visit a node again. A null mark or limit never ends it.
     """
-    visited = starts.withColumn("step", F.lit(0))
-    jumps = links.select("node", "successor", "mark").where(F.col("node") != F.col("successor"))
+    visited = underway = starts.withColumn("step", F.lit(0))
+    leads_on = F.col("node") != F.col("successor")
+    jumps = materialize(links.select("node", "successor", "mark").where(leads_on))
     stride = 1
     while True:
-        found = materialize(
-            _advance(visited, jumps, stride).unionByName(_doubled(jumps), allowMissingColumns=True)
-        )
-        reached = found.where(F.col("step").isNotNull()).select(*visited.columns)
+        advanced = _advance(underway, jumps, stride)
+        found = materialize(advanced.unionByName(_doubled(jumps), allowMissingColumns=True))
+        underway = found.where(F.col("step").isNotNull()).select(*visited.columns)
+        reached = underway.where(F.col("step") >= stride)
         jumps = found.where(F.col("step").isNull()).select(*jumps.columns)
         visited = visited.unionByName(reached)
         stride *= 2
@@ -51,10 +52,11 @@ def follow_links_within(starts: DataFrame, links: DataFrame, group: Column) -> D
 
 
 def _advance(visited: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
-    """The new nodes that lie ``stride`` steps after a visited one.
+    """The visited nodes that can jump ``stride`` steps, and the new nodes that they reach.
 
     Only a walk that loops can meet a node twice, and then all its nodes have a jump. So the rows
-    that found a jump are enough to recognise repeats.
+    that found a jump are enough to recognise repeats. The others have no longer jump either, and
+    take no part in later passes.
     """
     walk = visited.drop("step", "node").columns
     here = F.struct("step", "node")
@@ -65,7 +67,6 @@ def _advance(visited: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
         .select(*walk, F.inline(F.array(here, there)))
         .groupBy(*walk, "node")
         .agg(F.min("step").alias("step"))
-        .where(F.col("step") >= stride)
     )
 
 

@@ -6,7 +6,8 @@ is then a ``source`` for every other job.
 """
 
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,25 @@ _HEAD = {
 }
 _SINGLE_HEIGHT = {HEDERA: "block", STELLAR: "ledger"}
 
+_TOKEN_AND_CONTRACT_DETAILS = (
+    lookups.TOKENS,
+    lookups.CONTRACTS,
+    lookups.CONTRACT_STATES,
+    lookups.CONTRACT_RESULTS,
+    lookups.CONTRACT_ACTIONS,
+)
+
+# The columns that the requests for a transaction's details and a ledger's contents are made from.
+_TRANSACTION_ROUTING = ("consensus_timestamp", "transaction_id", "entity_id", "name", "result")
+_LEDGER_ROUTING = (
+    "sequence",
+    "token",
+    "successful_transaction_count",
+    "failed_transaction_count",
+    "operation_count",
+    "tx_set_operation_count",
+)
+
 
 class _Landing:
     """The part of a landing folder that belongs to some ranges."""
@@ -64,10 +84,15 @@ class _Landing:
         rows = union_by_name(requests.values()).drop("heights")
         self._log.land(rows, self._provider, list(requests), ranges)
 
-    def rows(self, decoder: decode.Decoder) -> DataFrame:
-        """The rows in all answers for the ranges, whichever run fetched them, with their kind."""
-        attempts = self._log.read(decoder.kinds, self._ranges).where("answered")
-        records = union_by_name(_records(attempts, kind) for kind in decoder.kinds)
+    def answers(self, *decoders: decode.Decoder) -> DataFrame:
+        """All answers for the ranges that some decoders read, whichever run fetched them."""
+        kinds = [kind for decoder in decoders for kind in decoder.kinds]
+        return self._log.read(kinds, self._ranges).where("answered")
+
+    def rows(self, decoder: decode.Decoder, answers: DataFrame | None = None) -> DataFrame:
+        """The rows in ``answers``, by default those of the log, with their kind."""
+        answers = self.answers(decoder) if answers is None else answers
+        records = union_by_name(_records(answers, kind) for kind in decoder.kinds)
         if "fetched_for" in decoder.key:
             records = records.withColumn("fetched_for", F.col(RANGE))
         return decoder.decode(records)
@@ -79,13 +104,17 @@ class _Landing:
         append_missing(rows, decoder.table.path(self._folder), decoder.key, self._ranges)
 
     def store_heights(
-        self, decoder: decode.Decoder, rows: DataFrame, contents: Mapping[str, DataFrame]
+        self,
+        decoder: decode.Decoder,
+        rows: DataFrame,
+        contents: Mapping[str, DataFrame],
+        failures: DataFrame,
     ) -> None:
         """Add the blocks or ledgers that are among the ``heights`` of no broken scan of contents.
 
         Ingestion takes a landed height to mean that its contents are there, so this comes last.
         """
-        if not self.failures(contents).isEmpty():
+        if not failures.where(F.col("kind").isin(list(contents))).isEmpty():
             starts = union_by_name(contents.values()).dropna(subset=["url", "heights"])
             broken = PagedScan(starts, self._log.read(contents, self._ranges), contents).broken()
             waiting = broken.select(F.explode("heights").alias(*decoder.key))
@@ -94,7 +123,7 @@ class _Landing:
 
     def failures(self, kinds: Collection[str]) -> DataFrame:
         """The URLs of some kinds that were requested for the ranges and have no answer."""
-        return _failures(self._log.read(kinds, self._ranges))
+        return materialize(_failures(self._log.read(kinds, self._ranges)))
 
     def unanswered(self, requests: Mapping[str, DataFrame]) -> DataFrame:
         """Those of some requests that lack a page, under whichever range it was logged."""
@@ -144,25 +173,32 @@ def fetch_hedera(spans: DataFrame, provider: Provider, folder: str) -> DataFrame
     landing.fetch(lists)
     transactions = materialize(landing.rows(decode.BLOCK_TRANSACTIONS))
 
+    # Five of the seven details concern only a part of the transactions, which is picked out once.
+    asks = reduce(or_, (detail.is_requested() for detail in _TOKEN_AND_CONTRACT_DETAILS))
+    asking = materialize(transactions.where(asks).select(RANGE, *_TRANSACTION_ROUTING))
     key, time = "request_key", "consensus_timestamp"
-    by_id = _requests("actions", lookups.CONTRACT_ACTIONS.requests(transactions), key)
+    by_id = _requests("actions", lookups.CONTRACT_ACTIONS.requests(asking), key)
     by_id |= _requests("stateproof", lookups.STATE_PROOFS.requests(transactions), key)
     landing.fetch(
         _requests("message", lookups.MESSAGES.requests(transactions), key)
-        | _requests("token", lookups.TOKENS.requests(transactions), key, time)
-        | _requests("contract", lookups.CONTRACTS.requests(transactions), key, time)
-        | _requests("state", lookups.CONTRACT_STATES.requests(transactions), key, time)
-        | _requests("result", lookups.CONTRACT_RESULTS.requests(transactions), key, time)
+        | _requests("token", lookups.TOKENS.requests(asking), key, time)
+        | _requests("contract", lookups.CONTRACTS.requests(asking), key, time)
+        | _requests("state", lookups.CONTRACT_STATES.requests(asking), key, time)
+        | _requests("result", lookups.CONTRACT_RESULTS.requests(asking), key, time)
         | by_id
     )
+
+    # These documents share their files with all proofs and messages, so the log is read only once.
+    documents = (decode.TOKENS, decode.CONTRACTS, decode.RESULTS)
+    answers = materialize(landing.answers(*documents).select(RANGE, "kind", "body"))
     run_together(
         spans.sparkSession,
         partial(landing.store, decode.BLOCK_TRANSACTIONS, transactions),
-        *(partial(landing.store, d) for d in (decode.TOKENS, decode.CONTRACTS, decode.RESULTS)),
+        *(partial(landing.store, d, landing.rows(d, answers)) for d in documents),
     )
-    landing.store_heights(decode.BLOCKS, blocks, lists)
-    failed = landing.failures(ENDPOINTS[HEDERA].keys() - SHARED_KINDS), landing.unanswered(by_id)
-    return union_by_name(rows.select(RANGE) for rows in failed)
+    failures = landing.failures(ENDPOINTS[HEDERA].keys() - SHARED_KINDS)
+    landing.store_heights(decode.BLOCKS, blocks, lists, failures)
+    return union_by_name(rows.select(RANGE) for rows in (failures, landing.unanswered(by_id)))
 
 
 def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> DataFrame:
@@ -182,7 +218,7 @@ def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> DataFram
     own = listed.where(STELLAR.range_start("sequence") == F.col(RANGE))
     own = own.join(listed.join(spans, RANGE).where(at_end), RANGE, "left_semi")
     fetched = materialize(one_per_key(own, ["sequence"]))
-    ledgers = stellar.ledger_table(fetched)
+    ledgers = materialize(stellar.ledger_table(fetched).select(RANGE, *_LEDGER_ROUTING))
     report = f"stride_violations/from={min(map(int, partition_values(spans)))}"
     write_report(stellar.stride_violations(ledgers), _progress(folder, STELLAR), report)
 
@@ -200,8 +236,9 @@ def fetch_stellar(spans: DataFrame, provider: Provider, folder: str) -> DataFram
     landing.fetch(lists | _requests("effects", with_effects, "sequence"))
     contents = (decode.LEDGER_TRANSACTIONS, decode.OPERATIONS, decode.TRADES)
     run_together(spans.sparkSession, *(partial(landing.store, decoder) for decoder in contents))
-    landing.store_heights(decode.LEDGERS, fetched, lists)
-    return landing.failures(ENDPOINTS[STELLAR]).select(RANGE)
+    failures = landing.failures(ENDPOINTS[STELLAR])
+    landing.store_heights(decode.LEDGERS, fetched, lists, failures)
+    return failures.select(RANGE)
 
 
 def _ledger_in_range(token: Column) -> Column:

@@ -123,18 +123,35 @@ class Replay(Transport):
         if paged := _paged(kinds):
             scan = PagedScan(requests.where(F.col("kind").isin(paged)), recorded, paged)
             wanted = wanted.unionByName(scan.visited().select(*wanted.columns))
-        answering = F.min(F.when(is_answer(), F.col("attempt"))).alias("answering")
-        last = F.coalesce("answering", F.lit(provider.attempts))
-        replies = recorded.select("url", F.col("attempt").alias("try_no"), "status", "body")
-        return (
-            one_per_key(wanted, ["url"], prefer="range_start")
-            .join(recorded.groupBy("url").agg(answering), "url", "left")
-            .withColumn("try_no", F.explode(F.sequence(F.lit(1), last)))
-            .join(replies, ["url", "try_no"], "left")
-            .withColumn("fetched_at", F.current_timestamp())
-            .withColumn("answered", F.col("try_no").eqNullSafe(F.col("answering")))
-            .select(*StructType.fromDDL(_TRIES).names)
-        )
+        return _replayed(one_per_key(wanted, ["url"], "range_start"), recorded, provider.attempts)
+
+
+def _replayed(requests: DataFrame, recorded: DataFrame, attempts: int) -> DataFrame:
+    """The tries of each URL up to its answer, from one pass over the recording.
+
+    A recorded attempt gives its own try and the unrecorded ones just before it, which fail. The
+    last one also gives those after it.
+    """
+    in_order = Window.partitionBy("url").orderBy("attempt")
+    replies = recorded.select("url", "attempt", "status", "body").withColumns(
+        {
+            "answering": F.min(F.when(is_answer(), F.col("attempt"))).over(in_order),
+            "previous": F.lag("attempt").over(in_order),
+            "following": F.lead("attempt").over(in_order),
+        }
+    )
+    first = F.least(or_zero("previous") + 1, "attempt")
+    last = F.when(F.col("following").isNull(), attempts).otherwise(F.col("attempt"))
+    is_recorded = F.col("try_no") == F.col("attempt")
+    return (
+        requests.join(replies, "url", "left")
+        .withColumn("try_no", F.explode(F.sequence(first, last)))
+        .where(F.col("try_no") <= F.coalesce("answering", F.lit(attempts)))
+        .withColumns({name: F.when(is_recorded, F.col(name)) for name in ("status", "body")})
+        .withColumn("fetched_at", F.current_timestamp())
+        .withColumn("answered", F.col("try_no").eqNullSafe(F.col("answering")))
+        .select(*StructType.fromDDL(_TRIES).names)
+    )
 
 
 @dataclass(frozen=True)
@@ -208,8 +225,9 @@ class ResponseLog:
         with scratch_scope(self._spark):
             requests = one_per_key(requests.dropna(subset="url"), ["url", "bound"], "range_start")
             planned = materialize(requests)
-            landed = on_paths_of(self.read(kinds, ranges), planned)
-            is_repeat = not landed.isEmpty()
+            history = self.read(kinds, ranges)
+            landed = on_paths_of(history, planned)
+            is_repeat = not history.isEmpty() and not landed.isEmpty()
             if is_repeat:
                 planned = materialize(_unanswered(planned, landed, _paged(kinds)))
             commits = provider.transport.commits(provider, planned.count())

@@ -214,6 +214,37 @@ def test_a_replay_logs_what_the_same_answers_would_give_live(spark):
     assert replayed == sent and len(sent) == 15
 
 
+def test_a_replay_fails_unrecorded_tries_and_keeps_repeated_rows(spark):
+    # The cut-off body is made up for the test.
+    recorded = [
+        *[("/twice", 2, 503, None), ("/twice", 4, 200, "{}")] * 2,
+        ("/twice", 5, 200, '{"late":1}'),
+        ("/odd", None, 200, "{}"),
+        ("/odd", 0, 200, "{}"),
+        ("/odd", 1, None, "{}"),
+        *[("/odd", 3, 200, "{")] * 2,
+        ("/odd", 6, 200, "{}"),
+        (None, 1, 200, "{}"),
+    ]
+    recording = frame(spark, "url string, attempt int, status int, body string", recorded)
+    requests = frame(spark, REQUESTS, [(url, "block", 0, None) for url in ("/twice", "/odd", None)])
+    provider = Provider.replaying(recording.withColumn("kind", F.lit("block")))
+    tries = provider.fetch(requests.union(requests), ["block"])
+    assert tuples(tries, "url", "try_no", "status", "body", "answered") == [
+        *[(None, try_no, None, None, False) for try_no in range(1, 6)],
+        ("/odd", 1, None, "{}", False),
+        ("/odd", 2, None, None, False),
+        *[("/odd", 3, 200, "{", False)] * 2,
+        ("/odd", 4, None, None, False),
+        ("/odd", 5, None, None, False),
+        ("/twice", 1, None, None, False),
+        *[("/twice", 2, 503, None, False)] * 2,
+        ("/twice", 3, None, None, False),
+        *[("/twice", 4, 200, "{}", True)] * 2,
+    ]
+    assert provider.fetch(requests.limit(0), ["block"]).isEmpty()
+
+
 def test_the_request_budget_holds_across_tasks(spark, output):
     requests = frame(spark, REQUESTS, [(f"/{n}", "block", None, None) for n in range(30)])
     log = ResponseLog(spark, output)

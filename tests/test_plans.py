@@ -15,7 +15,8 @@ from ledgermill.plans.storage.bounds import text_spans
 from ledgermill.plans.xrp import build, models
 from ledgermill.session import default_setting
 from ledgermill.sources import landed
-from ledgermill.sources.responses import answered_pages, answers
+from ledgermill.sources.responses import answered_pages, answers, open_pages
+from ledgermill.sources.rest import Provider, request_columns
 from tests.samples import STRIDE, block, effects_page, effects_url, ledger, moment
 from tests.support import tuples
 
@@ -87,6 +88,20 @@ def test_bodies_are_parsed_once_and_only_for_the_wanted_kind(spark, source, plan
     assert all("EqualTo(kind,effects)" in plan for plan in (documents, pages))
 
 
+def test_pages_of_several_shapes_are_opened_in_one_scan(spark, source, plan_of):
+    responses = landed.API_RESPONSES.read(spark, source)
+    plan = plan_of(open_pages(responses, ["actions", "state", "effects"]))
+    assert plan.count("ReadSchema") == 1
+    assert all(plan.count(f"StructField({name},") == 1 for name in ("actions", "state", "records"))
+
+
+def test_a_replay_scans_the_recording_once(spark, source, plan_of):
+    requests = spark.range(3).select(request_columns(F.lit("block"), F.col("id").cast("string")))
+    provider = Provider.replaying(landed.API_RESPONSES.read(spark, source))
+    plan = plan_of(provider.fetch(requests, ["block"]))
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (1, 2)
+
+
 @pytest.mark.parametrize("detail", [lookups.MESSAGES, lookups.STATE_PROOFS], ids=lambda d: d.name)
 def test_all_fields_of_a_document_come_from_one_parse(spark, source, plan_of, detail):
     requests = detail.requests(landed.HBAR_TRANSACTIONS.read(spark, source))
