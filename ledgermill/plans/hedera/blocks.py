assign_blocks: join the block hash on last

Symptom: Assigning blocks wrote 61 MB and read 63 MB of shuffle for 23 MB of input.
Evidence: The 98-character hash went with every grid cell and twice with every transaction, in the three largest shuffles, and the window's two passes each ran the interval join.
Fix: Number the times with only the block's key, from one shuffle that both passes of the window share, and look the hash up after the last shuffle. Nothing is broadcast by hint.
Effect: at 1 GB of input CPU 228 -> 243 s, shuffle 0.66 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 111 -> 101 MB; at 6 GB of input CPU 474 -> 452 s, shuffle 3.94 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.52 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 210 MB; with hot keys, at 1 GB of input CPU 210 -> 239 s, shuffle 0.66 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 111 -> 101 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermill.chains import HEDERA
 from ledgermill.functions.columns import computed_once, quotient, within
 from ledgermill.functions.times import NANOS_PER_SECOND, consensus_nanos
-from ledgermill.operators.keys import one_per_key
+from ledgermill.operators.keys import look_up, one_per_key
 from ledgermill.operators.quality import RowTest, not_null
 from ledgermill.operators.temporal import interval_join
 from ledgermill.operators.windows import SplitWindow, row_number
@@ -23,6 +23,9 @@ from ledgermill.workspace import output_folder, run_together
 BLOCK_ORDER = ("number",)
 CONSENSUS_ORDER = ("consensus_ns",)
 
+# The join key of a block that has landed without its number.
+_NO_NUMBER = -(2**63)
+
 BLOCK_TESTS = (
     not_null("count"),
     not_null("number"),
@@ -146,12 +149,25 @@ def hedera_transactions(spark: SparkSession, source: str, output: str | None = N
 
 
 def assign_blocks(spark: SparkSession, source: str) -> DataFrame:
-    """Attach to every transaction its block and its index in it; null if no block has landed."""
+    """Attach to every transaction its block and its index in it; null if no block has landed.
+
+    A block's hash is longer than all the rest of a row. It is joined on last, so that no shuffle
+    carries a copy of it for each transaction.
+    """
     landed = HBAR_TRANSACTIONS.read(spark, source)
     transactions = landed.select("consensus_timestamp", "transaction_id").distinct()
     times = with_consensus_ns(landed).select("consensus_ns").distinct()
-    located = inside_blocks(times, block_table(HBAR_BLOCKS.read(spark, source)), "number", "hash")
-    numbered = _in_consensus_order("block_number").apply(located, position=row_number())
-    index = (F.col("position") - 1).alias("index_in_block")
+    blocks = block_table(HBAR_BLOCKS.read(spark, source))
+    blocks = blocks.withColumn("key", F.coalesce("number", F.lit(_NO_NUMBER)))
+    located = inside_blocks(times, blocks, "key")
+    window = _in_consensus_order("block_key")
+    # Both passes of the window read this one shuffle, so times meet their blocks only once. Naming
+    # the number of tasks keeps Spark from merging these short rows into fewer and larger sorts.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = located.repartition(tasks, *window.by, window.part)
+    numbered = window.apply(parts, position=row_number())
     assigned = with_consensus_ns(transactions).join(numbered, "consensus_ns", "left")
-    return assigned.select(*transactions.columns, "block_number", "block_hash", index)
+    labels = blocks.select("key", "number", "hash").toDF("block_key", "block_number", "block_hash")
+    labelled = look_up(assigned, labels, ["block_key"], "left")
+    index = F.when(F.col("block_number").isNotNull(), F.col("position") - 1).alias("index_in_block")
+    return labelled.select(*transactions.columns, "block_number", "block_hash", index)
